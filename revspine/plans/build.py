@@ -152,7 +152,7 @@ def merge_late_events(spark: SparkSession, fact_path: str, raw: dict[str, DataFr
                        .unionByName(recomputed.select(*FACT_COLS))).checkpoint(eager=True)
         store_partitioned(whole, fact_path)
     else:
-        (merged.withColumn("month", F.date_format("date_day", "yyyy-MM")).repartition("month")
+        (merged.withColumn("month", F.date_format("date_day", "yyyy-MM"))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("month").parquet(fact_path))
     return spark.read.parquet(fact_path).select(*FACT_COLS)

@@ -41,10 +41,11 @@ def store_partitioned(df: DataFrame, path: str, date_col: str = "date_day", tabl
     """Store a daily table partitioned by the month of ``date_col``, replacing it.
 
     The extra ``month`` column only names the folders; readers that filter on
-    it read only the months they need.
+    it read only the months they need. No shuffle: every task writes its own
+    rows, sorted locally by month, so a month is written by many tasks in
+    parallel instead of funnelling into one.
     """
     writer = (df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
-                .repartition("month")
                 .write.mode("overwrite").partitionBy("month").format("parquet").option("path", path))
     if table:
         writer.saveAsTable(table)
