@@ -44,11 +44,14 @@ def explode_runs(runs: DataFrame, lo: str = "run_from", hi: str = "run_to", day:
     """One row per day of each closed run ``[lo, hi]``; empty runs give none.
 
     Runs are spread over the cluster's full shuffle parallelism first, since
-    the output is much larger than the input.
+    the output is much larger than the input. The spread is keyed on the run
+    (key and start), not the key alone: an exchange on the key alone would be
+    dropped as redundant after a join on it, leaving the explode to whatever
+    few partitions adaptive execution coalesced the small run table into.
     """
     n = explode_partitions(runs)
     return (runs.where(F.col(lo) <= F.col(hi))
-                .repartition(n, key)
+                .repartition(n, key, lo)
                 .withColumn(day, F.explode(F.sequence(F.col(lo), F.col(hi))))
                 .drop(lo, hi))
 

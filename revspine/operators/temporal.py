@@ -143,26 +143,33 @@ def _coverage_in_spine(coverage: DataFrame, spine_start, spine_end) -> DataFrame
 def status_runs(coverage: DataFrame, segments: DataFrame, spine_start, spine_end) -> DataFrame:
     """Closed runs ``[run_from, run_to]`` of one daily status per subscription.
 
-    Each segment is clipped to coverage and spine; coverage days before the
-    first segment (none for segments from ``status_segments``, which start at
-    the start date) are ``active``. Segments of one subscription do not
-    overlap, so every covered day falls in exactly one run.
+    Each segment is clipped to coverage and spine. Segments of a subscription
+    are contiguous from its first start onward (as ``status_segments``
+    builds them), so the only days no segment covers are those before the
+    first start: they are ``active``, as is all coverage of a subscription
+    whose segments all start later. One left join from coverage to the
+    segments (already hash-partitioned by subscription) does both.
     """
     cov = _coverage_in_spine(coverage, spine_start, spine_end)
-    seg = segments.select(SUB, "status", "status_start_date", "status_end_date")
-    lo = F.greatest("status_start_date", "lo")
-    hi = F.least(F.date_sub("status_end_date", 1), F.col("hi"))
-    in_segments = seg.join(cov, SUB).select(
-        SUB, "customer_id", "plan_id",
+    first = F.min("status_start_date").over(Window.partitionBy(SUB))
+    seg = segments.select(F.col(SUB).alias("s_sub"), "status", "status_start_date", "status_end_date",
+                          first.alias("first_start"))
+    overlap = ((cov[SUB] == seg["s_sub"]) & (seg["status_start_date"] <= cov["hi"])
+               & (seg["status_end_date"].isNull() | (F.date_sub(seg["status_end_date"], 1) >= cov["lo"])))
+    j = cov.join(seg, overlap, "left")
+    matched = F.col("s_sub").isNotNull()
+    in_segment = F.struct(
         F.coalesce("status", F.lit("active")).alias("daily_status"),
-        lo.alias("run_from"), hi.alias("run_to"))
-    first = seg.groupBy(SUB).agg(F.min("status_start_date").alias("first_start"))
-    before_first = cov.join(first, SUB, "left").select(
-        SUB, "customer_id", "plan_id", F.lit("active").alias("daily_status"),
-        F.col("lo").alias("run_from"),
-        F.least(F.col("hi"), F.date_sub("first_start", 1)).alias("run_to"))
-    runs = in_segments.unionByName(before_first)
-    return runs.where(F.col("run_from") <= F.col("run_to"))
+        F.greatest("status_start_date", "lo").alias("run_from"),
+        F.least(F.date_sub("status_end_date", 1), F.col("hi")).alias("run_to"))
+    before_first = F.struct(
+        F.lit("active").alias("daily_status"), F.col("lo").alias("run_from"),
+        F.when(matched, F.least(F.col("hi"), F.date_sub("first_start", 1))).otherwise(F.col("hi")).alias("run_to"))
+    runs = F.when(~matched, F.array(before_first)).when(
+        F.col("status_start_date") == F.col("first_start"), F.array(in_segment, before_first)).otherwise(
+        F.array(in_segment))
+    out = j.select(SUB, "customer_id", "plan_id", F.inline(runs))
+    return out.where(F.col("run_from") <= F.col("run_to"))
 
 
 def status_daily(coverage: DataFrame, segments: DataFrame, spine_start, spine_end) -> DataFrame:
