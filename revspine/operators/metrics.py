@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from revspine.functions.columns import exact_ratio, month_start
 from revspine.functions.intervals import merge_adjacent
 from revspine.functions.sizing import broadcast_if_small
-from revspine.operators.revenue import closing_mrr
 from revspine.operators.temporal import _date
 from revspine.schemas import MONEY
 
@@ -46,13 +45,15 @@ def mrr_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
         F.coalesce("paying_customers", F.lit(0)).cast("long").alias("paying_customers"))
 
 
-def mrr_as_of(fact: DataFrame, customers: DataFrame, day, by=("customer_segment", "country")) -> DataFrame:
+def mrr_as_of(runs: DataFrame, customers: DataFrame, day, by=("customer_segment", "country")) -> DataFrame:
     """MRR, active subscriptions and paying customers on one day, split by customer attributes.
 
-    Values are grouped as stored; customers absent from ``customers`` fall in
-    the null group.
+    Reads only the fact runs covering ``day`` (no day rows), aggregates them
+    per customer, then attaches attributes. Values are grouped as stored;
+    customers absent from ``customers`` fall in the null group.
     """
-    per_customer = fact.where(F.col("date_day") == F.lit(_date(day))).groupBy("customer_id").agg(
+    d = F.lit(_date(day))
+    per_customer = runs.where((F.col("run_from") <= d) & (F.col("run_to") >= d)).groupBy("customer_id").agg(
         F.sum("mrr").alias("mrr"),
         F.count_if(F.col("daily_status") == "active").alias("active"),
         F.max(F.col("mrr") > 0).alias("paying"))
@@ -171,24 +172,30 @@ def monthly_saas_kpis(movements: DataFrame) -> DataFrame:
         "paying_customers")
 
 
-def mrr_by_segment_monthly(customer_daily: DataFrame, customers: DataFrame, last_day) -> DataFrame:
-    """Closing MRR and paying customers per month and customer segment (as stored)."""
-    close = closing_mrr(customer_daily, last_day)
-    j = close.join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
+def mrr_by_segment_monthly(closing: DataFrame, customers: DataFrame) -> DataFrame:
+    """Closing MRR and paying customers per month and customer segment (as stored).
+
+    ``closing`` has one row per customer and month whose closing day has a
+    row: ``customer_id, month, closing`` (see ``revenue.closing_mrr`` or
+    ``revenue.closing_rows_from_runs``).
+    """
+    j = closing.join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
     return j.groupBy("month", "customer_segment").agg(
         F.sum("closing").cast(MONEY).alias("closing_mrr"),
         F.count_if(F.col("closing") > 0).alias("paying_customers"))
 
 
-def plan_mix(fact: DataFrame, plans: DataFrame, last_day) -> DataFrame:
-    """Closing MRR per month and plan, with each plan's share of the month's total."""
-    d = F.col("date_day")
-    closing = fact.where(d == F.least(F.last_day(d), F.lit(last_day)))
-    per_plan = closing.groupBy(month_start(d).alias("month"), "plan_id").agg(
-        F.sum("mrr").cast(MONEY).alias("closing_mrr"))
+def plan_mix(closing_by_plan: DataFrame, plans: DataFrame) -> DataFrame:
+    """Closing MRR per month and plan, with each plan's share of the month's total.
+
+    ``closing_by_plan``: ``month, plan_id, closing`` for plans with a fact row
+    on the month's closing day. The share divides by a per-month window over
+    at most (months × plans) rows.
+    """
     cat = broadcast_if_small(plans.select("plan_id", "billing_frequency"))
     month_total = F.sum("closing_mrr").over(Window.partitionBy("month"))
-    return per_plan.join(cat, "plan_id", "left").select(
+    return closing_by_plan.select("month", "plan_id", F.col("closing").alias("closing_mrr")).join(
+        cat, "plan_id", "left").select(
         "month", "plan_id", "billing_frequency", "closing_mrr",
         exact_ratio(F.col("closing_mrr"), month_total).alias("mrr_share"))
 
@@ -205,15 +212,14 @@ def _cohort_members(anchor: str, first_paid: DataFrame, customers: DataFrame | N
     return members.where(F.col("cohort_month").isNotNull() & (F.col("cohort_month") <= F.lit(last_month)))
 
 
-def _cohort_grid(members: DataFrame, customer_daily: DataFrame, last_day) -> DataFrame:
+def _cohort_grid(members: DataFrame, closing: DataFrame, last_day) -> DataFrame:
     """Zero-filled grid (cohort_month, months_since) with cohort size, retained
     customers and closing MRR."""
     last_month = F.trunc(F.lit(last_day), "month")
     sizes = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
     grid = sizes.select("cohort_month", "cohort_customers", F.explode(F.sequence(
         F.lit(0), F.months_between(last_month, F.col("cohort_month")).cast("int"))).alias("months_since"))
-    close = closing_mrr(customer_daily, last_day)
-    j = close.join(members, "customer_id").select(
+    j = closing.join(members, "customer_id").select(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "closing")
     ages = j.where(F.col("months_since") >= 0).groupBy("cohort_month", "months_since").agg(
         F.count_if(F.col("closing") > 0).alias("retained_customers"),
@@ -224,24 +230,25 @@ def _cohort_grid(members: DataFrame, customer_daily: DataFrame, last_day) -> Dat
         F.coalesce("closing_mrr", _zero()).cast(MONEY).alias("closing_mrr"))
 
 
-def cohort_logo_retention(customer_daily: DataFrame, first_paid: DataFrame, last_day,
+def cohort_logo_retention(closing: DataFrame, first_paid: DataFrame, last_day,
                           anchor: str = "first_paid", customers: DataFrame | None = None) -> DataFrame:
     """Share of each cohort with positive closing MRR, by months since the cohort month.
 
-    The cohort month is the first paid month (default) or, with
+    ``closing`` holds customer closing MRR per month (``customer_id, month,
+    closing``). The cohort month is the first paid month (default) or, with
     ``anchor='signup'``, the month the customer was created.
     """
     members = _cohort_members(anchor, first_paid, customers, F.trunc(F.lit(last_day), "month"))
-    g = _cohort_grid(members, customer_daily, last_day)
+    g = _cohort_grid(members, closing, last_day)
     return g.select("cohort_month", "months_since", F.col("cohort_customers").cast("long").alias("cohort_customers"),
                     "retained_customers", exact_ratio("retained_customers", "cohort_customers").alias("retention_rate"))
 
 
-def cohort_revenue_retention(customer_daily: DataFrame, first_paid: DataFrame, last_day,
+def cohort_revenue_retention(closing: DataFrame, first_paid: DataFrame, last_day,
                              anchor: str = "first_paid", customers: DataFrame | None = None) -> DataFrame:
     """Each cohort's closing MRR at each age over its closing MRR at age zero."""
     members = _cohort_members(anchor, first_paid, customers, F.trunc(F.lit(last_day), "month"))
-    g = _cohort_grid(members, customer_daily, last_day)
+    g = _cohort_grid(members, closing, last_day)
     base = F.first(F.when(F.col("months_since") == 0, F.col("closing_mrr")), ignorenulls=True).over(
         Window.partitionBy("cohort_month"))
     return g.select("cohort_month", "months_since", "closing_mrr", base.cast(MONEY).alias("base_mrr")).select(
@@ -304,14 +311,13 @@ def plan_change_flows(events: DataFrame, plans: DataFrame) -> DataFrame:
         F.sum(F.col("new_mrr") - F.col("old_mrr")).cast(MONEY).alias("mrr_effect"))
 
 
-def customer_revenue_snapshot(customers: DataFrame, customer_daily: DataFrame, invoices: DataFrame, day) -> DataFrame:
+def customer_revenue_snapshot(customers: DataFrame, on_day: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per customer: MRR and subscriptions on a day, first payment, paid and uncollectible totals.
 
-    ``customers`` is the customer dimension (it carries ``first_paid_date``).
-    Invoice totals are aggregated per customer before the join.
+    ``customers`` is the customer dimension (it carries ``first_paid_date``);
+    ``on_day`` holds ``customer_id, customer_mrr, subscription_count`` for the
+    day. Invoice totals are aggregated per customer before the join.
     """
-    on_day = customer_daily.where(F.col("date_day") == F.lit(_date(day))).select(
-        "customer_id", "customer_mrr", "subscription_count")
     s = F.col("invoice_status")
     inv = invoices.groupBy("customer_id").agg(
         F.sum(F.when(s == "paid", F.col("total_amount"))).alias("paid"),

@@ -174,3 +174,78 @@ def enrich_invoice_lines(lines: DataFrame, invoices: DataFrame, plans: DataFrame
                      F.coalesce(t == "proration_charge", F.lit(False)).alias("is_proration_charge"),
                      F.datediff("service_period_end", "service_period_start").alias("service_days"),
                      F.col("amount").alias("net_amount")))
+
+
+# ---------------------------------------------------------------- month-grain paths from runs
+#
+# Monthly figures need MRR on a few days per month only (first and last
+# observed day, or the closing day). They are computed from the fact's runs
+# split at month boundaries — about one row per run and month instead of one
+# per subscription and day — and give exactly the same rows as the daily
+# operators above.
+
+def run_months(runs: DataFrame) -> DataFrame:
+    """Each fact run split at month boundaries: ``month``, clipped ``lo``/``hi``."""
+    months = F.sequence(F.trunc("run_from", "month"), F.trunc("run_to", "month"), F.expr("interval 1 month"))
+    split = runs.where(F.col("run_from") <= F.col("run_to")).select(
+        "*", F.explode(months).alias("month"))
+    return split.select(
+        "*", F.greatest(F.col("run_from"), F.col("month")).alias("lo"),
+        F.least(F.col("run_to"), F.last_day("month")).alias("hi")).drop("run_from", "run_to")
+
+
+def customer_mrr_monthly_from_runs(runs: DataFrame) -> DataFrame:
+    """``customer_mrr_monthly`` without day rows.
+
+    The first observed day of a customer-month is the least clipped run start;
+    the runs covering it are exactly those starting there, so the month's
+    opening MRR is the sum over runs starting on that day (likewise for the
+    last day and run ends). Sums per (customer, month, day) are partial
+    aggregates, so a customer with a large share of runs is split before the
+    shuffle.
+    """
+    rm = run_months(runs)
+    ends = rm.select("customer_id", "month", F.lit(0).alias("side"), F.col("lo").alias("day"), "mrr").unionByName(
+        rm.select("customer_id", "month", F.lit(1).alias("side"), F.col("hi").alias("day"), "mrr"))
+    per_day = ends.groupBy("customer_id", "month", "side", "day").agg(F.sum("mrr").alias("m"))
+    return per_day.groupBy("customer_id", "month").agg(
+        F.min_by("m", F.when(F.col("side") == 0, F.col("day"))).cast(MONEY).alias("mrr_start"),
+        F.max_by("m", F.when(F.col("side") == 1, F.col("day"))).cast(MONEY).alias("mrr_end"))
+
+
+def closing_rows_from_runs(runs: DataFrame, last_day, by=("customer_id",)) -> DataFrame:
+    """Runs covering each month's closing day, per month and ``by`` columns.
+
+    Returns ``month, *by, closing`` (sum of MRR on the closing day) for every
+    month in which some run of that group covers its closing day (the last
+    calendar day, or ``last_day`` in its month).
+    """
+    rm = run_months(runs)
+    covers = F.col("hi") == F.least(F.last_day("month"), F.lit(last_day))
+    return rm.where(covers).groupBy("month", *by).agg(F.sum("mrr").cast(MONEY).alias("closing"))
+
+
+def mrr_movements_prior_close_from_runs(runs: DataFrame, last_day) -> DataFrame:
+    """``mrr_movements_prior_close`` from runs: closing MRR on a gap-free month grid."""
+    if last_day is None:
+        return mrr_movements_prior_close(runs.sparkSession.createDataFrame(
+            [], "date_day date, customer_id string, customer_mrr decimal(18,2)"), None)
+    last_month = F.trunc(F.lit(last_day), "month")
+    span = runs.groupBy("customer_id").agg(
+        F.min(F.trunc("run_from", "month")).alias("m0"), F.max(F.trunc("run_to", "month")).alias("m1"))
+    grid = span.select("customer_id", F.explode(F.sequence(
+        F.col("m0"), F.least(F.add_months("m1", 1), last_month), F.expr("interval 1 month"))).alias("month"))
+    close = closing_rows_from_runs(runs, last_day)
+    w = Window.partitionBy("customer_id").orderBy("month")
+    g = grid.join(close, ["customer_id", "month"], "left").select(
+        "customer_id", "month", F.coalesce("closing", _zero()).alias("mrr_end"))
+    g = g.withColumn("mrr_start", F.coalesce(F.lag("mrr_end").over(w), _zero()))
+    return mrr_movements(g.select("customer_id", "month", "mrr_start", "mrr_end"))
+
+
+def customer_mrr_on(runs: DataFrame, day) -> DataFrame:
+    """Customer MRR and subscription count on one day, from the runs covering it."""
+    d = F.lit(day)
+    return (runs.where((F.col("run_from") <= d) & (F.col("run_to") >= d))
+                .groupBy("customer_id").agg(F.sum("mrr").cast(MONEY).alias("customer_mrr"),
+                                            F.count(F.lit(1)).alias("subscription_count")))

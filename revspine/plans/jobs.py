@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.operators import billing, metrics, quality
+from revspine.operators import billing, metrics, quality, revenue
 from revspine.plans import build
 from revspine.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from revspine.schemas import RAW_TABLES
@@ -189,7 +189,7 @@ def mrr_trend(spark, data_dir):
 
 def mrr_as_of(spark, data_dir):
     wh = _wh(spark, data_dir)
-    return metrics.mrr_as_of(wh.fct_mrr_daily, wh.dim_customer, DEFAULT_AS_OF)
+    return metrics.mrr_as_of(wh.fct_mrr_runs, wh.dim_customer, DEFAULT_AS_OF)
 
 
 def active_days(spark, data_dir):
@@ -222,7 +222,7 @@ def monthly_saas_kpis(spark, data_dir):
 
 def mrr_by_segment_monthly(spark, data_dir):
     wh = _wh(spark, data_dir)
-    return metrics.mrr_by_segment_monthly(wh.customer_mrr_daily, wh.dim_customer, _last_day(wh))
+    return metrics.mrr_by_segment_monthly(wh.closing_mrr, wh.dim_customer)
 
 
 def _last_day(wh: Warehouse):
@@ -231,17 +231,18 @@ def _last_day(wh: Warehouse):
 
 def cohort_logo_retention(spark, data_dir):
     wh = _wh(spark, data_dir)
-    return metrics.cohort_logo_retention(wh.customer_mrr_daily, wh.first_paid, _last_day(wh))
+    return metrics.cohort_logo_retention(wh.closing_mrr, wh.first_paid, _last_day(wh))
 
 
 def cohort_revenue_retention(spark, data_dir):
     wh = _wh(spark, data_dir)
-    return metrics.cohort_revenue_retention(wh.customer_mrr_daily, wh.first_paid, _last_day(wh))
+    return metrics.cohort_revenue_retention(wh.closing_mrr, wh.first_paid, _last_day(wh))
 
 
 def plan_mix(spark, data_dir):
     wh = _wh(spark, data_dir)
-    return metrics.plan_mix(wh.fct_mrr_daily, wh.stg_plans, _last_day(wh))
+    return metrics.plan_mix(revenue.closing_rows_from_runs(wh.fct_mrr_runs, _last_day(wh), by=("plan_id",)),
+                            wh.stg_plans)
 
 
 def proration_impact(spark, data_dir):
@@ -268,7 +269,8 @@ def plan_change_flows(spark, data_dir):
 
 def customer_revenue_snapshot(spark, data_dir):
     wh = _wh(spark, data_dir)
-    return metrics.customer_revenue_snapshot(wh.dim_customer, wh.customer_mrr_daily, wh.stg_invoices, DEFAULT_AS_OF)
+    return metrics.customer_revenue_snapshot(wh.dim_customer, revenue.customer_mrr_on(wh.fct_mrr_runs, DEFAULT_AS_OF),
+                                             wh.stg_invoices)
 
 
 # ------------------------------------------------------------------ checks and audits

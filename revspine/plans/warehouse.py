@@ -138,7 +138,7 @@ class Warehouse:
 
     @cached_property
     def customer_mrr_monthly(self) -> DataFrame:
-        return revenue.customer_mrr_monthly(self.customer_mrr_daily)
+        return revenue.customer_mrr_monthly_from_runs(self.fct_mrr_runs)
 
     @cached_property
     def mrr_movements(self) -> DataFrame:
@@ -146,7 +146,12 @@ class Warehouse:
 
     @cached_property
     def mrr_movements_prior_close(self) -> DataFrame:
-        return revenue.mrr_movements_prior_close(self.customer_mrr_daily, self.last_fact_day)
+        return revenue.mrr_movements_prior_close_from_runs(self.fct_mrr_runs, self.last_fact_day)
+
+    @cached_property
+    def closing_mrr(self) -> DataFrame:
+        """Customer MRR on each month's closing day (months with a row that day)."""
+        return revenue.closing_rows_from_runs(self.fct_mrr_runs, self.last_fact_day or self.as_of)
 
     @cached_property
     def first_paid(self) -> DataFrame:
