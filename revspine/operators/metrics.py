@@ -77,23 +77,23 @@ def active_days(runs: DataFrame, start, end) -> DataFrame:
         F.sum(F.datediff("hi", "lo") + 1).cast("long").alias("days"))
 
 
-def approx_paying_customers_daily(fact: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct paying customers per day (HyperLogLog++), with exact MRR.
-
-    Each day is one sketch, so nothing but sketches is shuffled. Days whose
-    estimate is small (below ``exact_below``) are recounted exactly over just
-    those days' rows, so small counts carry no estimation error.
+def approx_paying_customers_daily(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct paying customers per day, with exact total MRR.
+
+    One DataSketches HLL sketch per day (``hll_sketch_agg``), built partially
+    in every task and merged after the shuffle, so only sketches travel. With
+    ``lg_k = 14`` the relative standard error is about 0.8%; small days stay
+    in the sketch's coupon mode, which counts exactly up to hash collisions
+    (odds around 1e-4 below a hundred customers). Sketches also merge across
+    days (``hll_union_agg``) for weekly or monthly roll-ups.
     """
     paying = F.col("mrr") > 0
     daily = fact.groupBy("date_day").agg(
-        F.approx_count_distinct(F.when(paying, F.col("customer_id")), rsd).alias("approx"),
+        F.hll_sketch_agg(F.when(paying, F.col("customer_id")), lg_k).alias("sketch"),
         F.count_if(paying).alias("paying_rows"),
-        F.sum("mrr").cast(MONEY).alias("total_mrr")).where(F.col("paying_rows") > 0)
-    small = daily.where(F.col("approx") < exact_below).select("date_day")
-    exact = (fact.where(paying).join(small, "date_day", "left_semi")
-                 .groupBy("date_day").agg(F.countDistinct("customer_id").alias("exact")))
-    return daily.join(exact, "date_day", "left").select(
-        "date_day", F.coalesce("exact", "approx").cast("long").alias("paying_customers_approx"), "total_mrr")
+        F.sum("mrr").cast(MONEY).alias("total_mrr"))
+    return daily.where(F.col("paying_rows") > 0).select(
+        "date_day", F.hll_sketch_estimate("sketch").cast("long").alias("paying_customers_approx"), "total_mrr")
 
 
 # ------------------------------------------------------------------ monthly

@@ -241,7 +241,7 @@ def cohort_revenue_retention(spark, data_dir):
 
 def plan_mix(spark, data_dir):
     wh = _wh(spark, data_dir)
-    return metrics.plan_mix(revenue.closing_rows_from_runs(wh.fct_mrr_runs, _last_day(wh), by=("plan_id",)),
+    return metrics.plan_mix(revenue.closing_rows_from_runs(wh.stored_fact_runs, _last_day(wh), by=("plan_id",)),
                             wh.stg_plans)
 
 

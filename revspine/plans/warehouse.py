@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspine.operators import billing, marts, revenue, staging, temporal
 from revspine.schemas import RAW_TABLES
-from revspine.session import prepare_session
+from revspine.session import prepare_session, shared_dir
 from revspine.sources.raw import read_raw
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -128,9 +128,20 @@ class Warehouse:
     def contract_mrr_daily(self) -> DataFrame:
         return revenue.contract_mrr_daily(self.mrr_runs)
 
+    @cached_property
+    def stored_runs(self) -> DataFrame:
+        """The priced runs written once to the shared checkpoint folder.
+
+        Outputs that read the runs twice (once for the last fact day, once for
+        the result) read this copy instead of recomputing the histories; being
+        a reliable checkpoint, it also survives the loss of executors.
+        """
+        shared_dir(self.spark)
+        return self.mrr_runs.checkpoint(eager=True)
+
     @cached_property
     def last_fact_day(self) -> dt.date | None:
-        return revenue.last_fact_day(self.mrr_runs)
+        return revenue.last_fact_day(self.stored_runs)
 
     @cached_property
     def customer_mrr_daily(self) -> DataFrame:
@@ -146,12 +157,12 @@ class Warehouse:
 
     @cached_property
     def mrr_movements_prior_close(self) -> DataFrame:
-        return revenue.mrr_movements_prior_close_from_runs(self.fct_mrr_runs, self.last_fact_day)
+        return revenue.mrr_movements_prior_close_from_runs(self.stored_fact_runs, self.last_fact_day)
 
     @cached_property
     def closing_mrr(self) -> DataFrame:
         """Customer MRR on each month's closing day (months with a row that day)."""
-        return revenue.closing_rows_from_runs(self.fct_mrr_runs, self.last_fact_day or self.as_of)
+        return revenue.closing_rows_from_runs(self.stored_fact_runs, self.last_fact_day or self.as_of)
 
     @cached_property
     def first_paid(self) -> DataFrame:
@@ -188,6 +199,12 @@ class Warehouse:
         return self.mrr_runs.select("subscription_id", "customer_id", "plan_id", "daily_status", "mrr",
                                     "run_from", "run_to")
 
+    @cached_property
+    def stored_fact_runs(self) -> DataFrame:
+        """``fct_mrr_runs`` read from the checkpointed copy of the runs."""
+        return self.stored_runs.select("subscription_id", "customer_id", "plan_id", "daily_status", "mrr",
+                                       "run_from", "run_to")
+
     @cached_property
     def fct_subscription_events(self) -> DataFrame:
         return marts.fct_subscription_events(self.stg_events)
