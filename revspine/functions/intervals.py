@@ -13,27 +13,6 @@ from pyspark.sql import functions as F
 from revspine.functions.sizing import explode_partitions
 
 
-def segments_from_points(points: DataFrame, key: str, day: str, rank: Column, carry: list[str],
-                         start_name: str, end_name: str) -> DataFrame:
-    """Keep one change point per (key, day) — the one with the greatest ``rank`` —
-    and end each kept point, exclusive, at the key's next kept day (null = open).
-
-    The input is hash-partitioned on ``key`` once; the per-day choice and the
-    ``lead`` then run without another shuffle.
-    """
-    best = F.max_by(F.struct(*[F.col(c) for c in carry]), rank).alias("_p")
-    kept = (points.where(F.col(day).isNotNull())
-                  .repartition(key)
-                  .groupBy(key, day).agg(best))
-    w = Window.partitionBy(key).orderBy(day)
-    return kept.select(
-        F.col(key),
-        *[F.col(f"_p.{c}").alias(c) for c in carry],
-        F.col(day).alias(start_name),
-        F.lead(day).over(w).alias(end_name),
-    )
-
-
 def clip(lo_cols: list[Column], hi_cols: list[Column]) -> tuple[Column, Column]:
     """Closed intersection of several closed bounds (``least`` skips null = open ends)."""
     return F.greatest(*lo_cols), F.least(*hi_cols)

@@ -23,14 +23,28 @@ def _zero():
     return F.lit(0).cast(MONEY)
 
 
+def price_runs(runs: DataFrame, plans: DataFrame) -> DataFrame:
+    """Price closed runs of constant (subscription, status, plan) from the staged catalogue.
+
+    MRR is the plan's ``mrr_equivalent`` on active days, 0 for a plan missing
+    from the catalogue and 0 on any other status; runs with negative MRR are
+    dropped. The catalogue is broadcast after a size check.
+    """
+    catalogue = broadcast_if_small(plans.select("plan_id", "plan_name", "billing_frequency", "mrr_equivalent"))
+    priced = runs.join(catalogue, "plan_id", "left")
+    active = F.col("daily_status") == "active"
+    mrr = F.when(active, F.coalesce(F.col("mrr_equivalent"), _zero())).otherwise(_zero()).cast(MONEY)
+    return priced.select(
+        SUB, "customer_id", "plan_id", "plan_name", "billing_frequency", "daily_status",
+        active.alias("is_active_day"), mrr.alias("mrr"), "run_from", "run_to",
+    ).where(F.col("mrr") >= 0)
+
+
 def mrr_runs(status_runs: DataFrame, plan_runs: DataFrame, plans: DataFrame) -> DataFrame:
-    """Closed runs on which subscription, status and plan are all constant, with MRR.
+    """Priced runs from separate status and plan runs (the intersection of the two).
 
-    The intersection of status runs and plan runs of each subscription (an
-    equi-join on subscription id with an overlap condition, a few rows per
-    key), priced from the staged plan catalogue. MRR is the plan's
-    ``mrr_equivalent`` on active days, 0 for a plan missing from the catalogue
-    and 0 on any other status; runs with negative MRR are dropped.
+    An equi-join on subscription id with an overlap condition, a few rows per
+    key. ``temporal.history_runs`` gives the same runs without this join.
     """
     s = status_runs.alias("s")
     p = plan_runs.select(SUB, F.col("plan_id").alias("day_plan_id"),
@@ -41,14 +55,7 @@ def mrr_runs(status_runs: DataFrame, plan_runs: DataFrame, plans: DataFrame) ->
         F.greatest("s.run_from", "p_from").alias("run_from"),
         F.least("s.run_to", "p_to").alias("run_to"),
     ).where(F.col("run_from") <= F.col("run_to"))
-    catalogue = broadcast_if_small(plans.select("plan_id", "plan_name", "billing_frequency", "mrr_equivalent"))
-    priced = both.join(catalogue, "plan_id", "left")
-    active = F.col("daily_status") == "active"
-    mrr = F.when(active, F.coalesce(F.col("mrr_equivalent"), _zero())).otherwise(_zero()).cast(MONEY)
-    return priced.select(
-        SUB, "customer_id", "plan_id", "plan_name", "billing_frequency", "daily_status",
-        active.alias("is_active_day"), mrr.alias("mrr"), "run_from", "run_to",
-    ).where(F.col("mrr") >= 0)
+    return price_runs(both, plans)
 
 
 def contract_mrr_daily(runs: DataFrame) -> DataFrame:

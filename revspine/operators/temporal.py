@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revspine.functions.columns import event_day, status_of_event
-from revspine.functions.intervals import explode_runs, segments_from_points
+from revspine.functions.intervals import explode_runs
 
 SUB = "subscription_id"
 
@@ -86,50 +86,87 @@ def coverage_periods(subs: DataFrame, as_of) -> DataFrame:
         "current_period_start", "current_period_end")
 
 
-# ---------------------------------------------------------------- status history
+# ---------------------------------------------------------------- change points
 
-def status_segments(events: DataFrame, subs: DataFrame) -> DataFrame:
-    """Type-2 status history from staged events plus a snapshot seed.
+def change_points(events: DataFrame, subs: DataFrame) -> DataFrame:
+    """Status and plan change points of every subscription, after one shuffle.
 
-    Change points: each event on its day with the status its type sets, and a
-    seed per snapshot row with a start time, on the start date, carrying the
-    snapshot status. Per subscription and day one point survives: an event
-    beats the seed, then the greatest event id. Each point lasts until the next
-    kept day; the last is open and takes the snapshot status when not null.
+    Points: every event on its day (effective date, else day of occurrence)
+    with the status its type sets, and for plan changes and creations naming a
+    plan also a plan pick; a seed per snapshot row with a start time, on the
+    start date, carrying the snapshot status and plan; and a carrier row per
+    snapshot row (no day) bringing the snapshot status to the open segment.
 
-    Everything runs after one hash partitioning on subscription id: a third
-    kind of row (day null) carries the snapshot status to the open segment
-    without a join.
+    Per subscription and day one status pick survives (an event beats the
+    seed, then the greatest event id) and one plan pick (``plan_changed``
+    before ``created`` before the seed, then the earliest occurrence, unknown
+    last, then the greatest event id). The result has one row per kept day
+    with ``status, status_event_id`` (status of the segment starting there,
+    snapshot rule applied), ``next_day`` (end of that status segment),
+    ``plan_pick`` (the plan point of that day, if any), ``plan_in_force`` (the
+    latest plan pick up to that day) and ``next_plan_day``.
+
+    Plan points are a subset of status points, so the kept days bound both
+    histories: a single hash partitioning on subscription id feeds one
+    aggregate and one window pass.
     """
+    t = F.col("event_type")
     null_s = F.lit(None).cast(T.StringType())
+    plan_event = t.isin("plan_changed", "created") & F.col("new_plan_id").isNotNull()
     ev = events.select(
-        SUB, event_day().alias("day"), status_of_event().alias("status"),
-        F.col("event_id"), F.lit(2).alias("src"), null_s.alias("snap"))
+        SUB, event_day().alias("day"), status_of_event().alias("status"), F.col("event_id"), F.lit(2).alias("src"),
+        F.when(plan_event, F.col("new_plan_id")).alias("plan_id"),
+        F.when(plan_event, F.when(t == "plan_changed", 3).otherwise(2)).alias("plan_prio"),
+        F.col("occurred_at"), F.col("customer_id"), t.alias("change_type"), null_s.alias("snap"))
     seed = subs.where(F.col("started_at").isNotNull()).select(
-        SUB, F.to_date("started_at").alias("day"), F.col("status"),
-        null_s.alias("event_id"), F.lit(1).alias("src"), null_s.alias("snap"))
+        SUB, F.to_date("started_at").alias("day"), F.col("status"), null_s.alias("event_id"), F.lit(1).alias("src"),
+        F.col("plan_id"), F.when(F.col("plan_id").isNotNull(), 1).alias("plan_prio"),
+        F.lit(None).cast(T.TimestampNTZType()).alias("occurred_at"), F.col("customer_id"),
+        F.lit("created").alias("change_type"), null_s.alias("snap"))
     carrier = subs.select(
-        SUB, F.lit(None).cast(T.DateType()).alias("day"), null_s.alias("status"),
-        null_s.alias("event_id"), F.lit(0).alias("src"), F.col("status").alias("snap"))
+        SUB, F.lit(None).cast(T.DateType()).alias("day"), null_s.alias("status"), null_s.alias("event_id"),
+        F.lit(0).alias("src"), null_s.alias("plan_id"), F.lit(None).cast("int").alias("plan_prio"),
+        F.lit(None).cast(T.TimestampNTZType()).alias("occurred_at"), null_s.alias("customer_id"),
+        null_s.alias("change_type"), F.col("status").alias("snap"))
     points = ev.unionByName(seed).unionByName(carrier).repartition(SUB)
+    eid = F.coalesce(F.col("event_id"), F.lit(""))
+    plan_rank = F.when(F.col("plan_prio").isNotNull(), F.struct(
+        F.col("plan_prio"), F.col("occurred_at").isNotNull(),
+        F.coalesce(-F.unix_micros(F.col("occurred_at").cast(T.TimestampType())), F.lit(0)), eid))
     kept = points.groupBy(SUB, "day").agg(
-        F.max_by(F.struct("status", "event_id"),
-                 F.struct("src", F.coalesce("event_id", F.lit("")))).alias("p"),
+        F.max_by(F.struct("status", "event_id"), F.struct("src", eid)).alias("s"),
+        F.max_by(F.struct("customer_id", "plan_id", "change_type", F.col("event_id").alias("plan_event_id")),
+                 plan_rank).alias("plan_pick"),
         F.max("snap").alias("snap"))
     by_day = Window.partitionBy(SUB).orderBy("day")
-    whole = Window.partitionBy(SUB)
-    seg = kept.select(
-        SUB, "day",
-        F.col("p.status").alias("status"),
-        F.col("p.event_id").alias("status_event_id"),
-        F.lead("day").over(by_day).alias("status_end_date"),
-        F.max("snap").over(whole).alias("snap_status"))
-    return seg.where(F.col("day").isNotNull()).select(
-        SUB,
-        F.when(F.col("status_end_date").isNull() & F.col("snap_status").isNotNull(), F.col("snap_status"))
-         .otherwise(F.col("status")).alias("status"),
-        F.col("day").alias("status_start_date"),
-        "status_end_date", "status_event_id")
+    dated_pick = F.when(F.col("day").isNotNull(), F.col("plan_pick"))
+    hist = kept.select(
+        SUB, "day", "s", dated_pick.alias("plan_pick"),
+        F.lead("day").over(by_day).alias("next_day"),
+        F.max("snap").over(Window.partitionBy(SUB)).alias("snap_status"),
+        F.last(dated_pick, ignorenulls=True).over(
+            by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("plan_in_force"),
+        F.first(F.when(dated_pick.isNotNull(), F.col("day")), ignorenulls=True).over(
+            by_day.rowsBetween(1, Window.unboundedFollowing)).alias("next_plan_day"))
+    status = (F.when(F.col("next_day").isNull() & F.col("snap_status").isNotNull(), F.col("snap_status"))
+               .otherwise(F.col("s.status")))
+    return hist.where(F.col("day").isNotNull()).select(
+        SUB, "day", status.alias("status"), F.col("s.event_id").alias("status_event_id"), "next_day",
+        "plan_pick", "plan_in_force", "next_plan_day")
+
+
+# ---------------------------------------------------------------- status history
+
+def status_segments(events: DataFrame, subs: DataFrame, points: DataFrame | None = None) -> DataFrame:
+    """Type-2 status history from staged events plus a snapshot seed.
+
+    Each kept change point (see ``change_points``) starts a segment that ends,
+    exclusive, at the next kept day; the last is open and takes the snapshot
+    status when that is not null. Equal neighbours are not merged.
+    """
+    cp = points if points is not None else change_points(events, subs)
+    return cp.select(SUB, "status", F.col("day").alias("status_start_date"),
+                     F.col("next_day").alias("status_end_date"), "status_event_id")
 
 
 def _coverage_in_spine(coverage: DataFrame, spine_start, spine_end) -> DataFrame:
@@ -186,33 +223,41 @@ def status_daily(coverage: DataFrame, segments: DataFrame, spine_start, spine_en
 
 # ---------------------------------------------------------------- plan history
 
-def plan_segments(events: DataFrame, subs: DataFrame) -> DataFrame:
+def plan_segments(events: DataFrame, subs: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """Type-2 plan history from plan changes, creations naming a plan and a seed.
 
-    Per subscription and day one point survives: ``plan_changed`` before
-    ``created`` before the snapshot seed, then the earliest occurrence time
-    (unknown last), then the greatest event id. Each point lasts until the next
-    kept day; the last is open. Reactivations do not change the plan.
+    Each day with a plan pick (see ``change_points``) starts a segment that
+    ends, exclusive, at the next such day; the last is open. Reactivations do
+    not change the plan; ``customer_id`` is the point's own.
     """
-    t = F.col("event_type")
-    ev = events.where(t.isin("plan_changed", "created") & F.col("new_plan_id").isNotNull()).select(
-        SUB, "customer_id", F.col("new_plan_id").alias("plan_id"), event_day().alias("day"),
-        t.alias("change_type"), F.col("event_id").alias("plan_event_id"),
-        F.when(t == "plan_changed", 3).otherwise(2).alias("prio"), "occurred_at")
-    seed = subs.where(F.col("started_at").isNotNull() & F.col("plan_id").isNotNull()).select(
-        SUB, "customer_id", "plan_id", F.to_date("started_at").alias("day"),
-        F.lit("created").alias("change_type"), F.lit(None).cast(T.StringType()).alias("plan_event_id"),
-        F.lit(1).alias("prio"), F.lit(None).cast(T.TimestampNTZType()).alias("occurred_at"))
-    rank = F.struct(
-        F.col("prio"),
-        F.col("occurred_at").isNotNull(),
-        F.coalesce(-F.unix_micros(F.col("occurred_at").cast(T.TimestampType())), F.lit(0)),
-        F.coalesce("plan_event_id", F.lit("")))
-    seg = segments_from_points(
-        ev.unionByName(seed), SUB, "day", rank,
-        ["customer_id", "plan_id", "change_type", "plan_event_id"], "plan_start_date", "plan_end_date")
-    return seg.select(SUB, "customer_id", "plan_id", "plan_start_date", "plan_end_date",
-                      "change_type", "plan_event_id")
+    cp = points if points is not None else change_points(events, subs)
+    return cp.where(F.col("plan_pick").isNotNull()).select(
+        SUB, F.col("plan_pick.customer_id").alias("customer_id"), F.col("plan_pick.plan_id").alias("plan_id"),
+        F.col("day").alias("plan_start_date"), F.col("next_plan_day").alias("plan_end_date"),
+        F.col("plan_pick.change_type").alias("change_type"), F.col("plan_pick.plan_event_id").alias("plan_event_id"))
+
+
+def history_runs(coverage: DataFrame, points: DataFrame, spine_start, spine_end) -> DataFrame:
+    """Closed runs on which both status and plan are constant, clipped to coverage and spine.
+
+    Between consecutive kept days of ``change_points`` neither status nor plan
+    changes, so each kept day with a plan in force is one candidate run: the
+    status of its segment and the latest plan pick. Days before the first plan
+    point have no plan and give no run. One join with coverage, no status ×
+    plan join. Exactly the (subscription, day) pairs of ``status_daily``
+    inner-joined to ``plan_daily``.
+    """
+    cov = _coverage_in_spine(coverage, spine_start, spine_end).drop("plan_id")
+    seg = points.where(F.col("plan_in_force").isNotNull()).select(
+        F.col(SUB).alias("h_sub"), F.coalesce("status", F.lit("active")).alias("daily_status"),
+        F.col("plan_in_force.plan_id").alias("plan_id"), F.col("day"), F.col("next_day"))
+    j = cov.join(seg, (cov[SUB] == seg["h_sub"]) & (seg["day"] <= cov["hi"])
+                 & (seg["next_day"].isNull() | (F.date_sub(seg["next_day"], 1) >= cov["lo"])))
+    return j.select(
+        SUB, "customer_id", "plan_id", "daily_status",
+        F.greatest("day", "lo").alias("run_from"),
+        F.least(F.date_sub("next_day", 1), F.col("hi")).alias("run_to"),
+    ).where(F.col("run_from") <= F.col("run_to"))
 
 
 def plan_runs(coverage: DataFrame, segments: DataFrame, spine_start, spine_end) -> DataFrame:

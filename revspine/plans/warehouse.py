@@ -88,13 +88,17 @@ class Warehouse:
         return temporal.coverage_periods(self.stg_subscriptions, self.as_of)
 
     # ------------------------------------------------------------ histories
+    @cached_property
+    def change_points(self) -> DataFrame:
+        return temporal.change_points(self._history_events, self.stg_subscriptions)
+
     @cached_property
     def status_segments(self) -> DataFrame:
-        return temporal.status_segments(self._history_events, self.stg_subscriptions)
+        return temporal.status_segments(None, None, self.change_points)
 
     @cached_property
     def plan_segments(self) -> DataFrame:
-        return temporal.plan_segments(self._history_events, self.stg_subscriptions)
+        return temporal.plan_segments(None, None, self.change_points)
 
     @property
     def _history_events(self) -> DataFrame:
@@ -122,7 +126,8 @@ class Warehouse:
     # ------------------------------------------------------------ revenue
     @cached_property
     def mrr_runs(self) -> DataFrame:
-        return revenue.mrr_runs(self.status_runs, self.plan_runs, self.stg_plans)
+        runs = temporal.history_runs(self.coverage_periods, self.change_points, *self.spine_bounds)
+        return revenue.price_runs(runs, self.stg_plans)
 
     @cached_property
     def contract_mrr_daily(self) -> DataFrame:
