@@ -366,3 +366,71 @@ def billing_gaps(runs: DataFrame, lines: DataFrame, coverage: DataFrame) -> Data
     out = gaps.unionByName(uncovered_subs).where(F.col("gap_start") <= F.col("gap_end"))
     return out.select(SUB, "gap_start", "gap_end",
                       (F.datediff("gap_end", "gap_start") + 1).cast("int").alias("gap_days"))
+
+
+# ------------------------------------------------------------------ growth efficiency and leakage
+
+def quick_ratio_monthly(bridge: DataFrame) -> DataFrame:
+    """SaaS quick ratio per month: (new + expansion) / |contraction + churn|.
+
+    Built on an MRR bridge (prior-close basis recommended, where new and churn
+    are visible). Null when nothing was lost.
+    """
+    gained = (F.col("new_mrr") + F.col("expansion_mrr")).cast(MONEY)
+    lost = (-(F.col("contraction_mrr") + F.col("churn_mrr"))).cast(MONEY)
+    return bridge.select("month", gained.alias("gained_mrr"), lost.alias("lost_mrr")).select(
+        "month", "gained_mrr", "lost_mrr", exact_ratio("gained_mrr", "lost_mrr").alias("quick_ratio"))
+
+
+def dunning_recovery(events: DataFrame) -> DataFrame:
+    """Payment failures per month and how many recovered, and how fast.
+
+    Each ``payment_failed`` event (exact type, dated by effective date, else
+    day of occurrence) recovers on the least day, on or after it, of a
+    ``payment_recovered`` event of the same subscription. Failures are counted
+    once per event id.
+    """
+    from revspine.functions.columns import event_day
+    dated = events.select("subscription_id", "event_id", "event_type", event_day().alias("day")).where(
+        F.col("day").isNotNull())
+    fails = dated.where(F.col("event_type") == "payment_failed").select(
+        "subscription_id", "event_id", F.col("day").alias("fail_day")).dropDuplicates(["event_id"])
+    recs = dated.where(F.col("event_type") == "payment_recovered").select(
+        F.col("subscription_id").alias("r_sub"), F.col("day").alias("r_day"))
+    j = fails.join(recs, (fails["subscription_id"] == recs["r_sub"]) & (recs["r_day"] >= fails["fail_day"]), "left")
+    first = j.groupBy("event_id", "fail_day").agg(F.min("r_day").alias("recovered_on"))
+    return first.groupBy(month_start("fail_day").alias("month")).agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.count("recovered_on").alias("recovered"),
+        F.avg(F.datediff("recovered_on", "fail_day").cast("double")).alias("avg_days_to_recovery"),
+    ).select("month", "failures", "recovered", exact_ratio("recovered", "failures").alias("recovery_rate"),
+             "avg_days_to_recovery")
+
+
+def arr_by_frequency(closing_by_plan: DataFrame, plans: DataFrame) -> DataFrame:
+    """Closing MRR and annual recurring revenue (12 × MRR) per month and billing frequency."""
+    cat = broadcast_if_small(plans.select("plan_id", "billing_frequency"))
+    j = closing_by_plan.join(cat, "plan_id", "left")
+    return j.groupBy("month", "billing_frequency").agg(F.sum("closing").cast(MONEY).alias("closing_mrr")).select(
+        "month", "billing_frequency", "closing_mrr", (F.col("closing_mrr") * 12).cast(MONEY).alias("arr"))
+
+
+def revenue_leakage(gaps: DataFrame, runs: DataFrame) -> DataFrame:
+    """Billing gaps valued at the MRR earned on their days, per subscription and month.
+
+    ``uncovered_days`` counts gap days in the month; ``leaked_amount`` is the
+    sum of MRR over those days divided by 30 (a month's value spread over a
+    30-day month), rounded to cents. Gaps and runs meet on subscription id with
+    an overlap condition; only the overlapping pieces are split by month.
+    """
+    g = gaps.select(F.col("subscription_id").alias("g_sub"), "gap_start", "gap_end")
+    j = runs.join(g, (runs["subscription_id"] == g["g_sub"]) & (runs["run_from"] <= g["gap_end"])
+                  & (runs["run_to"] >= g["gap_start"]))
+    pieces = j.select("subscription_id", "mrr", F.greatest("run_from", "gap_start").alias("run_from"),
+                      F.least("run_to", "gap_end").alias("run_to"))
+    from revspine.operators.revenue import run_months
+    rm = run_months(pieces)
+    days = F.datediff("hi", "lo") + 1
+    return rm.groupBy("subscription_id", "month").agg(
+        F.sum(days).cast("long").alias("uncovered_days"),
+        F.round(F.sum(F.col("mrr") * days) / 30, 2).cast(MONEY).alias("leaked_amount"))

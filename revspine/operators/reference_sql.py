@@ -7,6 +7,18 @@ statement runs over the raw tables registered as views under their names
 2025-12-31 and reporting period 2025.
 """
 
+
+
+def _cents_ratio(num_cents: str, den: str) -> str:
+    """SQL for num_cents / den rounded half away from zero to whole cents, as DECIMAL(18,2) euros.
+
+    Integer arithmetic only: DuckDB divides decimals in floating point, which
+    can turn an exact half-cent tie into the cent below.
+    """
+    return (f"CAST(sign({num_cents}) * ((2 * abs({num_cents}) + ({den})) // (2 * ({den}))) / 100.0 "
+            f"AS DECIMAL(18,2))")
+
+
 _CTES = """
 WITH
 S AS (
@@ -306,8 +318,8 @@ FROM LINES l LEFT JOIN INV i ON i.invoice_id = l.invoice_id"""
 
 NORMALIZE_CONTRACT_VALUE = _CTES + """
 SELECT s.subscription_id, s.plan_id, p.billing_period_months, p.price_per_period,
-       CAST(round(CAST(p.price_per_period AS DECIMAL(38,10)) / nullif(p.billing_period_months, 0), 2)
-            AS DECIMAL(18,2)) AS monthly_value
+       CASE WHEN p.billing_period_months <> 0 THEN """ + _cents_ratio(
+    "CAST(p.price_per_period * 100 AS BIGINT)", "p.billing_period_months") + """ END AS monthly_value
 FROM raw_subscriptions s LEFT JOIN raw_plans p ON p.plan_id = s.plan_id"""
 
 BILLING_PERIODS = _CTES + "SELECT * FROM TERMS"
@@ -330,11 +342,11 @@ UP AS (
               AND s.applies_date < t.term_end
   WHERE s.change_kind = 'upgrade' AND o.billing_period_months = n.billing_period_months)
 SELECT event_id, subscription_id, 'proration_credit' AS line_type, old_plan_id AS plan_id,
-       CAST(-round(CAST(old_price AS DECIMAL(38,10)) * remaining / term_len, 2) AS DECIMAL(18,2)) AS amount,
+       -""" + _cents_ratio("CAST(old_price * 100 AS BIGINT) * remaining", "term_len") + """ AS amount,
        applies_date AS service_period_start, term_end AS service_period_end FROM UP
 UNION ALL
 SELECT event_id, subscription_id, 'proration_charge', new_plan_id,
-       CAST(round(CAST(new_price AS DECIMAL(38,10)) * remaining / term_len, 2) AS DECIMAL(18,2)),
+       """ + _cents_ratio("CAST(new_price * 100 AS BIGINT) * remaining", "term_len") + """,
        applies_date, term_end FROM UP"""
 
 RECURRING_CHARGE_LINES = _CTES + """
@@ -524,6 +536,43 @@ SELECT c.customer_id, c.customer_segment, c.country,
        CAST(coalesce((SELECT sum(total_amount) FROM INV i WHERE i.customer_id = c.customer_id AND i.invoice_status = 'uncollectible'), 0) AS DECIMAL(18,2)) AS uncollectible_total
 FROM DIMC c LEFT JOIN CMRR m ON m.customer_id = c.customer_id AND m.date_day = DATE '2025-12-31'"""
 
+QUICK_RATIO_MONTHLY = _CTES + """,
+BR AS (""" + _BRIDGE.format(src="PCMOV") + """)
+SELECT month, CAST(new_mrr + expansion_mrr AS DECIMAL(18,2)) AS gained_mrr,
+       CAST(-(contraction_mrr + churn_mrr) AS DECIMAL(18,2)) AS lost_mrr,
+       CAST(new_mrr + expansion_mrr AS DOUBLE) / nullif(CAST(-(contraction_mrr + churn_mrr) AS DOUBLE), 0) AS quick_ratio
+FROM BR"""
+
+DUNNING_RECOVERY = _CTES + """,
+FAILS AS (SELECT DISTINCT event_id, subscription_id, d FROM EV WHERE event_type = 'payment_failed' AND d IS NOT NULL),
+REC AS (
+  SELECT f.event_id, f.d AS fail_day,
+         (SELECT min(r.d) FROM EV r WHERE r.subscription_id = f.subscription_id AND r.event_type = 'payment_recovered'
+            AND r.d IS NOT NULL AND r.d >= f.d) AS recovered_on
+  FROM FAILS f)
+SELECT CAST(date_trunc('month', fail_day) AS DATE) AS month, count(*) AS failures, count(recovered_on) AS recovered,
+       CAST(count(recovered_on) AS DOUBLE) / count(*) AS recovery_rate,
+       avg(CAST(recovered_on - fail_day AS DOUBLE)) AS avg_days_to_recovery
+FROM REC GROUP BY 1"""
+
+ARR_BY_FREQUENCY = _CTES + """,
+CL AS (SELECT f.date_day, f.mrr, pl.billing_frequency FROM FACT f LEFT JOIN PL pl ON pl.plan_id = f.plan_id, LASTDAY
+       WHERE f.date_day = least(last_day(f.date_day), LASTDAY.L))
+SELECT CAST(date_trunc('month', date_day) AS DATE) AS month, billing_frequency,
+       CAST(sum(mrr) AS DECIMAL(18,2)) AS closing_mrr, CAST(12 * sum(mrr) AS DECIMAL(18,2)) AS arr
+FROM CL GROUP BY 1, 2"""
+
+REVENUE_LEAKAGE = _CTES + """,
+GD AS (
+  SELECT f.subscription_id, f.date_day, f.mrr FROM FACT f JOIN COV c ON c.subscription_id = f.subscription_id
+  WHERE f.daily_status = 'active' AND f.date_day < c.active_to_date
+    AND NOT EXISTS (SELECT 1 FROM LINES l WHERE l.subscription_id = f.subscription_id
+                    AND l.line_type = 'recurring_charge' AND l.service_period_start <= f.date_day
+                    AND f.date_day < l.service_period_end))
+SELECT subscription_id, CAST(date_trunc('month', date_day) AS DATE) AS month, count(*) AS uncovered_days,
+       CAST(((CAST(sum(mrr) * 100 AS BIGINT) * 2 + 30) // 60) / 100.0 AS DECIMAL(18,2)) AS leaked_amount
+FROM GD GROUP BY 1, 2"""
+
 CHECK_NOT_NULL = "SELECT * FROM raw_subscriptions WHERE start_at IS NULL"
 
 CHECK_UNIQUE = """
@@ -577,10 +626,11 @@ FROM EV WHERE event_type = 'plan_changed' AND (old_plan_id IS NULL OR new_plan_i
 
 AUDIT_MRR_PRICE = _CTES + """
 SELECT f.date_day, f.subscription_id, f.plan_id, f.mrr,
-       CAST(round(CAST(p.price_per_period AS DECIMAL(38,10)) / p.billing_period_months, 2) AS DECIMAL(18,2)) AS expected_mrr
+       """ + _cents_ratio("CAST(p.price_per_period * 100 AS BIGINT)", "p.billing_period_months") + """ AS expected_mrr
 FROM FACT f JOIN raw_plans p ON p.plan_id = f.plan_id
 WHERE f.daily_status = 'active' AND p.billing_period_months IN (1, 12)
-  AND abs(f.mrr - CAST(p.price_per_period AS DECIMAL(38,10)) / p.billing_period_months) > 0.01"""
+  AND abs(CAST(f.mrr * 100 AS BIGINT) * p.billing_period_months - CAST(p.price_per_period * 100 AS BIGINT))
+      > p.billing_period_months"""
 
 AUDIT_CANCEL_STOPS_MRR = _CTES + """
 SELECT f.date_day, f.subscription_id, s.cancel_date, f.daily_status, f.mrr
@@ -700,6 +750,10 @@ ORACLE_SQL: dict[str, str] = {
     "payment_timing": PAYMENT_TIMING,
     "plan_change_flows": PLAN_CHANGE_FLOWS,
     "customer_revenue_snapshot": CUSTOMER_REVENUE_SNAPSHOT,
+    "quick_ratio_monthly": QUICK_RATIO_MONTHLY,
+    "dunning_recovery": DUNNING_RECOVERY,
+    "arr_by_frequency": ARR_BY_FREQUENCY,
+    "revenue_leakage": REVENUE_LEAKAGE,
     "check_not_null": CHECK_NOT_NULL,
     "check_unique": CHECK_UNIQUE,
     "check_unique_combination": CHECK_UNIQUE_COMBINATION,

@@ -273,6 +273,26 @@ def customer_revenue_snapshot(spark, data_dir):
                                              wh.stg_invoices)
 
 
+def quick_ratio_monthly(spark, data_dir):
+    return metrics.quick_ratio_monthly(metrics.mrr_bridge(_wh(spark, data_dir).mrr_movements_prior_close))
+
+
+def dunning_recovery(spark, data_dir):
+    return metrics.dunning_recovery(_wh(spark, data_dir).stg_events)
+
+
+def arr_by_frequency(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    return metrics.arr_by_frequency(revenue.closing_rows_from_runs(wh.stored_fact_runs, _last_day(wh), by=("plan_id",)),
+                                    wh.stg_plans)
+
+
+def revenue_leakage(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    gaps = metrics.billing_gaps(wh.fct_mrr_runs, wh.stg_invoice_lines, wh.coverage_periods)
+    return metrics.revenue_leakage(gaps, wh.fct_mrr_runs)
+
+
 # ------------------------------------------------------------------ checks and audits
 def check_not_null(spark, data_dir):
     return quality.check_not_null(_raw(spark, data_dir, "raw_subscriptions"), "start_at")

@@ -68,14 +68,16 @@ def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_current_state(spark: SparkSession, source: str, table_path: str, checkpoint: str, as_of,
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Keep one stored row per subscription with its current status and plan.
 
     A streaming aggregation per subscription keeps, for each kind of event,
     the latest by (day, occurrence time, event id), so arrival order and
     re-deliveries do not change the result. Updated rows are upserted into a
     table bucketed by subscription: only the touched buckets are rewritten
-    (dynamic partition overwrite), from rows checkpointed first.
+    (dynamic partition overwrite), from rows checkpointed first. Choose
+    ``buckets`` so that a micro-batch's updates touch a small share of them
+    (thousands for a large table); it must stay fixed for a given table.
     """
     _use_rocksdb_state(spark)
     events = _event_stream(spark, source, files_per_trigger)
@@ -85,7 +87,7 @@ def stream_current_state(spark: SparkSession, source: str, table_path: str, chec
     state = current_state(staged, as_of)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.withColumn("bucket", F.pmod(F.xxhash64("subscription_id"), F.lit(STATE_BUCKETS)))
+        updated = batch.withColumn("bucket", F.pmod(F.xxhash64("subscription_id"), F.lit(buckets)))
         try:
             stored = spark.read.parquet(table_path)
         except AnalysisException:

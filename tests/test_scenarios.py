@@ -226,3 +226,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, parts):
         assert sorted(again.customer_mrr_monthly.collect()) == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_proration_rounds_half_cent_ties_away_from_zero(spark):
+    from rawdata import PLANS
+    # A made-up legacy plan at 9.99: 5 of 30 days remaining gives exactly 1.665.
+    legacy = dict(PLANS[0], plan_id="LG", plan_name="Legacy", price_per_period=Decimal("9.99"),
+                  mrr_equivalent=Decimal("9.99"))
+    wh = wh_of(spark, raw_plans=PLANS + [legacy],
+               raw_subscriptions=[sub("S1", "2025-01-01", plan="BM", cpe="2025-01-31")],
+               raw_subscription_events=[event("E1", "S1", "created", "2025-01-01", new="LG"),
+                                        event("E2", "S1", "plan_changed", "2025-01-26", old="LG", new="BM")])
+    lines = {r.line_type: r.amount
+             for r in billing.proration_lines(wh.plan_changes, wh.stg_plans, wh.billing_periods).collect()}
+    assert lines == {"proration_credit": Decimal("-1.67"), "proration_charge": Decimal("5.00")}
