@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -194,29 +194,39 @@ def quarantine_raw_events(raw_events: DataFrame, raw_subs: DataFrame, out_dir: s
 
 # ------------------------------------------------------------------ warehouse data tests
 
-def warehouse_tests(wh: Warehouse) -> list[tuple[str, str, DataFrame, str]]:
-    """The declared data tests and audits as ``(test_name, model, violations, severity)``."""
+def warehouse_tests(wh: Warehouse) -> tuple[list[tuple[str, str, Column, str]], list[tuple[str, str, DataFrame, str]]]:
+    """The declared data tests and audits.
+
+    Returns row-level rules ``(test_name, model, failing_condition, severity)``
+    (not-null and expression tests, fused into one pass per model) and set
+    rules ``(test_name, model, violations, severity)`` (uniqueness,
+    accepted values, relationships, audits).
+    """
     m = wh.model
-    tests: list[tuple[str, str, DataFrame, str]] = []
+    row_rules: list[tuple[str, str, Column, str]] = []
+    set_rules: list[tuple[str, str, DataFrame, str]] = []
 
     def nn(model, col, sev="error"):
-        tests.append((f"not_null_{model}_{col}", model, quality.check_not_null(m(model), col), sev))
+        row_rules.append((f"not_null_{model}_{col}", model, F.col(col).isNull(), sev))
+
+    def expr(name, model, predicate, where=None, sev="error"):
+        scope = F.expr(where) if where else F.lit(True)
+        row_rules.append((name, model, F.coalesce(scope & ~F.expr(predicate), F.lit(False)), sev))
 
     def uq(model, col):
-        tests.append((f"unique_{model}_{col}", model, quality.check_unique(m(model), col), "error"))
+        set_rules.append((f"unique_{model}_{col}", model, quality.check_unique(m(model), col), "error"))
 
     def combo(model, cols):
-        tests.append((f"unique_combination_{model}_{'_'.join(cols)}", model,
-                      quality.check_unique_combination(m(model), cols), "error"))
+        set_rules.append((f"unique_combination_{model}_{'_'.join(cols)}", model,
+                          quality.check_unique_combination(m(model), cols), "error"))
 
     def accepted(model, col, values, sev="error"):
-        tests.append((f"accepted_values_{model}_{col}", model, quality.check_accepted_values(m(model), col, values), sev))
+        set_rules.append((f"accepted_values_{model}_{col}", model,
+                          quality.check_accepted_values(m(model), col, values), sev))
 
     def fk(model, col, parent, key, sev="error"):
-        tests.append((f"relationships_{model}_{col}", model, quality.check_relationship(m(model), col, m(parent), key), sev))
-
-    def expr(name, model, predicate, where=None, sev="error"):
-        tests.append((name, model, quality.check_expression(m(model), predicate, where), sev))
+        set_rules.append((f"relationships_{model}_{col}", model,
+                          quality.check_relationship(m(model), col, m(parent), key), sev))
 
     for model, key in [("stage_customers", "customer_id"), ("stage_plans", "plan_id"),
                        ("stage_subscriptions", "subscription_id"), ("stage_events", "event_id"),
@@ -267,7 +277,7 @@ def warehouse_tests(wh: Warehouse) -> list[tuple[str, str, DataFrame, str]]:
     expr("segment_order", "status_segments", "status_end_date > status_start_date")
     expr("movement_delta", "mrr_movements", "mrr_delta = mrr_end - mrr_start")
     runs, ev = wh.fct_mrr_runs, wh.stg_events
-    tests += [
+    set_rules += [
         ("audit_invoice_totals", "stage_invoices", quality.audit_invoice_totals(wh.stg_invoices, wh.stg_invoice_lines), "error"),
         ("audit_negative_mrr", "fct_mrr_daily", quality.audit_negative_mrr(wh.fct_mrr_daily), "error"),
         ("audit_plan_change_ids", "stage_events", quality.audit_plan_change_ids(ev), "error"),
@@ -280,19 +290,34 @@ def warehouse_tests(wh: Warehouse) -> list[tuple[str, str, DataFrame, str]]:
         ("audit_reactivation_mrr", "fct_mrr_daily", quality.audit_reactivation_mrr(runs, ev), "error"),
         ("audit_delinquent_mrr", "fct_mrr_daily", quality.audit_delinquent_mrr(runs, ev), "error"),
     ]
-    return tests
+    return row_rules, set_rules
 
 
 def run_warehouse_tests(wh: Warehouse) -> DataFrame:
     """Run every declared test and audit; one row per test with its failure
-    count and pass, warn or error."""
-    parts = [
-        violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("test_name"), F.lit(model).alias("model"), "failures",
-            F.lit(sev).alias("severity"),
-            quality.rule_status(F.col("failures"), F.lit(sev)).alias("status"))
-        for name, model, violations, sev in warehouse_tests(wh)]
-    return _union(parts)
+    count and pass, warn or error.
+
+    Row-level rules of a model are fused into a single aggregate over it
+    (``count_if`` per rule, unpivoted with ``inline``), so each model is read
+    once for them; set rules are one aggregate each. All form one query.
+    """
+    row_rules, set_rules = warehouse_tests(wh)
+    parts = []
+    by_model: dict[str, list[tuple[str, Column, str]]] = {}
+    for name, model, failing, sev in row_rules:
+        by_model.setdefault(model, []).append((name, failing, sev))
+    for model, rules in by_model.items():
+        counts = wh.model(model).agg(*[F.count_if(c).alias(f"r{i}") for i, (_, c, _) in enumerate(rules)])
+        rows = F.array(*[F.struct(F.lit(name).alias("test_name"), F.col(f"r{i}").alias("failures"),
+                                  F.lit(sev).alias("severity")) for i, (name, _, sev) in enumerate(rules)])
+        parts.append(counts.select(F.inline(rows)).select(
+            "test_name", F.lit(model).alias("model"), "failures", "severity"))
+    for name, model, violations, sev in set_rules:
+        parts.append(violations.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(name).alias("test_name"), F.lit(model).alias("model"), "failures", F.lit(sev).alias("severity")))
+    return _union(parts).select(
+        "test_name", "model", "failures", "severity",
+        quality.rule_status(F.col("failures"), F.col("severity")).alias("status"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -406,17 +406,17 @@ def build_mrr_daily_fact(spark, data_dir):
 
 
 def build_star_schema(spark, data_dir):
-    wh = _wh(spark, data_dir)
+    wh = _wh(spark, data_dir, checkpoint_runs=True)
     return build.build_star_schema(wh, new_output_dir(spark, "star"))
 
 
 def build_warehouse(spark, data_dir):
-    wh = _wh(spark, data_dir)
+    wh = _wh(spark, data_dir, checkpoint_runs=True)
     return build.build_warehouse(wh, new_output_dir(spark, "warehouse"))
 
 
 def run_warehouse_tests(spark, data_dir):
-    return build.run_warehouse_tests(_wh(spark, data_dir))
+    return build.run_warehouse_tests(_wh(spark, data_dir, checkpoint_runs=True))
 
 
 def merge_late_events(spark, data_dir):

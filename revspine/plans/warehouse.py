@@ -30,11 +30,14 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
-                 spine_start=None, spine_end=None):
+                 spine_start=None, spine_end=None, checkpoint_runs: bool = False):
         self.spark = prepare_session(spark)
         self.raw = dict(raw)
         self.as_of = temporal._date(as_of)
         self._spine_override = (spine_start, spine_end)
+        # Jobs that derive many outputs from the MRR runs set this, so the
+        # histories behind them are computed once and read from a checkpoint.
+        self.checkpoint_runs = checkpoint_runs
 
     @classmethod
     def from_path(cls, spark: SparkSession, base: str, tables=RAW_TABLES, fmt: str = "parquet", **kw) -> "Warehouse":
@@ -125,10 +128,14 @@ class Warehouse:
 
     # ------------------------------------------------------------ revenue
     @cached_property
-    def mrr_runs(self) -> DataFrame:
+    def _priced_runs(self) -> DataFrame:
         runs = temporal.history_runs(self.coverage_periods, self.change_points, *self.spine_bounds)
         return revenue.price_runs(runs, self.stg_plans)
 
+    @property
+    def mrr_runs(self) -> DataFrame:
+        return self.stored_runs if self.checkpoint_runs else self._priced_runs
+
     @cached_property
     def contract_mrr_daily(self) -> DataFrame:
         return revenue.contract_mrr_daily(self.mrr_runs)
@@ -142,7 +149,7 @@ class Warehouse:
         a reliable checkpoint, it also survives the loss of executors.
         """
         shared_dir(self.spark)
-        return self.mrr_runs.checkpoint(eager=True)
+        return self._priced_runs.checkpoint(eager=True)
 
     @cached_property
     def last_fact_day(self) -> dt.date | None:
