@@ -336,36 +336,33 @@ def customer_revenue_snapshot(customers: DataFrame, on_day: DataFrame, invoices:
 def billing_gaps(runs: DataFrame, lines: DataFrame, coverage: DataFrame) -> DataFrame:
     """Maximal runs of active days that no recurring line's ``[start, end)`` covers.
 
-    Works on intervals only: active runs (ending before the last coverage day)
-    and recurring service periods are each merged into maximal runs per
-    subscription; the holes between covered runs are intersected with the
-    active runs. Each intersection is a maximal uncovered run.
+    Works on intervals only. Active runs (ending before the last coverage
+    day) and recurring service periods are each merged into maximal runs per
+    subscription. Every active subscription also gets a covered sentinel run
+    far in the past, so each covered run is followed by exactly one hole (up
+    to the next covered run, or open) and a subscription without lines is one
+    open hole. Intersecting holes with active runs gives each maximal
+    uncovered run once.
     """
     cov_end = coverage.select(SUB, "active_to_date")
     active = runs.where(F.col("daily_status") == "active").join(cov_end, SUB).select(
         SUB, F.col("run_from").alias("lo"),
         F.least(F.col("run_to"), F.date_sub("active_to_date", 1)).alias("hi")).where(F.col("lo") <= F.col("hi"))
     active = merge_adjacent(active, SUB, "lo", "hi")
+    sentinel = F.lit("0001-01-01").cast("date")
     covered = lines.where(F.col("line_type") == "recurring_charge").select(
         SUB, F.col("service_period_start").alias("lo"), F.date_sub("service_period_end", 1).alias("hi")
-    ).where(F.col("lo") <= F.col("hi"))
+    ).where(F.col("lo") <= F.col("hi")).unionByName(
+        active.select(SUB).distinct().select(SUB, sentinel.alias("lo"), sentinel.alias("hi")))
     covered = merge_adjacent(covered, SUB, "lo", "hi")
     w = Window.partitionBy(SUB).orderBy("lo")
-    holes_before = covered.select(
-        SUB, F.date_add(F.lag("hi").over(w), 1).alias("h_lo"), F.date_sub("lo", 1).alias("h_hi"))
-    hole_after = covered.groupBy(SUB).agg(F.max("hi").alias("last_hi")).select(
-        SUB, F.date_add("last_hi", 1).alias("h_lo"), F.lit(None).cast("date").alias("h_hi"))
-    holes = holes_before.unionByName(hole_after).withColumnRenamed(SUB, "h_sub")
-    a = active.alias("a")
-    j = a.join(holes, (a[SUB] == holes["h_sub"])
-               & (holes["h_lo"].isNull() | (holes["h_lo"] <= a["hi"]))
-               & (holes["h_hi"].isNull() | (holes["h_hi"] >= a["lo"])))
+    holes = covered.select(F.col(SUB).alias("h_sub"), F.date_add("hi", 1).alias("h_lo"),
+                           F.date_sub(F.lead("lo").over(w), 1).alias("h_hi"))
+    j = active.join(holes, (active[SUB] == holes["h_sub"]) & (holes["h_lo"] <= active["hi"])
+                    & (holes["h_hi"].isNull() | (holes["h_hi"] >= active["lo"])))
     gaps = j.select(SUB, F.greatest("lo", "h_lo").alias("gap_start"), F.least("hi", "h_hi").alias("gap_end"))
-    uncovered_subs = active.join(covered.select(SUB).distinct(), SUB, "left_anti").select(
-        SUB, F.col("lo").alias("gap_start"), F.col("hi").alias("gap_end"))
-    out = gaps.unionByName(uncovered_subs).where(F.col("gap_start") <= F.col("gap_end"))
-    return out.select(SUB, "gap_start", "gap_end",
-                      (F.datediff("gap_end", "gap_start") + 1).cast("int").alias("gap_days"))
+    return gaps.where(F.col("gap_start") <= F.col("gap_end")).select(
+        SUB, "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).cast("int").alias("gap_days"))
 
 
 # ------------------------------------------------------------------ growth efficiency and leakage

@@ -89,8 +89,18 @@ def customer_mrr_daily(mrr: DataFrame) -> DataFrame:
              (F.col("customer_mrr") > 0).alias("has_positive_mrr"))
 
 
-def customer_mrr_monthly(customer_daily: DataFrame) -> DataFrame:
-    """MRR on each customer's first and last observed day of every month."""
+def customer_mrr_monthly(customer_daily: DataFrame, basis: str = "observed", last_day=None) -> DataFrame:
+    """Per customer and month: ``mrr_start`` and ``mrr_end``.
+
+    ``basis="observed"`` reads them on the customer's first and last observed
+    day of the month (one aggregation with ``min_by``/``max_by``).
+    ``basis="prior_close"`` uses a gap-free month grid where the start is the
+    previous month's closing MRR (see ``mrr_movements_prior_close``).
+    """
+    if basis == "prior_close":
+        return mrr_movements_prior_close(customer_daily, last_day).select("customer_id", "month", "mrr_start", "mrr_end")
+    if basis != "observed":
+        raise ValueError("basis is 'observed' or 'prior_close'")
     return customer_daily.groupBy("customer_id", month_start("date_day").alias("month")).agg(
         F.min_by("customer_mrr", "date_day").alias("mrr_start"),
         F.max_by("customer_mrr", "date_day").alias("mrr_end"))
