@@ -431,3 +431,40 @@ def revenue_leakage(gaps: DataFrame, runs: DataFrame) -> DataFrame:
     return rm.groupBy("subscription_id", "month").agg(
         F.sum(days).cast("long").alias("uncovered_days"),
         F.round(F.sum(F.col("mrr") * days) / 30, 2).cast(MONEY).alias("leaked_amount"))
+
+
+def mrr_bridge_by_segment(movements: DataFrame, customers: DataFrame,
+                          by=("customer_segment", "country")) -> DataFrame:
+    """The MRR bridge per month and customer attributes (values as stored, null its own group).
+
+    Movements have one row per customer and month, so the attribute join is
+    keyed on customers with a bounded number of months each.
+    """
+    j = movements.join(customers.select("customer_id", *by), "customer_id", "left")
+    return j.groupBy("month", *by).agg(*_bridge_aggs()).select("month", *by, *BRIDGE_COLS[1:])
+
+
+def subscription_lifetime(runs: DataFrame, subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per subscription: days spent in each status over its whole covered life,
+    and what its invoices brought in (paid) or failed to (uncollectible).
+
+    Status days are summed from run lengths, invoice totals per subscription
+    before the join; subscriptions without a start time are absent.
+    """
+    length = F.datediff("run_to", "run_from") + 1
+    st = F.col("daily_status")
+    days = runs.groupBy(SUB).agg(*[
+        F.coalesce(F.sum(F.when(st == s, length)), F.lit(0)).cast("long").alias(f"{s}_days")
+        for s in ("active", "paused", "delinquent", "canceled")])
+    s = F.col("invoice_status")
+    inv = invoices.groupBy(SUB).agg(
+        F.sum(F.when(s == "paid", F.col("total_amount"))).alias("paid"),
+        F.sum(F.when(s == "uncollectible", F.col("total_amount"))).alias("uncollectible"))
+    base = subscriptions.select(SUB, "customer_id", "start_date")
+    j = base.join(days, SUB, "left").join(inv, SUB, "left")
+    return j.select(
+        SUB, "customer_id", "start_date",
+        *[F.coalesce(f"{s}_days", F.lit(0)).cast("long").alias(f"{s}_days")
+          for s in ("active", "paused", "delinquent", "canceled")],
+        F.coalesce("paid", _zero()).cast(MONEY).alias("paid_total"),
+        F.coalesce("uncollectible", _zero()).cast(MONEY).alias("uncollectible_total"))

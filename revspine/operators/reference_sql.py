@@ -573,6 +573,28 @@ SELECT subscription_id, CAST(date_trunc('month', date_day) AS DATE) AS month, co
        CAST(((CAST(sum(mrr) * 100 AS BIGINT) * 2 + 30) // 60) / 100.0 AS DECIMAL(18,2)) AS leaked_amount
 FROM GD GROUP BY 1, 2"""
 
+MRR_BRIDGE_BY_SEGMENT = _CTES + """
+SELECT m.month, c.customer_segment, c.country,
+       CAST(sum(m.mrr_start) AS DECIMAL(18,2)) AS opening_mrr,
+       CAST(coalesce(sum(m.mrr_delta) FILTER (WHERE m.movement_type = 'new'), 0) AS DECIMAL(18,2)) AS new_mrr,
+       CAST(coalesce(sum(m.mrr_delta) FILTER (WHERE m.movement_type = 'expansion'), 0) AS DECIMAL(18,2)) AS expansion_mrr,
+       CAST(coalesce(sum(m.mrr_delta) FILTER (WHERE m.movement_type = 'contraction'), 0) AS DECIMAL(18,2)) AS contraction_mrr,
+       CAST(coalesce(sum(m.mrr_delta) FILTER (WHERE m.movement_type = 'churn'), 0) AS DECIMAL(18,2)) AS churn_mrr,
+       CAST(sum(m.mrr_end) AS DECIMAL(18,2)) AS closing_mrr
+FROM PCMOV m LEFT JOIN DIMC c ON c.customer_id = m.customer_id GROUP BY 1, 2, 3"""
+
+SUBSCRIPTION_LIFETIME = _CTES + """
+SELECT c.subscription_id, c.customer_id, c.start_date,
+       (SELECT count(*) FROM FACT f WHERE f.subscription_id = c.subscription_id AND f.daily_status = 'active') AS active_days,
+       (SELECT count(*) FROM FACT f WHERE f.subscription_id = c.subscription_id AND f.daily_status = 'paused') AS paused_days,
+       (SELECT count(*) FROM FACT f WHERE f.subscription_id = c.subscription_id AND f.daily_status = 'delinquent') AS delinquent_days,
+       (SELECT count(*) FROM FACT f WHERE f.subscription_id = c.subscription_id AND f.daily_status = 'canceled') AS canceled_days,
+       CAST(coalesce((SELECT sum(total_amount) FROM INV i WHERE i.subscription_id = c.subscription_id
+                      AND i.invoice_status = 'paid'), 0) AS DECIMAL(18,2)) AS paid_total,
+       CAST(coalesce((SELECT sum(total_amount) FROM INV i WHERE i.subscription_id = c.subscription_id
+                      AND i.invoice_status = 'uncollectible'), 0) AS DECIMAL(18,2)) AS uncollectible_total
+FROM COV c"""
+
 CHECK_NOT_NULL = "SELECT * FROM raw_subscriptions WHERE start_at IS NULL"
 
 CHECK_UNIQUE = """
@@ -754,6 +776,8 @@ ORACLE_SQL: dict[str, str] = {
     "dunning_recovery": DUNNING_RECOVERY,
     "arr_by_frequency": ARR_BY_FREQUENCY,
     "revenue_leakage": REVENUE_LEAKAGE,
+    "mrr_bridge_by_segment": MRR_BRIDGE_BY_SEGMENT,
+    "subscription_lifetime": SUBSCRIPTION_LIFETIME,
     "check_not_null": CHECK_NOT_NULL,
     "check_unique": CHECK_UNIQUE,
     "check_unique_combination": CHECK_UNIQUE_COMBINATION,

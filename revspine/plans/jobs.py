@@ -293,6 +293,16 @@ def revenue_leakage(spark, data_dir):
     return metrics.revenue_leakage(gaps, wh.fct_mrr_runs)
 
 
+def mrr_bridge_by_segment(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    return metrics.mrr_bridge_by_segment(wh.mrr_movements_prior_close, wh.dim_customer)
+
+
+def subscription_lifetime(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    return metrics.subscription_lifetime(wh.fct_mrr_runs, wh.coverage_periods, wh.stg_invoices)
+
+
 # ------------------------------------------------------------------ checks and audits
 def check_not_null(spark, data_dir):
     return quality.check_not_null(_raw(spark, data_dir, "raw_subscriptions"), "start_at")
