@@ -47,3 +47,45 @@ def merge_adjacent(runs: DataFrame, key: str, lo: str, hi: str) -> DataFrame:
                    .withColumn("_new", F.when(prev_max.isNull() | (F.col(lo) > F.date_add(prev_max, 1)), 1).otherwise(0))
                    .withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     return islands.groupBy(key, "_island").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_island")
+
+
+FAR_FUTURE = "9999-12-31"
+
+
+def overlaps(left: DataFrame, right: DataFrame, key: str, left_bounds: tuple[str, str],
+             right_bounds: tuple[str, str], left_cols: list[str], right_cols: list[str]) -> DataFrame:
+    """Intersections of two sets of closed date intervals per key, without pairing.
+
+    Within a key, the left intervals must not overlap each other (the right
+    ones may only repeat when they are single days). Instead of joining every
+    left interval to every right one, all interval starts of both sides are
+    sorted per key in one window: each start sees the latest interval of the
+    other side that began on or before it, and an overlap begins exactly at
+    the later of two starts. So every overlapping pair is found once, in
+    O(n log n) per key, whatever the number of intervals.
+
+    Returns ``key, piece_from, piece_to`` plus the requested columns of both
+    sides (named as given; they must not collide). A null upper bound means
+    open-ended; a piece open on both sides ends on 9999-12-31.
+    """
+    far = F.lit(FAR_FUTURE).cast("date")
+    (llo, lhi), (rlo, rhi) = left_bounds, right_bounds
+    lval = F.struct(F.col(llo).alias("_from"), F.coalesce(F.col(lhi), far).alias("_to"), *[F.col(c) for c in left_cols])
+    rval = F.struct(F.col(rlo).alias("_from"), F.coalesce(F.col(rhi), far).alias("_to"), *[F.col(c) for c in right_cols])
+    null_l = F.lit(None).cast(left.select(lval.alias("v")).schema["v"].dataType)
+    null_r = F.lit(None).cast(right.select(rval.alias("v")).schema["v"].dataType)
+    starts = left.select(F.col(key), F.col(llo).alias("_day"), F.lit(0).alias("_side"), lval.alias("_l"),
+                         null_r.alias("_r")).unionByName(
+        right.select(F.col(key), F.col(rlo).alias("_day"), F.lit(1).alias("_side"), null_l.alias("_l"),
+                     rval.alias("_r"))).where(F.col("_day").isNotNull())
+    w = Window.partitionBy(key).orderBy("_day", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = starts.select(key, "_day", "_side",
+                          F.last("_l", ignorenulls=True).over(w).alias("_cl"),
+                          F.last("_r", ignorenulls=True).over(w).alias("_cr"))
+    hit = swept.where(F.col("_cl").isNotNull() & F.col("_cr").isNotNull()
+                      & (F.col("_cl._to") >= F.col("_day")) & (F.col("_cr._to") >= F.col("_day"))
+                      & (((F.col("_side") == 0) & (F.col("_cl._from") == F.col("_day")))
+                         | ((F.col("_side") == 1) & (F.col("_cr._from") == F.col("_day")))))
+    return hit.select(
+        key, F.col("_day").alias("piece_from"), F.least("_cl._to", "_cr._to").alias("piece_to"),
+        *[F.col(f"_cl.{c}").alias(c) for c in left_cols], *[F.col(f"_cr.{c}").alias(c) for c in right_cols])

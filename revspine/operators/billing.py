@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revspine.functions.columns import event_day, money, term_days
+from revspine.functions.intervals import overlaps
 from revspine.functions.sizing import broadcast_if_small
 from revspine.schemas import MONEY
 from revspine.operators.temporal import _date
@@ -87,6 +88,20 @@ def _plan_pair(events: DataFrame, plans: DataFrame, cols: list[str]) -> DataFram
     return events.join(old, "old_plan_id").join(new, "new_plan_id")
 
 
+def term_containing(terms: DataFrame, rows: DataFrame, day_col: str, carry: list[str]) -> DataFrame:
+    """For each row, the billing term of its subscription containing ``day_col``.
+
+    Terms of a subscription do not overlap, so this is a sweep (see
+    ``overlaps``) rather than a join of every row with every term. Rows whose
+    day no term contains are absent. Returns ``subscription_id``, ``carry``
+    columns, ``term_start`` and ``term_end``.
+    """
+    t = terms.select(SUB, "term_start", "term_end", F.date_sub("term_end", 1).alias("_last"))
+    r = rows.select(SUB, *carry, F.col(day_col).alias("_d"))
+    return overlaps(t, r, SUB, ("term_start", "_last"), ("_d", "_d"), ["term_start", "term_end"], carry).select(
+        SUB, *carry, "term_start", "term_end")
+
+
 def schedule_plan_changes(events: DataFrame, plans: DataFrame, terms: DataFrame) -> DataFrame:
     """Label plan changes by MRR and date when each takes effect.
 
@@ -101,10 +116,9 @@ def schedule_plan_changes(events: DataFrame, plans: DataFrame, terms: DataFrame)
              .otherwise("lateral"))
     ch = ev.select("event_id", SUB, "old_plan_id", "new_plan_id", kind.alias("change_kind"),
                    F.to_date("occurred_at").alias("requested_date"))
-    t = terms.select(F.col(SUB).alias("t_sub"), "term_start", "term_end")
-    cond = ((ch[SUB] == t["t_sub"]) & (ch["change_kind"] == "downgrade")
-            & (t["term_start"] <= ch["requested_date"]) & (ch["requested_date"] < t["term_end"]))
-    j = ch.join(t, cond, "left")
+    down = ch.where(F.col("change_kind") == "downgrade")
+    found = term_containing(terms, down, "requested_date", ["event_id"]).select("event_id", "term_end")
+    j = ch.join(found, "event_id", "left")
     applies = F.when(F.col("change_kind") == "downgrade", F.col("term_end")).otherwise(F.col("requested_date"))
     return j.select("event_id", SUB, "old_plan_id", "new_plan_id", "change_kind", "requested_date",
                     applies.alias("applies_date"))
@@ -122,9 +136,8 @@ def proration_lines(changes: DataFrame, plans: DataFrame, terms: DataFrame) -> D
         "event_id", SUB, "old_plan_id", "new_plan_id", "applies_date")
     up = _plan_pair(up, plans, ["billing_period_months", "price_per_period"]).where(
         F.col("old_billing_period_months") == F.col("new_billing_period_months"))
-    t = terms.select(F.col(SUB).alias("t_sub"), "term_start", "term_end")
-    j = up.join(t, (up[SUB] == t["t_sub"]) & (t["term_start"] <= up["applies_date"])
-                & (up["applies_date"] < t["term_end"]))
+    found = term_containing(terms, up, "applies_date", ["event_id"]).select("event_id", "term_end")
+    j = up.join(found, "event_id")
     remaining = F.datediff("term_end", "applies_date")
     length = term_days("old_billing_period_months")
     credit = money(-(F.col("old_price_per_period") * remaining / length))
@@ -140,11 +153,16 @@ def proration_lines(changes: DataFrame, plans: DataFrame, terms: DataFrame) -> D
 
 
 def recurring_charge_lines(terms: DataFrame, plan_segments: DataFrame, plans: DataFrame) -> DataFrame:
-    """One full-price recurring line per term, on the plan in force when it starts."""
-    seg = plan_segments.select(F.col(SUB).alias("s_sub"), "plan_id", "plan_start_date", "plan_end_date")
-    cond = ((terms[SUB] == seg["s_sub"]) & (seg["plan_start_date"] <= terms["term_start"])
-            & (seg["plan_end_date"].isNull() | (terms["term_start"] < seg["plan_end_date"])))
-    j = terms.join(seg, cond)
+    """One full-price recurring line per term, on the plan in force when it starts.
+
+    The plan segment containing each term start is found by a sweep per
+    subscription (plan segments do not overlap), not by pairing terms with
+    segments.
+    """
+    seg = plan_segments.select(SUB, "plan_id", "plan_start_date", F.date_sub("plan_end_date", 1).alias("_last"))
+    t = terms.select(SUB, "term_index", "term_start", "term_end")
+    j = overlaps(seg, t, SUB, ("plan_start_date", "_last"), ("term_start", "term_start"), ["plan_id"],
+                 ["term_index", "term_start", "term_end"])
     cat = broadcast_if_small(plans.select("plan_id", "plan_name", "price_per_period"))
     j = j.join(cat, "plan_id")
     return j.select(SUB, "term_index", "plan_id", F.col("price_per_period").alias("amount"),

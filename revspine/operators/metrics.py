@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.functions.columns import exact_ratio, month_start
-from revspine.functions.intervals import merge_adjacent
+from revspine.functions.intervals import merge_adjacent, overlaps
 from revspine.functions.sizing import broadcast_if_small
 from revspine.operators.temporal import _date
 from revspine.schemas import MONEY
@@ -356,12 +356,12 @@ def billing_gaps(runs: DataFrame, lines: DataFrame, coverage: DataFrame) -> Data
         active.select(SUB).distinct().select(SUB, sentinel.alias("lo"), sentinel.alias("hi")))
     covered = merge_adjacent(covered, SUB, "lo", "hi")
     w = Window.partitionBy(SUB).orderBy("lo")
-    holes = covered.select(F.col(SUB).alias("h_sub"), F.date_add("hi", 1).alias("h_lo"),
-                           F.date_sub(F.lead("lo").over(w), 1).alias("h_hi"))
-    j = active.join(holes, (active[SUB] == holes["h_sub"]) & (holes["h_lo"] <= active["hi"])
-                    & (holes["h_hi"].isNull() | (holes["h_hi"] >= active["lo"])))
-    gaps = j.select(SUB, F.greatest("lo", "h_lo").alias("gap_start"), F.least("hi", "h_hi").alias("gap_end"))
-    return gaps.where(F.col("gap_start") <= F.col("gap_end")).select(
+    holes = covered.select(SUB, F.date_add("hi", 1).alias("h_lo"),
+                           F.date_sub(F.lead("lo").over(w), 1).alias("h_hi")).where(
+        F.col("h_hi").isNull() | (F.col("h_lo") <= F.col("h_hi")))
+    pieces = overlaps(active, holes, SUB, ("lo", "hi"), ("h_lo", "h_hi"), [], [])
+    gaps = pieces.select(SUB, F.col("piece_from").alias("gap_start"), F.col("piece_to").alias("gap_end"))
+    return gaps.select(
         SUB, "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).cast("int").alias("gap_days"))
 
 
@@ -384,18 +384,23 @@ def dunning_recovery(events: DataFrame) -> DataFrame:
 
     Each ``payment_failed`` event (exact type, dated by effective date, else
     day of occurrence) recovers on the least day, on or after it, of a
-    ``payment_recovered`` event of the same subscription. Failures are counted
-    once per event id.
+    ``payment_recovered`` event of the same subscription, found by one window
+    per subscription over failures and distinct recovery days (no pairing).
+    Failures are counted once per event id.
     """
     from revspine.functions.columns import event_day
     dated = events.select("subscription_id", "event_id", "event_type", event_day().alias("day")).where(
         F.col("day").isNotNull())
     fails = dated.where(F.col("event_type") == "payment_failed").select(
-        "subscription_id", "event_id", F.col("day").alias("fail_day")).dropDuplicates(["event_id"])
+        "subscription_id", "day", F.lit(0).alias("is_rec"), "event_id").dropDuplicates(["event_id"])
     recs = dated.where(F.col("event_type") == "payment_recovered").select(
-        F.col("subscription_id").alias("r_sub"), F.col("day").alias("r_day"))
-    j = fails.join(recs, (fails["subscription_id"] == recs["r_sub"]) & (recs["r_day"] >= fails["fail_day"]), "left")
-    first = j.groupBy("event_id", "fail_day").agg(F.min("r_day").alias("recovered_on"))
+        "subscription_id", "day", F.lit(1).alias("is_rec"), F.lit(None).cast("string").alias("event_id")).distinct()
+    ahead = Window.partitionBy("subscription_id").orderBy("day", "is_rec").rowsBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    first = fails.unionByName(recs).select(
+        "event_id", "is_rec", F.col("day").alias("fail_day"),
+        F.first(F.when(F.col("is_rec") == 1, F.col("day")), ignorenulls=True).over(ahead).alias("recovered_on"),
+    ).where(F.col("is_rec") == 0)
     return first.groupBy(month_start("fail_day").alias("month")).agg(
         F.count(F.lit(1)).alias("failures"),
         F.count("recovered_on").alias("recovered"),
@@ -417,14 +422,12 @@ def revenue_leakage(gaps: DataFrame, runs: DataFrame) -> DataFrame:
 
     ``uncovered_days`` counts gap days in the month; ``leaked_amount`` is the
     sum of MRR over those days divided by 30 (a month's value spread over a
-    30-day month), rounded to cents. Gaps and runs meet on subscription id with
-    an overlap condition; only the overlapping pieces are split by month.
+    30-day month), rounded to cents. Gaps and runs are intersected by a sweep
+    per subscription; only the overlapping pieces are split by month.
     """
-    g = gaps.select(F.col("subscription_id").alias("g_sub"), "gap_start", "gap_end")
-    j = runs.join(g, (runs["subscription_id"] == g["g_sub"]) & (runs["run_from"] <= g["gap_end"])
-                  & (runs["run_to"] >= g["gap_start"]))
-    pieces = j.select("subscription_id", "mrr", F.greatest("run_from", "gap_start").alias("run_from"),
-                      F.least("run_to", "gap_end").alias("run_to"))
+    found = overlaps(runs, gaps, "subscription_id", ("run_from", "run_to"), ("gap_start", "gap_end"), ["mrr"], [])
+    pieces = found.select("subscription_id", "mrr", F.col("piece_from").alias("run_from"),
+                          F.col("piece_to").alias("run_to"))
     from revspine.operators.revenue import run_months
     rm = run_months(pieces)
     days = F.datediff("hi", "lo") + 1

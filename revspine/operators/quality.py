@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revspine.functions.columns import event_day, money
-from revspine.functions.intervals import explode_runs, merge_adjacent
+from revspine.functions.intervals import explode_runs, merge_adjacent, overlaps
 from revspine.functions.sizing import broadcast_if_small
 from revspine.schemas import MONEY
 
@@ -192,13 +192,18 @@ def event_windows(events: DataFrame, open_type: str, close_type: str) -> DataFra
     on or after it, of a closing event of the same subscription (null = open).
 
     Events are dated by effective date, else occurrence day; undated events are
-    ignored and types match exactly.
+    ignored and types match exactly. Days are first reduced to distinct
+    (subscription, day, kind) marks, then one window per subscription finds
+    each opening's next closing day: no pairing of openings with closings.
     """
     dated = events.select(SUB, "event_type", event_day().alias("day")).where(F.col("day").isNotNull())
-    opens = dated.where(F.col("event_type") == open_type).select(SUB, F.col("day").alias("open_day")).distinct()
-    closes = dated.where(F.col("event_type") == close_type).select(F.col(SUB).alias("c_sub"), F.col("day").alias("c_day"))
-    j = opens.join(closes, (opens[SUB] == closes["c_sub"]) & (closes["c_day"] >= opens["open_day"]), "left")
-    return j.groupBy(SUB, "open_day").agg(F.min("c_day").alias("close_day"))
+    marks = dated.where(F.col("event_type").isin(open_type, close_type)).select(
+        SUB, "day", (F.col("event_type") == close_type).cast("int").alias("is_close")).distinct()
+    ahead = Window.partitionBy(SUB).orderBy("day", "is_close").rowsBetween(Window.currentRow,
+                                                                           Window.unboundedFollowing)
+    nxt = F.first(F.when(F.col("is_close") == 1, F.col("day")), ignorenulls=True).over(ahead)
+    return marks.select(SUB, F.col("day").alias("open_day"), nxt.alias("close_day"), "is_close").where(
+        F.col("is_close") == 0).drop("is_close")
 
 
 def _merged_windows(windows: DataFrame) -> DataFrame:
@@ -212,11 +217,11 @@ def _merged_windows(windows: DataFrame) -> DataFrame:
 
 def _inside(runs: DataFrame, windows: DataFrame, reason: str | None) -> DataFrame:
     """Days of positive-MRR runs that fall inside the (merged) windows."""
-    w = _merged_windows(windows).withColumnRenamed(SUB, "w_sub")
+    w = _merged_windows(windows)
     r = runs.where(F.col("mrr") > 0)
-    j = r.join(w, (r[SUB] == w["w_sub"]) & (r["run_from"] <= w["hi"]) & (r["run_to"] >= w["lo"]))
+    pieces = overlaps(r, w, SUB, ("run_from", "run_to"), ("lo", "hi"), ["daily_status", "mrr"], [])
     cols = [SUB, "daily_status", "mrr"] + ([F.lit(reason).alias("failure_reason")] if reason else [])
-    return _days(j, F.greatest("run_from", "lo"), F.least("run_to", "hi"), cols)
+    return _days(pieces, F.col("piece_from"), F.col("piece_to"), cols)
 
 
 def _active_without_mrr(runs: DataFrame, bounds: DataFrame, lo: Column, hi: Column, reason: str) -> DataFrame:

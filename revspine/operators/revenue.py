@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.functions.columns import month_start
-from revspine.functions.intervals import explode_runs
+from revspine.functions.intervals import explode_runs, overlaps
 from revspine.functions.sizing import broadcast_if_small
 from revspine.schemas import MONEY
 
@@ -43,18 +43,14 @@ def price_runs(runs: DataFrame, plans: DataFrame) -> DataFrame:
 def mrr_runs(status_runs: DataFrame, plan_runs: DataFrame, plans: DataFrame) -> DataFrame:
     """Priced runs from separate status and plan runs (the intersection of the two).
 
-    An equi-join on subscription id with an overlap condition, a few rows per
-    key. ``temporal.history_runs`` gives the same runs without this join.
+    Both sets are disjoint per subscription, so a sweep intersects them
+    (``overlaps``). ``temporal.history_runs`` gives the same runs directly.
     """
-    s = status_runs.alias("s")
-    p = plan_runs.select(SUB, F.col("plan_id").alias("day_plan_id"),
-                         F.col("run_from").alias("p_from"), F.col("run_to").alias("p_to")).alias("p")
-    both = s.join(p, SUB).select(
-        SUB, F.col("s.customer_id").alias("customer_id"), F.col("day_plan_id").alias("plan_id"),
-        F.col("s.daily_status").alias("daily_status"),
-        F.greatest("s.run_from", "p_from").alias("run_from"),
-        F.least("s.run_to", "p_to").alias("run_to"),
-    ).where(F.col("run_from") <= F.col("run_to"))
+    p = plan_runs.select(SUB, "plan_id", F.col("run_from").alias("p_from"), F.col("run_to").alias("p_to"))
+    both = overlaps(status_runs, p, SUB, ("run_from", "run_to"), ("p_from", "p_to"),
+                    ["customer_id", "daily_status"], ["plan_id"]).select(
+        SUB, "customer_id", "plan_id", "daily_status", F.col("piece_from").alias("run_from"),
+        F.col("piece_to").alias("run_to"))
     return price_runs(both, plans)
 
 

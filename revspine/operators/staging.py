@@ -49,13 +49,11 @@ def stage_events(raw: DataFrame) -> DataFrame:
     """Lifecycle events, copies once, with plan-change, churn and activation flags.
 
     Event types are compared exactly: ``'Canceled'`` or ``'paused '`` match nothing.
-    Copies share their subscription, so the de-duplication runs on
-    (subscription, event id) after one hash partitioning on subscription id,
-    which the per-subscription histories, windows and joins downstream reuse.
+    De-duplication on the key is partially done in every task before the
+    shuffle, so even a row delivered a huge number of times collapses early.
     """
     t = F.col("event_type")
-    deduped = raw.repartition("subscription_id").dropDuplicates(["subscription_id", "event_id"])
-    return deduped.select(
+    return raw.dropDuplicates(["event_id"]).select(
         "event_id", utc_wall_clock("occurred_at").alias("occurred_at"), "effective_date",
         "subscription_id", "customer_id", "event_type", "old_plan_id", "new_plan_id", "reason",
         flag((t == "plan_changed") & F.col("new_plan_id").isNotNull()).alias("is_plan_change"),
@@ -80,13 +78,11 @@ def stage_invoices(raw: DataFrame) -> DataFrame:
 def stage_invoice_lines(raw: DataFrame) -> DataFrame:
     """Invoice lines, copies once, with recurring, proration, adjustment and credit flags.
 
-    Copies share their invoice, so the de-duplication runs on (invoice,
-    line id) after one hash partitioning on invoice id; the header join and
-    per-invoice totals downstream reuse that partitioning.
+    De-duplication on the key is partially done in every task before the
+    shuffle, so even a row delivered a huge number of times collapses early.
     """
     t = F.col("line_type")
-    deduped = raw.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
-    return deduped.select(
+    return raw.dropDuplicates(["invoice_line_id"]).select(
         "invoice_line_id", "invoice_id", "subscription_id", "customer_id", "plan_id", "line_type",
         "amount", "service_period_start", "service_period_end", "quantity", "description",
         flag(t == "recurring_charge").alias("is_recurring"),

@@ -107,8 +107,10 @@ def change_points(events: DataFrame, subs: DataFrame) -> DataFrame:
     latest plan pick up to that day) and ``next_plan_day``.
 
     Plan points are a subset of status points, so the kept days bound both
-    histories: a single hash partitioning on subscription id feeds one
-    aggregate and one window pass.
+    histories: one aggregate per (subscription, day), partially computed in
+    every task before its shuffle (so re-delivered copies or a subscription
+    with a huge log collapse early), then one window pass per subscription
+    over at most one row per day.
     """
     t = F.col("event_type")
     null_s = F.lit(None).cast(T.StringType())
@@ -128,7 +130,7 @@ def change_points(events: DataFrame, subs: DataFrame) -> DataFrame:
         F.lit(0).alias("src"), null_s.alias("plan_id"), F.lit(None).cast("int").alias("plan_prio"),
         F.lit(None).cast(T.TimestampNTZType()).alias("occurred_at"), null_s.alias("customer_id"),
         null_s.alias("change_type"), F.col("status").alias("snap"))
-    points = ev.unionByName(seed).unionByName(carrier).repartition(SUB)
+    points = ev.unionByName(seed).unionByName(carrier)
     eid = F.coalesce(F.col("event_id"), F.lit(""))
     plan_rank = F.when(F.col("plan_prio").isNotNull(), F.struct(
         F.col("plan_prio"), F.col("occurred_at").isNotNull(),
