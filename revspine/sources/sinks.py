@@ -17,7 +17,7 @@ def refresh_raw_tables(spark: SparkSession, tables: dict[str, DataFrame], namesp
     in the catalog, so rerunning replaces rows instead of appending them.
     Returns the qualified table names.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     names = {}
     for table, df in tables.items():
         name = f"{namespace}.{table}"
@@ -61,7 +61,7 @@ def publish_layers(spark: SparkSession, models: dict[str, tuple[str, DataFrame]]
     views (re-created on rerun); marts are written as Parquet tables under
     ``out_dir`` in ``namespace``, the daily fact partitioned by month.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{out_dir}'")
     published = {}
     for name, (layer, df) in models.items():
         if layer == "marts":
