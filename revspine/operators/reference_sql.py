@@ -199,7 +199,7 @@ CHAINS AS (
 TERMS0 AS (
   SELECT subscription_id, CAST(chain_start + CAST(k * term_len AS INTEGER) AS DATE) AS term_start,
          term_len, next_start, active_to_date
-  FROM CHAINS, (SELECT unnest(range(0, 100000)) AS k) ks
+  FROM CHAINS, (SELECT unnest(range(0, 2000)) AS k) ks
   WHERE chain_start + CAST(k * term_len AS INTEGER) < active_to_date
     AND (next_start IS NULL OR chain_start + CAST(k * term_len AS INTEGER) < next_start)),
 TERMS AS (
