@@ -38,189 +38,233 @@ def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 # ------------------------------------------------------------------ staging
 def stage_customers(spark, data_dir):
+    """Customers as typed staging rows (copies once, UTC wall-clock creation time)."""
     return _wh(spark, data_dir).stg_customers
 
 
 def stage_plans(spark, data_dir):
+    """The plan catalogue with its billing frequency."""
     return _wh(spark, data_dir).stg_plans
 
 
 def stage_subscriptions(spark, data_dir):
+    """The subscription snapshot, renamed and typed, with cancel and recurring flags."""
     return _wh(spark, data_dir).stg_subscriptions
 
 
 def stage_events(spark, data_dir):
+    """Lifecycle events (copies once) with plan-change, churn and activation flags."""
     return _wh(spark, data_dir).stg_events
 
 
 def stage_invoices(spark, data_dir):
+    """Invoice headers with payment flags and days to payment."""
     return _wh(spark, data_dir).stg_invoices
 
 
 def stage_invoice_lines(spark, data_dir):
+    """Invoice lines (copies once) with recurring, proration, adjustment and credit flags."""
     return _wh(spark, data_dir).stg_invoice_lines
 
 
 # ------------------------------------------------------------------ temporal
 def date_spine(spark, data_dir):
+    """Every calendar day the subscription data spans, with month bounds."""
     return _wh(spark, data_dir).date_spine
 
 
 def coverage_periods(spark, data_dir):
+    """Each subscription's closed coverage window (as of 2025-12-31)."""
     return _wh(spark, data_dir).coverage_periods
 
 
 def status_segments(spark, data_dir):
+    """Type-2 status history per subscription."""
     return _wh(spark, data_dir).status_segments
 
 
 def status_daily(spark, data_dir):
+    """One status row per subscription and covered day."""
     return _wh(spark, data_dir).status_daily
 
 
 def plan_segments(spark, data_dir):
+    """Type-2 plan history per subscription."""
     return _wh(spark, data_dir).plan_segments
 
 
 def plan_daily(spark, data_dir):
+    """The plan in force per subscription and covered day."""
     return _wh(spark, data_dir).plan_daily
 
 
 # ------------------------------------------------------------------ revenue
 def contract_mrr_daily(spark, data_dir):
+    """Daily contract MRR per subscription."""
     return _wh(spark, data_dir).contract_mrr_daily
 
 
 def customer_mrr_daily(spark, data_dir):
+    """Daily MRR and subscription count per customer."""
     return _wh(spark, data_dir).customer_mrr_daily
 
 
 def customer_mrr_monthly(spark, data_dir):
+    """MRR on each customer's first and last observed day of every month."""
     return _wh(spark, data_dir).customer_mrr_monthly
 
 
 def mrr_movements(spark, data_dir):
+    """Monthly MRR movements per customer on observed days."""
     return _wh(spark, data_dir).mrr_movements
 
 
 def mrr_movements_prior_close(spark, data_dir):
+    """Monthly MRR movements per customer on a gap-free grid opening at the prior close."""
     return _wh(spark, data_dir).mrr_movements_prior_close
 
 
 def first_paid(spark, data_dir):
+    """Each customer's first payment, the cohort anchor."""
     return _wh(spark, data_dir).first_paid
 
 
 def enrich_invoice_lines(spark, data_dir):
+    """Invoice lines with header, plan and proration attributes."""
     return _wh(spark, data_dir).enrich_invoice_lines
 
 
 # ------------------------------------------------------------------ marts
 def dim_date(spark, data_dir):
+    """Date dimension."""
     return _wh(spark, data_dir).dim_date
 
 
 def dim_customer(spark, data_dir):
+    """Customer dimension with first-payment dates."""
     return _wh(spark, data_dir).dim_customer
 
 
 def dim_plan(spark, data_dir):
+    """Plan dimension."""
     return _wh(spark, data_dir).dim_plan
 
 
 def dim_subscription(spark, data_dir):
+    """Subscription dimension."""
     return _wh(spark, data_dir).dim_subscription
 
 
 def fct_mrr_daily(spark, data_dir):
+    """Daily MRR fact."""
     return _wh(spark, data_dir).fct_mrr_daily
 
 
 def fct_subscription_events(spark, data_dir):
+    """Lifecycle event fact."""
     return _wh(spark, data_dir).fct_subscription_events
 
 
 def fct_invoice_lines(spark, data_dir):
+    """Invoice line fact."""
     return _wh(spark, data_dir).fct_invoice_lines
 
 
 # ------------------------------------------------------------------ billing
 def normalize_contract_value(spark, data_dir):
+    """Monthly contract value of every subscription from its current plan."""
     wh = _wh(spark, data_dir)
     return billing.normalize_contract_value(wh.stg_subscriptions, wh.stg_plans)
 
 
 def billing_periods(spark, data_dir):
+    """Billing terms of each subscription, restarted by reactivations."""
     return _wh(spark, data_dir).billing_periods
 
 
 def upgrade_options(spark, data_dir):
+    """Dearer plans with the same period length for every subscription."""
     wh = _wh(spark, data_dir)
     return billing.upgrade_options(wh.stg_subscriptions, wh.stg_plans)
 
 
 def schedule_plan_changes(spark, data_dir):
+    """Plan changes labelled upgrade, downgrade or lateral, with the day each applies."""
     return _wh(spark, data_dir).plan_changes
 
 
 def proration_lines(spark, data_dir):
+    """Credit and charge lines for immediate upgrades."""
     wh = _wh(spark, data_dir)
     return billing.proration_lines(wh.plan_changes, wh.stg_plans, wh.billing_periods)
 
 
 def recurring_charge_lines(spark, data_dir):
+    """One full-price recurring line per billing term."""
     wh = _wh(spark, data_dir)
     return billing.recurring_charge_lines(wh.billing_periods, wh.plan_segments, wh.stg_plans)
 
 
 def invoice_totals(spark, data_dir):
+    """Invoice totals and periods rebuilt from the lines."""
     return billing.invoice_totals(_wh(spark, data_dir).stg_invoice_lines)
 
 
 def current_state(spark, data_dir):
+    """Status, plan, start and cancel time replayed from the event log as of 2025-12-31."""
     return billing.current_state(_wh(spark, data_dir).stg_events, DEFAULT_AS_OF)
 
 
 # ------------------------------------------------------------------ metrics
 def mrr_trend(spark, data_dir):
+    """Daily total MRR, active subscriptions and paying customers, zero-filled."""
     wh = _wh(spark, data_dir)
     return metrics.mrr_trend(wh.fct_mrr_daily, wh.dim_date)
 
 
 def mrr_as_of(spark, data_dir):
+    """MRR on 2025-12-31 by customer segment and country."""
     wh = _wh(spark, data_dir)
     return metrics.mrr_as_of(wh.fct_mrr_runs, wh.dim_customer, DEFAULT_AS_OF)
 
 
 def active_days(spark, data_dir):
+    """Days per subscription and status in 2025."""
     return metrics.active_days(_wh(spark, data_dir).fct_mrr_runs, PERIOD_START, PERIOD_END)
 
 
 def approx_paying_customers_daily(spark, data_dir):
+    """Approximate paying customers per day with exact total MRR."""
     return metrics.approx_paying_customers_daily(_wh(spark, data_dir).fct_mrr_daily)
 
 
 def mrr_bridge(spark, data_dir):
+    """Monthly MRR bridge on observed days."""
     return metrics.mrr_bridge(_wh(spark, data_dir).mrr_movements)
 
 
 def mrr_bridge_prior_close(spark, data_dir):
+    """Monthly MRR bridge on the prior-close basis (the flagship report)."""
     return metrics.mrr_bridge(_wh(spark, data_dir).mrr_movements_prior_close)
 
 
 def net_revenue_retention(spark, data_dir):
+    """Monthly net revenue retention."""
     return metrics.net_revenue_retention(_wh(spark, data_dir).mrr_movements)
 
 
 def churn_rates(spark, data_dir):
+    """Monthly logo and revenue churn rates."""
     return metrics.churn_rates(_wh(spark, data_dir).mrr_movements)
 
 
 def monthly_saas_kpis(spark, data_dir):
+    """One dashboard row per month: bridge, NRR, churn and paying customers."""
     return metrics.monthly_saas_kpis(_wh(spark, data_dir).mrr_movements)
 
 
 def mrr_by_segment_monthly(spark, data_dir):
+    """Closing MRR and paying customers per month and segment."""
     wh = _wh(spark, data_dir)
     return metrics.mrr_by_segment_monthly(wh.closing_mrr, wh.dim_customer)
 
@@ -230,107 +274,129 @@ def _last_day(wh: Warehouse):
 
 
 def cohort_logo_retention(spark, data_dir):
+    """Share of each first-payment cohort still paying by age in months."""
     wh = _wh(spark, data_dir)
     return metrics.cohort_logo_retention(wh.closing_mrr, wh.first_paid, _last_day(wh))
 
 
 def cohort_revenue_retention(spark, data_dir):
+    """Each first-payment cohort's closing MRR relative to its first month."""
     wh = _wh(spark, data_dir)
     return metrics.cohort_revenue_retention(wh.closing_mrr, wh.first_paid, _last_day(wh))
 
 
 def plan_mix(spark, data_dir):
+    """Closing MRR and share per month and plan."""
     wh = _wh(spark, data_dir)
     return metrics.plan_mix(revenue.closing_rows_from_runs(wh.stored_fact_runs, _last_day(wh), by=("plan_id",)),
                             wh.stg_plans)
 
 
 def proration_impact(spark, data_dir):
+    """Invoiced amounts by kind of line and issue month."""
     return metrics.proration_impact(_wh(spark, data_dir).enrich_invoice_lines)
 
 
 def billing_gaps(spark, data_dir):
+    """Runs of active days no recurring line covers."""
     wh = _wh(spark, data_dir)
     return metrics.billing_gaps(wh.fct_mrr_runs, wh.stg_invoice_lines, wh.coverage_periods)
 
 
 def payment_timing(spark, data_dir):
+    """Paid and uncollectible amounts and mean days to payment by issue month."""
     return metrics.payment_timing(_wh(spark, data_dir).stg_invoices)
 
 
 def payment_delay_quantiles(spark, data_dir):
+    """Approximate payment-delay quantiles by issue month."""
     return metrics.payment_delay_quantiles(_wh(spark, data_dir).stg_invoices)
 
 
 def plan_change_flows(spark, data_dir):
+    """Plan changes and their MRR effect by month and plan pair."""
     wh = _wh(spark, data_dir)
     return metrics.plan_change_flows(wh.stg_events, wh.stg_plans)
 
 
 def customer_revenue_snapshot(spark, data_dir):
+    """Per customer: MRR on 2025-12-31, first payment and invoice totals."""
     wh = _wh(spark, data_dir)
     return metrics.customer_revenue_snapshot(wh.dim_customer, revenue.customer_mrr_on(wh.fct_mrr_runs, DEFAULT_AS_OF),
                                              wh.stg_invoices)
 
 
 def quick_ratio_monthly(spark, data_dir):
+    """Monthly SaaS quick ratio on the prior-close bridge."""
     return metrics.quick_ratio_monthly(metrics.mrr_bridge(_wh(spark, data_dir).mrr_movements_prior_close))
 
 
 def dunning_recovery(spark, data_dir):
+    """Payment failures per month and how they recovered."""
     return metrics.dunning_recovery(_wh(spark, data_dir).stg_events)
 
 
 def arr_by_frequency(spark, data_dir):
+    """Closing MRR and ARR per month and billing frequency."""
     wh = _wh(spark, data_dir)
     return metrics.arr_by_frequency(revenue.closing_rows_from_runs(wh.stored_fact_runs, _last_day(wh), by=("plan_id",)),
                                     wh.stg_plans)
 
 
 def revenue_leakage(spark, data_dir):
+    """Billing gaps valued at the MRR of their days."""
     wh = _wh(spark, data_dir)
     gaps = metrics.billing_gaps(wh.fct_mrr_runs, wh.stg_invoice_lines, wh.coverage_periods)
     return metrics.revenue_leakage(gaps, wh.fct_mrr_runs)
 
 
 def mrr_bridge_by_segment(spark, data_dir):
+    """Prior-close MRR bridge per month, segment and country."""
     wh = _wh(spark, data_dir)
     return metrics.mrr_bridge_by_segment(wh.mrr_movements_prior_close, wh.dim_customer)
 
 
 def subscription_lifetime(spark, data_dir):
+    """Days per status and invoice totals over each subscription's life."""
     wh = _wh(spark, data_dir)
     return metrics.subscription_lifetime(wh.fct_mrr_runs, wh.coverage_periods, wh.stg_invoices)
 
 
 # ------------------------------------------------------------------ checks and audits
 def check_not_null(spark, data_dir):
+    """Subscriptions without a start time."""
     return quality.check_not_null(_raw(spark, data_dir, "raw_subscriptions"), "start_at")
 
 
 def check_unique(spark, data_dir):
+    """Customer ids held by more than one raw row."""
     return quality.check_unique(_raw(spark, data_dir, "raw_customers"), "customer_id")
 
 
 def check_unique_combination(spark, data_dir):
+    """Repeated (invoice, line type) combinations among raw lines."""
     return quality.check_unique_combination(_raw(spark, data_dir, "raw_invoice_lines"), ["invoice_id", "line_type"])
 
 
 def check_accepted_values(spark, data_dir):
+    """Event types outside the accepted list."""
     return quality.check_accepted_values(_raw(spark, data_dir, "raw_subscription_events"), "event_type",
                                          quality.ACCEPTED_EVENT_TYPES)
 
 
 def check_relationship(spark, data_dir):
+    """Events naming an unknown subscription."""
     return quality.check_relationship(_raw(spark, data_dir, "raw_subscription_events"), "subscription_id",
                                       _raw(spark, data_dir, "raw_subscriptions"), "subscription_id")
 
 
 def check_expression(spark, data_dir):
+    """Paid invoices paid before they were issued."""
     return quality.check_expression(_raw(spark, data_dir, "raw_invoices"), "paid_at >= issued_at", "status = 'paid'")
 
 
 def quality_report(spark, data_dir):
+    """One pass/warn/error row per raw-data rule."""
     r = {t: _raw(spark, data_dir, t) for t in RAW_TABLES if t != "raw_plans"}
     rules = [
         ("subs_start_not_null", quality.check_not_null(r["raw_subscriptions"], "start_at"), "error"),
@@ -351,81 +417,97 @@ def quality_report(spark, data_dir):
 
 
 def audit_invoice_totals(spark, data_dir):
+    """Invoices whose total disagrees with their lines."""
     wh = _wh(spark, data_dir)
     return quality.audit_invoice_totals(wh.stg_invoices, wh.stg_invoice_lines)
 
 
 def audit_negative_mrr(spark, data_dir):
+    """Fact rows with negative MRR (always empty)."""
     return quality.audit_negative_mrr(_wh(spark, data_dir).fct_mrr_daily)
 
 
 def audit_plan_change_ids(spark, data_dir):
+    """Plan changes missing a plan id."""
     return quality.audit_plan_change_ids(_wh(spark, data_dir).stg_events)
 
 
 def audit_mrr_price(spark, data_dir):
+    """Active days whose MRR is not price / months."""
     wh = _wh(spark, data_dir)
     return quality.audit_mrr_price(wh.fct_mrr_runs, wh.stg_plans)
 
 
 def audit_cancel_stops_mrr(spark, data_dir):
+    """Positive MRR on or after the cancel date."""
     wh = _wh(spark, data_dir)
     return quality.audit_cancel_stops_mrr(wh.fct_mrr_runs, wh.stg_subscriptions)
 
 
 def audit_proration_pairs(spark, data_dir):
+    """Upgrades with missing or mis-signed proration lines."""
     wh = _wh(spark, data_dir)
     return quality.audit_proration_pairs(wh.plan_changes, wh.stg_invoice_lines)
 
 
 def audit_downgrade_timing(spark, data_dir):
+    """Days before a downgrade applies that are not at the old plan's MRR."""
     wh = _wh(spark, data_dir)
     return quality.audit_downgrade_timing(wh.fct_mrr_runs, wh.plan_changes, wh.stg_plans)
 
 
 def audit_pause_mrr(spark, data_dir):
+    """MRR during pauses, and active days without MRR before them."""
     wh = _wh(spark, data_dir)
     return quality.audit_pause_mrr(wh.fct_mrr_runs, wh.stg_events)
 
 
 def audit_reactivation_mrr(spark, data_dir):
+    """MRR while canceled, and active days without MRR around it."""
     wh = _wh(spark, data_dir)
     return quality.audit_reactivation_mrr(wh.fct_mrr_runs, wh.stg_events)
 
 
 def audit_delinquent_mrr(spark, data_dir):
+    """MRR between a failed payment and its recovery."""
     wh = _wh(spark, data_dir)
     return quality.audit_delinquent_mrr(wh.fct_mrr_runs, wh.stg_events)
 
 
 # ------------------------------------------------------------------ stored outputs
 def ingest_raw_tables(spark, data_dir):
+    """Load the raw files into a raw namespace, replacing the tables."""
     prepare_session(spark)
     return build.ingest_raw_tables(spark, data_dir, new_output_dir(spark, "ingest"))
 
 
 def export_raw_csv(spark, data_dir):
+    """Write the raw tables as CSV and read them back."""
     prepare_session(spark)
     raw = {t: read_raw(spark, data_dir, t) for t in RAW_TABLES}
     return build.export_raw_csv(spark, raw, new_output_dir(spark, "export"))
 
 
 def build_mrr_daily_fact(spark, data_dir):
+    """Store the daily MRR fact partitioned by month."""
     wh = _wh(spark, data_dir)
     return build.build_mrr_daily_fact(wh, new_output_dir(spark, "fact"))
 
 
 def build_star_schema(spark, data_dir):
+    """Store the four dimensions and three facts."""
     wh = _wh(spark, data_dir, checkpoint_runs=True)
     return build.build_star_schema(wh, new_output_dir(spark, "star"))
 
 
 def build_warehouse(spark, data_dir):
+    """Build and publish all 25 warehouse models."""
     wh = _wh(spark, data_dir, checkpoint_runs=True)
     return build.build_warehouse(wh, new_output_dir(spark, "warehouse"))
 
 
 def run_warehouse_tests(spark, data_dir):
+    """Run every declared data test and audit."""
     return build.run_warehouse_tests(_wh(spark, data_dir, checkpoint_runs=True))
 
 
@@ -445,6 +527,7 @@ def merge_late_events(spark, data_dir):
 
 
 def quarantine_raw_events(spark, data_dir):
+    """Split raw events into clean and quarantined rows."""
     prepare_session(spark)
     shared = new_output_dir(spark, "quarantine")
     return build.quarantine_raw_events(_raw(spark, data_dir, "raw_subscription_events"),
@@ -457,6 +540,7 @@ def _event_source(data_dir: str) -> str:
 
 
 def stream_event_ingest(spark, data_dir):
+    """Ingest the event feed as a stream, each event once."""
     prepare_session(spark)
     out = new_output_dir(spark, "event-stream")
     return streaming.stream_event_ingest(spark, _event_source(data_dir), os.path.join(out, "events"),
@@ -464,6 +548,7 @@ def stream_event_ingest(spark, data_dir):
 
 
 def stream_current_state(spark, data_dir):
+    """Keep current status and plan per subscription from the event stream."""
     prepare_session(spark)
     out = new_output_dir(spark, "state-stream")
     return streaming.stream_current_state(spark, _event_source(data_dir), os.path.join(out, "state"),
