@@ -173,16 +173,27 @@ def audit_cancel_stops_mrr(runs: DataFrame, subs: DataFrame) -> DataFrame:
 
 def audit_downgrade_timing(runs: DataFrame, changes: DataFrame, plans: DataFrame) -> DataFrame:
     """Active days between a downgrade's request and its effective day whose MRR
-    is not the old plan's ``mrr_equivalent``."""
+    is not the old plan's ``mrr_equivalent``.
+
+    A deferred downgrade waits until the end of the term it was requested in,
+    so the windows of one subscription that end on the same day nest, and
+    windows ending on different days do not meet. Active runs are swept
+    against the merged window per (subscription, end day); only the pieces
+    inside a window are then matched with the downgrades of that window.
+    """
     cat = broadcast_if_small(plans.select(F.col("plan_id").alias("old_plan_id"),
                                           F.col("mrr_equivalent").alias("expected_mrr")))
-    down = (changes.where((F.col("change_kind") == "downgrade") & F.col("applies_date").isNotNull())
-                   .select("event_id", F.col(SUB).alias("d_sub"), "old_plan_id", "requested_date", "applies_date")
+    down = (changes.where((F.col("change_kind") == "downgrade") & F.col("applies_date").isNotNull()
+                          & (F.col("requested_date") < F.col("applies_date")))
+                   .select("event_id", SUB, "old_plan_id", "requested_date", "applies_date")
                    .join(cat, "old_plan_id"))
-    r = runs.where(F.col("daily_status") == "active")
-    j = r.join(down, (r[SUB] == down["d_sub"]) & (r["run_from"] < down["applies_date"])
-               & (r["run_to"] >= down["requested_date"]) & (r["mrr"] != down["expected_mrr"]))
-    days = _days(j, F.greatest("run_from", "requested_date"), F.least("run_to", F.date_sub("applies_date", 1)),
+    merged = down.groupBy(SUB, "applies_date").agg(F.min("requested_date").alias("w_from")).select(
+        SUB, "applies_date", "w_from", F.date_sub("applies_date", 1).alias("w_to"))
+    active = runs.where(F.col("daily_status") == "active")
+    pieces = overlaps(active, merged, SUB, ("run_from", "run_to"), ("w_from", "w_to"), ["mrr"], ["applies_date"])
+    j = pieces.join(down, [SUB, "applies_date"]).where(
+        (F.col("piece_to") >= F.col("requested_date")) & (F.col("mrr") != F.col("expected_mrr")))
+    days = _days(j, F.greatest("piece_from", "requested_date"), F.col("piece_to"),
                  ["event_id", SUB, "mrr", "expected_mrr"])
     return days.select("event_id", "date_day", SUB, "mrr", "expected_mrr")
 
