@@ -19,7 +19,7 @@ def clip(lo_cols: list[Column], hi_cols: list[Column]) -> tuple[Column, Column]:
 
 
 def explode_runs(runs: DataFrame, lo: str = "run_from", hi: str = "run_to", day: str = "date_day",
-                 key: str = "subscription_id") -> DataFrame:
+                 key: str = "subscription_id", partitions: int | None = None) -> DataFrame:
     """One row per day of each closed run ``[lo, hi]``; empty runs give none.
 
     Runs are spread over the cluster's full shuffle parallelism first, since
@@ -28,7 +28,7 @@ def explode_runs(runs: DataFrame, lo: str = "run_from", hi: str = "run_to", day:
     dropped as redundant after a join on it, leaving the explode to whatever
     few partitions adaptive execution coalesced the small run table into.
     """
-    n = explode_partitions(runs)
+    n = partitions or explode_partitions(runs)
     return (runs.where(F.col(lo) <= F.col(hi))
                 .repartition(n, key, lo)
                 .withColumn(day, F.explode(F.sequence(F.col(lo), F.col(hi))))

@@ -43,3 +43,14 @@ def explode_partitions(df: DataFrame, factor: int = 1) -> int:
     except Exception:
         default = shuffle
     return max(shuffle, default) * factor
+
+
+# Target day rows per partition when the size of an explode is known
+# (about 1 GB of narrow fact rows).
+ROWS_PER_PARTITION = 20_000_000
+
+
+def partitions_for_rows(df: DataFrame, rows: int) -> int:
+    """Partitions for ``rows`` output rows: the configured parallelism at least,
+    more when the output would exceed ``ROWS_PER_PARTITION`` per partition."""
+    return max(explode_partitions(df), -(-rows // ROWS_PER_PARTITION))

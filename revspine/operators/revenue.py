@@ -54,17 +54,23 @@ def mrr_runs(status_runs: DataFrame, plan_runs: DataFrame, plans: DataFrame) ->
     return price_runs(both, plans)
 
 
-def contract_mrr_daily(runs: DataFrame) -> DataFrame:
+def contract_mrr_daily(runs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Daily contract MRR per subscription, one row per subscription and day.
 
     Exactly the day rows of ``status_daily`` inner-joined to ``plan_daily``,
-    made from the priced runs by a single explode.
+    made from the priced runs by a single explode over ``partitions``
+    partitions (default: the configured shuffle parallelism).
     """
-    days = explode_runs(runs)
+    days = explode_runs(runs, partitions=partitions)
     return days.select("date_day", SUB, "customer_id", "plan_id", "plan_name", "billing_frequency",
                        "daily_status", "is_active_day", "mrr")
 
 
+def fact_rows(runs: DataFrame) -> int:
+    """Number of day rows the runs explode into (one small aggregate)."""
+    return runs.agg(F.sum(F.datediff("run_to", "run_from") + 1)).first()[0] or 0
+
+
 def last_fact_day(runs: DataFrame) -> dt.date | None:
     """The greatest day of the daily MRR fact, read from its runs (one small aggregate)."""
     return runs.agg(F.max("run_to")).first()[0]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from revspine.operators import billing, quality
+from revspine.operators import quality
 from revspine.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from revspine.schemas import RAW_SCHEMAS, RAW_TABLES
 from revspine.sources.raw import read_raw, read_raw_csv

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revspine.operators import billing, marts, revenue, staging, temporal
 from revspine.schemas import RAW_TABLES
 from revspine.session import prepare_session, shared_dir
+from revspine.functions.sizing import partitions_for_rows
 from revspine.sources.raw import read_raw
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -138,7 +139,11 @@ class Warehouse:
 
     @cached_property
     def contract_mrr_daily(self) -> DataFrame:
-        return revenue.contract_mrr_daily(self.mrr_runs)
+        # With checkpointed runs the size of the explode is known cheaply, so
+        # the partition count follows the output instead of the setting alone.
+        parts = partitions_for_rows(self.stored_runs, revenue.fact_rows(self.stored_runs)) \
+            if self.checkpoint_runs else None
+        return revenue.contract_mrr_daily(self.mrr_runs, parts)
 
     @cached_property
     def stored_runs(self) -> DataFrame:

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from rawdata import customer, d, event, frames, invoice, line, sub
+from rawdata import customer, d, event, frames, line, sub
 from revspine.operators import billing, metrics, quality
 from revspine.plans.warehouse import Warehouse
 
