@@ -3,7 +3,7 @@
 Turns six raw subscription-billing tables (customers, plans, subscriptions,
 lifecycle events, invoices, invoice lines) into status and plan history, a daily
 MRR fact, monthly MRR movements, a star schema, billing audits and SaaS KPIs.
-Every operator is a plain DataFrame function; nothing is computed on the driver.
+Every operator is a plain DataFrame function; no data is processed on the Spark driver.
 """
 
 from revspine.plans.warehouse import Warehouse
