@@ -21,6 +21,15 @@ from revspine.sources.raw import read_raw, read_raw_csv
 from revspine.sources.sinks import export_csv, publish_layers, refresh_raw_tables, store_partitioned
 
 FACT_COLS = ["date_day", "subscription_id", "customer_id", "plan_id", "daily_status", "mrr"]
+# Schema of the stored daily fact, including its month partition column, so
+# a fact stored from empty input reads back as an empty table.
+STORED_FACT_SCHEMA = ("date_day date, subscription_id string, customer_id string, plan_id string, "
+                      "daily_status string, mrr decimal(18,2), month string")
+
+
+def read_stored_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily fact (six columns) from its month-partitioned folder."""
+    return spark.read.schema(STORED_FACT_SCHEMA).parquet(path).select(*FACT_COLS)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -67,7 +76,7 @@ def build_mrr_daily_fact(wh: Warehouse, out_dir: str) -> DataFrame:
     """Store the daily MRR fact partitioned by month and return it read back."""
     path = os.path.join(out_dir, "fct_mrr_daily")
     store_partitioned(wh.fct_mrr_daily, path)
-    return wh.spark.read.parquet(path).select(*FACT_COLS)
+    return read_stored_fact(wh.spark, path)
 
 
 STAR_TABLES = {
@@ -135,7 +144,7 @@ def merge_late_events(spark: SparkSession, fact_path: str, raw: dict[str, DataFr
         "raw_plans": raw["raw_plans"],
     }
     recomputed = Warehouse(spark, scoped, as_of, spine_start=bounds[0], spine_end=bounds[1]).fct_mrr_daily
-    stored = spark.read.parquet(fact_path)
+    stored = spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path)
     old_rows = stored.join(affected, "subscription_id", "left_semi")
     touched = (old_rows.select("month")
                .unionByName(recomputed.select(F.date_format("date_day", "yyyy-MM").alias("month")))
@@ -155,7 +164,7 @@ def merge_late_events(spark: SparkSession, fact_path: str, raw: dict[str, DataFr
         (merged.withColumn("month", F.date_format("date_day", "yyyy-MM"))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("month").parquet(fact_path))
-    return spark.read.parquet(fact_path).select(*FACT_COLS)
+    return read_stored_fact(spark, fact_path)
 
 
 # ------------------------------------------------------------------ quarantine

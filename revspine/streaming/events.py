@@ -21,6 +21,8 @@ from revspine.schemas import RAW_SCHEMAS
 EVENT_SCHEMA = RAW_SCHEMAS["raw_subscription_events"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_BUCKETS = 64
+STATE_SCHEMA = ("subscription_id string, status string, plan_id string, started_at timestamp_ntz, "
+                "canceled_at timestamp_ntz, bucket int")
 
 
 def _event_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
@@ -89,7 +91,8 @@ def stream_current_state(spark: SparkSession, source: str, table_path: str, chec
     def upsert(batch: DataFrame, batch_id: int) -> None:
         updated = batch.withColumn("bucket", F.pmod(F.xxhash64("subscription_id"), F.lit(buckets)))
         try:
-            stored = spark.read.parquet(table_path)
+            stored = spark.read.schema(STATE_SCHEMA).parquet(table_path)
+            stored.schema
         except AnalysisException:
             stored = None
         if stored is not None:
@@ -103,4 +106,8 @@ def stream_current_state(spark: SparkSession, source: str, table_path: str, chec
     query = (state.writeStream.foreachBatch(upsert).outputMode("update")
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table_path).select("subscription_id", "status", "plan_id", "started_at", "canceled_at")
+    cols = ["subscription_id", "status", "plan_id", "started_at", "canceled_at"]
+    try:
+        return spark.read.schema(STATE_SCHEMA).parquet(table_path).select(*cols)
+    except AnalysisException:
+        return spark.createDataFrame([], STATE_SCHEMA).select(*cols)
