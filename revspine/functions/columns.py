@@ -52,11 +52,6 @@ def month_start(c) -> Column:
     return F.trunc(col(c), "month")
 
 
-def closing_day(month_col, last_day) -> Column:
-    """A month's closing day: its last calendar day, or ``last_day`` in that day's month."""
-    return F.least(F.last_day(col(month_col)), F.lit(last_day))
-
-
 def term_days(months) -> Column:
     """Billing term length in days: 30 for one month, 360 for twelve, else 30 per month."""
     m = col(months)

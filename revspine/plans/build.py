@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from revspine.operators import quality
 from revspine.plans.warehouse import DEFAULT_AS_OF, Warehouse
@@ -327,11 +326,3 @@ def run_warehouse_tests(wh: Warehouse) -> DataFrame:
     return _union(parts).select(
         "test_name", "model", "failures", "severity",
         quality.rule_status(F.col("failures"), F.col("severity")).alias("status"))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
