@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import os
 from collections import Counter
 
@@ -72,3 +74,37 @@ def test_status_runs_cover_every_covered_day_once(wh):
         F.greatest("active_from_date", F.lit(lo)).alias("a"), F.least("active_to_date", F.lit(hi)).alias("b")
     ).where("a <= b").agg(F.sum(F.datediff("b", "a") + 1)).first()[0]
     assert total == cov
+
+
+def test_signup_anchored_cohorts_match_brute_force(wh):
+    last = wh.last_fact_day
+    got = {(r.cohort_month, r.months_since): (r.cohort_customers, r.retained_customers)
+           for r in metrics.cohort_logo_retention(wh.closing_mrr, wh.first_paid, last, anchor="signup",
+                                                  customers=wh.stg_customers).collect()}
+    closing = {}
+    for r in wh.customer_mrr_daily.collect():
+        import calendar
+        end = r.date_day.replace(day=calendar.monthrange(r.date_day.year, r.date_day.month)[1])
+        if r.date_day == min(end, last):
+            closing[(r.customer_id, r.date_day.replace(day=1))] = r.customer_mrr
+    last_month = last.replace(day=1)
+    members = {}
+    for c in wh.stg_customers.collect():
+        if c.created_at is not None and c.created_at.date().replace(day=1) <= last_month:
+            members[c.customer_id] = c.created_at.date().replace(day=1)
+    want = {}
+    for cohort in set(members.values()):
+        size = sum(1 for m in members.values() if m == cohort)
+        k, month = 0, cohort
+        while month <= last_month:
+            kept = sum(1 for c, m in members.items() if m == cohort and closing.get((c, month), 0) > 0)
+            want[(cohort, k)] = (size, kept)
+            k += 1
+            month = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    assert got == want
+
+
+def test_spine_bounds_can_be_given(spark, wh):
+    spine = temporal.date_spine(wh.stg_subscriptions, "2025-12-31", start="2025-03-01", end="2025-03-31")
+    days = [r.date_day for r in spine.orderBy("date_day").collect()]
+    assert days[0] == dt.date(2025, 3, 1) and days[-1] == dt.date(2025, 3, 31) and len(days) == 31
