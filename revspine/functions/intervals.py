@@ -84,3 +84,33 @@ def overlaps(left: DataFrame, right: DataFrame, key: str, left_bounds: tuple[str
     return hit.select(
         key, F.col("_day").alias("piece_from"), F.least("_cl._to", "_cr._to").alias("piece_to"),
         *[F.col(f"_cl.{c}").alias(c) for c in left_cols], *[F.col(f"_cr.{c}").alias(c) for c in right_cols])
+
+
+def lookup_containing(intervals: DataFrame, points: DataFrame, key: str, bounds: tuple[str, str], day_col: str,
+                      interval_cols: list[str]) -> DataFrame:
+    """Every row of ``points`` with the columns of its key's interval containing ``day_col``.
+
+    Intervals must not overlap within a key. The lookup is the same sort
+    sweep as ``overlaps``: each point sees the latest interval of its key
+    that started on or before its day, and keeps it if it has not ended yet.
+    All point rows come back, with nulls when no interval contains the day,
+    so callers need no join back to their own rows.
+    """
+    far = F.lit(FAR_FUTURE).cast("date")
+    lo, hi = bounds
+    ival = F.struct(F.col(lo).alias("_from"), F.coalesce(F.col(hi), far).alias("_to"),
+                    *[F.col(c) for c in interval_cols])
+    pval = F.struct(*[F.col(c) for c in points.columns])
+    null_i = F.lit(None).cast(intervals.select(ival.alias("v")).schema["v"].dataType)
+    null_p = F.lit(None).cast(points.select(pval.alias("v")).schema["v"].dataType)
+    starts = intervals.select(F.col(key).alias("_key"), F.col(lo).alias("_day"), F.lit(0).alias("_side"),
+                              ival.alias("_i"), null_p.alias("_p")).unionByName(
+        points.select(F.col(key).alias("_key"), F.col(day_col).alias("_day"), F.lit(1).alias("_side"),
+                      null_i.alias("_i"), pval.alias("_p")))
+    w = Window.partitionBy("_key").orderBy("_day", "_side").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    cur = F.last("_i", ignorenulls=True).over(w)
+    swept = starts.select("_side", "_day", "_p", cur.alias("_cur")).where(F.col("_side") == 1)
+    hit = F.col("_cur").isNotNull() & F.col("_day").isNotNull() & (F.col("_cur._to") >= F.col("_day"))
+    return swept.select(*[F.col(f"_p.{c}").alias(c) for c in points.columns],
+                        *[F.when(hit, F.col(f"_cur.{c}")).alias(c) for c in interval_cols])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revspine.functions.columns import event_day, money, term_days
-from revspine.functions.intervals import overlaps
+from revspine.functions.intervals import lookup_containing, overlaps
 from revspine.functions.sizing import broadcast_if_small
 from revspine.schemas import MONEY
 from revspine.operators.temporal import _date
@@ -88,18 +88,14 @@ def _plan_pair(events: DataFrame, plans: DataFrame, cols: list[str]) -> DataFram
     return events.join(old, "old_plan_id").join(new, "new_plan_id")
 
 
-def term_containing(terms: DataFrame, rows: DataFrame, day_col: str, carry: list[str]) -> DataFrame:
-    """For each row, the billing term of its subscription containing ``day_col``.
+def with_term(terms: DataFrame, rows: DataFrame, day_col: str) -> DataFrame:
+    """``rows`` with ``term_start`` and ``term_end`` of the billing term containing ``day_col``.
 
-    Terms of a subscription do not overlap, so this is a sweep (see
-    ``overlaps``) rather than a join of every row with every term. Rows whose
-    day no term contains are absent. Returns ``subscription_id``, ``carry``
-    columns, ``term_start`` and ``term_end``.
+    Terms of a subscription do not overlap, so a sort sweep finds each row's
+    term (see ``lookup_containing``); rows no term contains get nulls.
     """
     t = terms.select(SUB, "term_start", "term_end", F.date_sub("term_end", 1).alias("_last"))
-    r = rows.select(SUB, *carry, F.col(day_col).alias("_d"))
-    return overlaps(t, r, SUB, ("term_start", "_last"), ("_d", "_d"), ["term_start", "term_end"], carry).select(
-        SUB, *carry, "term_start", "term_end")
+    return lookup_containing(t, rows, SUB, ("term_start", "_last"), day_col, ["term_start", "term_end"])
 
 
 def schedule_plan_changes(events: DataFrame, plans: DataFrame, terms: DataFrame) -> DataFrame:
@@ -116,9 +112,7 @@ def schedule_plan_changes(events: DataFrame, plans: DataFrame, terms: DataFrame)
              .otherwise("lateral"))
     ch = ev.select("event_id", SUB, "old_plan_id", "new_plan_id", kind.alias("change_kind"),
                    F.to_date("occurred_at").alias("requested_date"))
-    down = ch.where(F.col("change_kind") == "downgrade")
-    found = term_containing(terms, down, "requested_date", ["event_id"]).select("event_id", "term_end")
-    j = ch.join(found, "event_id", "left")
+    j = with_term(terms, ch, "requested_date")
     applies = F.when(F.col("change_kind") == "downgrade", F.col("term_end")).otherwise(F.col("requested_date"))
     return j.select("event_id", SUB, "old_plan_id", "new_plan_id", "change_kind", "requested_date",
                     applies.alias("applies_date"))
@@ -136,8 +130,7 @@ def proration_lines(changes: DataFrame, plans: DataFrame, terms: DataFrame) -> D
         "event_id", SUB, "old_plan_id", "new_plan_id", "applies_date")
     up = _plan_pair(up, plans, ["billing_period_months", "price_per_period"]).where(
         F.col("old_billing_period_months") == F.col("new_billing_period_months"))
-    found = term_containing(terms, up, "applies_date", ["event_id"]).select("event_id", "term_end")
-    j = up.join(found, "event_id")
+    j = with_term(terms, up, "applies_date").where(F.col("term_end").isNotNull())
     remaining = F.datediff("term_end", "applies_date")
     length = term_days("old_billing_period_months")
     credit = money(-(F.col("old_price_per_period") * remaining / length))

@@ -338,7 +338,7 @@ def billing_gaps(runs: DataFrame, lines: DataFrame, coverage: DataFrame) -> Data
 
     Works on intervals only. Active runs (ending before the last coverage
     day) and recurring service periods are each merged into maximal runs per
-    subscription. Every active subscription also gets a covered sentinel run
+    subscription. Every covered subscription also gets a covered sentinel run
     far in the past, so each covered run is followed by exactly one hole (up
     to the next covered run, or open) and a subscription without lines is one
     open hole. Intersecting holes with active runs gives each maximal
@@ -353,7 +353,7 @@ def billing_gaps(runs: DataFrame, lines: DataFrame, coverage: DataFrame) -> Data
     covered = lines.where(F.col("line_type") == "recurring_charge").select(
         SUB, F.col("service_period_start").alias("lo"), F.date_sub("service_period_end", 1).alias("hi")
     ).where(F.col("lo") <= F.col("hi")).unionByName(
-        active.select(SUB).distinct().select(SUB, sentinel.alias("lo"), sentinel.alias("hi")))
+        cov_end.select(SUB, sentinel.alias("lo"), sentinel.alias("hi")))
     covered = merge_adjacent(covered, SUB, "lo", "hi")
     w = Window.partitionBy(SUB).orderBy("lo")
     holes = covered.select(SUB, F.date_add("hi", 1).alias("h_lo"),
@@ -391,13 +391,12 @@ def dunning_recovery(events: DataFrame) -> DataFrame:
     from revspine.functions.columns import event_day
     dated = events.select("subscription_id", "event_id", "event_type", event_day().alias("day")).where(
         F.col("day").isNotNull())
-    fails = dated.where(F.col("event_type") == "payment_failed").select(
-        "subscription_id", "day", F.lit(0).alias("is_rec"), "event_id").dropDuplicates(["event_id"])
-    recs = dated.where(F.col("event_type") == "payment_recovered").select(
-        "subscription_id", "day", F.lit(1).alias("is_rec"), F.lit(None).cast("string").alias("event_id")).distinct()
+    marks = dated.where(F.col("event_type").isin("payment_failed", "payment_recovered")).select(
+        "subscription_id", "day", (F.col("event_type") == "payment_recovered").cast("int").alias("is_rec"),
+        F.when(F.col("event_type") == "payment_failed", F.col("event_id")).alias("event_id")).distinct()
     ahead = Window.partitionBy("subscription_id").orderBy("day", "is_rec").rowsBetween(
         Window.currentRow, Window.unboundedFollowing)
-    first = fails.unionByName(recs).select(
+    first = marks.select(
         "event_id", "is_rec", F.col("day").alias("fail_day"),
         F.first(F.when(F.col("is_rec") == 1, F.col("day")), ignorenulls=True).over(ahead).alias("recovered_on"),
     ).where(F.col("is_rec") == 0)

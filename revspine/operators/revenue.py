@@ -224,8 +224,9 @@ def customer_mrr_monthly_from_runs(runs: DataFrame) -> DataFrame:
     shuffle.
     """
     rm = run_months(runs)
-    ends = rm.select("customer_id", "month", F.lit(0).alias("side"), F.col("lo").alias("day"), "mrr").unionByName(
-        rm.select("customer_id", "month", F.lit(1).alias("side"), F.col("hi").alias("day"), "mrr"))
+    both_ends = F.array(F.struct(F.lit(0).alias("side"), F.col("lo").alias("day")),
+                        F.struct(F.lit(1).alias("side"), F.col("hi").alias("day")))
+    ends = rm.select("customer_id", "month", "mrr", F.inline(both_ends))
     per_day = ends.groupBy("customer_id", "month", "side", "day").agg(F.sum("mrr").alias("m"))
     return per_day.groupBy("customer_id", "month").agg(
         F.min_by("m", F.when(F.col("side") == 0, F.col("day"))).cast(MONEY).alias("mrr_start"),

@@ -74,3 +74,26 @@ def test_merge_adjacent_matches_brute_force(spark):
             prev = d
         want.append((k, start, prev))
     assert got == sorted(want)
+
+
+def test_lookup_containing_keeps_every_point(spark):
+    from revspine.functions.intervals import lookup_containing
+    rng = random.Random(9)
+    ivals, points = [], []
+    for k in range(25):
+        key = f"K{k}"
+        for i, (lo, hi) in enumerate(disjoint(rng, rng.randint(0, 5), True)):
+            ivals.append((key, lo, hi, f"T{k}-{i}"))
+        for j in range(rng.randint(0, 6)):
+            day = None if rng.random() < 0.1 else BASE + dt.timedelta(rng.randint(-3, 45))
+            points.append((key, day, f"P{k}-{j}"))
+    idf = spark.createDataFrame(ivals, "k string, lo date, hi date, tag string")
+    pdf = spark.createDataFrame(points, "k string, d date, pid string")
+    order = (lambda r: (r[0], r[1] or dt.date.min, r[2], r[3] or ""))
+    got = sorted((tuple(r) for r in lookup_containing(idf, pdf, "k", ("lo", "hi"), "d", ["tag"]).collect()), key=order)
+    far = dt.date.fromisoformat(FAR_FUTURE)
+    want = []
+    for k, day, pid in points:
+        hit = [t for kk, lo, hi, t in ivals if kk == k and day is not None and lo <= day <= (hi or far)]
+        want.append((k, day, pid, hit[0] if hit else None))
+    assert got == sorted(want, key=order)
