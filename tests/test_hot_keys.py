@@ -20,7 +20,9 @@ from revspine.plans import jobs
 QUERIES = ["status_segments", "plan_segments", "contract_mrr_daily", "customer_mrr_monthly",
            "mrr_movements_prior_close", "audit_pause_mrr", "audit_reactivation_mrr", "audit_delinquent_mrr",
            "billing_gaps", "schedule_plan_changes", "recurring_charge_lines", "dunning_recovery", "current_state",
-           "audit_downgrade_timing", "billing_periods"]
+           "audit_downgrade_timing", "billing_periods", "customer_mrr_daily", "mrr_trend", "mrr_movements",
+           "cohort_logo_retention", "cohort_revenue_retention", "mrr_by_segment_monthly", "customer_revenue_snapshot",
+           "mrr_as_of", "plan_mix"]
 
 
 @pytest.fixture(scope="module")
@@ -45,12 +47,23 @@ def hot_dir(spark, tmp_path_factory):
         subs.append(sub(sid, start, plan=rng.choice(["BM", "PM", "BA"]), cust=f"C{i % 7}",
                         cpe=(dt.date.fromisoformat(start) + dt.timedelta(rng.randint(30, 360))).isoformat()))
         events.append(event(f"F{i:04d}", sid, "created", start, cust=f"C{i % 7}", new="BM"))
+    # One reseller-like customer owning 200 subscriptions with paid first invoices.
+    for i in range(200):
+        sid = f"R{i:04d}"
+        start = (base + dt.timedelta(rng.randint(0, 300))).isoformat()
+        subs.append(sub(sid, start, plan=rng.choice(["BM", "PM", "BA", "PA"]), cust="C0",
+                        cpe=(dt.date.fromisoformat(start) + dt.timedelta(rng.randint(20, 400))).isoformat()))
+        events.append(event(f"G{i:04d}", sid, "created", start, cust="C0", new="BM"))
+        if rng.random() < 0.3:
+            stop = (dt.date.fromisoformat(start) + dt.timedelta(rng.randint(5, 60))).isoformat()
+            events.append(event(f"H{i:04d}", sid, "canceled", stop, cust="C0"))
+    reseller_invoices = [invoice(f"J{i}", f"R{i:04d}", "2025-01-15", paid="2025-01-16", cust="C0") for i in range(5)]
     lines = [line(f"L{i}", f"I{i}", "HOT", (base + dt.timedelta(30 * i)).isoformat(),
                   (base + dt.timedelta(30 * i + 30)).isoformat()) for i in range(0, 12, 2)]
     invoices = [invoice(f"I{i}", "HOT", (base + dt.timedelta(30 * i)).isoformat(), paid=None, status="uncollectible")
                 for i in range(0, 12, 2)]
     raw = frames(spark, raw_customers=[customer(f"C{i}") for i in range(7)], raw_subscriptions=subs,
-                 raw_subscription_events=events, raw_invoices=invoices, raw_invoice_lines=lines)
+                 raw_subscription_events=events, raw_invoices=invoices + reseller_invoices, raw_invoice_lines=lines)
     out = str(tmp_path_factory.mktemp("hot"))
     for name, df in raw.items():
         df.coalesce(1).write.parquet(os.path.join(out, f"{name}.parquet"))
