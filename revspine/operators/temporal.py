@@ -37,12 +37,26 @@ def spine_bounds(subs: DataFrame, as_of) -> tuple[dt.date, dt.date]:
     period end, cancel date and start date. A bound no row gives is ``as_of``.
     One global aggregate (partial per task), read back as a single row.
     """
+    lo, hi, _ = snapshot_profile(subs, as_of)
+    return lo, hi
+
+
+def snapshot_profile(subs: DataFrame, as_of) -> tuple[dt.date, dt.date, int]:
+    """Spine bounds and an upper bound on daily rows, from one aggregate over the snapshot.
+
+    The row bound is the total length of all coverage windows: every daily
+    table (status, plan, MRR) holds a subset of those subscription-days. It
+    sizes the explode before any history is computed.
+    """
     as_of = _date(as_of)
+    start = F.to_date("started_at")
+    end = F.coalesce(F.to_date("canceled_at"), F.col("current_period_end"), F.lit(as_of))
     row = subs.agg(
-        F.min(F.to_date("started_at")).alias("lo"),
-        F.max(F.coalesce(F.col("current_period_end"), F.to_date("canceled_at"), F.to_date("started_at"))).alias("hi"),
+        F.min(start).alias("lo"),
+        F.max(F.coalesce(F.col("current_period_end"), F.to_date("canceled_at"), start)).alias("hi"),
+        F.sum(F.when(start.isNotNull() & (end >= start), F.datediff(end, start) + 1)).alias("days"),
     ).first()
-    return (row["lo"] or as_of, row["hi"] or as_of)
+    return (row["lo"] or as_of, row["hi"] or as_of, int(row["days"] or 0))
 
 
 def spine_frame(spark: SparkSession, start, end) -> DataFrame:
@@ -211,12 +225,13 @@ def status_runs(coverage: DataFrame, segments: DataFrame, spine_start, spine_end
     return out.where(F.col("run_from") <= F.col("run_to"))
 
 
-def status_daily(coverage: DataFrame, segments: DataFrame, spine_start, spine_end) -> DataFrame:
+def status_daily(coverage: DataFrame, segments: DataFrame, spine_start, spine_end,
+                 partitions: int | None = None) -> DataFrame:
     """One status row per subscription and covered spine day, with day flags.
 
     ``plan_id`` is the snapshot's current plan, not the plan on that day.
     """
-    days = explode_runs(status_runs(coverage, segments, spine_start, spine_end))
+    days = explode_runs(status_runs(coverage, segments, spine_start, spine_end), partitions=partitions)
     active = F.col("daily_status") == "active"
     return days.select(
         "date_day", SUB, "customer_id", "plan_id", "daily_status",
@@ -276,7 +291,8 @@ def plan_runs(coverage: DataFrame, segments: DataFrame, spine_start, spine_end)
     return runs.where(F.col("run_from") <= F.col("run_to"))
 
 
-def plan_daily(coverage: DataFrame, segments: DataFrame, spine_start, spine_end) -> DataFrame:
+def plan_daily(coverage: DataFrame, segments: DataFrame, spine_start, spine_end,
+               partitions: int | None = None) -> DataFrame:
     """The plan in force for each subscription on each covered spine day."""
-    days = explode_runs(plan_runs(coverage, segments, spine_start, spine_end))
+    days = explode_runs(plan_runs(coverage, segments, spine_start, spine_end), partitions=partitions)
     return days.select("date_day", SUB, "customer_id", "plan_id")

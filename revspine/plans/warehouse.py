@@ -75,14 +75,23 @@ class Warehouse:
         return staging.stage_invoice_lines(self.raw["raw_invoice_lines"])
 
     # ------------------------------------------------------------ calendar
+    @cached_property
+    def _profile(self) -> tuple[dt.date, dt.date, int]:
+        return temporal.snapshot_profile(self.stg_subscriptions, self.as_of)
+
     @cached_property
     def spine_bounds(self) -> tuple[dt.date, dt.date]:
         lo, hi = self._spine_override
         if lo is not None and hi is not None:
             return temporal._date(lo), temporal._date(hi)
-        data_lo, data_hi = temporal.spine_bounds(self.stg_subscriptions, self.as_of)
+        data_lo, data_hi, _ = self._profile
         return (temporal._date(lo) if lo else data_lo, temporal._date(hi) if hi else data_hi)
 
+    @cached_property
+    def day_partitions(self) -> int:
+        """Partitions for exploding runs into days, from an upper bound on the day rows."""
+        return partitions_for_rows(self.stg_subscriptions, self._profile[2])
+
     @cached_property
     def date_spine(self) -> DataFrame:
         return temporal.spine_frame(self.spark, *self.spine_bounds)
@@ -121,11 +130,13 @@ class Warehouse:
 
     @cached_property
     def status_daily(self) -> DataFrame:
-        return temporal.status_daily(self.coverage_periods, self.status_segments, *self.spine_bounds)
+        return temporal.status_daily(self.coverage_periods, self.status_segments, *self.spine_bounds,
+                                     partitions=self.day_partitions)
 
     @cached_property
     def plan_daily(self) -> DataFrame:
-        return temporal.plan_daily(self.coverage_periods, self.plan_segments, *self.spine_bounds)
+        return temporal.plan_daily(self.coverage_periods, self.plan_segments, *self.spine_bounds,
+                                   partitions=self.day_partitions)
 
     # ------------------------------------------------------------ revenue
     @cached_property
@@ -139,10 +150,10 @@ class Warehouse:
 
     @cached_property
     def contract_mrr_daily(self) -> DataFrame:
-        # With checkpointed runs the size of the explode is known cheaply, so
-        # the partition count follows the output instead of the setting alone.
+        # The explode is sized by the output: exactly from checkpointed runs,
+        # else by the coverage bound taken with the spine bounds.
         parts = partitions_for_rows(self.stored_runs, revenue.fact_rows(self.stored_runs)) \
-            if self.checkpoint_runs else None
+            if self.checkpoint_runs else self.day_partitions
         return revenue.contract_mrr_daily(self.mrr_runs, parts)
 
     @cached_property
