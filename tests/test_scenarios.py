@@ -240,3 +240,26 @@ def test_proration_rounds_half_cent_ties_away_from_zero(spark):
     lines = {r.line_type: r.amount
              for r in billing.proration_lines(wh.plan_changes, wh.stg_plans, wh.billing_periods).collect()}
     assert lines == {"proration_credit": Decimal("-1.67"), "proration_charge": Decimal("5.00")}
+
+
+def test_cancel_then_reactivate_mrr(spark):
+    wh = wh_of(spark, raw_subscriptions=[sub("S13", "2025-01-01", cpe="2025-03-31")],
+               raw_subscription_events=[event("E1", "S13", "created", "2025-01-01", new="BM"),
+                                        event("E2", "S13", "canceled", "2025-02-10"),
+                                        event("E3", "S13", "reactivated", "2025-03-01", new="BM")])
+    assert runs_of(daily(wh, "S13")) == [("2025-01-01", "2025-02-09", "active", 30.0),
+                                         ("2025-02-10", "2025-02-28", "canceled", 0.0),
+                                         ("2025-03-01", "2025-03-31", "active", 30.0)]
+    assert quality.audit_reactivation_mrr(wh.fct_mrr_runs, wh.stg_events).count() == 0
+
+
+def test_failed_payment_then_recovery_mrr(spark):
+    wh = wh_of(spark, raw_subscriptions=[sub("S14", "2025-01-01", cpe="2025-03-02")],
+               raw_subscription_events=[event("E1", "S14", "created", "2025-01-01", new="BM"),
+                                        event("E2", "S14", "payment_failed", "2025-01-31"),
+                                        event("E3", "S14", "payment_recovered", "2025-02-10")])
+    assert runs_of(daily(wh, "S14")) == [("2025-01-01", "2025-01-30", "active", 30.0),
+                                         ("2025-01-31", "2025-02-09", "delinquent", 0.0),
+                                         ("2025-02-10", "2025-03-02", "active", 30.0)]
+    assert sum(r[2] for r in daily(wh, "S14")) == 1530.0
+    assert quality.audit_delinquent_mrr(wh.fct_mrr_runs, wh.stg_events).count() == 0
