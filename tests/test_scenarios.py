@@ -263,3 +263,18 @@ def test_failed_payment_then_recovery_mrr(spark):
                                          ("2025-02-10", "2025-03-02", "active", 30.0)]
     assert sum(r[2] for r in daily(wh, "S14")) == 1530.0
     assert quality.audit_delinquent_mrr(wh.fct_mrr_runs, wh.stg_events).count() == 0
+
+
+@pytest.mark.parametrize("start,change,period_end,credit,charge,split", [
+    ("2025-01-01", "2025-04-01", "2025-12-27", "-225.00", "450.00", "2025-03-31"),
+    ("2025-02-10", "2025-06-10", "2026-02-05", "-200.00", "400.00", "2025-06-09"),
+])
+def test_annual_upgrade_prorates_rest_of_term(spark, start, change, period_end, credit, charge, split):
+    wh = wh_of(spark, raw_subscriptions=[sub("SA", start, plan="PA", cpe=period_end)],
+               raw_subscription_events=[event("E1", "SA", "created", start, new="BA"),
+                                        event("E2", "SA", "plan_changed", change, old="BA", new="PA")])
+    lines = {r.line_type: (r.amount, r.service_period_start, r.service_period_end)
+             for r in billing.proration_lines(wh.plan_changes, wh.stg_plans, wh.billing_periods).collect()}
+    assert lines == {"proration_credit": (Decimal(credit), d(change), d(period_end)),
+                     "proration_charge": (Decimal(charge), d(change), d(period_end))}
+    assert runs_of(daily(wh, "SA")) == [(start, split, "active", 25.0), (change, period_end, "active", 50.0)]
