@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from rawdata import customer, d, event, frames, line, sub
+from rawdata import customer, d, event, frames, invoice, line, sub
 from revspine.operators import billing, metrics, quality
 from revspine.plans.warehouse import Warehouse
 
@@ -278,3 +278,21 @@ def test_annual_upgrade_prorates_rest_of_term(spark, start, change, period_end,
     assert lines == {"proration_credit": (Decimal(credit), d(change), d(period_end)),
                      "proration_charge": (Decimal(charge), d(change), d(period_end))}
     assert runs_of(daily(wh, "SA")) == [(start, split, "active", 25.0), (change, period_end, "active", 50.0)]
+
+
+def test_invoice_total_audit_rules(spark):
+    invoices = [invoice("I1", "S1", "2025-01-01", paid="2025-01-02", total="25.00"),   # lines 30 - 5: passes
+                invoice("I2", "S1", "2025-02-01", paid="2025-02-02", total="30.00"),   # lines 30 - 5: off by 5
+                invoice("I3", "S1", "2025-03-01", paid="2025-03-02", total="10.00")]   # no lines: off by 10
+    empty_total = dict(invoice("I4", "S1", "2025-04-01"), total_amount=None)            # null total: skipped
+    lines = [line("L1", "I1", "S1", "2025-01-01", "2025-01-31"),
+             line("L2", "I1", "S1", "2025-01-01", "2025-01-31", amount="-5.00", ltype="adjustment"),
+             line("L3", "I2", "S1", "2025-02-01", "2025-03-03"),
+             line("L4", "I2", "S1", "2025-02-01", "2025-03-03", amount="-5.00", ltype="adjustment"),
+             line("L5", "I2", "S1", "2025-02-01", "2025-03-03", amount=None, ltype="adjustment"),
+             line("L9", "GONE", "S1", "2025-02-01", "2025-03-03")]                     # header missing
+    wh = wh_of(spark, raw_invoices=invoices + [empty_total], raw_invoice_lines=lines + [lines[0]])
+    got = {r.invoice_id: (r.invoice_total, r.lines_total, r.diff)
+           for r in quality.audit_invoice_totals(wh.stg_invoices, wh.stg_invoice_lines).collect()}
+    assert got == {"I2": (Decimal("30.00"), Decimal("25.00"), Decimal("5.00")),
+                   "I3": (Decimal("10.00"), Decimal("0.00"), Decimal("10.00"))}
