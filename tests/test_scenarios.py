@@ -296,3 +296,15 @@ def test_invoice_total_audit_rules(spark):
            for r in quality.audit_invoice_totals(wh.stg_invoices, wh.stg_invoice_lines).collect()}
     assert got == {"I2": (Decimal("30.00"), Decimal("25.00"), Decimal("5.00")),
                    "I3": (Decimal("10.00"), Decimal("0.00"), Decimal("10.00"))}
+
+
+def test_quality_report_statuses(spark):
+    # Made-up customers: one repeated id, one missing segment.
+    raw = frames(spark, raw_customers=[customer("A"), customer("A"), customer("B", segment=None), customer("C")])
+    cust = raw["raw_customers"]
+    report = {r.rule_id: (r.failures, r.status) for r in quality.quality_report([
+        ("ids_unique", quality.check_unique(cust, "customer_id"), "error"),
+        ("segment_present", quality.check_not_null(cust, "customer_segment"), "warn"),
+        ("country_accepted", quality.check_accepted_values(cust, "country", ["DE"]), None),
+    ]).collect()}
+    assert report == {"ids_unique": (1, "error"), "segment_present": (1, "warn"), "country_accepted": (0, "pass")}
