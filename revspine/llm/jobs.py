@@ -6,16 +6,24 @@ row per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.llm import decontamination, quality_rules, secrets
+from revspine.llm import decontamination, language_id, quality_classifier, quality_rules, secrets, token_files
+from revspine.session import new_output_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def joined_spans(found: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined in their order."""
     return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
@@ -54,3 +62,30 @@ def filter_by_adaptive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = quality_rules.apply_rules(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        "kept")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the documents that name theirs."""
+    documents, held_out = table(spark, data_dir, "documents"), fold(3) == 1
+    model = language_id.learn_languages(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language_id.language("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of two thirds of them."""
+    documents, held_out = table(spark, data_dir, "documents"), fold(3) == 1
+    model = quality_classifier.learn_quality(documents, table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality_classifier.quality("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def write_and_read_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's byte-level BPE ids to token files and report what the files hold per document.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``; id 2 ends each document.
+    """
+    path = new_output_dir(spark, "token-files")
+    token_files.write_token_files(table(spark, data_dir, "documents"), path,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return token_files.token_checksums(spark, path)
