@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.llm import decontamination, language_id, quality_classifier, quality_rules, secrets, token_files
+from revspine.llm import decontamination, language_id, pieces, quality_classifier, quality_rules, secrets, token_files
 from revspine.session import new_output_dir
 
 
@@ -89,3 +89,13 @@ def write_and_read_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(table(spark, data_dir, "documents"), path,
                                   os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
     return token_files.token_checksums(spark, path)
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text.
+
+    The model is ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = table(spark, data_dir, "documents").select("doc_id", pieces.encode("text", model).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.exact")
