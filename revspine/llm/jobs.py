@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.llm import decontamination, language_id, pieces, quality_classifier, quality_rules, secrets, token_files
+from revspine.llm import decontamination, language_id, language_model, pieces, quality_classifier, quality_rules, secrets, token_files
 from revspine.session import new_output_dir
 
 
@@ -99,3 +99,9 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = table(spark, data_dir, "documents").select("doc_id", pieces.encode("text", model).alias("found"))
     return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.exact")
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a hidden Markov model learned from nine tenths of them."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", (fold(10) == 0).alias("held_out"))
+    return language_model.score_texts(documents)
