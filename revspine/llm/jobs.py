@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.llm import decontamination, language_id, language_model, pieces, quality_classifier, quality_rules, secrets, token_files
+from revspine.llm import decontamination, language_id, language_model, personal_data, pieces, quality_classifier, quality_rules, secrets, token_files
 from revspine.session import new_output_dir
 
 
@@ -105,3 +105,9 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a hidden Markov model learned from nine tenths of them."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text", (fold(10) == 0).alias("held_out"))
     return language_model.score_texts(documents)
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per fixed shape and all spans, learned ones included."""
+    found = personal_data.find_identifiers(table(spark, data_dir, "documents"))
+    return span_report(found, "identifiers", {kind: f"n_{kind}" for kind in personal_data.BASE_KINDS})
