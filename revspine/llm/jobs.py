@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.llm import decontamination, language_id, language_model, personal_data, pieces, quality_classifier, quality_rules, secrets, token_files
+from revspine.llm import decontamination, jaccard_join, language_id, language_model, personal_data, pieces, quality_classifier, quality_rules, secrets, token_files
 from revspine.session import new_output_dir
 
 
@@ -111,3 +111,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per fixed shape and all spans, learned ones included."""
     found = personal_data.find_identifiers(table(spark, data_dir, "documents"))
     return span_report(found, "identifiers", {kind: f"n_{kind}" for kind in personal_data.BASE_KINDS})
+
+
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles, directly or through others."""
+    return jaccard_join.link_documents(table(spark, data_dir, "documents"), width=3, percent=90)

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revspine.llm.storage import stored
+from revspine.llm.storage import packed, stored, summed
 from revspine.llm.texts import LOWER, flat, slices, span_hashes, words
 
 BLOCK_BYTES = 8 << 20
@@ -126,7 +126,7 @@ def corpus_counts(blocks: DataFrame) -> DataFrame:
         total = np.bincount(number, np.concatenate([np.frombuffer(r["own"], "<u4") for r in rows]), len(distinct)).astype("<u8")
         ends = np.cumsum([len(r["hashes"]) // 8 for r in rows])
         classes = class_of(distinct)
-        first = [np.bincount(classes, total > 0, CLASSES).astype("<i8").tobytes()], [np.bincount(classes, total, CLASSES).astype("<i8").tobytes()]
+        first = [packed(np.bincount(classes, total > 0, CLASSES).astype("<i8"))], [packed(np.bincount(classes, total, CLASSES).astype("<i8"))]
         rest = [None] * (len(rows) - 1)
         return pa.table({
             "block": table["block"], "range": table["range"],
@@ -138,22 +138,6 @@ def corpus_counts(blocks: DataFrame) -> DataFrame:
         count, "block long, range int, counts binary, words binary, tokens binary")
 
 
-def summed(rows: DataFrame, columns: list[str], kind: str) -> list[np.ndarray]:
-    """Element-wise sums of binary arrays over all rows, added up in groups before the driver sees them."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for c in columns:
-                for value in batch[c].to_pylist():
-                    total[c] = total.get(c, 0) + np.frombuffer(value, kind)
-        if total:
-            yield pa.RecordBatch.from_pydict({c: pa.array([total[c].tobytes()], pa.binary()) for c in columns})
-
-    schema = ", ".join(f"{c} binary" for c in columns)
-    found = rows.select(*columns).dropna().mapInArrow(add, schema).repartition(8).mapInArrow(add, schema).collect()
-    return [np.sum([np.frombuffer(r[c], kind) for r in found], axis=0) for c in columns]
-
-
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """``start`` (states), ``move`` (state to state) and ``emit`` (class by state, with a neutral last row)."""
@@ -235,7 +219,7 @@ def train(blocks: DataFrame, tokens: np.ndarray, rounds: int = ROUNDS) -> Hidden
                     learned = classes[np.repeat(~np.array(row["held_out"], bool), row["lengths"])]
                     if len(learned):
                         moves, emitted = expectations(model, learned)
-                        yield pa.RecordBatch.from_pydict({"moves": [moves.tobytes()], "emitted": [emitted.tobytes()]})
+                        yield pa.RecordBatch.from_pydict({"moves": [packed(moves)], "emitted": [packed(emitted)]})
 
         found = summed(blocks.select("held_out", "lengths", "vocabulary", "tokens").mapInArrow(
             expect, "moves binary, emitted binary"), ["moves", "emitted"], "<f8")
