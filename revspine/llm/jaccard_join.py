@@ -280,3 +280,10 @@ def link_documents(documents: DataFrame, width: int = 3, percent: int = 90) -> D
     return own.join(named, same, "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+
+
+def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of linked ones, with all columns: the one with the smallest ``doc_id``."""
+    groups = link_documents(documents, width, percent)
+    surplus = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_surplus_id"))
+    return documents.join(surplus, documents["doc_id"] == surplus["_surplus_id"], "left_anti")
