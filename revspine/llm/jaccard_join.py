@@ -250,7 +250,7 @@ def link_documents(documents: DataFrame, width: int = 3, percent: int = 90) -> D
     with nothing. Rows without a ``doc_id`` have no component.
     """
     scanned = stored(profiles(documents, width), "shingle-profiles")
-    common = summed(scanned, ["counts"], "<i8")[0].astype(np.uint32)
+    common = np.zeros(1 << ORDER_BITS, np.int64) + summed(scanned, ["counts"], "<i8")[0]
     own = scanned.where("counts is null").select("doc_id", "n_shingles", "high", "low", "place")
     sets = own.where("n_shingles > 0").groupBy("high", "low").agg(
         F.min("doc_id").alias("item"), F.first("n_shingles").alias("n"), F.first("place").alias("place"))

@@ -93,7 +93,7 @@ def thresholds(stats: DataFrame) -> DataFrame:
         def limit(name: str, excess: float) -> Column:
             middle, usual = [F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, USUAL)]
             return middle + F.greatest(SPREADS * (usual - middle), F.lit(excess))
-        enough = F.kll_sketch_get_n_double(next(iter(MEASURES))) >= (MIN_GROUP if keys else 0)
+        enough = F.kll_sketch_get_n_double(next(iter(MEASURES))) >= (MIN_GROUP if keys else 1)
         return sketches.select(*[F.col(k).alias(f"{prefix}{k}") for k in keys], *[
             F.when(enough, limit(name, excess)).alias(f"{prefix}{name}") for name, (_, excess) in MEASURES.items()])
 
