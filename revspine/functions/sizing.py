@@ -1,34 +1,10 @@
-"""Size checks for broadcasts and parallelism for row-multiplying steps."""
+"""Parallelism for row-multiplying steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables broadcast only below this many rows; the count is taken on
-# the (tiny) table itself, so the size bound is proven, not assumed.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-_SMALL: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
-
-    Beyond the limit the frame is returned unchanged and the join falls back to
-    a shuffle join chosen by the optimizer. The count stops at ``limit + 1``
-    rows and is remembered per logical plan, so a catalogue used by several
-    joins is counted once.
-    """
-    key = (df.semanticHash(), limit)
-    small = _SMALL.get(key)
-    if small is None:
-        small = df.limit(limit + 1).count() <= limit
-        _SMALL[key] = small
-    return F.broadcast(df) if small else df
-
-
 def explode_partitions(df: DataFrame, factor: int = 1) -> int:
     """Partitions to use before a step that multiplies rows (interval → days).
 

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from revspine.functions.columns import event_day, money, term_days
 from revspine.functions.intervals import lookup_containing, overlaps
-from revspine.functions.sizing import broadcast_if_small
 from revspine.schemas import MONEY
 from revspine.operators.temporal import _date
 
@@ -26,7 +25,7 @@ def normalize_contract_value(subs: DataFrame, plans: DataFrame) -> DataFrame:
     ``price_per_period / billing_period_months`` rounded half away from zero
     to cents; null for a missing plan or a zero/null period length.
     """
-    cat = broadcast_if_small(plans.select("plan_id", "billing_period_months", "price_per_period"))
+    cat = plans.select("plan_id", "billing_period_months", "price_per_period")
     j = subs.select(SUB, "plan_id").join(cat, "plan_id", "left")
     return j.select(SUB, "plan_id", "billing_period_months", "price_per_period",
                     money(F.try_divide(F.col("price_per_period"), F.col("billing_period_months"))).alias("monthly_value"))
@@ -41,7 +40,7 @@ def billing_periods(coverage: DataFrame, plans: DataFrame, events: DataFrame) ->
     of coverage are dropped; ``term_index`` counts the kept terms from 0.
     The term length comes from the snapshot plan (no plan, no terms).
     """
-    cat = broadcast_if_small(plans.select("plan_id", "billing_period_months"))
+    cat = plans.select("plan_id", "billing_period_months")
     cov = coverage.join(cat, "plan_id").select(
         SUB, "start_date", "active_to_date", term_days("billing_period_months").alias("term_len"))
     react = events.where(F.col("event_type") == "reactivated").select(SUB, event_day().alias("chain_start"))
@@ -70,7 +69,7 @@ def upgrade_options(subs: DataFrame, plans: DataFrame) -> DataFrame:
     The catalogue is broadcast (size-checked) and joined on period length, with
     the price comparison as a residual condition.
     """
-    cat = broadcast_if_small(plans.select("plan_id", "billing_period_months", "price_per_period"))
+    cat = plans.select("plan_id", "billing_period_months", "price_per_period")
     cur = subs.select(SUB, F.col("plan_id").alias("current_plan_id")).join(
         cat.select(F.col("plan_id").alias("current_plan_id"), F.col("billing_period_months").alias("m"),
                    F.col("price_per_period").alias("cur_price")), "current_plan_id")
@@ -82,7 +81,7 @@ def upgrade_options(subs: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _plan_pair(events: DataFrame, plans: DataFrame, cols: list[str]) -> DataFrame:
-    cat = broadcast_if_small(plans.select("plan_id", *cols))
+    cat = plans.select("plan_id", *cols)
     old = cat.select(F.col("plan_id").alias("old_plan_id"), *[F.col(c).alias(f"old_{c}") for c in cols])
     new = cat.select(F.col("plan_id").alias("new_plan_id"), *[F.col(c).alias(f"new_{c}") for c in cols])
     return events.join(old, "old_plan_id").join(new, "new_plan_id")
@@ -156,7 +155,7 @@ def recurring_charge_lines(terms: DataFrame, plan_segments: DataFrame, plans: Da
     t = terms.select(SUB, "term_index", "term_start", "term_end")
     j = overlaps(seg, t, SUB, ("plan_start_date", "_last"), ("term_start", "term_start"), ["plan_id"],
                  ["term_index", "term_start", "term_end"])
-    cat = broadcast_if_small(plans.select("plan_id", "plan_name", "price_per_period"))
+    cat = plans.select("plan_id", "plan_name", "price_per_period")
     j = j.join(cat, "plan_id")
     return j.select(SUB, "term_index", "plan_id", F.col("price_per_period").alias("amount"),
                     F.lit(1).alias("quantity"), F.col("term_start").alias("service_period_start"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from revspine.functions.columns import exact_ratio, month_start
 from revspine.functions.intervals import merge_adjacent, overlaps
-from revspine.functions.sizing import broadcast_if_small
 from revspine.operators.temporal import _date
 from revspine.schemas import MONEY
 
@@ -30,19 +29,30 @@ def _sum_money(c):
 
 # ------------------------------------------------------------------ daily
 
-def mrr_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def daily_totals(customers: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per calendar day the sums over ``customer_runs``, zero-filled: MRR, active
+    subscriptions and paying customers.
+
+    Each customer run changes the totals on its first day and on the day after
+    its last. The changes are summed per day before they move; the running total
+    then passes over one row per calendar day.
+    """
+    paying = (F.col("mrr") > 0).cast("long")
+    change = lambda day, sign: F.struct(day.alias("date_day"), (F.col("mrr") * sign).cast(MONEY).alias("mrr"),
+                                        (F.col("active_subscriptions") * sign).alias("active"), (paying * sign).alias("paying"))
+    changes = customers.select(F.inline(F.array(change(F.col("run_from"), 1), change(F.date_add("run_to", 1), -1))))
+    daily = changes.groupBy("date_day").agg(*[F.sum(c).alias(c) for c in ("mrr", "active", "paying")])
+    so_far = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda c, kind: F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(kind)
+    calendar = dates.select("date_day", F.lit(True).alias("listed"))
+    return calendar.join(daily, "date_day", "full").select(
+        "date_day", "listed", total("mrr", MONEY).alias("total_mrr"), total("active", "long").alias("active_subscriptions"),
+        total("paying", "long").alias("paying_customers")).where("listed").drop("listed")
+
+
+def mrr_trend(customers: DataFrame, dates: DataFrame) -> DataFrame:
     """Total MRR, active subscriptions and paying customers for every calendar day, zero-filled."""
-    per_customer = fact.groupBy("date_day", "customer_id").agg(
-        F.sum("mrr").alias("mrr"),
-        F.count_if(F.col("daily_status") == "active").alias("active"),
-        F.max(F.col("mrr") > 0).alias("paying"))
-    daily = per_customer.groupBy("date_day").agg(
-        F.sum("mrr").alias("total_mrr"), F.sum("active").alias("active_subscriptions"),
-        F.count_if("paying").alias("paying_customers"))
-    return dates.select("date_day").join(daily, "date_day", "left").select(
-        "date_day", F.coalesce("total_mrr", _zero()).cast(MONEY).alias("total_mrr"),
-        F.coalesce("active_subscriptions", F.lit(0)).cast("long").alias("active_subscriptions"),
-        F.coalesce("paying_customers", F.lit(0)).cast("long").alias("paying_customers"))
+    return daily_totals(customers, dates)
 
 
 def mrr_as_of(runs: DataFrame, customers: DataFrame, day, by=("customer_segment", "country")) -> DataFrame:
@@ -77,23 +87,14 @@ def active_days(runs: DataFrame, start, end) -> DataFrame:
         F.sum(F.datediff("hi", "lo") + 1).cast("long").alias("days"))
 
 
-def approx_paying_customers_daily(fact: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct paying customers per day, with exact total MRR.
+def approx_paying_customers_daily(customers: DataFrame, dates: DataFrame) -> DataFrame:
+    """Distinct paying customers and total MRR per day with any.
 
-    One DataSketches HLL sketch per day (``hll_sketch_agg``), built partially
-    in every task and merged after the shuffle, so only sketches travel. With
-    ``lg_k = 14`` the relative standard error is about 0.8%; small days stay
-    in the sketch's coupon mode, which counts exactly up to hash collisions
-    (odds around 1e-4 below a hundred customers). Sketches also merge across
-    days (``hll_union_agg``) for weekly or monthly roll-ups.
+    Counting the days on which customers start and stop paying is exact and
+    cheaper than a sketch per day, so the figure has no error at any size.
     """
-    paying = F.col("mrr") > 0
-    daily = fact.groupBy("date_day").agg(
-        F.hll_sketch_agg(F.when(paying, F.col("customer_id")), lg_k).alias("sketch"),
-        F.count_if(paying).alias("paying_rows"),
-        F.sum("mrr").cast(MONEY).alias("total_mrr"))
-    return daily.where(F.col("paying_rows") > 0).select(
-        "date_day", F.hll_sketch_estimate("sketch").cast("long").alias("paying_customers_approx"), "total_mrr")
+    return daily_totals(customers, dates).where("paying_customers > 0").select(
+        "date_day", F.col("paying_customers").alias("paying_customers_approx"), "total_mrr")
 
 
 # ------------------------------------------------------------------ monthly
@@ -192,7 +193,7 @@ def plan_mix(closing_by_plan: DataFrame, plans: DataFrame) -> DataFrame:
     on the month's closing day. The share divides by a per-month window over
     at most (months × plans) rows.
     """
-    cat = broadcast_if_small(plans.select("plan_id", "billing_frequency"))
+    cat = plans.select("plan_id", "billing_frequency")
     month_total = F.sum("closing_mrr").over(Window.partitionBy("month"))
     return closing_by_plan.select("month", "plan_id", F.col("closing").alias("closing_mrr")).join(
         cat, "plan_id", "left").select(
@@ -301,7 +302,7 @@ def plan_change_flows(events: DataFrame, plans: DataFrame) -> DataFrame:
     ev = events.where((F.col("event_type") == "plan_changed") & F.col("old_plan_id").isNotNull()
                       & F.col("new_plan_id").isNotNull()).select(
         "old_plan_id", "new_plan_id", month_start(event_day()).alias("month")).where(F.col("month").isNotNull())
-    cat = broadcast_if_small(plans.select("plan_id", "mrr_equivalent"))
+    cat = plans.select("plan_id", "mrr_equivalent")
     ev = (ev.join(cat.select(F.col("plan_id").alias("old_plan_id"), F.col("mrr_equivalent").alias("old_mrr")),
                   "old_plan_id", "left")
             .join(cat.select(F.col("plan_id").alias("new_plan_id"), F.col("mrr_equivalent").alias("new_mrr")),
@@ -410,7 +411,7 @@ def dunning_recovery(events: DataFrame) -> DataFrame:
 
 def arr_by_frequency(closing_by_plan: DataFrame, plans: DataFrame) -> DataFrame:
     """Closing MRR and annual recurring revenue (12 × MRR) per month and billing frequency."""
-    cat = broadcast_if_small(plans.select("plan_id", "billing_frequency"))
+    cat = plans.select("plan_id", "billing_frequency")
     j = closing_by_plan.join(cat, "plan_id", "left")
     return j.groupBy("month", "billing_frequency").agg(F.sum("closing").cast(MONEY).alias("closing_mrr")).select(
         "month", "billing_frequency", "closing_mrr", (F.col("closing_mrr") * 12).cast(MONEY).alias("arr"))

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from revspine.functions.columns import event_day, money
 from revspine.functions.intervals import explode_runs, merge_adjacent, overlaps
-from revspine.functions.sizing import broadcast_if_small
 from revspine.schemas import MONEY
 
 SUB = "subscription_id"
@@ -154,8 +153,8 @@ def audit_negative_mrr(fact: DataFrame) -> DataFrame:
 def audit_mrr_price(runs: DataFrame, plans: DataFrame) -> DataFrame:
     """Active days of monthly and annual plans whose MRR is more than 0.01 away
     from price ÷ months (exact quotient); ``expected_mrr`` is it rounded to cents."""
-    cat = broadcast_if_small(plans.where(F.col("billing_period_months").isin(1, 12)).select(
-        "plan_id", (F.col("price_per_period") / F.col("billing_period_months")).alias("q")))
+    cat = plans.where(F.col("billing_period_months").isin(1, 12)).select(
+        "plan_id", (F.col("price_per_period") / F.col("billing_period_months")).alias("q"))
     bad = (runs.where(F.col("daily_status") == "active").join(cat, "plan_id")
                .where(F.abs(F.col("mrr") - F.col("q")) > F.lit(0.01)))
     days = _days(bad, F.col("run_from"), F.col("run_to"), [SUB, "plan_id", "mrr", money("q").alias("expected_mrr")])
@@ -181,8 +180,8 @@ def audit_downgrade_timing(runs: DataFrame, changes: DataFrame, plans: DataFrame
     against the merged window per (subscription, end day); only the pieces
     inside a window are then matched with the downgrades of that window.
     """
-    cat = broadcast_if_small(plans.select(F.col("plan_id").alias("old_plan_id"),
-                                          F.col("mrr_equivalent").alias("expected_mrr")))
+    cat = plans.select(F.col("plan_id").alias("old_plan_id"),
+                                          F.col("mrr_equivalent").alias("expected_mrr"))
     down = (changes.where((F.col("change_kind") == "downgrade") & F.col("applies_date").isNotNull()
                           & (F.col("requested_date") < F.col("applies_date")))
                    .select("event_id", SUB, "old_plan_id", "requested_date", "applies_date")

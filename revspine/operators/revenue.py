@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from revspine.functions.columns import month_start
 from revspine.functions.intervals import explode_runs, overlaps
-from revspine.functions.sizing import broadcast_if_small
 from revspine.schemas import MONEY
 
 SUB = "subscription_id"
@@ -30,7 +29,7 @@ def price_runs(runs: DataFrame, plans: DataFrame) -> DataFrame:
     from the catalogue and 0 on any other status; runs with negative MRR are
     dropped. The catalogue is broadcast after a size check.
     """
-    catalogue = broadcast_if_small(plans.select("plan_id", "plan_name", "billing_frequency", "mrr_equivalent"))
+    catalogue = plans.select("plan_id", "plan_name", "billing_frequency", "mrr_equivalent")
     priced = runs.join(catalogue, "plan_id", "left")
     active = F.col("daily_status") == "active"
     mrr = F.when(active, F.coalesce(F.col("mrr_equivalent"), _zero())).otherwise(_zero()).cast(MONEY)
@@ -66,6 +65,19 @@ def contract_mrr_daily(runs: DataFrame, partitions: int | None = None) -> DataFr
                        "daily_status", "is_active_day", "mrr")
 
 
+def fact_by_month(runs: DataFrame, partitions: int) -> DataFrame:
+    """The daily MRR fact's rows, dealt out so that each task writes a month or two.
+
+    Runs are cut at month ends and dealt by month and subscription while they
+    are still few; each task then makes the days of its own range. A store
+    partitioned by month gets about one file per task, and a large month is
+    shared by many.
+    """
+    return run_months(runs).repartitionByRange(partitions, "month", SUB).withColumn(
+        "date_day", F.explode(F.sequence("lo", "hi"))).select(
+        "date_day", SUB, "customer_id", "plan_id", "daily_status", "mrr")
+
+
 def fact_rows(runs: DataFrame) -> int:
     """Number of day rows the runs explode into (one small aggregate)."""
     return runs.agg(F.sum(F.datediff("run_to", "run_from") + 1)).first()[0] or 0
@@ -76,19 +88,40 @@ def last_fact_day(runs: DataFrame) -> dt.date | None:
     return runs.agg(F.max("run_to")).first()[0]
 
 
-def customer_mrr_daily(mrr: DataFrame) -> DataFrame:
-    """Daily MRR and subscription count per customer.
+def customer_runs(runs: DataFrame) -> DataFrame:
+    """Runs on which a customer's MRR and numbers of subscriptions stay the same.
 
-    The input has one row per subscription and day, so a row count equals the
-    distinct subscription count; zero-MRR subscriptions count too. Partial
-    aggregation happens before the shuffle on (customer, day), so a customer
-    owning a large share of subscriptions is split across days.
+    Every subscription run adds to its customer on its first day and takes away
+    on the day after its last. These changes are summed per customer and day
+    before they move, so even a reseller has one row per day, and a running
+    total over the days gives ``run_from, run_to, mrr, subscriptions,
+    active_subscriptions``. Days without any subscription have no run.
+    """
+    active = (F.col("daily_status") == "active").cast("long")
+    change = lambda day, sign: F.struct(
+        day.alias("day"), (F.col("mrr") * sign).cast(MONEY).alias("mrr"), F.lit(sign).cast("long").alias("subscriptions"),
+        (active * sign).alias("active"))
+    changes = runs.select("customer_id", F.inline(F.array(
+        change(F.col("run_from"), 1), change(F.date_add("run_to", 1), -1))))
+    daily = changes.groupBy("customer_id", "day").agg(
+        F.sum("mrr").alias("mrr"), F.sum("subscriptions").alias("subscriptions"), F.sum("active").alias("active"))
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        "customer_id", F.col("day").alias("run_from"), F.date_sub(F.lead("day").over(by_day), 1).alias("run_to"),
+        F.sum("mrr").over(so_far).cast(MONEY).alias("mrr"), F.sum("subscriptions").over(so_far).alias("subscriptions"),
+        F.sum("active").over(so_far).alias("active_subscriptions")).where("subscriptions > 0")
+
+
+def customer_mrr_daily(runs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Daily MRR and subscription count per customer, from the fact's runs.
+
+    Only the finished customer runs become day rows; no day rows are shuffled.
+    Subscriptions without MRR count too.
     """
-    return mrr.groupBy("customer_id", "date_day").agg(
-        F.sum("mrr").cast(MONEY).alias("customer_mrr"),
-        F.count(F.lit(1)).alias("subscription_count"),
-    ).select("date_day", "customer_id", "customer_mrr", "subscription_count",
-             (F.col("customer_mrr") > 0).alias("has_positive_mrr"))
+    return explode_runs(customer_runs(runs), key="customer_id", partitions=partitions).select(
+        "date_day", "customer_id", F.col("mrr").alias("customer_mrr"), F.col("subscriptions").alias("subscription_count"),
+        (F.col("mrr") > 0).alias("has_positive_mrr"))
 
 
 def customer_mrr_monthly(customer_daily: DataFrame, basis: str = "observed", last_day=None) -> DataFrame:
@@ -178,7 +211,7 @@ def enrich_invoice_lines(lines: DataFrame, invoices: DataFrame, plans: DataFrame
         "invoice_id", "invoice_status", "currency", F.col("total_amount").alias("invoice_total_amount"),
         "issued_at", "paid_at", F.col("is_paid").alias("is_paid_invoice"), "is_uncollectible",
         "days_to_payment")
-    catalogue = broadcast_if_small(plans.select("plan_id", "plan_name", "billing_frequency", "billing_period_months"))
+    catalogue = plans.select("plan_id", "plan_name", "billing_frequency", "billing_period_months")
     t = F.col("line_type")
     return (lines.join(header, "invoice_id", "left")
                  .join(catalogue, "plan_id", "left")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from revspine.operators import quality
 from revspine.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from revspine.schemas import RAW_SCHEMAS, RAW_TABLES
+from revspine.session import new_output_dir
 from revspine.sources.raw import read_raw, read_raw_csv
-from revspine.sources.sinks import export_csv, publish_layers, refresh_raw_tables, store_partitioned
+from revspine.sources.sinks import export_csv, publish_layers, refresh_raw_tables, store, store_partitioned
 
 FACT_COLS = ["date_day", "subscription_id", "customer_id", "plan_id", "daily_status", "mrr"]
 # Schema of the stored daily fact, including its month partition column, so
@@ -74,7 +75,7 @@ def export_raw_csv(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str)
 def build_mrr_daily_fact(wh: Warehouse, out_dir: str) -> DataFrame:
     """Store the daily MRR fact partitioned by month and return it read back."""
     path = os.path.join(out_dir, "fct_mrr_daily")
-    store_partitioned(wh.fct_mrr_daily, path)
+    store_partitioned(wh.fact_by_month, path)
     return read_stored_fact(wh.spark, path)
 
 
@@ -87,7 +88,7 @@ STAR_TABLES = {
 
 def build_star_schema(wh: Warehouse, out_dir: str, namespace: str = "marts") -> DataFrame:
     """Store the four dimensions and three facts; return ``table_name, kind, row_count``."""
-    models = {name: ("marts", wh.model(name)) for name in STAR_TABLES}
+    models = {name: ("marts", wh.model(name)) for name in STAR_TABLES} | {"fct_mrr_daily": ("marts", wh.fact_by_month)}
     published = publish_layers(wh.spark, models, out_dir, namespace)
     return _union([
         wh.spark.table(published[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -112,6 +113,7 @@ def build_warehouse(wh: Warehouse, out_dir: str, namespace: str = "warehouse") -
     (the daily fact partitioned by month). Returns ``model, layer, row_count``.
     """
     models = {name: (layer, wh.model(name)) for layer, names in WAREHOUSE_MODELS.items() for name in names}
+    models["fct_mrr_daily"] = ("marts", wh.fact_by_month)
     published = publish_layers(wh.spark, models, out_dir, namespace)
     return _union([
         wh.spark.table(published[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -127,42 +129,41 @@ def merge_late_events(spark: SparkSession, fact_path: str, raw: dict[str, DataFr
 
     ``raw`` holds the raw subscriptions, plans and the events already in the
     fact; ``late_events`` are the new rows. Only subscriptions named by a late
-    event are recomputed (from all their events), on the same calendar spine;
-    their old rows are replaced. Month partitions they touch are rewritten in
-    place (dynamic overwrite) after the merged rows are checkpointed, so the
-    stored table never reads from files it is replacing. Merging the same
-    events again gives the same table.
+    event are recomputed (from all their events), on the same calendar spine.
+    Events never change which days a subscription covers, so its coverage names
+    the months to compare; only months in which a row really differs are
+    rewritten, each on its own. Merging the same events again changes nothing.
     """
     full = Warehouse(spark, raw, as_of)
     bounds = spine_bounds or full.spine_bounds
     affected = late_events.select("subscription_id").distinct()
-    events = raw["raw_subscription_events"].unionByName(late_events)
     scoped = {
         "raw_subscriptions": raw["raw_subscriptions"].join(affected, "subscription_id", "left_semi"),
-        "raw_subscription_events": events.join(affected, "subscription_id", "left_semi"),
+        "raw_subscription_events": raw["raw_subscription_events"].unionByName(late_events).join(
+            affected, "subscription_id", "left_semi"),
         "raw_plans": raw["raw_plans"],
     }
-    recomputed = Warehouse(spark, scoped, as_of, spine_start=bounds[0], spine_end=bounds[1]).fct_mrr_daily
-    stored = spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path)
-    old_rows = stored.join(affected, "subscription_id", "left_semi")
-    touched = (old_rows.select("month")
-               .unionByName(recomputed.select(F.date_format("date_day", "yyyy-MM").alias("month")))
-               .distinct())
-    merged = (stored.join(touched, "month", "left_semi").join(affected, "subscription_id", "left_anti")
-                    .select(*FACT_COLS).unionByName(recomputed.select(*FACT_COLS)))
-    merged = merged.checkpoint(eager=True)
-    kept_months = {r[0] for r in merged.select(F.date_format("date_day", "yyyy-MM")).distinct().collect()}
-    touched_months = {r[0] for r in touched.collect()}
-    if touched_months - kept_months:
-        # A month lost all its rows: dynamic overwrite cannot empty a
-        # partition, so rewrite the table from the full merged content.
-        whole = (stored.join(affected, "subscription_id", "left_anti").select(*FACT_COLS)
-                       .unionByName(recomputed.select(*FACT_COLS))).checkpoint(eager=True)
-        store_partitioned(whole, fact_path)
-    else:
-        (merged.withColumn("month", F.date_format("date_day", "yyyy-MM"))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("month").parquet(fact_path))
+    late = Warehouse(spark, scoped, as_of, spine_start=bounds[0], spine_end=bounds[1])
+    month = F.date_format("date_day", "yyyy-MM").alias("month")
+    new = store(late.fact_by_month.select("*", month), new_output_dir(spark, "late-days"))
+
+    covered = late.coverage_periods.where("active_from_date <= active_to_date").select(
+        F.explode(F.sequence(F.trunc("active_from_date", "month"), F.trunc("active_to_date", "month"),
+                             F.expr("interval 1 month"))).alias("date_day")).select(month).distinct()
+    stored = spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path).where(
+        F.col("month").isin([r["month"] for r in covered.collect()]))
+    old = stored.join(affected, "subscription_id", "left_semi")
+    differs = old.select(*FACT_COLS, "month", F.lit(-1).alias("n")).unionByName(new.withColumn("n", F.lit(1))).groupBy(
+        *FACT_COLS, "month").agg(F.sum("n").alias("n")).where("n <> 0")
+    changed = [r["month"] for r in differs.select("month").distinct().collect()]
+
+    kept = stored.where(F.col("month").isin(changed)).join(affected, "subscription_id", "left_anti")
+    merged = store(kept.unionByName(new.where(F.col("month").isin(changed))), new_output_dir(spark, "merged-months"))
+    left = {r["month"] for r in merged.select("month").distinct().collect()}
+    (merged.repartitionByRange(late.day_partitions, "month", "subscription_id").write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(fact_path))
+    for gone in sorted(set(changed) - left):
+        merged.drop("month").limit(0).write.mode("overwrite").parquet(os.path.join(fact_path, f"month={gone}"))
     return read_stored_fact(spark, fact_path)
 
 

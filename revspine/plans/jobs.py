@@ -156,8 +156,8 @@ def dim_subscription(spark, data_dir):
 
 
 def fct_mrr_daily(spark, data_dir):
-    """Daily MRR fact."""
-    return _wh(spark, data_dir).fct_mrr_daily
+    """Daily MRR fact, stored as a table partitioned by month."""
+    return build_mrr_daily_fact(spark, data_dir)
 
 
 def fct_subscription_events(spark, data_dir):
@@ -219,7 +219,7 @@ def current_state(spark, data_dir):
 def mrr_trend(spark, data_dir):
     """Daily total MRR, active subscriptions and paying customers, zero-filled."""
     wh = _wh(spark, data_dir)
-    return metrics.mrr_trend(wh.fct_mrr_daily, wh.dim_date)
+    return metrics.mrr_trend(wh.customer_runs, wh.dim_date)
 
 
 def mrr_as_of(spark, data_dir):
@@ -234,8 +234,9 @@ def active_days(spark, data_dir):
 
 
 def approx_paying_customers_daily(spark, data_dir):
-    """Approximate paying customers per day with exact total MRR."""
-    return metrics.approx_paying_customers_daily(_wh(spark, data_dir).fct_mrr_daily)
+    """Paying customers and total MRR per day."""
+    wh = _wh(spark, data_dir)
+    return metrics.approx_paying_customers_daily(wh.customer_runs, wh.dim_date)
 
 
 def mrr_bridge(spark, data_dir):
@@ -522,7 +523,7 @@ def merge_late_events(spark, data_dir):
     out = new_output_dir(spark, "merge")
     wh_first = Warehouse(spark, first, DEFAULT_AS_OF)
     fact_path = os.path.join(out, "fct_mrr_daily")
-    build.store_partitioned(wh_first.fct_mrr_daily, fact_path)
+    build.store_partitioned(wh_first.fact_by_month, fact_path)
     return build.merge_late_events(spark, fact_path, first, late, DEFAULT_AS_OF, wh_first.spine_bounds)
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspine.operators import billing, marts, revenue, staging, temporal
 from revspine.schemas import RAW_TABLES
-from revspine.session import prepare_session, shared_dir
+from revspine.session import new_output_dir, prepare_session
 from revspine.functions.sizing import partitions_for_rows
 from revspine.sources.raw import read_raw
+from revspine.sources.sinks import store
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
@@ -150,22 +151,17 @@ class Warehouse:
 
     @cached_property
     def contract_mrr_daily(self) -> DataFrame:
-        # The explode is sized by the output: exactly from checkpointed runs,
-        # else by the coverage bound taken with the spine bounds.
-        parts = partitions_for_rows(self.stored_runs, revenue.fact_rows(self.stored_runs)) \
-            if self.checkpoint_runs else self.day_partitions
-        return revenue.contract_mrr_daily(self.mrr_runs, parts)
+        return revenue.contract_mrr_daily(self.mrr_runs, self.day_partitions)
 
     @cached_property
     def stored_runs(self) -> DataFrame:
-        """The priced runs written once to the shared checkpoint folder.
+        """The priced runs written once to the shared folder.
 
         Outputs that read the runs twice (once for the last fact day, once for
         the result) read this copy instead of recomputing the histories; being
-        a reliable checkpoint, it also survives the loss of executors.
+        files in the shared folder, it also survives the loss of executors.
         """
-        shared_dir(self.spark)
-        return self._priced_runs.checkpoint(eager=True)
+        return store(self._priced_runs, new_output_dir(self.spark, "mrr-runs"))
 
     @cached_property
     def last_fact_day(self) -> dt.date | None:
@@ -173,7 +169,11 @@ class Warehouse:
 
     @cached_property
     def customer_mrr_daily(self) -> DataFrame:
-        return revenue.customer_mrr_daily(self.contract_mrr_daily)
+        return revenue.customer_mrr_daily(self.mrr_runs, self.day_partitions)
+
+    @cached_property
+    def customer_runs(self) -> DataFrame:
+        return revenue.customer_runs(self.mrr_runs)
 
     @cached_property
     def customer_mrr_monthly(self) -> DataFrame:
@@ -221,6 +221,11 @@ class Warehouse:
     def fct_mrr_daily(self) -> DataFrame:
         return marts.fct_mrr_daily(self.contract_mrr_daily)
 
+    @cached_property
+    def fact_by_month(self) -> DataFrame:
+        """``fct_mrr_daily`` as it is stored: each task holds a month or two."""
+        return revenue.fact_by_month(self.mrr_runs, self.day_partitions)
+
     @cached_property
     def fct_mrr_runs(self) -> DataFrame:
         """The daily MRR fact in interval form: one row per constant run."""

@@ -52,11 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         _register_checkpoint_dir(spark, configured)
         return configured.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return os.path.dirname(registered)
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running revspine jobs on a cluster")
     fresh = tempfile.mkdtemp(prefix="revspine-")
-    spark.conf.set("spark.checkpoint.dir", fresh)
     _register_checkpoint_dir(spark, fresh)
     return fresh
 

@@ -37,13 +37,18 @@ def export_csv(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     return paths
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table to a new folder and read it back, columns and filters pushed down."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_partitioned(df: DataFrame, path: str, date_col: str = "date_day", table: str | None = None) -> None:
     """Store a daily table partitioned by the month of ``date_col``, replacing it.
 
     The extra ``month`` column only names the folders; readers that filter on
-    it read only the months they need. No shuffle: every task writes its own
-    rows, sorted locally by month, so a month is written by many tasks in
-    parallel instead of funnelling into one.
+    it read only the months they need. Every task writes a file per month it
+    holds, so deal the rows out by month first (see ``revenue.fact_by_month``).
     """
     writer = (df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
                 .write.mode("overwrite").partitionBy("month").format("parquet").option("path", path))

@@ -20,9 +20,8 @@ from revspine.schemas import RAW_SCHEMAS
 
 EVENT_SCHEMA = RAW_SCHEMAS["raw_subscription_events"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_BUCKETS = 64
 STATE_SCHEMA = ("subscription_id string, status string, plan_id string, started_at timestamp_ntz, "
-                "canceled_at timestamp_ntz, bucket int")
+                "canceled_at timestamp_ntz, batch long")
 
 
 def _event_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
@@ -70,44 +69,35 @@ def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_current_state(spark: SparkSession, source: str, table_path: str, checkpoint: str, as_of,
-                         files_per_trigger: int | None = None, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Keep one stored row per subscription with its current status and plan.
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Keep one row per subscription with its current status and plan.
 
     A streaming aggregation per subscription keeps, for each kind of event,
     the latest by (day, occurrence time, event id), so arrival order and
-    re-deliveries do not change the result. Updated rows are upserted into a
-    table bucketed by subscription: only the touched buckets are rewritten
-    (dynamic partition overwrite), from rows checkpointed first. Choose
-    ``buckets`` so that a micro-batch's updates touch a small share of them
-    (thousands for a large table); it must stay fixed for a given table.
+    re-deliveries do not change the result. Each micro-batch writes the whole
+    rows of the subscriptions it changed to a folder of its own, once; the
+    latest row of each subscription is its state.
     """
     _use_rocksdb_state(spark)
     events = _event_stream(spark, source, files_per_trigger)
     staged = events.select(
         "event_id", F.col("occurred_at").cast("timestamp_ntz").alias("occurred_at"), "effective_date",
         "subscription_id", "event_type", "new_plan_id")
-    state = current_state(staged, as_of)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.withColumn("bucket", F.pmod(F.xxhash64("subscription_id"), F.lit(buckets)))
-        try:
-            stored = spark.read.schema(STATE_SCHEMA).parquet(table_path)
-            stored.schema
-        except AnalysisException:
-            stored = None
-        if stored is not None:
-            touched = updated.select("bucket").distinct()
-            kept = (stored.join(touched, "bucket", "left_semi")
-                          .join(updated.select("subscription_id"), "subscription_id", "left_anti"))
-            updated = kept.unionByName(updated).checkpoint(eager=True)
-        (updated.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket").parquet(table_path))
-
-    query = (state.writeStream.foreachBatch(upsert).outputMode("update")
-                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
+
+    query = (current_state(staged, as_of).writeStream.foreachBatch(write_batch).outputMode("update")
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    cols = ["subscription_id", "status", "plan_id", "started_at", "canceled_at"]
+    return read_current_state(spark, table_path)
+
+
+def read_current_state(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest row of every subscription; empty before the first event arrives."""
     try:
-        return spark.read.schema(STATE_SCHEMA).parquet(table_path).select(*cols)
+        written = spark.read.schema(STATE_SCHEMA).parquet(table_path)
     except AnalysisException:
-        return spark.createDataFrame([], STATE_SCHEMA).select(*cols)
+        written = spark.createDataFrame([], STATE_SCHEMA)
+    row = F.struct("subscription_id", "status", "plan_id", "started_at", "canceled_at")
+    return written.groupBy("subscription_id").agg(F.max_by(row, "batch").alias("row")).select("row.*")
