@@ -12,7 +12,7 @@ shrink to almost nothing.
 
 from __future__ import annotations
 
-import re
+import functools
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -24,45 +24,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from revspine.llm.memo import ASCII_LETTER, PUNCTUATION, VISIBLE, IdMemo, encode_column
+from revspine.llm.texts import slices
+
 CHUNK_IDS = 1 << 16
 ROW_IDS = 1 << 20
 PLANES = 4
 
-# A blank before a visible character always begins a new pre-token, so texts can be cut there.
-CUT = re.compile(r" (?=\S)")
-KEPT_WORDS = 300_000
-
 FILE_COLUMNS = "part int, at long, doc_ids array<long>, lengths array<int>, n_ids int, planes array<int>, payload binary"
 
 
-class WordIds(dict):
-    """The ids of words as bytes, each encoded once and kept until the memory is full.
-
-    The keys are the pieces between cuts; ``lead`` is what stood before them.
-    """
-
-    def __init__(self, tokenizer, lead: str):
-        super().__init__()
-        self.tokenizer, self.lead = tokenizer, lead
+@functools.cache
+def word_memo(tokenizer_file: str) -> IdMemo:
+    """A byte-level BPE tokenizer with what this Python worker has encoded before."""
+    from tokenizers import Tokenizer
 
-    def learn(self, pieces: list[str]) -> None:
-        new = list({piece for piece in pieces if piece not in self})
-        if len(self) + len(new) > KEPT_WORDS:
-            self.clear()
-            new = list(set(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([self.lead + x for x in new],
-                                                                      add_special_tokens=False)):
-            self[piece] = np.array(found.ids, "<u4").tobytes()
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    return IdMemo(lambda parts: [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(
+        [part.decode() for part in parts], add_special_tokens=False)])
 
 
-def encode(texts: list[str | None], first: WordIds, later: WordIds, end_id: int) -> Iterator[bytes]:
-    """Each text's ids with ``end_id`` behind them, as little-endian 32-bit integers."""
-    end = np.array([end_id], "<u4").tobytes()
-    cut = [CUT.split(text or "") for text in texts]
-    first.learn([pieces[0] for pieces in cut])
-    later.learn([piece for pieces in cut for piece in pieces[1:]])
-    for pieces in cut:
-        yield first[pieces[0]] + b"".join(map(later.__getitem__, pieces[1:])) + end
+def cuts(data: np.ndarray) -> np.ndarray:
+    """Where a pre-token surely begins: at a blank before a visible character, and at a mark after a letter."""
+    marked = np.zeros(len(data), bool)
+    marked[:-1] = (data[:-1] == 32) & VISIBLE[data[1:]]
+    marked[1:] |= PUNCTUATION[data[1:]] & ASCII_LETTER[data[:-1]]
+    return marked
 
 
 def pack(ids: np.ndarray) -> tuple[list[int], bytes]:
@@ -91,31 +79,28 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     come first, repeated ids one after another. The folder must not exist.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        first, later = WordIds(tokenizer, ""), WordIds(tokenizer, " ")
+        memo, end = word_memo(tokenizer_file), np.array([end_id], "<u4")
         part, at, ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def made() -> pa.RecordBatch:
-            planes, payload = pack(np.frombuffer(b"".join(held), "<u4"))
+            planes, payload = pack(np.concatenate(held))
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "at": pa.array([at], pa.int64()),
                 "doc_ids": pa.array([ids], pa.list_(pa.int64())),
-                "lengths": pa.array([[len(x) // 4 for x in held]], pa.list_(pa.int32())),
+                "lengths": pa.array([[len(x) for x in held]], pa.list_(pa.int32())),
                 "n_ids": pa.array([size], pa.int32()), "planes": pa.array([planes], pa.list_(pa.int32())),
                 "payload": pa.array([payload], pa.binary())})
 
         for batch in batches:
-            for begin in range(0, len(batch), 200):
-                own = batch.slice(begin, 200)
-                for doc_id, found in zip(own["doc_id"].to_pylist(), encode(own["text"].to_pylist(), first, later, end_id)):
-                    if held and size + len(found) // 4 > ROW_IDS:
+            names = iter(batch["doc_id"].to_pylist())
+            for texts in slices(batch["text"]):
+                found, bounds = encode_column(texts, memo, cuts)
+                for a, b in zip(bounds[:-1], bounds[1:]):
+                    if held and size + b - a >= ROW_IDS:
                         yield made()
                         at, ids, held, size = at + size, [], [], 0
-                    ids.append(doc_id), held.append(found)
-                    size += len(found) // 4
+                    ids.append(next(names)), held.append(np.concatenate([found[a:b], end]))
+                    size += int(b - a) + 1
         if held:
             yield made()
 
