@@ -15,18 +15,21 @@ once per task and remembered.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from revspine.llm.memo import ASCII_LETTER, PUNCTUATION, VISIBLE, IdMemo, encode_column
 from revspine.llm.texts import struct, text_udf
 
 BLANK = "▁"
-KEPT_WORDS, KEPT_PAIRS = 1_000_000, 1_000_000
+KEPT_PAIRS = 1_000_000
 NORMAL_PIECE, BYTE_PIECE = 1, 6
 
 
@@ -56,11 +59,10 @@ class PieceModel:
         self.by_end = {end: sorted(set(sizes)) for end, sizes in self.by_end.items()}
         self.follows: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}
         self.pairs = 0
-        self.known: dict[str, bytes] = {}
-        # Where no piece can join two characters, the text is cut.
-        self.blanks = re.compile(rf"(?<=[^ {BLANK}]) (?=[^ {BLANK}])")
-        joined = any(re.search(r"[A-Za-z][!-/:-@\[-`{-~]", piece) for piece in self.ids)
-        self.marks = None if joined else re.compile(r"(?<=[A-Za-z])(?=[!-/:-@\[-`{-~])")
+        # Letters and ASCII marks never share a piece in most vocabularies.
+        self.marks_apart = not any(re.search(r"[A-Za-z][!-/:-@\[-`{-~]", piece) for piece in self.ids)
+        self.memo = IdMemo(lambda parts: [np.fromiter(
+            (i for ids in self.stream([part.decode().replace(" ", BLANK)]) for i in ids), "<u4") for part in parts])
 
     def merged(self, text: str) -> list[str]:
         """The plain BPE encoding of a few characters: join the best pair until none is left."""
@@ -134,47 +136,29 @@ class PieceModel:
                 window, last, start = window[drop:], last[drop:], meet - drop
         yield self.path(last, start, len(window))
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian 32-bit integers."""
-        if not text:
-            return b""
-        known = self.known
-        return b"".join([known.get(word) or self.word(word) for word in self.blanks.split(text)])
-
-    def word(self, word: str) -> bytes:
-        """Ids of what lies between two blanks, with its leading blank; its parts are remembered."""
-        own = BLANK + word.replace(" ", BLANK)
-        parts = self.marks.split(own) if self.marks else [own]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        found = [self.known.get(key) or self.remember(key, part)
-                 for key, part in zip([parts[0][1:], *["\0" + part for part in parts[1:]]], parts)]
-        return b"".join(found)
-
-    def remember(self, key: str, part: str) -> bytes:
-        found = self.known[key] = np.array([i for ids in self.stream([part]) for i in ids], "<i4").tobytes()
-        return found
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where no piece can span two characters: at a single blank between visible ones, at a mark after a letter."""
+        marked = np.zeros(len(data), bool)
+        # U+2581 counts as a blank too; 0x81 is its last byte.
+        marked[1:-1] = (data[1:-1] == 32) & (data[:-2] != 32) & (data[:-2] != 0x81) & VISIBLE[data[2:]]
+        if self.marks_apart:
+            marked[1:] |= PUNCTUATION[data[1:]] & ASCII_LETTER[data[:-1]]
+        return marked
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and where each text's ids begin (one more at the end)."""
+        led = pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), "", pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), ""))
+        return encode_column(led, self.memo, self.cuts)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids, without the leading blank; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
-def model_in_task(model_file: str):
-    """The model, loaded at its first use in each Python worker's task."""
-    held: list[PieceModel] = []
-
-    def get() -> PieceModel:
-        if not held:
-            held.append(PieceModel(model_file))
-        return held[0]
-
-    return get
-
-
-def id_lists(found: list[bytes]) -> pa.ListArray:
-    bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found], dtype=np.int64)])
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32()))
+@functools.cache
+def piece_model(model_file: str) -> PieceModel:
+    """The model as a Python worker keeps it from task to task."""
+    return PieceModel(model_file)
 
 
 def encode(text: str | Column, model_file: str) -> Column:
@@ -183,24 +167,23 @@ def encode(text: str | Column, model_file: str) -> Column:
     Null and empty texts have no ids. Only a text that holds U+2581, which
     stands for a blank in the vocabulary, does not come back as it was.
     """
-    model = model_in_task(model_file)
-
     def run(texts: pa.Array) -> pa.Array:
-        own = [text or "" for text in texts.to_pylist()]
-        found = [model().encode(text) for text in own]
-        exact = [model().decode(np.frombuffer(ids, "<i4").tolist()) == text for ids, text in zip(found, own)]
-        return struct({"ids": id_lists(found), "exact": pa.array(exact, pa.bool_())})
+        model = piece_model(model_file)
+        ids, bounds = model.encode(texts)
+        numbers = ids.tolist()
+        exact = [model.decode(numbers[a:b]) == (text or "") for a, b, text in zip(bounds[:-1], bounds[1:], texts.to_pylist())]
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view("<i4")))
+        return struct({"ids": lists, "exact": pa.array(exact, pa.bool_())})
 
     return text_udf(run, "struct<ids array<int>, exact boolean>")(text)
 
 
 def decode(ids: str | Column, model_file: str) -> Column:
     """The text of an array of ids; null stays null."""
-    model = model_in_task(model_file)
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = piece_model(model_file)
         for lists in batches:
-            yield pa.array([None if x is None else model().decode(x) for x in lists.to_pylist()], pa.string())
+            yield pa.array([None if x is None else model.decode(x) for x in lists.to_pylist()], pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")(ids)
