@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from revspine.llm.storage import packed, stored, summed
 from revspine.llm.texts import LOWER, flat, slices, span_hashes, words
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 CLASS_BITS = 13
 CLASSES = 1 << CLASS_BITS
 END, PADDING = CLASSES, CLASSES + 1  # the end of a text has a class of its own
@@ -187,7 +187,8 @@ def first_guess(blocks: DataFrame, tokens: np.ndarray, seed: int = 11) -> Hidden
     common = np.append(tokens + 1.0, [tokens.sum() / 100 + 1.0])
     common /= common.sum()
     emit = np.tile(common[:, None], (1, STATES))
-    row = blocks.where(F.exists("held_out", lambda x: ~x)).orderBy("block").limit(1).collect()
+    chosen = blocks.where(F.exists("held_out", lambda x: ~x)).agg(F.min("block")).first()[0]
+    row = blocks.where(F.col("block") == chosen).collect()
     rng = np.random.default_rng(seed)
     if row:
         classes, bounds = block_classes(row[0])

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 NOT_SPACE = np.ones(256, bool)
