@@ -38,10 +38,10 @@ def billing_periods(coverage: DataFrame, plans: DataFrame, events: DataFrame) ->
     chain's terms start every term length; a term ends at its length or at the
     next chain's start, whichever is first. Terms starting on or after the end
     of coverage are dropped; ``term_index`` counts the kept terms from 0.
-    The term length comes from the snapshot plan (no plan, no terms).
+    The term length comes from the snapshot plan (no plan or no period length, no terms).
     """
     cat = plans.select("plan_id", "billing_period_months")
-    cov = coverage.join(cat, "plan_id").select(
+    cov = coverage.join(cat.where("billing_period_months > 0"), "plan_id").select(
         SUB, "start_date", "active_to_date", term_days("billing_period_months").alias("term_len"))
     react = events.where(F.col("event_type") == "reactivated").select(SUB, event_day().alias("chain_start"))
     starts = cov.select(SUB, F.col("start_date").alias("chain_start")).unionByName(
@@ -66,8 +66,8 @@ def billing_periods(coverage: DataFrame, plans: DataFrame, events: DataFrame) ->
 def upgrade_options(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Every dearer catalogue plan with the same period length as the current plan.
 
-    The catalogue is broadcast (size-checked) and joined on period length, with
-    the price comparison as a residual condition.
+    The catalogue is joined on period length, with the price comparison as a
+    residual condition.
     """
     cat = plans.select("plan_id", "billing_period_months", "price_per_period")
     cur = subs.select(SUB, F.col("plan_id").alias("current_plan_id")).join(
@@ -128,7 +128,7 @@ def proration_lines(changes: DataFrame, plans: DataFrame, terms: DataFrame) -> D
     up = changes.where(F.col("change_kind") == "upgrade").select(
         "event_id", SUB, "old_plan_id", "new_plan_id", "applies_date")
     up = _plan_pair(up, plans, ["billing_period_months", "price_per_period"]).where(
-        F.col("old_billing_period_months") == F.col("new_billing_period_months"))
+        (F.col("old_billing_period_months") == F.col("new_billing_period_months")) & (F.col("old_billing_period_months") > 0))
     j = with_term(terms, up, "applies_date").where(F.col("term_end").isNotNull())
     remaining = F.datediff("term_end", "applies_date")
     length = term_days("old_billing_period_months")

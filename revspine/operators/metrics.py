@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revspine.functions.columns import exact_ratio, month_start
-from revspine.functions.intervals import merge_adjacent, overlaps
+from revspine.functions.columns import event_day, exact_ratio, month_start, term_days
+from revspine.functions.intervals import lookup_containing, merge_adjacent, overlaps
 from revspine.operators.temporal import _date
 from revspine.schemas import MONEY
 
@@ -257,6 +257,52 @@ def cohort_revenue_retention(closing: DataFrame, first_paid: DataFrame, last_day
         exact_ratio("closing_mrr", "base_mrr").alias("revenue_retention"))
 
 
+def net_dollar_retention_by_cohort(closing: DataFrame, first_paid: DataFrame, as_of) -> DataFrame:
+    """Each first-payment cohort's MRR twelve months on, over its MRR in the cohort month.
+
+    ``closing`` has ``month, customer_id, closing`` on last calendar days.
+    Only customers with MRR in their cohort month count, and only cohorts whose
+    thirteenth month is over by ``as_of``.
+    """
+    cohort = F.col("cohort_month")
+    members = first_paid.select("customer_id", F.col("first_paid_month").alias("cohort_month")).where(
+        F.last_day(F.add_months(cohort, 12)) <= F.lit(_date(as_of)))
+    at = lambda months: F.coalesce(F.sum(F.when(F.col("month") == F.add_months(cohort, months), F.col("closing"))), _zero())
+    pairs = closing.join(members, "customer_id").groupBy("customer_id", "cohort_month").agg(
+        at(0).alias("s"), at(12).alias("e")).where("s > 0")
+    s, e = F.col("s"), F.col("e")
+    return pairs.groupBy("cohort_month").agg(
+        F.count("*").alias("customers"), _sum_money("s").alias("start_mrr"),
+        _sum_money(F.when(e > s, e - s)).alias("expansion_mrr"),
+        _sum_money(F.when((e < s) & (e > 0), e - s)).alias("contraction_mrr"),
+        _sum_money(F.when(e == 0, -s)).alias("churn_mrr"), _sum_money("e").alias("end_mrr")).withColumn(
+        "net_dollar_retention", exact_ratio("end_mrr", "start_mrr"))
+
+
+def plan_change_funnel(coverage: DataFrame, plan_segments: DataFrame, plans: DataFrame, changes: DataFrame,
+                       events: DataFrame, as_of, terms: int = 3) -> DataFrame:
+    """Per first plan, how many subscriptions upgrade, downgrade or cancel within their first terms."""
+    seg = plan_segments.select(SUB, "plan_id", "plan_start_date", F.date_sub("plan_end_date", 1).alias("_last"))
+    first = lookup_containing(seg, coverage.select(SUB, "start_date"), SUB, ("plan_start_date", "_last"), "start_date", ["plan_id"])
+    length = (terms * term_days("billing_period_months")).cast("int")
+    starts = first.join(plans.select("plan_id", "billing_period_months"), "plan_id").select(
+        SUB, "plan_id", "start_date", F.date_add("start_date", length).alias("window_end"))
+    marks = changes.where(F.col("change_kind").isin("upgrade", "downgrade")).select(
+        SUB, F.col("change_kind").alias("mark"), F.col("requested_date").alias("day")).unionByName(
+        events.where("is_churn_event").select(SUB, F.lit("cancel").alias("mark"), event_day().alias("day"))).distinct()
+    inside = (F.col("day") >= F.col("start_date")) & (F.col("day") < F.col("window_end"))
+    seen = lambda mark: F.coalesce(F.max(inside & (F.col("mark") == mark)), F.lit(False)).alias(mark)
+    each = starts.join(marks, SUB, "left").groupBy(SUB, "plan_id", "start_date", "window_end").agg(
+        seen("upgrade"), seen("downgrade"), seen("cancel"))
+    counts = each.groupBy("plan_id").agg(
+        F.count("*").alias("subscriptions"),
+        F.count_if(F.date_sub("window_end", 1) <= F.lit(_date(as_of))).alias("completed_subscriptions"),
+        F.count_if("upgrade").alias("upgraded"), F.count_if("downgrade").alias("downgraded"), F.count_if("cancel").alias("canceled"))
+    return counts.select("*", exact_ratio("upgraded", "subscriptions").alias("upgrade_share"),
+                         exact_ratio("downgraded", "subscriptions").alias("downgrade_share"),
+                         exact_ratio("canceled", "subscriptions").alias("cancel_share"))
+
+
 # ------------------------------------------------------------------ invoices
 
 def proration_impact(enriched: DataFrame) -> DataFrame:

@@ -269,3 +269,19 @@ def audit_delinquent_mrr(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Positive MRR between a failed payment and its recovery."""
     windows = event_windows(events, "payment_failed", "payment_recovered")
     return _inside(runs, windows, None).select("date_day", SUB, "daily_status", "mrr")
+
+
+def audit_snapshot_state(subs: DataFrame, state: DataFrame) -> DataFrame:
+    """Subscriptions whose snapshot disagrees with the state replayed from their events.
+
+    ``failure_reason`` names the first difference: a side is absent, then the
+    status, then the plan.
+    """
+    snap = subs.select(SUB, F.col("status").alias("snapshot_status"), F.col("plan_id").alias("snapshot_plan_id"), F.lit(True).alias("s"))
+    own = state.select(SUB, F.col("status").alias("event_status"), F.col("plan_id").alias("event_plan_id"), F.lit(True).alias("e"))
+    reason = (F.when(F.col("s").isNull(), "missing_snapshot").when(F.col("e").isNull(), "missing_events")
+               .when(~F.col("snapshot_status").eqNullSafe(F.col("event_status")), "status_differs")
+               .when(~F.col("snapshot_plan_id").eqNullSafe(F.col("event_plan_id")), "plan_differs"))
+    return snap.join(own, SUB, "full").select(
+        SUB, reason.alias("failure_reason"), "snapshot_status", "event_status", "snapshot_plan_id",
+        "event_plan_id").where("failure_reason is not null")

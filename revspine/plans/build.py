@@ -8,8 +8,10 @@ from what it stored. Reruns replace outputs; nothing is appended twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,6 +169,51 @@ def merge_late_events(spark: SparkSession, fact_path: str, raw: dict[str, DataFr
     return read_stored_fact(spark, fact_path)
 
 
+# ------------------------------------------------------------------ subscription history
+
+VERSION_COLS = ["status", "plan_id", "started_at", "canceled_at"]
+VERSION_SCHEMA = ("subscription_id string, status string, plan_id string, started_at timestamp_ntz, "
+                  "canceled_at timestamp_ntz, valid_from date, valid_to date, extract date")
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(VERSION_SCHEMA).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], VERSION_SCHEMA)
+
+
+def take_extract(spark: SparkSession, path: str, extract: DataFrame, day: dt.date) -> None:
+    """Bring a stored type-2 history up to date with one extract of current states.
+
+    Each extract writes the rows now open and the rows it closed to folders of
+    its own, compared with the extract before it. Taking the latest one in
+    again therefore writes the same rows again.
+    """
+    earlier = _versions(spark, f"{path}/open").where(F.col("extract") < F.lit(day))
+    last = earlier.agg(F.max("extract")).first()[0]
+    row = F.struct(*VERSION_COLS, "valid_from")
+    before = earlier.where(F.col("extract") == F.lit(last)).select("subscription_id", row.alias("old"))
+    now = extract.select("subscription_id", F.struct(*VERSION_COLS, F.lit(day).alias("valid_from")).alias("new"))
+    same = F.lit(True)
+    for c in VERSION_COLS:
+        same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    kept = F.col("new").isNull() | (F.col("old").isNotNull() & same)
+    compared = store(before.join(now, "subscription_id", "full").withColumn("kept", kept), new_output_dir(spark, "extract"))
+    ends = F.lit(None).cast("date").alias("valid_to")
+    compared.withColumn("row", F.when(F.col("kept"), F.col("old")).otherwise(F.col("new"))).select(
+        "subscription_id", "row.*", ends).write.mode("overwrite").parquet(f"{path}/open/extract={day}")
+    compared.where("not kept and old is not null").select(
+        "subscription_id", "old.*", F.lit(day).alias("valid_to")).write.mode("overwrite").parquet(f"{path}/closed/extract={day}")
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The whole stored history: every closed version and the open ones of the latest extract."""
+    now = _versions(spark, f"{path}/open")
+    last = now.agg(F.max("extract")).first()[0]
+    return _versions(spark, f"{path}/closed").unionByName(now.where(F.col("extract") == F.lit(last))).drop("extract")
+
+
 # ------------------------------------------------------------------ quarantine
 
 QUARANTINE_EVENT_TYPES = quality.ACCEPTED_EVENT_TYPES + ["churned", "renewed"]

@@ -14,12 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.operators import billing, metrics, quality, revenue
+from revspine.operators import accounting, billing, metrics, quality, revenue
 from revspine.plans import build
 from revspine.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from revspine.schemas import RAW_TABLES
 from revspine.session import new_output_dir, prepare_session
 from revspine.sources.raw import read_raw
+from revspine.sources.sinks import store
 from revspine.streaming import events as streaming
 
 PERIOD_START = dt.date(2025, 1, 1)
@@ -554,3 +555,52 @@ def stream_current_state(spark, data_dir):
     out = new_output_dir(spark, "state-stream")
     return streaming.stream_current_state(spark, _event_source(data_dir), os.path.join(out, "state"),
                                           os.path.join(out, "_progress"), DEFAULT_AS_OF)
+
+
+# ------------------------------------------------------------------ reports across billing, plans and history
+EXTRACT_DAYS = (dt.date(2025, 3, 31), dt.date(2025, 6, 30), dt.date(2025, 9, 30), dt.date(2025, 12, 31))
+
+
+def net_dollar_retention_by_cohort(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Twelve-month net dollar retention of each first-payment cohort."""
+    wh = _wh(spark, data_dir, as_of=as_of)
+    closing = revenue.closing_rows_from_runs(wh.fct_mrr_runs, dt.date(9999, 12, 31))
+    return metrics.net_dollar_retention_by_cohort(closing, wh.first_paid, as_of)
+
+
+def plan_change_funnel(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Per first plan, the share of subscriptions that upgrade, downgrade or cancel in their first three terms."""
+    wh = _wh(spark, data_dir, as_of=as_of)
+    return metrics.plan_change_funnel(wh.coverage_periods, wh.plan_segments, wh.stg_plans, wh.plan_changes, wh.stg_events, as_of)
+
+
+def reconcile_billing(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Missing, unexpected and wrong charges per subscription."""
+    wh = _wh(spark, data_dir, as_of=as_of)
+    dated = wh.plan_changes.join(wh.stg_events.select("event_id", "effective_date"), "event_id").withColumn(
+        "applies_date", F.coalesce("effective_date", "applies_date")).drop("effective_date")
+    return accounting.reconcile_billing(
+        billing.recurring_charge_lines(wh.billing_periods, wh.plan_segments, wh.stg_plans),
+        billing.proration_lines(dated, wh.stg_plans, wh.billing_periods), wh.status_runs, wh.stg_invoice_lines)
+
+
+def revenue_recognition(spark, data_dir):
+    """Store what each paid line earns per month; billed, recognised and deferred revenue per month."""
+    wh = _wh(spark, data_dir)
+    paid = accounting.paid_lines(wh.stg_invoice_lines, wh.stg_invoices)
+    schedule = store(accounting.recognition_schedule(paid), new_output_dir(spark, "recognition-schedule"))
+    return accounting.revenue_by_month(paid, schedule)
+
+
+def snapshot_subscriptions(spark, data_dir, days=EXTRACT_DAYS):
+    """A stored type-2 history of subscriptions from one state extract per quarter."""
+    events, path = _wh(spark, data_dir).stg_events, new_output_dir(spark, "subscription-history")
+    for day in days:
+        build.take_extract(spark, path, billing.current_state(events, day), day)
+    return build.read_history(spark, path)
+
+
+def audit_snapshot_state(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Subscriptions whose snapshot disagrees with their own events."""
+    wh = _wh(spark, data_dir)
+    return quality.audit_snapshot_state(wh.stg_subscriptions, billing.current_state(wh.stg_events, as_of))
