@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspine.operators import quality
+from revspine.plans import declared_tests as declared
 from revspine.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from revspine.schemas import RAW_SCHEMAS, RAW_TABLES
 from revspine.session import new_output_dir
@@ -250,127 +251,69 @@ def quarantine_raw_events(raw_events: DataFrame, raw_subs: DataFrame, out_dir: s
 
 # ------------------------------------------------------------------ warehouse data tests
 
-def warehouse_tests(wh: Warehouse) -> tuple[list[tuple[str, str, Column, str]], list[tuple[str, str, DataFrame, str]]]:
-    """The declared data tests and audits.
+def stored_models(wh: Warehouse, out_dir: str) -> dict[str, DataFrame]:
+    """The raw tables, and every model of the warehouse stored once under ``out_dir``."""
+    models = {name: wh.model(name) for names in WAREHOUSE_MODELS.values() for name in names}
+    return {t: wh.raw[t] for t in RAW_TABLES} | {
+        name: store(df, os.path.join(out_dir, name)) for name, df in models.items()}
+
+
+def row_rules() -> list[tuple[str, str, Column, str]]:
+    """``(test, table, failing rows, severity)`` of every test that looks at one row at a time."""
+    rules = [(f"not_null_{table}_{c.rstrip('!*')}", table, F.col(c.rstrip("!*")).isNull(), "error")
+             for table, columns in declared.NEVER_NULL_AND_UNIQUE.items() for c in columns.split() if "!" in c]
+    rules += [(f"accepted_values_{table}_{c}", table, ~F.col(c).isin(values), "error")
+              for table, c, values in declared.ACCEPTED_VALUES]
+    return rules + [(f"expression_{table}_{name}", table, F.expr(f"({scope}) and not ({holds})"), severity)
+                    for table, name, scope, holds, severity in declared.EXPRESSIONS]
+
+
+def set_rules(tables: dict[str, DataFrame], wh: Warehouse) -> list[tuple[str, str, DataFrame, str]]:
+    """``(test, table, violations, severity)`` of every test that compares rows or tables."""
+    rules = [(f"unique_{table}_{c.rstrip('!*')}", table, quality.check_unique(tables[table], c.rstrip("!*")), "error")
+             for table, columns in declared.NEVER_NULL_AND_UNIQUE.items() for c in columns.split() if "*" in c]
+    rules += [(f"unique_combination_{table}", table, quality.check_unique_combination(tables[table], columns), "error")
+              for table, columns in declared.UNIQUE_COMBINATIONS.items()]
+    rules += [(f"relationships_{table}_{c}", table, quality.check_relationship(tables[table], c, tables[parent], key), "error")
+              for table, c, parent, key in declared.RELATIONSHIPS]
+    runs, events, plans, changes = wh.stored_fact_runs, tables["stage_events"], tables["stage_plans"], wh.plan_changes
+    lines, subs = tables["stage_invoice_lines"], tables["stage_subscriptions"]
+    period = F.col("billing_period_months")
+    audits = {
+        "invoice_totals": ("stage_invoices", quality.audit_invoice_totals(tables["stage_invoices"], lines)),
+        "negative_mrr": ("fct_mrr_daily", quality.audit_negative_mrr(tables["fct_mrr_daily"])),
+        "plan_change_ids": ("stage_events", quality.audit_plan_change_ids(events)),
+        "monthly_mrr_price": ("fct_mrr_daily", quality.audit_mrr_price(runs, plans.where(period == 1))),
+        "annual_mrr_price": ("fct_mrr_daily", quality.audit_mrr_price(runs, plans.where(period == 12))),
+        "cancel_stops_mrr": ("fct_mrr_daily", quality.audit_cancel_stops_mrr(runs, subs)),
+        "proration_pairs": ("stage_invoice_lines", quality.audit_proration_pairs(changes, lines)),
+        "downgrade_timing": ("fct_mrr_daily", quality.audit_downgrade_timing(runs, changes, plans)),
+        "pause_mrr": ("fct_mrr_daily", quality.audit_pause_mrr(runs, events)),
+        "reactivation_mrr": ("fct_mrr_daily", quality.audit_reactivation_mrr(runs, events)),
+        "delinquent_mrr": ("fct_mrr_daily", quality.audit_delinquent_mrr(runs, events)),
+    }
+    return rules + [(f"audit_{name}", table, found, "error") for name, (table, found) in audits.items()]
 
-    Returns row-level rules ``(test_name, model, failing_condition, severity)``
-    (not-null and expression tests, fused into one pass per model) and set
-    rules ``(test_name, model, violations, severity)`` (uniqueness,
-    accepted values, relationships, audits).
-    """
-    m = wh.model
-    row_rules: list[tuple[str, str, Column, str]] = []
-    set_rules: list[tuple[str, str, DataFrame, str]] = []
-
-    def nn(model, col, sev="error"):
-        row_rules.append((f"not_null_{model}_{col}", model, F.col(col).isNull(), sev))
-
-    def expr(name, model, predicate, where=None, sev="error"):
-        scope = F.expr(where) if where else F.lit(True)
-        row_rules.append((name, model, F.coalesce(scope & ~F.expr(predicate), F.lit(False)), sev))
-
-    def uq(model, col):
-        set_rules.append((f"unique_{model}_{col}", model, quality.check_unique(m(model), col), "error"))
-
-    def combo(model, cols):
-        set_rules.append((f"unique_combination_{model}_{'_'.join(cols)}", model,
-                          quality.check_unique_combination(m(model), cols), "error"))
-
-    def accepted(model, col, values, sev="error"):
-        set_rules.append((f"accepted_values_{model}_{col}", model,
-                          quality.check_accepted_values(m(model), col, values), sev))
-
-    def fk(model, col, parent, key, sev="error"):
-        set_rules.append((f"relationships_{model}_{col}", model,
-                          quality.check_relationship(m(model), col, m(parent), key), sev))
-
-    for model, key in [("stage_customers", "customer_id"), ("stage_plans", "plan_id"),
-                       ("stage_subscriptions", "subscription_id"), ("stage_events", "event_id"),
-                       ("stage_invoices", "invoice_id"), ("stage_invoice_lines", "invoice_line_id"),
-                       ("dim_customer", "customer_id"), ("dim_plan", "plan_id"),
-                       ("dim_subscription", "subscription_id"), ("dim_date", "date_day"),
-                       ("fct_subscription_events", "event_id"), ("fct_invoice_lines", "invoice_line_id"),
-                       ("first_paid", "customer_id"), ("date_spine", "date_day")]:
-        nn(model, key)
-        uq(model, key)
-    for model, col in [("stage_subscriptions", "customer_id"), ("stage_subscriptions", "plan_id"),
-                       ("stage_subscriptions", "started_at"), ("stage_events", "subscription_id"),
-                       ("stage_events", "event_type"), ("stage_invoices", "subscription_id"),
-                       ("stage_invoice_lines", "invoice_id"), ("stage_invoice_lines", "amount"),
-                       ("fct_mrr_daily", "date_day"), ("fct_mrr_daily", "subscription_id"),
-                       ("fct_mrr_daily", "mrr"), ("customer_mrr_daily", "customer_mrr"),
-                       ("mrr_movements", "movement_type")]:
-        nn(model, col)
-    nn("stage_customers", "customer_segment", "warn")
-    for model, cols in [("fct_mrr_daily", ["subscription_id", "date_day"]),
-                        ("status_daily", ["subscription_id", "date_day"]),
-                        ("plan_daily", ["subscription_id", "date_day"]),
-                        ("status_segments", ["subscription_id", "status_start_date"]),
-                        ("plan_segments", ["subscription_id", "plan_start_date"]),
-                        ("customer_mrr_daily", ["customer_id", "date_day"]),
-                        ("customer_mrr_monthly", ["customer_id", "month"])]:
-        combo(model, cols)
-    accepted("stage_subscriptions", "status", ["active", "canceled", "paused"])
-    accepted("stage_events", "event_type", quality.ACCEPTED_EVENT_TYPES)
-    accepted("stage_invoices", "invoice_status", ["paid", "uncollectible"])
-    accepted("stage_invoice_lines", "line_type", ["recurring_charge", "proration_credit", "proration_charge", "adjustment"])
-    accepted("stage_plans", "billing_frequency", ["monthly", "annual", "other"])
-    accepted("status_daily", "daily_status", ["active", "paused", "canceled", "delinquent"])
-    accepted("mrr_movements", "movement_type", ["new", "churn", "expansion", "contraction", "retained", "no_mrr"])
-    accepted("dim_customer", "customer_segment", ["SMB", "Mid-Market", "Enterprise"], "warn")
-    fk("stage_subscriptions", "customer_id", "stage_customers", "customer_id")
-    fk("stage_subscriptions", "plan_id", "stage_plans", "plan_id")
-    fk("stage_events", "subscription_id", "stage_subscriptions", "subscription_id")
-    fk("stage_invoices", "subscription_id", "stage_subscriptions", "subscription_id")
-    fk("stage_invoice_lines", "invoice_id", "stage_invoices", "invoice_id")
-    fk("fct_mrr_daily", "subscription_id", "dim_subscription", "subscription_id")
-    fk("fct_mrr_daily", "customer_id", "dim_customer", "customer_id", "warn")
-    fk("fct_mrr_daily", "plan_id", "dim_plan", "plan_id", "warn")
-    fk("fct_mrr_daily", "date_day", "dim_date", "date_day")
-    expr("mrr_not_negative", "fct_mrr_daily", "mrr >= 0")
-    expr("mrr_zero_unless_active", "fct_mrr_daily", "mrr = 0", "daily_status <> 'active'")
-    expr("paid_after_issue", "stage_invoices", "paid_at >= issued_at", "invoice_status = 'paid'", "warn")
-    expr("segment_order", "status_segments", "status_end_date > status_start_date")
-    expr("movement_delta", "mrr_movements", "mrr_delta = mrr_end - mrr_start")
-    runs, ev = wh.fct_mrr_runs, wh.stg_events
-    set_rules += [
-        ("audit_invoice_totals", "stage_invoices", quality.audit_invoice_totals(wh.stg_invoices, wh.stg_invoice_lines), "error"),
-        ("audit_negative_mrr", "fct_mrr_daily", quality.audit_negative_mrr(wh.fct_mrr_daily), "error"),
-        ("audit_plan_change_ids", "stage_events", quality.audit_plan_change_ids(ev), "error"),
-        ("audit_mrr_price", "fct_mrr_daily", quality.audit_mrr_price(runs, wh.stg_plans), "error"),
-        ("audit_cancel_stops_mrr", "fct_mrr_daily", quality.audit_cancel_stops_mrr(runs, wh.stg_subscriptions), "error"),
-        ("audit_proration_pairs", "stage_invoice_lines",
-         quality.audit_proration_pairs(wh.plan_changes, wh.stg_invoice_lines), "error"),
-        ("audit_downgrade_timing", "fct_mrr_daily", quality.audit_downgrade_timing(runs, wh.plan_changes, wh.stg_plans), "error"),
-        ("audit_pause_mrr", "fct_mrr_daily", quality.audit_pause_mrr(runs, ev), "error"),
-        ("audit_reactivation_mrr", "fct_mrr_daily", quality.audit_reactivation_mrr(runs, ev), "error"),
-        ("audit_delinquent_mrr", "fct_mrr_daily", quality.audit_delinquent_mrr(runs, ev), "error"),
-    ]
-    return row_rules, set_rules
-
-
-def run_warehouse_tests(wh: Warehouse) -> DataFrame:
-    """Run every declared test and audit; one row per test with its failure
-    count and pass, warn or error.
-
-    Row-level rules of a model are fused into a single aggregate over it
-    (``count_if`` per rule, unpivoted with ``inline``), so each model is read
-    once for them; set rules are one aggregate each. All form one query.
+
+def run_warehouse_tests(wh: Warehouse, out_dir: str) -> DataFrame:
+    """Build and store the warehouse, run every declared test and audit over the stored
+    tables, and return one row per test with its failure count and pass, warn or error.
+
+    All row tests of a table are counted in one pass over it.
     """
-    row_rules, set_rules = warehouse_tests(wh)
+    tables = stored_models(wh, out_dir)
+    by_table: dict[str, list[tuple[str, Column, str]]] = {}
+    for name, table, failing, severity in row_rules():
+        by_table.setdefault(table, []).append((name, failing, severity))
     parts = []
-    by_model: dict[str, list[tuple[str, Column, str]]] = {}
-    for name, model, failing, sev in row_rules:
-        by_model.setdefault(model, []).append((name, failing, sev))
-    for model, rules in by_model.items():
-        counts = wh.model(model).agg(*[F.count_if(c).alias(f"r{i}") for i, (_, c, _) in enumerate(rules)])
-        rows = F.array(*[F.struct(F.lit(name).alias("test_name"), F.col(f"r{i}").alias("failures"),
-                                  F.lit(sev).alias("severity")) for i, (name, _, sev) in enumerate(rules)])
-        parts.append(counts.select(F.inline(rows)).select(
-            "test_name", F.lit(model).alias("model"), "failures", "severity"))
-    for name, model, violations, sev in set_rules:
+    for table, rules in by_table.items():
+        counts = tables[table].agg(*[F.count_if(failing).alias(f"r{i}") for i, (_, failing, _) in enumerate(rules)])
+        parts.append(counts.select(F.lit(table).alias("model"), F.inline(F.array(*[
+            F.struct(F.lit(name).alias("test_name"), F.col(f"r{i}").alias("failures"), F.lit(severity).alias("severity"))
+            for i, (name, _, severity) in enumerate(rules)]))).select("test_name", "model", "failures", "severity"))
+    for name, table, violations, severity in set_rules(tables, wh):
         parts.append(violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("test_name"), F.lit(model).alias("model"), "failures", F.lit(sev).alias("severity")))
-    return _union(parts).select(
+            F.lit(name).alias("test_name"), F.lit(table).alias("model"), "failures", F.lit(severity).alias("severity")))
+    return store(_union(parts).select(
         "test_name", "model", "failures", "severity",
-        quality.rule_status(F.col("failures"), F.col("severity")).alias("status"))
+        quality.rule_status(F.col("failures"), F.col("severity")).alias("status")), os.path.join(out_dir, "test_results"))

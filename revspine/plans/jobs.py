@@ -510,7 +510,7 @@ def build_warehouse(spark, data_dir):
 
 def run_warehouse_tests(spark, data_dir):
     """Run every declared data test and audit."""
-    return build.run_warehouse_tests(_wh(spark, data_dir, checkpoint_runs=True))
+    return build.run_warehouse_tests(_wh(spark, data_dir, checkpoint_runs=True), new_output_dir(spark, "warehouse-tests"))
 
 
 def merge_late_events(spark, data_dir):

@@ -104,16 +104,30 @@ def test_star_schema_and_warehouse_counts(spark, data_root, scratch_dir):
     assert models["stage_events"] == ("staging", wh.stg_events.count())
 
 
-def test_warehouse_tests_report_every_test(spark, data_root):
-    wh = Warehouse.from_path(spark, os.path.join(data_root, "sf0.001"))
-    rows = build.run_warehouse_tests(wh).collect()
-    assert len(rows) == len({r.test_name for r in rows}) > 60
+def test_warehouse_tests_report_every_test(spark, data_root, scratch_dir):
+    wh = Warehouse.from_path(spark, os.path.join(data_root, "sf0.001"), checkpoint_runs=True)
+    rows = build.run_warehouse_tests(wh, scratch_dir).collect()
+    assert len(rows) == len({r.test_name for r in rows}) == 197
     status = {r.test_name: r.status for r in rows}
-    assert status["audit_negative_mrr"] == "pass"
-    assert status["unique_combination_fct_mrr_daily_subscription_id_date_day"] == "pass"
+    assert status["audit_negative_mrr"] == status["unique_combination_fct_mrr_daily"] == "pass"
     assert all(r.status in ("pass", "warn", "error") for r in rows)
 
 
+def test_a_planted_fault_of_each_kind_is_reported(spark, scratch_dir):
+    """Rows made up to break one rule each: an unknown customer, a null, a repeated id, an odd value, wrong signs."""
+    from rawdata import event, frames, invoice, line, sub
+    raw = frames(spark, raw_subscriptions=[sub("S1", "2025-01-01"), sub("S2", "2025-01-01", cust="GONE"), sub("S3", "2025-01-01", status="odd")],
+                 raw_subscription_events=[event("E1", "S1", "plan_changed", "2025-02-01", old="BM"), event("E2", "S1", "paused", None)],
+                 raw_invoices=[invoice("I1", "S1", "2025-01-01", total="5.00"), invoice("I1", "S1", "2025-01-02")],
+                 raw_invoice_lines=[line("L1", "I1", "S1", "2025-01-01", "2025-01-31", "9.00", "proration_credit")])
+    wh = Warehouse(spark, raw, checkpoint_runs=True)
+    found = {r.test_name: r.status for r in build.run_warehouse_tests(wh, scratch_dir).collect()}
+    for name in ("relationships_stage_subscriptions_customer_id", "not_null_fct_subscription_events_occurred_at", "unique_raw_invoices_invoice_id",
+                 "accepted_values_stage_subscriptions_status", "audit_plan_change_ids", "audit_invoice_totals"):
+        assert found[name] == "error", name
+    assert found["expression_fct_invoice_lines_credits_not_positive"] == "warn"
+
+
 def test_csv_ingest_fails_on_unparsable_value(spark, data_root, scratch_dir):
     from revspine.sources.raw import read_raw_csv
     folder = os.path.join(scratch_dir, "raw_plans")
