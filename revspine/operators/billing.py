@@ -90,11 +90,14 @@ def _plan_pair(events: DataFrame, plans: DataFrame, cols: list[str]) -> DataFram
 def with_term(terms: DataFrame, rows: DataFrame, day_col: str) -> DataFrame:
     """``rows`` with ``term_start`` and ``term_end`` of the billing term containing ``day_col``.
 
-    Terms of a subscription do not overlap, so a sort sweep finds each row's
-    term (see ``lookup_containing``); rows no term contains get nulls.
+    Terms of a subscription do not overlap, so a sort sweep finds the term of
+    each of its days (see ``lookup_containing``), however many rows share a day.
+    Rows no term contains get nulls.
     """
     t = terms.select(SUB, "term_start", "term_end", F.date_sub("term_end", 1).alias("_last"))
-    return lookup_containing(t, rows, SUB, ("term_start", "_last"), day_col, ["term_start", "term_end"])
+    found = lookup_containing(t, rows.select(SUB, day_col).distinct(), SUB, ("term_start", "_last"), day_col,
+                              ["term_start", "term_end"])
+    return rows.join(found, [SUB, day_col], "left")
 
 
 def schedule_plan_changes(events: DataFrame, plans: DataFrame, terms: DataFrame) -> DataFrame:

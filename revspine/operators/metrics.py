@@ -400,7 +400,7 @@ def billing_gaps(runs: DataFrame, lines: DataFrame, coverage: DataFrame) -> Data
     covered = lines.where(F.col("line_type") == "recurring_charge").select(
         SUB, F.col("service_period_start").alias("lo"), F.date_sub("service_period_end", 1).alias("hi")
     ).where(F.col("lo") <= F.col("hi")).unionByName(
-        cov_end.select(SUB, sentinel.alias("lo"), sentinel.alias("hi")))
+        cov_end.select(SUB, sentinel.alias("lo"), sentinel.alias("hi"))).groupBy(SUB, "lo").agg(F.max("hi").alias("hi"))
     covered = merge_adjacent(covered, SUB, "lo", "hi")
     w = Window.partitionBy(SUB).orderBy("lo")
     holes = covered.select(SUB, F.date_add("hi", 1).alias("h_lo"),
@@ -431,26 +431,22 @@ def dunning_recovery(events: DataFrame) -> DataFrame:
 
     Each ``payment_failed`` event (exact type, dated by effective date, else
     day of occurrence) recovers on the least day, on or after it, of a
-    ``payment_recovered`` event of the same subscription, found by one window
-    per subscription over failures and distinct recovery days (no pairing).
-    Failures are counted once per event id.
+    ``payment_recovered`` event of the same subscription. Failures are counted
+    per day first, so each subscription has one row per day when its days are
+    read from the last to the first.
     """
-    from revspine.functions.columns import event_day
-    dated = events.select("subscription_id", "event_id", "event_type", event_day().alias("day")).where(
-        F.col("day").isNotNull())
-    marks = dated.where(F.col("event_type").isin("payment_failed", "payment_recovered")).select(
-        "subscription_id", "day", (F.col("event_type") == "payment_recovered").cast("int").alias("is_rec"),
-        F.when(F.col("event_type") == "payment_failed", F.col("event_id")).alias("event_id")).distinct()
-    ahead = Window.partitionBy("subscription_id").orderBy("day", "is_rec").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
-    first = marks.select(
-        "event_id", "is_rec", F.col("day").alias("fail_day"),
-        F.first(F.when(F.col("is_rec") == 1, F.col("day")), ignorenulls=True).over(ahead).alias("recovered_on"),
-    ).where(F.col("is_rec") == 0)
-    return first.groupBy(month_start("fail_day").alias("month")).agg(
-        F.count(F.lit(1)).alias("failures"),
-        F.count("recovered_on").alias("recovered"),
-        F.avg(F.datediff("recovered_on", "fail_day").cast("double")).alias("avg_days_to_recovery"),
+    kind = F.col("event_type")
+    dated = events.select(SUB, "event_id", "event_type", event_day().alias("day")).where(
+        F.col("day").isNotNull() & kind.isin("payment_failed", "payment_recovered")).distinct()
+    daily = dated.groupBy(SUB, "day").agg(
+        F.count_if(kind == "payment_failed").alias("n"),
+        F.max(F.when(kind == "payment_recovered", F.col("day"))).alias("recovery"))
+    from_last = Window.partitionBy(SUB).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    failed = daily.withColumn("recovered_on", F.last("recovery", ignorenulls=True).over(from_last)).where("n > 0")
+    recovered = F.coalesce(F.sum(F.when(F.col("recovered_on").isNotNull(), F.col("n"))), F.lit(0))
+    waited = F.sum(F.datediff("recovered_on", "day") * F.col("n"))
+    return failed.groupBy(month_start("day").alias("month")).agg(
+        F.sum("n").alias("failures"), recovered.alias("recovered"), exact_ratio(waited, recovered).alias("avg_days_to_recovery"),
     ).select("month", "failures", "recovered", exact_ratio("recovered", "failures").alias("recovery_rate"),
              "avg_days_to_recovery")
 

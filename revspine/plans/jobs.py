@@ -211,9 +211,9 @@ def invoice_totals(spark, data_dir):
     return billing.invoice_totals(_wh(spark, data_dir).stg_invoice_lines)
 
 
-def current_state(spark, data_dir):
-    """Status, plan, start and cancel time replayed from the event log as of 2025-12-31."""
-    return billing.current_state(_wh(spark, data_dir).stg_events, DEFAULT_AS_OF)
+def current_state(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Status, plan, start and cancel time replayed from the event log as of a day."""
+    return billing.current_state(_wh(spark, data_dir).stg_events, as_of)
 
 
 # ------------------------------------------------------------------ metrics
@@ -223,15 +223,15 @@ def mrr_trend(spark, data_dir):
     return metrics.mrr_trend(wh.customer_runs, wh.dim_date)
 
 
-def mrr_as_of(spark, data_dir):
-    """MRR on 2025-12-31 by customer segment and country."""
+def mrr_as_of(spark, data_dir, day=DEFAULT_AS_OF):
+    """MRR on one day by customer segment and country."""
     wh = _wh(spark, data_dir)
-    return metrics.mrr_as_of(wh.fct_mrr_runs, wh.dim_customer, DEFAULT_AS_OF)
+    return metrics.mrr_as_of(wh.fct_mrr_runs, wh.dim_customer, day)
 
 
-def active_days(spark, data_dir):
-    """Days per subscription and status in 2025."""
-    return metrics.active_days(_wh(spark, data_dir).fct_mrr_runs, PERIOD_START, PERIOD_END)
+def active_days(spark, data_dir, start=PERIOD_START, end=PERIOD_END):
+    """Days per subscription and status within a period, 2025 unless given."""
+    return metrics.active_days(_wh(spark, data_dir).fct_mrr_runs, start, end)
 
 
 def approx_paying_customers_daily(spark, data_dir):
@@ -275,16 +275,16 @@ def _last_day(wh: Warehouse):
     return wh.last_fact_day or wh.as_of
 
 
-def cohort_logo_retention(spark, data_dir):
-    """Share of each first-payment cohort still paying by age in months."""
+def cohort_logo_retention(spark, data_dir, anchor="first_paid"):
+    """Share of each cohort still paying by age in months; cohorts by first payment, or by ``signup``."""
     wh = _wh(spark, data_dir)
-    return metrics.cohort_logo_retention(wh.closing_mrr, wh.first_paid, _last_day(wh))
+    return metrics.cohort_logo_retention(wh.closing_mrr, wh.first_paid, _last_day(wh), anchor, wh.stg_customers)
 
 
-def cohort_revenue_retention(spark, data_dir):
-    """Each first-payment cohort's closing MRR relative to its first month."""
+def cohort_revenue_retention(spark, data_dir, anchor="first_paid"):
+    """Each cohort's closing MRR relative to its first month; cohorts by first payment, or by ``signup``."""
     wh = _wh(spark, data_dir)
-    return metrics.cohort_revenue_retention(wh.closing_mrr, wh.first_paid, _last_day(wh))
+    return metrics.cohort_revenue_retention(wh.closing_mrr, wh.first_paid, _last_day(wh), anchor, wh.stg_customers)
 
 
 def plan_mix(spark, data_dir):
@@ -321,10 +321,10 @@ def plan_change_flows(spark, data_dir):
     return metrics.plan_change_flows(wh.stg_events, wh.stg_plans)
 
 
-def customer_revenue_snapshot(spark, data_dir):
-    """Per customer: MRR on 2025-12-31, first payment and invoice totals."""
+def customer_revenue_snapshot(spark, data_dir, day=DEFAULT_AS_OF):
+    """Per customer: MRR on one day, first payment and invoice totals."""
     wh = _wh(spark, data_dir)
-    return metrics.customer_revenue_snapshot(wh.dim_customer, revenue.customer_mrr_on(wh.fct_mrr_runs, DEFAULT_AS_OF),
+    return metrics.customer_revenue_snapshot(wh.dim_customer, revenue.customer_mrr_on(wh.fct_mrr_runs, day),
                                              wh.stg_invoices)
 
 
@@ -418,10 +418,10 @@ def quality_report(spark, data_dir):
     return quality.quality_report(rules)
 
 
-def audit_invoice_totals(spark, data_dir):
-    """Invoices whose total disagrees with their lines."""
+def audit_invoice_totals(spark, data_dir, tol=0.01):
+    """Invoices whose total disagrees with their lines by more than a tolerance."""
     wh = _wh(spark, data_dir)
-    return quality.audit_invoice_totals(wh.stg_invoices, wh.stg_invoice_lines)
+    return quality.audit_invoice_totals(wh.stg_invoices, wh.stg_invoice_lines, tol)
 
 
 def audit_negative_mrr(spark, data_dir):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from revspine.__main__ import available_jobs, main
 
 
@@ -19,3 +21,11 @@ def test_runs_a_job_and_stores_it(spark, data_root, scratch_dir):
     assert main(["mrr_bridge_prior_close", os.path.join(data_root, "sf0.001"), out]) == 0
     stored = spark.read.parquet(out)
     assert stored.count() > 0 and stored.columns[0] == "month"
+
+
+def test_a_job_takes_its_own_parameters(spark, data_root, scratch_dir):
+    source, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "days")
+    assert main(["active_days", source, out, "--set", "start=2025-03-01", "--set", "end=2025-03-10"]) == 0
+    assert spark.read.parquet(out).groupBy("subscription_id").sum("days").agg({"sum(days)": "max"}).first()[0] == 10
+    with pytest.raises(SystemExit):
+        main(["active_days", source, out, "--set", "day=2025-03-01"])
