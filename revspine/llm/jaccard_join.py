@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revspine.llm.storage import packed, stored, summed
-from revspine.llm.texts import LOWER, flat, mix, slices, span_hashes, words
+from revspine.llm.texts import LOWER, flat, mix, over_texts, slices, span_hashes, words
 
 # Shingle frequencies are kept in this many buckets. They only order the
 # pivots: collisions cost time, never results.
@@ -85,8 +85,8 @@ def profiles(documents: DataFrame, width: int) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"doc_id": none, "n_shingles": pa.nulls(1, pa.int32()), "high": none, "low": none,
                                           "place": pa.nulls(1, pa.binary()), "counts": [packed(seen)]})
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        scan, "doc_id long, n_shingles int, high long, low long, place binary, counts binary")
+    return over_texts(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), scan,
+                      "doc_id long, n_shingles int, high long, low long, place binary, counts binary")
 
 
 def nearest_pivots(documents: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -114,7 +114,7 @@ def nearest_pivots(documents: DataFrame, width: int, percent: int, common: np.nd
                     "pivot": np.concatenate([np.zeros(0, np.int64), *pivots]), "high": keys[:, 0], "low": keys[:, 1],
                     "at": np.concatenate([np.zeros(0, np.int32), *[np.arange(n, dtype=np.int32) for n in sizes]])})
 
-    return documents.select("text").mapInArrow(choose, "pivot long, high long, low long, at int")
+    return over_texts(documents.select("text"), choose, "pivot long, high long, low long, at int")
 
 
 def windows(percent: int, n: np.ndarray, at: np.ndarray, place: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:

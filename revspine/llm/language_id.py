@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revspine.llm.texts import flat, slices, struct, text_udf
+from revspine.llm.texts import flat, over_texts, slices, struct, text_udf
 
 UNDETERMINED = "und"
 GRAM_BYTES = 4
@@ -78,7 +78,7 @@ def learn_languages(documents: DataFrame) -> LanguageFilter:
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(keys), pa.string()),
                                               "gram": keys.astype(np.int64), "n": times.astype(np.int64)})
 
-    counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
+    counts = over_texts(labelled, count, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
     by_gram = counts.groupBy("gram").agg(F.collect_list(F.struct("lang", "n")).alias("uses"))
     totals = {r["lang"]: r["n"] for r in by_gram.select(F.explode("uses").alias("u")).groupBy("u.lang").agg(
         F.sum("u.n").alias("n")).collect()}

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspine.llm.storage import packed, stored, summed
-from revspine.llm.texts import LOWER, flat, slices, span_hashes, words
+from revspine.llm.texts import LOWER, flat, over_texts, slices, span_hashes, words
 
 BLOCK_BYTES = 6 << 20
 CLASS_BITS = 13
@@ -85,8 +85,8 @@ def word_blocks(documents: DataFrame) -> DataFrame:
         if ids:
             yield block()
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                            F.coalesce("held_out", F.lit(False)).alias("held_out")).mapInArrow(build, BLOCK)
+    return over_texts(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                                       F.coalesce("held_out", F.lit(False)).alias("held_out")), build, BLOCK)
 
 
 def expanded(counts: bytes) -> np.ndarray:
@@ -214,13 +214,17 @@ def train(blocks: DataFrame, tokens: np.ndarray, rounds: int = ROUNDS) -> Hidden
     prior = model.emit[:-1].mean(1, keepdims=True)
     for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel = model) -> Iterator[pa.RecordBatch]:
+            moves, emitted, some = 0.0, 0.0, False
             for batch in batches:
-                for row in batch.to_pylist():
+                for i in range(len(batch)):
+                    row = batch.slice(i, 1).to_pylist()[0]
                     classes, _ = block_classes(row)
                     learned = classes[np.repeat(~np.array(row["held_out"], bool), row["lengths"])]
                     if len(learned):
-                        moves, emitted = expectations(model, learned)
-                        yield pa.RecordBatch.from_pydict({"moves": [packed(moves)], "emitted": [packed(emitted)]})
+                        own = expectations(model, learned)
+                        moves, emitted, some = moves + own[0], emitted + own[1], True
+            if some:
+                yield pa.RecordBatch.from_pydict({"moves": [packed(moves)], "emitted": [packed(emitted)]})
 
         found = summed(blocks.select("held_out", "lengths", "vocabulary", "tokens").mapInArrow(
             expect, "moves binary, emitted binary"), ["moves", "emitted"], "<f8")

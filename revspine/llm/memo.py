@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from revspine.llm.texts import flat, span_hashes
 
-SLOT_BITS = 22
-KEPT_IDS = 1 << 24
+SLOT_BITS = 21
+KEPT_IDS = 1 << 23
 
 PUNCTUATION = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
 ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
@@ -29,7 +29,7 @@ class IdMemo:
     def __init__(self, encode: Callable[[list[bytes]], list[np.ndarray]]):
         self.encode = encode
         self.keys = np.zeros(1 << SLOT_BITS, np.uint64)
-        self.begins, self.sizes = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(1 << SLOT_BITS, np.int64)
+        self.begins, self.sizes = np.zeros(1 << SLOT_BITS, np.int32), np.zeros(1 << SLOT_BITS, np.int32)
         self.ids, self.used = np.zeros(1 << 20, "<u4"), 0
 
     def learn(self, parts: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +52,7 @@ class IdMemo:
             self.keys[:], self.used = 0, 0
         hashes = span_hashes(data, starts, ends)
         slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        begins, sizes = self.begins[slots], self.sizes[slots]
+        begins, sizes = self.begins[slots].astype(np.int64), self.sizes[slots].astype(np.int64)
         new = np.flatnonzero(self.keys[slots] != hashes)
         if len(new):
             distinct, first, back = np.unique(hashes[new], return_index=True, return_inverse=True)

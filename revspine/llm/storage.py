@@ -31,8 +31,8 @@ def packed(values: np.ndarray) -> bytes:
 def summed(rows: DataFrame, columns: list[str], kind: str) -> list[np.ndarray]:
     """Element-wise sums of packed arrays of equal length over all rows; 0 without any.
 
-    Tasks add up their own rows, then eight tasks add up theirs, so the driver
-    gets eight arrays per column whatever the number of rows.
+    The rows are dealt to many tasks and their sums to eight, so the driver gets
+    eight arrays per column whatever the number of rows.
     """
     def total(values: list[bytes]) -> np.ndarray | int:
         return sum(np.frombuffer(zstandard.ZstdDecompressor().decompress(x), kind) for x in values)
@@ -46,5 +46,6 @@ def summed(rows: DataFrame, columns: list[str], kind: str) -> list[np.ndarray]:
             yield pa.RecordBatch.from_pydict({c: pa.array([packed(x)], pa.binary()) for c, x in sums.items()})
 
     schema = ", ".join(f"{c} binary" for c in columns)
-    found = rows.select(*columns).dropna().mapInArrow(add, schema).repartition(8).mapInArrow(add, schema).collect()
+    sums = rows.select(*columns).dropna().repartition(64).mapInArrow(add, schema)
+    found = sums.repartition(8).mapInArrow(add, schema).collect()
     return [total([r[c] for r in found]) for c in columns]

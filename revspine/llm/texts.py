@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
@@ -27,6 +28,20 @@ _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
+# Spark hands texts to Python in batches of rows; with long texts their bytes must be the limit.
+BATCH_BYTES = 8 << 20
+
+
+def over_texts(df: DataFrame, fn: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` with batches limited by size."""
+    limit_batches(df.sparkSession)
+    return df.mapInArrow(fn, schema)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of a column with at most ``limit`` bytes of text each (one text at least)."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -90,6 +105,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def text_udf(fn: Callable[[pa.Array], pa.Array], returns: str):
     """A column function from a function on a slice of texts; nulls reach it as they are."""
     kind = pa.Array
+    limit_batches(SparkSession.getActiveSession())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from revspine.llm.memo import ASCII_LETTER, PUNCTUATION, VISIBLE, IdMemo, encode_column
-from revspine.llm.texts import slices
+from revspine.llm.texts import over_texts, slices
 
 CHUNK_IDS = 1 << 16
 ROW_IDS = 1 << 20
@@ -106,7 +106,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
 
     ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(rows, FILE_COLUMNS).write.option("compression", "none").parquet(path)
+    over_texts(ordered, rows, FILE_COLUMNS).write.option("compression", "none").parquet(path)
 
 
 def read_rows(spark: SparkSession, path: str, columns: Callable[[pa.ListArray], dict[str, pa.Array]], kinds: str) -> DataFrame:
