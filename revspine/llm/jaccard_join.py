@@ -11,8 +11,11 @@ inequality, on three levels:
    is a lower bound of their distance (triangle inequality in each block), so
    only documents inside a pivot's window can be linked to it. The region is
    peeled pivot by pivot, each taking over what its window reaches.
-3. What remains is compared shingle by shingle. Where a comparison failed, all
-   other pairs of still separate groups in the window follow, so nothing is lost.
+3. What remains is compared shingle by shingle. Where a comparison failed, the
+   documents that windows tie together are searched in rounds: a limited number
+   of them, those with most links first, is compared with all that are still in
+   other groups, until one group or no untried pair is left. So nothing is lost,
+   and an original soon gathers copies that are too far from each other.
 
 Equal sets are one item from the start, so copies cost nothing after the first scan.
 """
@@ -25,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from revspine.llm.storage import packed, stored, summed
 from revspine.llm.texts import LOWER, flat, mix, over_texts, slices, span_hashes, words
@@ -33,6 +37,8 @@ from revspine.llm.texts import LOWER, flat, mix, over_texts, slices, span_hashes
 # pivots: collisions cost time, never results.
 ORDER_BITS = 18
 BLOCKS = 128
+# So many documents of a doubtful group are compared with all others in one round.
+ROUND_PIVOTS = 256
 
 
 def shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -64,6 +70,11 @@ def identity(found: np.ndarray) -> tuple[int, int]:
     return tuple(int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (mix(found), mix(found ^ np.uint64(0x5DEECE66D1CE4E5B))))
 
 
+def coordinates(found: np.ndarray) -> np.ndarray:
+    """How many shingles of a set lie in each block."""
+    return np.minimum(np.bincount((found % np.uint64(BLOCKS)).astype(np.int64), minlength=BLOCKS), 255).astype(np.uint8)
+
+
 def profiles(documents: DataFrame, width: int) -> DataFrame:
     """Per document its set's size, identity and coordinates; one more row per task counts its shingles."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +87,7 @@ def profiles(documents: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(at, len(texts)), "n_shingles": pa.array([len(s) for s in sets], pa.int32()),
                     "high": pa.array([k[0] for k in keys], pa.int64()), "low": pa.array([k[1] for k in keys], pa.int64()),
-                    "place": pa.array([np.minimum(np.bincount((s % np.uint64(BLOCKS)).astype(np.int64), minlength=BLOCKS), 255)
-                                      .astype(np.uint8).tobytes() for s in sets], pa.binary()),
+                    "place": pa.array([coordinates(s).tobytes() for s in sets], pa.binary()),
                     "counts": pa.nulls(len(sets), pa.binary())})
                 seen += np.bincount((np.concatenate(sets) >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(seen))
                 at += len(texts)
@@ -127,28 +137,23 @@ def windows(percent: int, n: np.ndarray, at: np.ndarray, place: np.ndarray, i: i
 
 
 def region_links(regions: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets ``(a, b)`` that may be linked, from ``pivot, item, part, n, at, place``.
+    """Pairs of sets ``(a, b)`` that may be linked, from ``pivot, item, n, at, place``.
 
-    ``part`` is the group an item is known to belong to. While nothing is
-    known, a region is peeled: each pivot gives its window away as links and
-    its members go on as pivots for the rest. Later, every pair of different
-    groups within a window is given out.
+    A region is peeled: each pivot gives its window away as links and its
+    members go on as pivots for the rest. So two sets in one window are always
+    tied, directly or through others.
     """
-    def pairs(items: np.ndarray, part: np.ndarray, *measures: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        fresh = bool((part < 0).all())
+    def pairs(items: np.ndarray, *measures: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rest = np.argsort(items, kind="stable")
         waiting: list[int] = []
         while len(rest):
-            if waiting and fresh:
+            if waiting:
                 i = waiting.pop()
             else:
                 i, rest = int(rest[0]), rest[1:]
             near = windows(percent, *measures, i, rest)
-            if fresh:
-                waiting += rest[near].tolist()
-                linked, rest = rest[near], rest[~near]
-            else:
-                linked = rest[near & (part[rest] != part[i])]
+            waiting += rest[near].tolist()
+            linked, rest = rest[near], rest[~near]
             if len(linked):
                 yield np.full(len(linked), items[i]), items[linked]
 
@@ -156,15 +161,14 @@ def region_links(regions: DataFrame, percent: int) -> DataFrame:
         found: list[np.ndarray] = []
 
         def regions_of(table: pa.Table) -> None:
-            column = {c: table[c].to_numpy() for c in ("pivot", "item", "part", "n", "at")}
+            column = {c: table[c].to_numpy() for c in ("pivot", "item", "n", "at")}
             edges = np.flatnonzero(np.diff(column["pivot"])) + 1
             starts, ends = np.concatenate([[0], edges]), np.concatenate([edges, [len(table)]])
             place = np.frombuffer(b"".join(table["place"].to_pylist()), np.uint8).reshape(-1, BLOCKS).astype(np.int16)
             for a, b in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
                 items, once = np.unique(column["item"][a:b], return_index=True)
                 own = a + once
-                for left, right in pairs(items, column["part"][own], column["n"][own].astype(np.int64),
-                                         column["at"][own].astype(np.int64), place[own]):
+                for left, right in pairs(items, column["n"][own].astype(np.int64), column["at"][own].astype(np.int64), place[own]):
                     found.append(np.stack([np.minimum(left, right), np.maximum(left, right)], 1))
 
         def out() -> pa.RecordBatch:
@@ -190,8 +194,8 @@ def region_links(regions: DataFrame, percent: int) -> DataFrame:
     return regions.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(scan, "a long, b long").distinct()
 
 
-def compared(links: DataFrame, documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The links whose sets really overlap enough, by comparing all their shingles."""
+def spelled_sets(links: DataFrame, documents: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """``item, own``: all shingles of every set that has links."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -206,13 +210,88 @@ def compared(links: DataFrame, documents: DataFrame, sets: DataFrame, width: int
 
     wanted = links.select(F.explode(F.array("a", "b")).alias("item")).distinct().join(sets, "item").select("item", "high", "low")
     texts = wanted.join(documents.select(F.col("doc_id").cast("long").alias("item"), "text"), "item")
-    spelled = stored(texts.select("item", "high", "low", "text").mapInArrow(spell, "item long, own array<long>"), "shingle-sets")
+    return stored(texts.select("item", "high", "low", "text").mapInArrow(spell, "item long, own array<long>"), "shingle-sets")
+
+
+def compared(links: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
+    """The links whose sets really overlap enough, by comparing all their shingles."""
     left, right = [spelled.select(F.col("item").alias(k), F.col("own").alias(f"set_{k}")) for k in ("a", "b")]
     common = F.size(F.array_intersect("set_a", "set_b"))
     return links.join(left, "a").join(right, "b").where(
         100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b").distinct()
 
 
+def pivot_links(rest: DataFrame, pivots: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between ``pivots`` and the items of ``rest`` with the same ``root`` and another ``part``.
+
+    Both have ``root, item, part``. A root's items are dealt to several tasks,
+    each of which gets the pivots first. An item is linked with one pivot of each part.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, held, known = None, [], None
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            bounds = batch["own"].offsets.to_numpy()
+            shared = batch["own"].values.to_numpy().view(np.uint64)
+            columns = [batch[c].to_pylist() for c in ("root", "share", "is_item", "item", "part")]
+            for root, share, is_item, item, part, a, b in zip(*columns, bounds[:-1], bounds[1:]):
+                if here != (root, share):
+                    here, held, known = (root, share), [], None
+                own = shared[a:b]
+                if not is_item:
+                    held.append((item, part, own.copy()))
+                    continue
+                if known is None:
+                    parts = np.array([x[1] for x in held], np.int64)
+                    sizes = np.array([len(x[2]) for x in held] + [0], np.int64)
+                    place = np.array([coordinates(x[2]) for x in held] + [np.zeros(BLOCKS)], np.int16)
+                    known = np.arange(len(held))
+                sizes[-1], place[-1] = len(own), coordinates(own)
+                near = known[parts != part]
+                joined = set()
+                for i in near[windows(percent, sizes, np.zeros_like(sizes), place, len(held), near)].tolist():
+                    pivot, group, other = held[i]
+                    if group in joined:
+                        continue
+                    common = int((other[np.minimum(np.searchsorted(other, own), len(other) - 1)] == own).sum())
+                    if 100 * common >= percent * (len(own) + len(other) - common):
+                        joined.add(group)
+                        found.append((min(pivot, item), max(pivot, item)))
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_pydict({"a": np.ascontiguousarray(pairs[:, 0]), "b": np.ascontiguousarray(pairs[:, 1])})
+
+    shares = rest.groupBy("root").agg(F.ceil(F.count("*") / ROUND_PIVOTS).cast("int").alias("shares"))
+    items = rest.join(shares, "root").select(
+        "root", F.pmod(F.xxhash64("item"), "shares").cast("int").alias("share"), F.lit(True).alias("is_item"), "item", "part")
+    copies = pivots.join(shares, "root").select(
+        "root", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(False).alias("is_item"), "item", "part")
+    dealt = items.union(copies).join(spelled, "item").repartition("root", "share").sortWithinPartitions("root", "share", "is_item")
+    return over_texts(dealt, scan, "a long, b long").distinct()
+
+
+def joined_groups(doubtful: DataFrame, links: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
+    """``components`` of all links, from those known so far and the ``doubtful`` items (``item, root``).
+
+    Only items with the same root can be linked. In each round some of them are
+    compared with all others and need no further look, those with most links
+    first: whatever is linked to many is linked to some of the earlier pivots.
+    """
+    groups, rest = components(links), doubtful
+    while True:
+        rest = rest.select("root", "item").join(groups.select("item", F.col("root").alias("part")), "item", "left").select(
+            "root", "item", F.coalesce("part", "item").alias("part"))
+        apart = rest.groupBy("root").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("root")
+        rest = stored(rest.join(apart, "root", "left_semi"), "doubtful")
+        if rest.isEmpty():
+            return groups
+        known = links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count("*").alias("links"))
+        order = Window.partitionBy("root").orderBy(F.col("links").desc_nulls_last(), F.xxhash64("item"), "item")
+        pivots = stored(rest.join(known, "item", "left").withColumn("rank", F.row_number().over(order))
+                        .where(F.col("rank") <= ROUND_PIVOTS).select("root", "item", "part"), "pivots")
+        links = stored(links.union(pivot_links(rest, pivots, spelled, percent)), "sure-links")
+        groups, rest = components(links), rest.join(pivots, "item", "left_anti")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``item, root`` for every item with links; the root is the smallest item that links reach.
 
@@ -261,18 +340,14 @@ def link_documents(documents: DataFrame, width: int = 3, percent: int = 90) -> D
     regions = stored(pivots.join(shared, "pivot", "left_semi").distinct().join(sets, ["high", "low"]).select(
         "pivot", "item", "n", "at", "place"), "regions")
 
-    tried = stored(region_links(regions.withColumn("part", F.lit(-1).cast("long")), percent), "candidates")
-    sure = stored(compared(tried, documents, sets, width, percent), "sure-links")
-    groups = components(sure)
+    tried = stored(region_links(regions, percent), "candidates")
+    spelled = spelled_sets(tried, documents, sets, width)
+    sure = stored(compared(tried, spelled, percent), "sure-links")
     # Where every attempt held, the groups are whole; the others are searched again across groups.
     open_items = tried.join(sure, ["a", "b"], "left_anti").select(F.explode(F.array("a", "b")).alias("item")).distinct()
-    doubtful = components(tried).alias("c")
-    doubtful = doubtful.join(doubtful.join(open_items, "item", "left_semi").select("root").distinct(), "root", "left_semi")
-    again = regions.join(doubtful.select("item"), "item", "left_semi").join(groups, "item", "left").select(
-        "pivot", "item", F.coalesce("root", "item").alias("part"), "n", "at", "place")
-    missed = stored(region_links(again, percent).join(tried, ["a", "b"], "left_anti"), "candidates")
-    more = compared(missed, documents, sets, width, percent)
-    groups = components(sure.union(more))
+    tied = components(tried)
+    doubtful = tied.join(tied.join(open_items, "item", "left_semi").select("root").distinct(), "root", "left_semi")
+    groups = joined_groups(doubtful, sure, spelled, percent)
 
     named = sets.join(groups, "item", "left").select(
         F.col("high").alias("of_high"), F.col("low").alias("of_low"), F.coalesce("root", "item").alias("component"))

@@ -6,6 +6,7 @@ import re
 import pytest
 from corpora import ODD, WORDS, corpus, prose
 
+from revspine.llm import jaccard_join
 from revspine.llm.jaccard_join import drop_near_copies, link_documents
 
 
@@ -52,6 +53,30 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, width, percent):
     assert [rows[i] for i in range(len(texts))] == grouped(texts, width, percent)
 
 
+def test_copies_linked_only_through_their_original(spark, monkeypatch):
+    """Their comparisons grow with the number of copies, not with its square."""
+    rng = random.Random(3)
+    original = " ".join(f"word{i}" for i in range(400))
+    texts = [edited(original, rng, 10) for _ in range(60)]
+    texts.insert(40, original)
+    texts += [edited(prose(5, 300), rng, 30) for _ in range(12)]  # close, but not close enough
+    monkeypatch.setattr(jaccard_join, "ROUND_PIVOTS", 4)
+    rounds = []
+
+    def counted(rest, pivots, *others):
+        rounds.append((rest.count(), pivots.groupBy("root").count().agg({"count": "max"}).first()[0]))
+        return search(rest, pivots, *others)
+
+    search = jaccard_join.pivot_links
+    monkeypatch.setattr(jaccard_join, "pivot_links", counted)
+    rows = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_documents(corpus(spark, texts), 3, 85).collect()}
+    expected = grouped(texts, 3, 85)
+    assert [rows[i] for i in range(len(texts))] == expected
+    assert {root for _, root in expected[:61]} == {0}
+    assert rounds[0][0] > 50 and max(n for _, n in rounds) <= 4
+    assert all(n < 20 for n, _ in rounds[2:])
+
+
 def test_one_of_each_group_stays(spark):
     text = prose(1, 80)
     documents = corpus(spark, [None, "", text, text, text.upper(), prose(2, 80), ""])
