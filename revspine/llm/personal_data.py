@@ -4,7 +4,7 @@ E-mail and IP addresses, card and phone numbers have shapes of their own and
 serve as seeds. The words around them are lexical patterns ("staff number",
 "reach me at"). Patterns and the identifier-like tokens they surround form a
 graph, which Spark scores in rounds: a pattern is as good as the share of its
-uses that surround known identifiers, and a token is as good as its best
+uses in all texts that surround known identifiers, and a token is as good as its best
 pattern. Tokens next to high-confidence patterns are reported as identifiers of
 the kind ``learned``.
 """
@@ -12,13 +12,17 @@ the kind ``learned``.
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revspine.llm.storage import stored
-from revspine.llm.texts import text_udf
+from revspine.llm.texts import over_texts, slices, text_udf
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 LEARNED = "learned"
@@ -38,9 +42,14 @@ CONFIDENCE = 0.5
 SUPPORT = 5
 ROUNDS = 2
 CONTEXT_CHARS = 80
+# Where a word may be cut by an identifier that touches it: "(x@y.org" and "x@y.org),".
+OPENING = re.compile(r"(?<=[\W_])(?!^)")
+CLOSING = re.compile(r"(?<!^)(?=[\W_])")
+# Word pairs are looked up in so many checksum classes before they leave a task.
+CLASSES = 1 << 20
 
 SCAN = ("struct<found array<struct<start:int,end:int,rank:int>>, "
-        "mentions array<struct<start:int,end:int,token:string,seed:boolean,patterns:array<struct<pattern:string,uses:int>>>>>")
+        "mentions array<struct<start:int,end:int,token:string,seed:boolean,patterns:array<string>>>>")
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -76,14 +85,14 @@ def fixed_shapes(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def surroundings(text: str, start: int, end: int) -> list[dict]:
-    """The two words before and the two after a span, each pair with its number of uses in the text."""
+def surroundings(text: str, start: int, end: int) -> list[str]:
+    """The two words before and the two after a span, in lower case."""
     before = text[max(0, start - CONTEXT_CHARS):start].split()[-2:]
     after = text[end:end + CONTEXT_CHARS].split()[:2]
     out = []
     for side, pair in (("<", before), (">", after)):
         if len(pair) == 2 and not TELLING.search(phrase := " ".join(pair)):
-            out.append({"pattern": side + phrase.lower(), "uses": max(1, text.count(phrase))})
+            out.append(side + phrase.lower())
     return out
 
 
@@ -113,22 +122,61 @@ def scan(text: str | Column) -> Column:
         ("found", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("rank", pa.int32())]))),
         ("mentions", pa.list_(pa.struct([
             ("start", pa.int32()), ("end", pa.int32()), ("token", pa.string()), ("seed", pa.bool_()),
-            ("patterns", pa.list_(pa.struct([("pattern", pa.string()), ("uses", pa.int32())])))])))])
+            ("patterns", pa.list_(pa.string()))])))])
     return text_udf(lambda texts: pa.array([one(x) for x in texts.to_pylist()], kind), SCAN)(text)
 
 
-def confident_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Patterns whose surroundings are identifiers, from ``token, seed, pattern, uses``.
-
-    Copies of a text count once, since the graph has one edge per pattern and
-    token. In each round the tokens next to confident patterns join the known
+def pattern_uses(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, uses``: how often the word pair of each pattern occurs in all texts."""
+    kept = np.zeros(CLASSES, bool)
+    kept[[r[0] for r in patterns.select(F.crc32("pattern") % CLASSES).distinct().collect()]] = True
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                pairs: Counter[tuple[str, str]] = Counter()
+                for text in texts.to_pylist():
+                    words = (text or "").split()
+                    pairs.update(zip(words, words[1:]))
+                uses: Counter[str] = Counter()
+                for (first, second), n in pairs.items():
+                    first, second = first.lower(), second.lower()
+                    uses[f"<{first} {second}"] += n
+                    uses[f">{first} {second}"] += n
+                    if not second.isalnum():
+                        for m in OPENING.finditer(second[:CONTEXT_CHARS]):
+                            if m.end() < len(second):
+                                uses[f"<{first} {second[:m.end()]}"] += n
+                    if not first.isalnum():
+                        for m in CLOSING.finditer(first[-CONTEXT_CHARS:]):
+                            if m.end() < len(first[-CONTEXT_CHARS:]):
+                                uses[f">{first[-CONTEXT_CHARS:][m.end():]} {second}"] += n
+                found = [(k, n) for k, n in uses.items() if kept[zlib.crc32(k.encode()) % CLASSES]]
+                yield pa.RecordBatch.from_pydict({"pattern": pa.array([k for k, _ in found], pa.string()),
+                                                  "uses": pa.array([n for _, n in found], pa.int64())})
+
+    return over_texts(documents.select("text"), count, "pattern string, uses long").groupBy("pattern").agg(
+        F.sum("uses").alias("uses")).join(patterns, "pattern", "left_semi")
+
+
+def confident_patterns(mentions: DataFrame, documents: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """Patterns whose surroundings are identifiers, from ``token, seed, pattern`` and all texts.
+
+    A pattern's confidence is the share of all its uses, its support the number
+    of distinct identifiers, so copies of a text do not add to it. In each round the tokens next to confident patterns join the known
     ones and may support further patterns.
     """
-    edges = stored(mentions.groupBy("pattern", "token").agg(F.max("seed").alias("seed"), F.max("uses").alias("uses")),
+    edges = stored(mentions.groupBy("pattern", "token").agg(F.max("seed").alias("seed"), F.count("*").alias("mentions")),
                    "identifier-patterns")
+    # Patterns next to fewer tokens cannot reach the support.
+    candidates = stored(edges.groupBy("pattern").agg(F.count("*").alias("tokens"), F.sum("mentions").alias("least")).where(
+        F.col("tokens") >= SUPPORT).select("pattern", "least"), "identifier-patterns")
+    uses = stored(candidates.join(pattern_uses(documents, candidates.select("pattern")), "pattern", "left").select(
+        "pattern", F.greatest("uses", "least").alias("uses")), "pattern-uses")
+    edges = edges.join(uses, "pattern")
     known = edges.withColumn("belief", F.col("seed").cast("double"))
     for step in range(rounds):
-        patterns = (known.groupBy("pattern").agg((F.sum("belief") / F.sum("uses")).alias("confidence"),
+        patterns = (known.groupBy("pattern").agg((F.sum(F.col("belief") * F.col("mentions")) / F.first("uses")).alias("confidence"),
                                                  F.sum((F.col("belief") > 0).cast("int")).alias("support"))
                     .where((F.col("confidence") >= CONFIDENCE) & (F.col("support") >= SUPPORT)).select("pattern", "confidence"))
         if step < rounds - 1:
@@ -146,8 +194,8 @@ def find_identifiers(documents: DataFrame) -> DataFrame:
     scanned = stored(documents.select("doc_id", scan("text").alias("x")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "x.*"), "identifier-scan")
     mentions = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*").select(
-        "row", "start", "end", "token", "seed", F.explode("patterns").alias("p")).select("*", "p.*")
-    learned = (mentions.where("not seed").join(confident_patterns(mentions), "pattern", "left_semi")
+        "row", "start", "end", "token", "seed", F.explode("patterns").alias("pattern"))
+    learned = (mentions.where("not seed").join(confident_patterns(mentions, documents), "pattern", "left_semi")
                .select("row", "start", "end").distinct()
                .groupBy("row").agg(F.collect_list(F.struct("start", F.lit(len(BASE_KINDS)).alias("rank"), "end")).alias("learned")))
     kinds = F.array(*[F.lit(kind) for kind in (*BASE_KINDS, LEARNED)])

@@ -39,5 +39,16 @@ def test_patterns_around_seeds_reveal_unseen_identifiers(spark):
     assert all(not rows[i] for i in range(23, len(texts)))
 
 
+def test_everyday_words_around_identifiers_reveal_nothing(spark):
+    """Uses in texts without any identifier count too, also where a mark touches the words."""
+    seeds = [f"{prose(i, 9)} the side of user{i}@mail.example and ({prose(i, 9)} see note (user{i}@post.example) here" for i in range(20)]
+    numbers = [f"{prose(i, 9)} the side of {48213 + i} and {prose(i, 9)} see note ({73100 + i}) here" for i in range(3)]
+    plain = ["the side of a hill and (so on, see note (below) here"] * 100
+    texts = seeds + numbers + plain
+    rows = {r["doc_id"]: r["identifiers"] for r in find_identifiers(corpus(spark, texts)).collect()}
+    assert all(len(rows[i]) == 2 for i in range(20))
+    assert not any(rows[i] for i in range(20, len(texts)))
+
+
 def test_no_documents(spark):
     assert find_identifiers(corpus(spark, ["x"]).limit(0)).count() == 0
