@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -64,15 +65,31 @@ class IdMemo:
         return self.ids[np.repeat(begins - before, sizes) + np.arange(int(sizes.sum()))], sizes
 
 
-def encode_column(texts: pa.Array, memo: IdMemo, cuts: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def keep_whole(marked: np.ndarray, data: np.ndarray, bounds: np.ndarray, tokens: re.Pattern[bytes]) -> None:
+    """Make each of the ``tokens`` that lies within one text a part of its own."""
+    raw, at = data.tobytes(), 0
+    while m := tokens.search(raw, at):
+        a, b = m.span()
+        if np.searchsorted(bounds, a, "right") == np.searchsorted(bounds, b, "left"):
+            marked[a:b] = False
+            marked[[a, min(b, len(data) - 1)]] |= [True, b < len(data)]
+            at = b
+        else:
+            at = a + 1
+
+
+def encode_column(texts: pa.Array, memo: IdMemo, cuts: Callable[[np.ndarray], np.ndarray],
+                  whole: re.Pattern[bytes] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and where each text's ids begin (one more at the end).
 
-    ``cuts`` marks the bytes at which a new part may begin.
+    ``cuts`` marks the bytes at which a new part may begin; what ``whole`` matches is never cut.
     """
     data, bounds = flat(texts)
     if not len(data):
         return np.zeros(0, "<u4"), np.zeros(len(texts) + 1, np.int64)
     marked = cuts(data)
+    if whole:
+        keep_whole(marked, data, bounds, whole)
     marked[bounds[bounds < len(data)]] = True
     starts = np.flatnonzero(marked)
     ids, sizes = memo.look_up(data, starts, np.append(starts[1:], len(data)))

@@ -13,6 +13,7 @@ shrink to almost nothing.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -35,14 +36,15 @@ FILE_COLUMNS = "part int, at long, doc_ids array<long>, lengths array<int>, n_id
 
 
 @functools.cache
-def word_memo(tokenizer_file: str) -> IdMemo:
-    """A byte-level BPE tokenizer with what this Python worker has encoded before."""
+def word_memo(tokenizer_file: str) -> tuple[IdMemo, re.Pattern[bytes] | None]:
+    """A byte-level BPE tokenizer with what this Python worker has encoded before, and its special tokens."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return IdMemo(lambda parts: [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(
+    special = sorted((x.content.encode() for x in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    memo = IdMemo(lambda parts: [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(
         [part.decode() for part in parts], add_special_tokens=False)])
+    return memo, re.compile(b"|".join(map(re.escape, special))) if special else None
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
@@ -75,11 +77,12 @@ def unpack(n_ids: int, sizes: list[int], payload: bytes, chunks: range | None =
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode ``text`` of every document and write the ids to ``path`` in ascending ``doc_id`` order.
 
+    Special tokens of the vocabulary that stand in a text get their own ids.
     A null text is empty and gives the end id alone. Rows without a ``doc_id``
     come first, repeated ids one after another. The folder must not exist.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, end = word_memo(tokenizer_file), np.array([end_id], "<u4")
+        (memo, special), end = word_memo(tokenizer_file), np.array([end_id], "<u4")
         part, at, ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def made() -> pa.RecordBatch:
@@ -94,7 +97,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         for batch in batches:
             names = iter(batch["doc_id"].to_pylist())
             for texts in slices(batch["text"]):
-                found, bounds = encode_column(texts, memo, cuts)
+                found, bounds = encode_column(texts, memo, cuts, special)
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     if held and size + b - a >= ROW_IDS:
                         yield made()

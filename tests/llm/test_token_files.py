@@ -15,10 +15,10 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_files_hold_the_ids_of_the_tokenizer(spark, scratch_dir):
     rng = random.Random(2)
-    texts = [*ODD, prose(1, 500), " a  b\n\n c \n d   e", "it's 's we'll  've　 x", "<|endoftext|>", "a\x1c b \x85 c\xa0 d",
+    texts = [*ODD, prose(1, 500), " a  b\n\n c \n d   e", "it's 's we'll  've　 x", "<|endoftext|>", "one text<|endoftext|>next", " <|endoftext|><|endoftext|> a.<|endoftext|>",
+             "ends in <|endo", "ftext|> begins", "a\x1c b \x85 c\xa0 d",
              *["".join(rng.choice("ab th.,'  \néX1　") for _ in range(80)) for _ in range(300)]]
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     documents, path = corpus(spark, texts).orderBy("text"), os.path.join(scratch_dir, "ids")
     token_files.write_token_files(documents, path, VOCABULARY, end_id=2)
     rows = token_files.read_token_files(spark, path).orderBy("doc_id").collect()
