@@ -47,6 +47,8 @@ OPENING = re.compile(r"(?<=[\W_])(?!^)")
 CLOSING = re.compile(r"(?<!^)(?=[\W_])")
 # Word pairs are looked up in so many checksum classes before they leave a task.
 CLASSES = 1 << 20
+# A task adds up so many distinct pairs before it gives them out.
+HELD_PAIRS = 300_000
 
 SCAN = ("struct<found array<struct<start:int,end:int,rank:int>>, "
         "mentions array<struct<start:int,end:int,token:string,seed:boolean,patterns:array<string>>>>")
@@ -131,29 +133,35 @@ def pattern_uses(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     kept = np.zeros(CLASSES, bool)
     kept[[r[0] for r in patterns.select(F.crc32("pattern") % CLASSES).distinct().collect()]] = True
 
+    def known(pairs: Counter[tuple[str, str]]) -> pa.RecordBatch:
+        uses: Counter[str] = Counter()
+        for (first, second), n in pairs.items():
+            first, second = first.lower(), second.lower()
+            uses[f"<{first} {second}"] += n
+            uses[f">{first} {second}"] += n
+            if not second.isalnum():
+                for m in OPENING.finditer(second[:CONTEXT_CHARS]):
+                    if m.end() < len(second):
+                        uses[f"<{first} {second[:m.end()]}"] += n
+            if not first.isalnum():
+                for m in CLOSING.finditer(end := first[-CONTEXT_CHARS:]):
+                    if m.end() < len(end):
+                        uses[f">{end[m.end():]} {second}"] += n
+        found = [(k, n) for k, n in uses.items() if kept[zlib.crc32(k.encode()) % CLASSES]]
+        return pa.RecordBatch.from_pydict({"pattern": pa.array([k for k, _ in found], pa.string()),
+                                           "uses": pa.array([n for _, n in found], pa.int64())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs: Counter[tuple[str, str]] = Counter()
         for batch in batches:
             for texts in slices(batch["text"]):
-                pairs: Counter[tuple[str, str]] = Counter()
                 for text in texts.to_pylist():
                     words = (text or "").split()
                     pairs.update(zip(words, words[1:]))
-                uses: Counter[str] = Counter()
-                for (first, second), n in pairs.items():
-                    first, second = first.lower(), second.lower()
-                    uses[f"<{first} {second}"] += n
-                    uses[f">{first} {second}"] += n
-                    if not second.isalnum():
-                        for m in OPENING.finditer(second[:CONTEXT_CHARS]):
-                            if m.end() < len(second):
-                                uses[f"<{first} {second[:m.end()]}"] += n
-                    if not first.isalnum():
-                        for m in CLOSING.finditer(first[-CONTEXT_CHARS:]):
-                            if m.end() < len(first[-CONTEXT_CHARS:]):
-                                uses[f">{first[-CONTEXT_CHARS:][m.end():]} {second}"] += n
-                found = [(k, n) for k, n in uses.items() if kept[zlib.crc32(k.encode()) % CLASSES]]
-                yield pa.RecordBatch.from_pydict({"pattern": pa.array([k for k, _ in found], pa.string()),
-                                                  "uses": pa.array([n for _, n in found], pa.int64())})
+                if len(pairs) > HELD_PAIRS:
+                    yield known(pairs)
+                    pairs.clear()
+        yield known(pairs)
 
     return over_texts(documents.select("text"), count, "pattern string, uses long").groupBy("pattern").agg(
         F.sum("uses").alias("uses")).join(patterns, "pattern", "left_semi")
