@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.llm import decontamination, jaccard_join, language_id, language_model, personal_data, pieces, quality_classifier, quality_rules, secrets, token_files
+from revspine.llm import decontamination, jaccard_join, language_id, language_model, personal_data, pieces, quality_classifier, quality_rules, repeated_passages, secrets, token_files
 from revspine.session import new_output_dir
 
 
@@ -116,3 +116,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles, directly or through others."""
     return jaccard_join.link_documents(table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps when passages of 200 bytes that occur again anywhere are removed."""
+    found = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    n_bytes, n_kept = F.octet_length("text").cast("long"), F.octet_length("kept").cast("long")
+    return found.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - n_kept).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
