@@ -33,6 +33,7 @@ SYMBOL = 4
 # Bytes of text per shard, and of pieces merged at a time; keys with more pieces than this are counted passage by passage.
 SHARD_BYTES, MERGE_BYTES = 1 << 18, 2 << 20
 CROWD = 1 << 14
+HOT = 10_000
 
 POSITION_BITS = 21
 # A document is told by two hashes of its id and text, so ids may be null or repeated.
@@ -183,6 +184,16 @@ def compare(found: DataFrame) -> DataFrame:
     return over_texts(ordered, merge, "row long, check int, first long, n int")
 
 
+def with_counts(rows: DataFrame, counts: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` joined with ``counts`` (one row per key, with ``times``), hot keys spread over all tasks.
+
+    A key with over a ``HOT``th of all rows is hot. There are fewer than ``HOT`` of them, so they can be broadcast.
+    """
+    hot = F.col("times") > max(rows.count() // HOT, 1)
+    known = F.broadcast(counts.where(hot))
+    return rows.join(known, on).unionByName(rows.join(known, on, "left_anti").join(counts.where(~hot), on))
+
+
 def count_passages(found: DataFrame) -> DataFrame:
     """``row, check, first, n`` of the repeated passages in pieces, by counting every passage's hashes.
 
@@ -200,7 +211,7 @@ def count_passages(found: DataFrame) -> DataFrame:
     each = stored(over_texts(found.select("key", *ROW, "first", "piece"), passages,
                              "key long, row long, check int, first long, passage long"), "passages")
     known = each.groupBy("key", "passage").agg(F.count("*").alias("times")).where("times > 1")
-    return each.join(known, ["key", "passage"]).select(*ROW, "first", F.lit(1).alias("n"))
+    return with_counts(each, known, ["key", "passage"]).select(*ROW, "first", F.lit(1).alias("n"))
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
@@ -208,7 +219,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     found = stored(find_pieces(documents), "pieces")
     keys = found.groupBy("key").agg(F.count("*").alias("times"), F.min("digest").alias("low"), F.max("digest").alias("high"))
     kind = F.when(F.col("low") == F.col("high"), "equal").when(F.col("times") <= CROWD, "mixed").otherwise("crowded")
-    shared = stored(found.drop("digest").join(keys.where("times > 1").select("key", kind.alias("kind")), "key"), "shared")
+    keys = stored(keys.where("times > 1").select("key", "times", kind.alias("kind")), "keys")
+    shared = stored(with_counts(found.drop("digest"), keys, ["key"]), "shared")
     mixed, crowded = (cut_out(documents, shared.where(F.col("kind") == k)) for k in ("mixed", "crowded"))
     starts = shared.where("kind = 'equal'").select(*ROW, "first", "n").unionByName(compare(mixed)).unionByName(
         count_passages(crowded))
