@@ -81,7 +81,7 @@ def quality_report(rules: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """One row per rule: ``rule_id``, failure count and pass, warn or error.
 
     ``rules`` holds ``(rule_id, violations, severity)``; severity defaults to
-    error. The counts form one union query, so shared scans run once.
+    error.
     """
     parts = []
     for rule_id, violations, severity in rules:
@@ -234,10 +234,12 @@ def _inside(runs: DataFrame, windows: DataFrame, reason: str | None) -> DataFram
     return _days(pieces, F.col("piece_from"), F.col("piece_to"), cols)
 
 
-def _active_without_mrr(runs: DataFrame, bounds: DataFrame, lo: Column, hi: Column, reason: str) -> DataFrame:
+def _active_without_mrr(runs: DataFrame, bounds: DataFrame, parts: list[tuple[Column, Column, str]]) -> DataFrame:
+    """Active days without MRR in the parts ``(first day, last day, reason)`` of each run, in one pass over the runs."""
     r = runs.where((F.col("daily_status") == "active") & (F.col("mrr") <= 0))
-    j = r.join(bounds, SUB)
-    return _days(j, lo, hi, [SUB, "daily_status", "mrr", F.lit(reason).alias("failure_reason")])
+    pieces = r.join(bounds, SUB).select(SUB, "daily_status", "mrr", F.inline(F.array(*[
+        F.struct(lo.alias("lo"), hi.alias("hi"), F.lit(reason).alias("failure_reason")) for lo, hi, reason in parts])))
+    return _days(pieces.where("lo <= hi"), F.col("lo"), F.col("hi"), [SUB, "daily_status", "mrr", "failure_reason"])
 
 
 def audit_pause_mrr(runs: DataFrame, events: DataFrame) -> DataFrame:
@@ -245,8 +247,8 @@ def audit_pause_mrr(runs: DataFrame, events: DataFrame) -> DataFrame:
     windows = event_windows(events, "paused", "resumed")
     during = _inside(runs, windows, "mrr_during_pause")
     last_open = windows.groupBy(SUB).agg(F.max("open_day").alias("last_open"))
-    before = _active_without_mrr(runs, last_open, F.col("run_from"),
-                                 F.least("run_to", F.date_sub("last_open", 1)), "no_mrr_before_pause")
+    before = _active_without_mrr(runs, last_open, [
+        (F.col("run_from"), F.least("run_to", F.date_sub("last_open", 1)), "no_mrr_before_pause")])
     cols = ["date_day", SUB, "failure_reason", "daily_status", "mrr"]
     return during.select(*cols).unionByName(before.select(*cols))
 
@@ -257,12 +259,12 @@ def audit_reactivation_mrr(runs: DataFrame, events: DataFrame) -> DataFrame:
     windows = event_windows(events, "canceled", "reactivated")
     during = _inside(runs, windows, "mrr_while_canceled")
     bounds = windows.groupBy(SUB).agg(F.max("open_day").alias("last_open"), F.min("close_day").alias("first_close"))
-    before = _active_without_mrr(runs, bounds, F.col("run_from"),
-                                 F.least("run_to", F.date_sub("last_open", 1)), "no_mrr_before_cancel")
-    after = _active_without_mrr(runs, bounds.where(F.col("first_close").isNotNull()),
-                                F.greatest("run_from", "first_close"), F.col("run_to"), "no_mrr_after_reactivation")
+    reactivated = F.when(F.col("first_close").isNotNull(), F.greatest("run_from", "first_close"))
+    around = _active_without_mrr(runs, bounds, [
+        (F.col("run_from"), F.least("run_to", F.date_sub("last_open", 1)), "no_mrr_before_cancel"),
+        (reactivated, F.col("run_to"), "no_mrr_after_reactivation")])
     cols = ["date_day", SUB, "failure_reason", "daily_status", "mrr"]
-    return during.select(*cols).unionByName(before.select(*cols)).unionByName(after.select(*cols))
+    return during.select(*cols).unionByName(around.select(*cols))
 
 
 def audit_delinquent_mrr(runs: DataFrame, events: DataFrame) -> DataFrame:

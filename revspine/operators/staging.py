@@ -2,7 +2,7 @@
 
 Raw columns pass through unchanged and no row is removed, except that a
 re-delivered exact copy of a row appears once (rows equal in a table's key
-column are exact copies, so the copies are dropped on that key). Timestamps
+column are exact copies). Only repeated rows are shuffled for that. Timestamps
 become UTC wall-clock values without a zone. Flags are false, never null.
 """
 
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspine.functions.columns import flag, utc_date, utc_wall_clock
+from revspine.functions.copies import drop_copies
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
     """Customers with ``created_at`` as a zone-less UTC timestamp; copies once."""
-    return raw.dropDuplicates(["customer_id"]).select(
+    return drop_copies(raw, "customer_id").select(
         "customer_id", "customer_name", "customer_segment", "country",
         utc_wall_clock("created_at").alias("created_at"), "is_test_account")
 
@@ -49,11 +50,9 @@ def stage_events(raw: DataFrame) -> DataFrame:
     """Lifecycle events, copies once, with plan-change, churn and activation flags.
 
     Event types are compared exactly: ``'Canceled'`` or ``'paused '`` match nothing.
-    De-duplication on the key is partially done in every task before the
-    shuffle, so even a row delivered a huge number of times collapses early.
     """
     t = F.col("event_type")
-    return raw.dropDuplicates(["event_id"]).select(
+    return drop_copies(raw, "event_id").select(
         "event_id", utc_wall_clock("occurred_at").alias("occurred_at"), "effective_date",
         "subscription_id", "customer_id", "event_type", "old_plan_id", "new_plan_id", "reason",
         flag((t == "plan_changed") & F.col("new_plan_id").isNotNull()).alias("is_plan_change"),
@@ -76,13 +75,9 @@ def stage_invoices(raw: DataFrame) -> DataFrame:
 
 
 def stage_invoice_lines(raw: DataFrame) -> DataFrame:
-    """Invoice lines, copies once, with recurring, proration, adjustment and credit flags.
-
-    De-duplication on the key is partially done in every task before the
-    shuffle, so even a row delivered a huge number of times collapses early.
-    """
+    """Invoice lines, copies once, with recurring, proration, adjustment and credit flags."""
     t = F.col("line_type")
-    return raw.dropDuplicates(["invoice_line_id"]).select(
+    return drop_copies(raw, "invoice_line_id").select(
         "invoice_line_id", "invoice_id", "subscription_id", "customer_id", "plan_id", "line_type",
         "amount", "service_period_start", "service_period_end", "quantity", "description",
         flag(t == "recurring_charge").alias("is_recurring"),

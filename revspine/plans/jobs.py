@@ -213,7 +213,7 @@ def invoice_totals(spark, data_dir):
 
 def current_state(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Status, plan, start and cancel time replayed from the event log as of a day."""
-    return billing.current_state(_wh(spark, data_dir).stg_events, as_of)
+    return billing.current_state(_wh(spark, data_dir).delivered_events, as_of)
 
 
 # ------------------------------------------------------------------ metrics
@@ -302,7 +302,7 @@ def proration_impact(spark, data_dir):
 def billing_gaps(spark, data_dir):
     """Runs of active days no recurring line covers."""
     wh = _wh(spark, data_dir)
-    return metrics.billing_gaps(wh.fct_mrr_runs, wh.stg_invoice_lines, wh.coverage_periods)
+    return metrics.billing_gaps(wh.fct_mrr_runs, wh.raw["raw_invoice_lines"], wh.coverage_periods)
 
 
 def payment_timing(spark, data_dir):
@@ -348,7 +348,7 @@ def arr_by_frequency(spark, data_dir):
 def revenue_leakage(spark, data_dir):
     """Billing gaps valued at the MRR of their days."""
     wh = _wh(spark, data_dir, checkpoint_runs=True)
-    gaps = metrics.billing_gaps(wh.fct_mrr_runs, wh.stg_invoice_lines, wh.coverage_periods)
+    gaps = metrics.billing_gaps(wh.fct_mrr_runs, wh.raw["raw_invoice_lines"], wh.coverage_periods)
     return metrics.revenue_leakage(gaps, wh.fct_mrr_runs)
 
 
@@ -461,19 +461,19 @@ def audit_downgrade_timing(spark, data_dir):
 def audit_pause_mrr(spark, data_dir):
     """MRR during pauses, and active days without MRR before them."""
     wh = _wh(spark, data_dir, checkpoint_runs=True)
-    return quality.audit_pause_mrr(wh.fct_mrr_runs, wh.stg_events)
+    return quality.audit_pause_mrr(wh.fct_mrr_runs, wh.delivered_events)
 
 
 def audit_reactivation_mrr(spark, data_dir):
     """MRR while canceled, and active days without MRR around it."""
     wh = _wh(spark, data_dir, checkpoint_runs=True)
-    return quality.audit_reactivation_mrr(wh.fct_mrr_runs, wh.stg_events)
+    return quality.audit_reactivation_mrr(wh.fct_mrr_runs, wh.delivered_events)
 
 
 def audit_delinquent_mrr(spark, data_dir):
     """MRR between a failed payment and its recovery."""
     wh = _wh(spark, data_dir)
-    return quality.audit_delinquent_mrr(wh.fct_mrr_runs, wh.stg_events)
+    return quality.audit_delinquent_mrr(wh.fct_mrr_runs, wh.delivered_events)
 
 
 # ------------------------------------------------------------------ stored outputs
@@ -594,7 +594,7 @@ def revenue_recognition(spark, data_dir):
 
 def snapshot_subscriptions(spark, data_dir, days=EXTRACT_DAYS):
     """A stored type-2 history of subscriptions from one state extract per quarter."""
-    events, path = _wh(spark, data_dir).stg_events, new_output_dir(spark, "subscription-history")
+    events, path = _wh(spark, data_dir).delivered_events, new_output_dir(spark, "subscription-history")
     for day in days:
         build.take_extract(spark, path, billing.current_state(events, day), day)
     return build.read_history(spark, path)
@@ -603,4 +603,4 @@ def snapshot_subscriptions(spark, data_dir, days=EXTRACT_DAYS):
 def audit_snapshot_state(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Subscriptions whose snapshot disagrees with their own events."""
     wh = _wh(spark, data_dir)
-    return quality.audit_snapshot_state(wh.stg_subscriptions, billing.current_state(wh.stg_events, as_of))
+    return quality.audit_snapshot_state(wh.stg_subscriptions, billing.current_state(wh.delivered_events, as_of))

@@ -104,7 +104,7 @@ class Warehouse:
     # ------------------------------------------------------------ histories
     @cached_property
     def change_points(self) -> DataFrame:
-        return temporal.change_points(self._history_events, self.stg_subscriptions)
+        return temporal.change_points(self.delivered_events, self.stg_subscriptions)
 
     @cached_property
     def status_segments(self) -> DataFrame:
@@ -115,10 +115,12 @@ class Warehouse:
         return temporal.plan_segments(None, None, self.change_points)
 
     @property
-    def _history_events(self) -> DataFrame:
-        # Histories pick one point per subscription and day by a total order,
-        # so re-delivered exact copies cannot change them: the staged events
-        # are used without their de-duplication shuffle.
+    def delivered_events(self) -> DataFrame:
+        """Events as delivered, copies included, for results that copies cannot change.
+
+        Histories, replayed states and windows between events pick events by a
+        total order or by distinct days, so they need no search for copies.
+        """
         return _staged_events_no_dedup(self.raw["raw_subscription_events"])
 
     @cached_property
@@ -249,7 +251,7 @@ class Warehouse:
     # ------------------------------------------------------------ billing
     @cached_property
     def billing_periods(self) -> DataFrame:
-        return billing.billing_periods(self.coverage_periods, self.stg_plans, self._history_events)
+        return billing.billing_periods(self.coverage_periods, self.stg_plans, self.delivered_events)
 
     @cached_property
     def plan_changes(self) -> DataFrame:

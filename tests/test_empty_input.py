@@ -11,8 +11,7 @@ from revspine.plans import jobs
 from revspine.schemas import RAW_SCHEMAS
 
 JOBS = sorted(name for name, fn in vars(jobs).items()
-              if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
-              and list(inspect.signature(fn).parameters) == ["spark", "data_dir"])
+              if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__)
 
 # Jobs that report on the calendar or on tables and rules, so they have rows even without data.
 ALWAYS_ROWS = {"date_spine", "dim_date", "mrr_trend", "quality_report", "ingest_raw_tables", "export_raw_csv",

@@ -14,7 +14,7 @@ STORING = {"ingest_raw_tables", "export_raw_csv", "build_mrr_daily_fact", "build
            "merge_late_events", "quarantine_raw_events", "stream_event_ingest", "stream_current_state"}
 PURE = sorted(name for name, fn in vars(jobs).items()
               if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
-              and list(inspect.signature(fn).parameters) == ["spark", "data_dir"] and name not in STORING)
+              and name not in STORING)
 
 
 def plan_text(df) -> str:
