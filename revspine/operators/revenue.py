@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspine.functions.columns import month_start
@@ -65,22 +65,22 @@ def contract_mrr_daily(runs: DataFrame, partitions: int | None = None) -> DataFr
                        "daily_status", "is_active_day", "mrr")
 
 
-def fact_by_month(runs: DataFrame, partitions: int) -> DataFrame:
-    """The daily MRR fact's rows, dealt out so that each task writes a month or two.
+def part_of(parts: int) -> Column:
+    """The part of a month's rows that a subscription belongs to, such as ``3-of-16``."""
+    return F.concat(F.pmod(F.xxhash64(SUB), F.lit(parts)).cast("string"), F.lit(f"-of-{parts}"))
 
-    Runs are cut at month ends and dealt by month and subscription while they
-    are still few; each task then makes the days of its own range. A store
-    partitioned by month gets about one file per task, and a large month is
-    shared by many.
-    """
-    return run_months(runs).repartitionByRange(partitions, "month", SUB).withColumn(
-        "date_day", F.explode(F.sequence("lo", "hi"))).select(
-        "date_day", SUB, "customer_id", "plan_id", "daily_status", "mrr")
 
+def fact_by_month(runs: DataFrame, partitions: int, parts: int = 1) -> DataFrame:
+    """The daily MRR fact's rows with their ``part``, dealt out so that each task writes few folders.
 
-def fact_rows(runs: DataFrame) -> int:
-    """Number of day rows the runs explode into (one small aggregate)."""
-    return runs.agg(F.sum(F.datediff("run_to", "run_from") + 1)).first()[0] or 0
+    Months are divided into ``parts`` by subscription. Runs are cut at month
+    ends and dealt by month and part while they are still few; each task then makes the
+    days of its own range. A small month shares its task with others, and a large
+    part is shared by many.
+    """
+    return run_months(runs).withColumn("part", part_of(parts)).repartitionByRange(partitions, "month", "part", SUB).withColumn(
+        "date_day", F.explode(F.sequence("lo", "hi"))).select(
+        "date_day", SUB, "customer_id", "plan_id", "daily_status", "mrr", "part")
 
 
 def last_fact_day(runs: DataFrame) -> dt.date | None:

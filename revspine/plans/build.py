@@ -11,27 +11,26 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.operators import quality
+from revspine.operators import quality, revenue
 from revspine.plans import declared_tests as declared
 from revspine.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from revspine.schemas import RAW_SCHEMAS, RAW_TABLES
 from revspine.session import new_output_dir
 from revspine.sources.raw import read_raw, read_raw_csv
-from revspine.sources.sinks import export_csv, publish_layers, refresh_raw_tables, store, store_partitioned
+from revspine.sources.sinks import FACT_FOLDERS, by_month, export_csv, publish_layers, read_if_stored, refresh_raw_tables, store, store_fact
 
 FACT_COLS = ["date_day", "subscription_id", "customer_id", "plan_id", "daily_status", "mrr"]
-# Schema of the stored daily fact, including its month partition column, so
+# Schema of the stored daily fact with the columns that name its folders, so
 # a fact stored from empty input reads back as an empty table.
 STORED_FACT_SCHEMA = ("date_day date, subscription_id string, customer_id string, plan_id string, "
-                      "daily_status string, mrr decimal(18,2), month string")
+                      "daily_status string, mrr decimal(18,2), month string, part string")
 
 
 def read_stored_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored daily fact (six columns) from its month-partitioned folder."""
+    """The stored daily fact (six columns) from its folder."""
     return spark.read.schema(STORED_FACT_SCHEMA).parquet(path).select(*FACT_COLS)
 
 
@@ -76,9 +75,9 @@ def export_raw_csv(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str)
 # ------------------------------------------------------------------ facts and marts
 
 def build_mrr_daily_fact(wh: Warehouse, out_dir: str) -> DataFrame:
-    """Store the daily MRR fact partitioned by month and return it read back."""
+    """Store the daily MRR fact by month and part of a month, and return it read back."""
     path = os.path.join(out_dir, "fct_mrr_daily")
-    store_partitioned(wh.fact_by_month, path)
+    store_fact(wh.fact_by_month, path)
     return read_stored_fact(wh.spark, path)
 
 
@@ -112,8 +111,7 @@ WAREHOUSE_MODELS = {
 def build_warehouse(wh: Warehouse, out_dir: str, namespace: str = "warehouse") -> DataFrame:
     """Build all 25 models in dependency order and publish them.
 
-    Staging and intermediate models become views; marts are stored tables
-    (the daily fact partitioned by month). Returns ``model, layer, row_count``.
+    Staging and intermediate models become views; marts are stored tables. Returns ``model, layer, row_count``.
     """
     models = {name: (layer, wh.model(name)) for layer, names in WAREHOUSE_MODELS.items() for name in names}
     models["fct_mrr_daily"] = ("marts", wh.fact_by_month)
@@ -133,12 +131,15 @@ def merge_late_events(spark: SparkSession, fact_path: str, raw: dict[str, DataFr
     ``raw`` holds the raw subscriptions, plans and the events already in the
     fact; ``late_events`` are the new rows. Only subscriptions named by a late
     event are recomputed (from all their events), on the same calendar spine.
-    Events never change which days a subscription covers, so its coverage names
-    the months to compare; only months in which a row really differs are
-    rewritten, each on its own. Merging the same events again changes nothing.
+    Events never change which days a subscription covers, so its coverage and its
+    part of a month name the folders to compare. Only folders in which a row really
+    differs are rewritten. Merging the same events again changes nothing.
     """
     full = Warehouse(spark, raw, as_of)
     bounds = spine_bounds or full.spine_bounds
+    everything = spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path)
+    one = everything.select("part").first()
+    parts = int(one["part"].split("-of-")[1]) if one else 1
     affected = late_events.select("subscription_id").distinct()
     scoped = {
         "raw_subscriptions": raw["raw_subscriptions"].join(affected, "subscription_id", "left_semi"),
@@ -147,26 +148,28 @@ def merge_late_events(spark: SparkSession, fact_path: str, raw: dict[str, DataFr
         "raw_plans": raw["raw_plans"],
     }
     late = Warehouse(spark, scoped, as_of, spine_start=bounds[0], spine_end=bounds[1])
-    month = F.date_format("date_day", "yyyy-MM").alias("month")
-    new = store(late.fact_by_month.select("*", month), new_output_dir(spark, "late-days"))
-
-    covered = late.coverage_periods.where("active_from_date <= active_to_date").select(
-        F.explode(F.sequence(F.trunc("active_from_date", "month"), F.trunc("active_to_date", "month"),
-                             F.expr("interval 1 month"))).alias("date_day")).select(month).distinct()
-    stored = spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path).where(
-        F.col("month").isin([r["month"] for r in covered.collect()]))
+    new = store(by_month(revenue.fact_by_month(late.mrr_runs, late.day_partitions, parts)), new_output_dir(spark, "late-days"))
+
+    # There are as many folders as months times parts, so their names fit on the driver.
+    folder = F.concat_ws("/", *FACT_FOLDERS)
+    covered = late.coverage_periods.where("active_from_date <= active_to_date").select(revenue.part_of(parts).alias("part"), F.explode(
+        F.sequence(F.trunc("active_from_date", "month"), F.trunc("active_to_date", "month"), F.expr("interval 1 month"))).alias("date_day"))
+    stored = everything.where(folder.isin([r[0] for r in by_month(covered).select(folder).distinct().collect()]))
     old = stored.join(affected, "subscription_id", "left_semi")
-    differs = old.select(*FACT_COLS, "month", F.lit(-1).alias("n")).unionByName(new.withColumn("n", F.lit(1))).groupBy(
-        *FACT_COLS, "month").agg(F.sum("n").alias("n")).where("n <> 0")
-    changed = [r["month"] for r in differs.select("month").distinct().collect()]
-
-    kept = stored.where(F.col("month").isin(changed)).join(affected, "subscription_id", "left_anti")
-    merged = store(kept.unionByName(new.where(F.col("month").isin(changed))), new_output_dir(spark, "merged-months"))
-    left = {r["month"] for r in merged.select("month").distinct().collect()}
-    (merged.repartitionByRange(late.day_partitions, "month", "subscription_id").write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(fact_path))
+    columns = [*FACT_COLS, *FACT_FOLDERS]
+    differs = old.select(*columns, F.lit(-1).alias("n")).unionByName(new.withColumn("n", F.lit(1))).groupBy(
+        *columns).agg(F.sum("n").alias("n")).where("n <> 0")
+    changed = [r[0] for r in differs.select(folder).distinct().collect()]
+
+    kept = stored.where(folder.isin(changed)).join(affected, "subscription_id", "left_anti")
+    merged = store(kept.unionByName(new.where(folder.isin(changed))), new_output_dir(spark, "merged-parts"))
+    left = {r[0] for r in merged.select(folder).distinct().collect()}
+    (merged.repartitionByRange(late.day_partitions, *FACT_FOLDERS, "subscription_id").write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy(*FACT_FOLDERS).parquet(fact_path))
     for gone in sorted(set(changed) - left):
-        merged.drop("month").limit(0).write.mode("overwrite").parquet(os.path.join(fact_path, f"month={gone}"))
+        month, part = gone.split("/")
+        merged.drop(*FACT_FOLDERS).limit(0).write.mode("overwrite").parquet(
+            os.path.join(fact_path, f"month={month}", f"part={part}"))
     return read_stored_fact(spark, fact_path)
 
 
@@ -177,13 +180,6 @@ VERSION_SCHEMA = ("subscription_id string, status string, plan_id string, starte
                   "canceled_at timestamp_ntz, valid_from date, valid_to date, extract date")
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(VERSION_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], VERSION_SCHEMA)
-
-
 def take_extract(spark: SparkSession, path: str, extract: DataFrame, day: dt.date) -> None:
     """Bring a stored type-2 history up to date with one extract of current states.
 
@@ -191,7 +187,7 @@ def take_extract(spark: SparkSession, path: str, extract: DataFrame, day: dt.dat
     its own, compared with the extract before it. Taking the latest one in
     again therefore writes the same rows again.
     """
-    earlier = _versions(spark, f"{path}/open").where(F.col("extract") < F.lit(day))
+    earlier = read_if_stored(spark, f"{path}/open", VERSION_SCHEMA).where(F.col("extract") < F.lit(day))
     last = earlier.agg(F.max("extract")).first()[0]
     row = F.struct(*VERSION_COLS, "valid_from")
     before = earlier.where(F.col("extract") == F.lit(last)).select("subscription_id", row.alias("old"))
@@ -210,9 +206,9 @@ def take_extract(spark: SparkSession, path: str, extract: DataFrame, day: dt.dat
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The whole stored history: every closed version and the open ones of the latest extract."""
-    now = _versions(spark, f"{path}/open")
+    now = read_if_stored(spark, f"{path}/open", VERSION_SCHEMA)
     last = now.agg(F.max("extract")).first()[0]
-    return _versions(spark, f"{path}/closed").unionByName(now.where(F.col("extract") == F.lit(last))).drop("extract")
+    return read_if_stored(spark, f"{path}/closed", VERSION_SCHEMA).unionByName(now.where(F.col("extract") == F.lit(last))).drop("extract")
 
 
 # ------------------------------------------------------------------ quarantine

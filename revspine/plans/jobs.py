@@ -524,7 +524,7 @@ def merge_late_events(spark, data_dir):
     out = new_output_dir(spark, "merge")
     wh_first = Warehouse(spark, first, DEFAULT_AS_OF)
     fact_path = os.path.join(out, "fct_mrr_daily")
-    build.store_partitioned(wh_first.fact_by_month, fact_path)
+    build.store_fact(wh_first.fact_by_month, fact_path)
     return build.merge_late_events(spark, fact_path, first, late, DEFAULT_AS_OF, wh_first.spine_bounds)
 
 

@@ -22,6 +22,8 @@ from revspine.sources.raw import read_raw
 from revspine.sources.sinks import store
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
+# Day rows per part of a month in the stored fact: what one late event rewrites.
+PART_ROWS = 5_000_000
 
 
 class Warehouse:
@@ -225,8 +227,10 @@ class Warehouse:
 
     @cached_property
     def fact_by_month(self) -> DataFrame:
-        """``fct_mrr_daily`` as it is stored: each task holds a month or two."""
-        return revenue.fact_by_month(self.mrr_runs, self.day_partitions)
+        """``fct_mrr_daily`` as it is stored, with the part of the month that each row belongs to."""
+        (lo, hi), days = self.spine_bounds, self._profile[2]
+        months = (hi.year - lo.year) * 12 + hi.month - lo.month + 1
+        return revenue.fact_by_month(self.mrr_runs, self.day_partitions, max(1, -(-days // months // PART_ROWS)))
 
     @cached_property
     def fct_mrr_runs(self) -> DataFrame:

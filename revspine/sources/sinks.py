@@ -3,28 +3,63 @@
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspine.sources.raw import CSV_WRITE_OPTIONS
 
 
+def write_version(df: DataFrame, location: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write a new version of a table to a folder of its own under ``location`` and return the folder."""
+    path = os.path.join(location, f"version-{uuid.uuid4().hex[:12]}")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def switch_table(spark: SparkSession, name: str, path: str, partition_by: tuple[str, ...] = (),
+                 comments: dict[str, str] | None = None) -> None:
+    """Let readers of the table ``name`` read the version in ``path`` from now on.
+
+    A table with the same columns only gets another location, in one step of the
+    catalogue: it is never missing, and queries under way finish on the version
+    they started with. A new table, or one with other columns or descriptions, is created.
+    """
+    texts = comments or {}
+    columns = [(f.name, f.dataType.simpleString(), texts.get(f.name)) for f in spark.read.parquet(path).schema]
+    if spark.catalog.tableExists(name):
+        if [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in spark.table(name).schema] == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    quoted = [f"`{c}` {kind}" + (" COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" if text else "")
+              for c, kind, text in columns]
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    # Partitions are found in the folder itself, so that a change of location is a change of all of them.
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        spark.sql(f"CREATE TABLE {name} ({', '.join(quoted)}) USING parquet {parts} LOCATION '{path}'")
+    finally:
+        spark.conf.set(setting, before)
+
+
 def refresh_raw_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str, location: str) -> dict[str, str]:
-    """Create ``namespace`` if absent and fully replace each raw table in it.
+    """Create ``namespace`` if absent and replace each raw table in it.
 
-    Each table is stored as Parquet under ``location/<table>`` and registered
-    in the catalog, so rerunning replaces rows instead of appending them.
-    Returns the qualified table names.
+    All new versions are written before any table is switched to its own, so a
+    job that fails on the way leaves every table as it was. Returns the
+    qualified table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
-    names = {}
-    for table, df in tables.items():
-        name = f"{namespace}.{table}"
-        (df.write.mode("overwrite").format("parquet")
-           .option("path", os.path.join(location, table)).saveAsTable(name))
-        names[table] = name
-    return names
+    written = {table: write_version(df, os.path.join(location, table)) for table, df in tables.items()}
+    for table, path in written.items():
+        switch_table(spark, f"{namespace}.{table}", path)
+    return {table: f"{namespace}.{table}" for table in tables}
 
 
 def export_csv(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
@@ -43,41 +78,60 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def store_partitioned(df: DataFrame, path: str, date_col: str = "date_day", table: str | None = None) -> None:
-    """Store a daily table partitioned by the month of ``date_col``, replacing it.
+def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, or an empty one if nothing was stored under ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+# The daily fact's folders: months, each divided by subscription.
+FACT_FOLDERS = ("month", "part")
 
-    The extra ``month`` column only names the folders; readers that filter on
-    it read only the months they need. Every task writes a file per month it
-    holds, so deal the rows out by month first (see ``revenue.fact_by_month``).
+
+def by_month(df: DataFrame, date_col: str = "date_day") -> DataFrame:
+    """``df`` with the month of ``date_col``, which names the folders of a store divided by months."""
+    return df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
+
+
+def store_fact(df: DataFrame, path: str) -> None:
+    """Store the daily fact in ``path``, replacing it.
+
+    The ``month`` and ``part`` columns only name the folders; readers that filter on
+    them read only the folders they need. Every task writes a file per folder it
+    holds, so deal the rows out that way first (see ``revenue.fact_by_month``).
     """
-    writer = (df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
-                .write.mode("overwrite").partitionBy("month").format("parquet").option("path", path))
-    if table:
-        writer.saveAsTable(table)
-    else:
-        writer.save()
+    by_month(df).write.mode("overwrite").partitionBy(*FACT_FOLDERS).parquet(path)
 
 
 def publish_layers(spark: SparkSession, models: dict[str, tuple[str, DataFrame]], out_dir: str,
-                   namespace: str = "warehouse", partitioned: tuple[str, ...] = ("fct_mrr_daily",)) -> dict[str, str]:
+                   namespace: str = "warehouse") -> dict[str, str]:
     """Expose staging and intermediate models as views and store marts as tables.
 
     ``models`` maps a model name to ``(layer, frame)``. Views are temporary
-    views (re-created on rerun); marts are written as Parquet tables under
-    ``out_dir`` in ``namespace``, the daily fact partitioned by month.
+    views (re-created on rerun). Marts are written under ``out_dir``, and once all are written
+    their tables in ``namespace`` are switched to the new versions.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{out_dir}'")
-    published = {}
-    for name, (layer, df) in models.items():
-        if layer == "marts":
-            qualified = f"{namespace}.{name}"
-            path = os.path.join(out_dir, name)
-            if name in partitioned:
-                store_partitioned(df, path, table=qualified)
-            else:
-                df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(qualified)
-            published[name] = qualified
+    marts = {name: write_mart(df, name, out_dir) for name, (layer, df) in models.items() if layer == "marts"}
+    for name, (_, df) in models.items():
+        if name in marts:
+            switch_mart(spark, f"{namespace}.{name}", marts[name])
         else:
             df.createOrReplaceTempView(name)
-            published[name] = name
-    return published
+    return {name: f"{namespace}.{name}" if name in marts else name for name in models}
+
+
+def write_mart(df: DataFrame, name: str, out_dir: str) -> str:
+    """Write a new version of a mart under ``out_dir`` and return its folder; the daily fact is divided by months."""
+    daily = "part" in df.columns
+    return write_version(by_month(df) if daily else df, os.path.join(out_dir, name), FACT_FOLDERS if daily else ())
+
+
+def switch_mart(spark: SparkSession, table: str, path: str, comments: dict[str, str] | None = None) -> None:
+    """Let readers of a mart's table read the version in ``path``."""
+    daily = "part" in spark.read.parquet(path).columns
+    switch_table(spark, table, path, FACT_FOLDERS if daily else (), comments)

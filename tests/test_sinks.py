@@ -69,7 +69,7 @@ def test_late_events_merge_equals_full_rebuild_and_is_idempotent(spark, data_roo
     late = ev.where(~F.coalesce(early, F.lit(False)))
     wh_first = Warehouse(spark, first)
     path = os.path.join(scratch_dir, "fct")
-    build.store_partitioned(wh_first.fact_by_month, path)
+    build.store_fact(wh_first.fact_by_month, path)
     merged = build.merge_late_events(spark, path, first, late, spine_bounds=wh_first.spine_bounds)
     full = Warehouse(spark, raw).fct_mrr_daily.select(*FACT)
     expected = bag(full)

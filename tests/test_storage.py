@@ -6,16 +6,26 @@ import os
 import subprocess
 import sys
 
+import pytest
 from rawdata import event, frames, sub
+
+from revspine.operators import revenue
 from revspine.plans import build
 from revspine.plans.warehouse import Warehouse
+from revspine.sources import sinks
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
-def files(path: str) -> dict[str, set[str]]:
-    return {d.removeprefix("month="): {f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")}
-            for d in os.listdir(path) if d.startswith("month=")}
+def files(path: str, by: str = "month") -> dict[str, set[str]]:
+    """Data files per month, or per month and part."""
+    found: dict[str, set[str]] = {}
+    for folder, _, names in os.walk(path):
+        keys = dict(x.split("=") for x in os.path.relpath(folder, path).split(os.sep) if "=" in x)
+        if len(keys) == 2:
+            found.setdefault(keys["month"] if by == "month" else f"{keys['month']}/{keys['part']}", set()).update(
+                n for n in names if n.endswith(".parquet"))
+    return found
 
 
 def test_the_fact_has_about_one_file_per_task(spark, data_root, scratch_dir):
@@ -32,7 +42,7 @@ def test_late_events_rewrite_only_the_months_they_change(spark, scratch_dir):
     raw = frames(spark, raw_subscriptions=[sub("S1", "2025-01-01", cpe="2025-06-30"), sub("S2", "2025-01-01", cpe="2025-03-31", cust="C2")],
                  raw_subscription_events=[event("E1", "S1", "created", "2025-01-01", new="BM"), event("E2", "S2", "created", "2025-01-01", new="BM")])
     path = os.path.join(scratch_dir, "fact")
-    build.store_partitioned(Warehouse(spark, raw).fact_by_month, path)
+    build.store_fact(Warehouse(spark, raw).fact_by_month, path)
     before = files(path)
 
     late = frames(spark, raw_subscription_events=[event("E3", "S1", "paused", "2025-04-10"),
@@ -48,6 +58,41 @@ def test_late_events_rewrite_only_the_months_they_change(spark, scratch_dir):
     assert sorted(map(tuple, again.collect())) == want and files(path) == after
 
 
+def test_a_late_event_rewrites_only_its_part_of_a_month(spark, scratch_dir):
+    subs = [sub(f"S{i}", "2025-01-01", cpe="2025-04-30", cust=f"C{i}") for i in range(40)]
+    raw = frames(spark, raw_subscriptions=subs, raw_subscription_events=[
+        event(f"E{i}", f"S{i}", "created", "2025-01-01", new="BM") for i in range(40)])
+    path, first = os.path.join(scratch_dir, "fact"), Warehouse(spark, raw)
+    build.store_fact(revenue.fact_by_month(first.mrr_runs, 4, parts=8), path)
+    before = files(path, "part")
+    assert len(before) == 4 * 8
+    late = frames(spark, raw_subscription_events=[
+        event("E98", "S7", "paused", "2025-03-10"), event("E99", "S7", "resumed", "2025-04-05")])["raw_subscription_events"]
+    merged = build.merge_late_events(spark, path, raw, late)
+    want = Warehouse(spark, dict(raw, raw_subscription_events=raw["raw_subscription_events"].union(late))).fct_mrr_daily
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.collect()))
+    after = files(path, "part")
+    changed = {k for k in before if before[k] != after.get(k)}
+    part = spark.createDataFrame([("S7",)], "subscription_id string").select(revenue.part_of(8)).first()[0]
+    assert changed == {f"2025-03/{part}", f"2025-04/{part}"} and before.keys() == after.keys()
+
+
+def test_a_table_keeps_its_rows_until_the_new_version_is_written(spark, scratch_dir):
+    """The second replacement fails while it writes; readers never notice."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS swap LOCATION '{scratch_dir}'")
+    old = spark.range(10).selectExpr("id", "cast(id % 2 as string) as month", "'0-of-1' as part")
+    sinks.switch_mart(spark, "swap.t", sinks.write_version(old, scratch_dir, sinks.FACT_FOLDERS), {"id": "The row's 'number'"})
+    reading = spark.table("swap.t")
+    assert reading.count() == 10 and reading.schema["id"].metadata["comment"] == "The row's 'number'"
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.refresh_raw_tables(spark, {"t": old.selectExpr("id", "raise_error('made to fail') as month")}, "swap", scratch_dir)
+    assert spark.table("swap.t").count() == 10
+    new = spark.range(25).selectExpr("id", "cast(id % 3 as string) as month", "'0-of-1' as part")
+    sinks.switch_mart(spark, "swap.t", sinks.write_version(new, scratch_dir, sinks.FACT_FOLDERS), {"id": "The row's 'number'"})
+    assert spark.table("swap.t").count() == 25 and spark.table("swap.t").where("month = '2'").count() == 8
+    assert reading.count() == 10
+
+
 def test_quick_start_runs_without_a_checkpoint_folder(data_root, scratch_dir):
     """A fresh process with an empty Spark configuration, as a new user has it."""
     code = f"""
