@@ -12,16 +12,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from revspine.operators.billing import current_state
 from revspine.operators.staging import stage_events
 from revspine.schemas import RAW_SCHEMAS
+from revspine.sources.sinks import read_if_stored
 
 EVENT_SCHEMA = RAW_SCHEMAS["raw_subscription_events"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SCHEMA = ("subscription_id string, status string, plan_id string, started_at timestamp_ntz, "
-                "canceled_at timestamp_ntz, batch long")
+                "canceled_at timestamp_ntz")
 
 
 def _event_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
@@ -69,14 +69,14 @@ def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_current_state(spark: SparkSession, source: str, table_path: str, checkpoint: str, as_of,
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None, merge_every: int = 20) -> DataFrame:
     """Keep one row per subscription with its current status and plan.
 
     A streaming aggregation per subscription keeps, for each kind of event,
     the latest by (day, occurrence time, event id), so arrival order and
-    re-deliveries do not change the result. Each micro-batch writes the whole
-    rows of the subscriptions it changed to a folder of its own, once; the
-    latest row of each subscription is its state.
+    re-deliveries do not change the result. Each micro-batch writes the rows it
+    changed to a folder of its own. After ``merge_every`` batches, and when
+    the run ends, they are merged into the stored table, which has one row per subscription.
     """
     _use_rocksdb_state(spark)
     events = _event_stream(spark, source, files_per_trigger)
@@ -85,19 +85,47 @@ def stream_current_state(spark: SparkSession, source: str, table_path: str, chec
         "subscription_id", "event_type", "new_plan_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(table_path, "changes", f"batch={batch_id}"))
+        if (batch_id + 1) % merge_every == 0:
+            merge_changes(batch.sparkSession, table_path)
 
     query = (current_state(staged, as_of).writeStream.foreachBatch(write_batch).outputMode("update")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_current_state(spark, table_path)
+    merge_changes(spark, table_path)
+    return stored_state(spark, table_path)
 
 
-def read_current_state(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest row of every subscription; empty before the first event arrives."""
-    try:
-        written = spark.read.schema(STATE_SCHEMA).parquet(table_path)
-    except AnalysisException:
-        written = spark.createDataFrame([], STATE_SCHEMA)
+def _last_merge(spark: SparkSession, table_path: str) -> int:
+    """The last micro-batch in the stored table, -1 before the first merge; unfinished merges don't count."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(table_path, "state", "upto=*", "_SUCCESS"))
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return max((int(f.getPath().getParent().getName().removeprefix("upto=")) for f in found), default=-1)
+
+
+def _state_upto(spark: SparkSession, table_path: str, batch: int) -> DataFrame:
+    if batch < 0:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(table_path, "state", f"upto={batch}"))
+
+
+def merge_changes(spark: SparkSession, table_path: str) -> None:
+    """Merge the change sets written since the last merge into a new version of the stored table.
+
+    A version is named for its last micro-batch and written whole, so a merge that is
+    cut off or repeated does no harm; readers use the last finished one. Earlier versions stay.
+    """
+    last = _last_merge(spark, table_path)
+    new = read_if_stored(spark, os.path.join(table_path, "changes"), f"{STATE_SCHEMA}, batch long").where(F.col("batch") > last)
+    upto = new.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return
     row = F.struct("subscription_id", "status", "plan_id", "started_at", "canceled_at")
-    return written.groupBy("subscription_id").agg(F.max_by(row, "batch").alias("row")).select("row.*")
+    latest = _state_upto(spark, table_path, last).withColumn("batch", F.lit(last).cast("long")).unionByName(new).groupBy(
+        "subscription_id").agg(F.max_by(row, "batch").alias("row")).select("row.*")
+    latest.write.mode("overwrite").parquet(os.path.join(table_path, "state", f"upto={upto}"))
+
+
+def stored_state(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored table: one row per subscription, empty before the first event arrives."""
+    return _state_upto(spark, table_path, _last_merge(spark, table_path))

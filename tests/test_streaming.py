@@ -51,3 +51,28 @@ def test_current_state_stream_is_order_free_and_restartable(spark, data_root, sc
     expected = Counter(tuple(r) for r in current_state(staged, "2025-12-31").collect())
     got = Counter(tuple(r) for r in final.collect())
     assert got == expected and max(got.values()) == 1
+
+
+def test_stored_state_has_one_row_per_subscription_after_replays(spark, data_root, scratch_dir):
+    """Many small batches with merges between; the last batch is then forgotten, so that it runs again."""
+    ev = read_raw(spark, os.path.join(data_root, "odd"), "raw_subscription_events")
+    landing, table, ckpt = (os.path.join(scratch_dir, d) for d in ("landing", "state", "ckpt"))
+    os.makedirs(landing)
+    for i, part in enumerate(ev.randomSplit([1.0] * 5, seed=3)):
+        _land(part, scratch_dir, f"f{i}")
+
+    def run():
+        rows = stream_current_state(spark, landing, table, ckpt, "2025-12-31", files_per_trigger=1, merge_every=2).collect()
+        assert len(rows) == len({r.subscription_id for r in rows})
+        return sorted(map(repr, rows))
+
+    staged = ev.withColumn("occurred_at", F.col("occurred_at").cast("timestamp_ntz"))
+    want = sorted(map(repr, current_state(staged, "2025-12-31").collect()))
+    assert run() == want
+    versions = sorted(os.listdir(os.path.join(table, "state")))
+    assert versions == ["upto=1", "upto=3", "upto=4"]
+    os.remove(os.path.join(ckpt, "commits", "4"))  # files that this test's own run wrote
+    os.remove(os.path.join(ckpt, "commits", ".4.crc"))
+    assert run() == want
+    os.remove(os.path.join(table, "state", "upto=4", "_SUCCESS"))  # as if the last merge had been cut off
+    assert run() == want
