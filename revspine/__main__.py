@@ -6,7 +6,8 @@
 ``data_dir`` holds the raw tables as ``<table>.parquet``; the result of the
 job is written to ``out_dir`` (replaced if present). ``--set`` gives a job's own
 parameters, such as ``--set day=2025-06-30``. Run with ``--list`` to
-see the jobs. The session is taken from the environment (``spark-submit``
+see the jobs. The exit code is 1 if a data test of severity error fails or a
+mart is held back, and 0 otherwise, warnings included. The session is taken from the environment (``spark-submit``
 settings apply); when none is configured a local one is started.
 """
 
@@ -75,9 +76,13 @@ def main(argv: list[str] | None = None) -> int:
         writer.option("header", "true").csv(args.out_dir)
     else:
         writer.parquet(args.out_dir)
+    stored = spark.read.schema(result.schema).format(args.format).option("header", "true").load(args.out_dir)
     if args.show:
-        spark.read.format(args.format).option("header", "true").load(args.out_dir).show(args.show, truncate=False)
-    return 0
+        stored.show(args.show, truncate=False)
+    failed = stored.where(jobs.FAILURES[args.job]).count() if args.job in jobs.FAILURES else 0
+    if failed:
+        print(f"{args.job}: {failed} failed", file=sys.stderr)
+    return 1 if failed else 0
 
 
 if __name__ == "__main__":

@@ -94,6 +94,44 @@ def quality_report(rules: list[tuple[str, DataFrame, str]]) -> DataFrame:
     return out
 
 
+def raw_data_report(raw: dict[str, DataFrame]) -> DataFrame:
+    """``rule_id, failures, status`` of the raw tables' rules, with one scan per table.
+
+    Rules on rows, on repeated ids and on missing parents are counted together: each
+    table is summed per id, and child tables meet their parents' ids in one join.
+    """
+    def other_than(column: str, values: list[str]) -> Column:
+        return F.collect_set(F.when(~F.col(column).isin(values), F.col(column)))
+
+    def rows(counts: DataFrame, rules: list[tuple[str, Column, str]]) -> DataFrame:
+        found = counts.agg(*[F.coalesce(failures, F.lit(0)).cast("long").alias(f"r{i}") for i, (_, failures, _) in enumerate(rules)])
+        return found.select(F.inline(F.array(*[F.struct(
+            F.lit(rule).alias("rule_id"), F.col(f"r{i}").alias("failures"), rule_status(F.col(f"r{i}"), F.lit(severity)).alias("status"))
+            for i, (rule, _, severity) in enumerate(rules)])))
+
+    def values(sets: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(sets))))
+
+    customers = raw["raw_customers"].groupBy("customer_id").agg(
+        F.count("customer_id").alias("n"), F.count_if(F.col("customer_segment").isNull()).alias("no_segment"))
+    subs = raw["raw_subscriptions"].groupBy(SUB).agg(F.count_if(F.col("start_at").isNull()).alias("no_start"))
+    events = raw["raw_subscription_events"].groupBy(SUB).agg(other_than("event_type", ACCEPTED_EVENT_TYPES).alias("types"))
+    invoices = raw["raw_invoices"].groupBy("invoice_id").agg(
+        other_than("status", ["paid", "uncollectible"]).alias("statuses"),
+        F.count_if((F.col("status") == "paid") & (F.col("paid_at") < F.col("issued_at"))).alias("paid_early"))
+    lines = raw["raw_invoice_lines"].groupBy("invoice_id").agg(F.count("*").alias("lines"))
+    orphan = F.count_if(F.col("types").isNotNull() & F.col("no_start").isNull() & F.col(SUB).isNotNull())
+    return rows(customers, [
+        ("customers_id_unique", F.count_if(F.col("n") > 1), "error"), ("segment_not_null", F.sum("no_segment"), "warn"),
+    ]).unionByName(rows(events.join(subs, SUB, "full"), [
+        ("subs_start_not_null", F.sum("no_start"), "error"), ("event_type_accepted", values("types"), "error"),
+        ("events_sub_fk", orphan, "error"),
+    ])).unionByName(rows(lines.join(invoices, "invoice_id", "full"), [
+        ("lines_invoice_fk", F.count_if(F.col("lines").isNotNull() & F.col("paid_early").isNull() & F.col("invoice_id").isNotNull()), "error"),
+        ("invoice_status_accepted", values("statuses"), "error"), ("paid_after_issue", F.sum("paid_early"), "warn"),
+    ]))
+
+
 # ------------------------------------------------------------------ invoice audits
 
 def audit_invoice_totals(invoices: DataFrame, lines: DataFrame, tol: float = 0.01) -> DataFrame:

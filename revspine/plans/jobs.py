@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspine.operators import accounting, billing, metrics, quality, revenue
-from revspine.plans import build
+from revspine.plans import build, release
 from revspine.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from revspine.schemas import RAW_TABLES
 from revspine.session import new_output_dir, prepare_session
@@ -27,6 +27,9 @@ PERIOD_START = dt.date(2025, 1, 1)
 PERIOD_END = dt.date(2025, 12, 31)
 LATE_CUTOFF = "2025-12-01 00:00:00"
 
+# Rows of a job's result that make its run a failed one.
+FAILURES = {"run_warehouse_tests": "status = 'error'", "quality_report": "status = 'error'", "release_marts": "not released"}
+
 
 def _wh(spark: SparkSession, data_dir: str, **kw) -> Warehouse:
     return Warehouse.from_path(spark, data_dir, **kw)
@@ -399,23 +402,7 @@ def check_expression(spark, data_dir):
 
 def quality_report(spark, data_dir):
     """One pass/warn/error row per raw-data rule."""
-    r = {t: _raw(spark, data_dir, t) for t in RAW_TABLES if t != "raw_plans"}
-    rules = [
-        ("subs_start_not_null", quality.check_not_null(r["raw_subscriptions"], "start_at"), "error"),
-        ("customers_id_unique", quality.check_unique(r["raw_customers"], "customer_id"), "error"),
-        ("event_type_accepted", quality.check_accepted_values(r["raw_subscription_events"], "event_type",
-                                                              quality.ACCEPTED_EVENT_TYPES), "error"),
-        ("events_sub_fk", quality.check_relationship(r["raw_subscription_events"], "subscription_id",
-                                                     r["raw_subscriptions"], "subscription_id"), "error"),
-        ("lines_invoice_fk", quality.check_relationship(r["raw_invoice_lines"], "invoice_id",
-                                                        r["raw_invoices"], "invoice_id"), "error"),
-        ("invoice_status_accepted", quality.check_accepted_values(r["raw_invoices"], "status",
-                                                                  ["paid", "uncollectible"]), "error"),
-        ("paid_after_issue", quality.check_expression(r["raw_invoices"], "paid_at >= issued_at",
-                                                      "status = 'paid'"), "warn"),
-        ("segment_not_null", quality.check_not_null(r["raw_customers"], "customer_segment"), "warn"),
-    ]
-    return quality.quality_report(rules)
+    return quality.raw_data_report({t: _raw(spark, data_dir, t) for t in RAW_TABLES if t != "raw_plans"})
 
 
 def audit_invoice_totals(spark, data_dir, tol=0.01):
@@ -508,6 +495,12 @@ def build_warehouse(spark, data_dir):
     return build.build_warehouse(wh, new_output_dir(spark, "warehouse"))
 
 
+def release_marts(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Build and test new versions of the marts; readers get those that pass."""
+    wh = _wh(spark, data_dir, as_of=as_of, checkpoint_runs=True)
+    return release.release_marts(wh, new_output_dir(spark, "release"))
+
+
 def run_warehouse_tests(spark, data_dir):
     """Run every declared data test and audit."""
     return build.run_warehouse_tests(_wh(spark, data_dir, checkpoint_runs=True), new_output_dir(spark, "warehouse-tests"))

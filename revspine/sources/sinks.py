@@ -4,46 +4,59 @@ from __future__ import annotations
 
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revspine.sources.raw import CSV_WRITE_OPTIONS
 
 
-def write_version(df: DataFrame, location: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write a new version of a table to a folder of its own under ``location`` and return the folder."""
+class Version(NamedTuple):
+    """One written version of a table: its folder, its columns, and those of them that name subfolders."""
+
+    path: str
+    schema: T.StructType
+    folders: tuple[str, ...]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path)
+
+
+def write_version(df: DataFrame, location: str, folders: tuple[str, ...] = ()) -> Version:
+    """Write a new version of a table to a folder of its own under ``location``."""
     path = os.path.join(location, f"version-{uuid.uuid4().hex[:12]}")
-    df.write.partitionBy(*partition_by).parquet(path)
-    return path
+    df.write.partitionBy(*folders).parquet(path)
+    fields = sorted(df.schema.fields, key=lambda f: f.name in folders)
+    return Version(path, T.StructType([T.StructField(f.name, f.dataType) for f in fields]), folders)
 
 
-def switch_table(spark: SparkSession, name: str, path: str, partition_by: tuple[str, ...] = (),
-                 comments: dict[str, str] | None = None) -> None:
-    """Let readers of the table ``name`` read the version in ``path`` from now on.
+def switch_table(spark: SparkSession, name: str, version: Version, comments: dict[str, str] | None = None) -> None:
+    """Let readers of the table ``name`` read ``version`` from now on.
 
     A table with the same columns only gets another location, in one step of the
     catalogue: it is never missing, and queries under way finish on the version
     they started with. A new table, or one with other columns or descriptions, is created.
     """
     texts = comments or {}
-    columns = [(f.name, f.dataType.simpleString(), texts.get(f.name)) for f in spark.read.parquet(path).schema]
+    columns = [(f.name, f.dataType.simpleString(), texts.get(f.name)) for f in version.schema]
     if spark.catalog.tableExists(name):
         if [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in spark.table(name).schema] == columns:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version.path}'")
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
     quoted = [f"`{c}` {kind}" + (" COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" if text else "")
               for c, kind, text in columns]
-    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    parts = f"PARTITIONED BY ({', '.join(version.folders)})" if version.folders else ""
     # Partitions are found in the folder itself, so that a change of location is a change of all of them.
     setting = "spark.sql.hive.manageFilesourcePartitions"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "false")
     try:
-        spark.sql(f"CREATE TABLE {name} ({', '.join(quoted)}) USING parquet {parts} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {name} ({', '.join(quoted)}) USING parquet {parts} LOCATION '{version.path}'")
     finally:
         spark.conf.set(setting, before)
 
@@ -57,8 +70,8 @@ def refresh_raw_tables(spark: SparkSession, tables: dict[str, DataFrame], namesp
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     written = {table: write_version(df, os.path.join(location, table)) for table, df in tables.items()}
-    for table, path in written.items():
-        switch_table(spark, f"{namespace}.{table}", path)
+    for table, version in written.items():
+        switch_table(spark, f"{namespace}.{table}", version)
     return {table: f"{namespace}.{table}" for table in tables}
 
 
@@ -119,19 +132,13 @@ def publish_layers(spark: SparkSession, models: dict[str, tuple[str, DataFrame]]
     marts = {name: write_mart(df, name, out_dir) for name, (layer, df) in models.items() if layer == "marts"}
     for name, (_, df) in models.items():
         if name in marts:
-            switch_mart(spark, f"{namespace}.{name}", marts[name])
+            switch_table(spark, f"{namespace}.{name}", marts[name])
         else:
             df.createOrReplaceTempView(name)
     return {name: f"{namespace}.{name}" if name in marts else name for name in models}
 
 
-def write_mart(df: DataFrame, name: str, out_dir: str) -> str:
-    """Write a new version of a mart under ``out_dir`` and return its folder; the daily fact is divided by months."""
+def write_mart(df: DataFrame, name: str, out_dir: str) -> Version:
+    """Write a new version of a mart under ``out_dir``; the daily fact is divided by months and parts."""
     daily = "part" in df.columns
     return write_version(by_month(df) if daily else df, os.path.join(out_dir, name), FACT_FOLDERS if daily else ())
-
-
-def switch_mart(spark: SparkSession, table: str, path: str, comments: dict[str, str] | None = None) -> None:
-    """Let readers of a mart's table read the version in ``path``."""
-    daily = "part" in spark.read.parquet(path).columns
-    switch_table(spark, table, path, FACT_FOLDERS if daily else (), comments)

@@ -81,14 +81,14 @@ def test_a_table_keeps_its_rows_until_the_new_version_is_written(spark, scratch_
     """The second replacement fails while it writes; readers never notice."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS swap LOCATION '{scratch_dir}'")
     old = spark.range(10).selectExpr("id", "cast(id % 2 as string) as month", "'0-of-1' as part")
-    sinks.switch_mart(spark, "swap.t", sinks.write_version(old, scratch_dir, sinks.FACT_FOLDERS), {"id": "The row's 'number'"})
+    sinks.switch_table(spark, "swap.t", sinks.write_version(old, scratch_dir, sinks.FACT_FOLDERS), {"id": "The row's 'number'"})
     reading = spark.table("swap.t")
     assert reading.count() == 10 and reading.schema["id"].metadata["comment"] == "The row's 'number'"
     with pytest.raises(Exception, match="made to fail"):
         sinks.refresh_raw_tables(spark, {"t": old.selectExpr("id", "raise_error('made to fail') as month")}, "swap", scratch_dir)
     assert spark.table("swap.t").count() == 10
     new = spark.range(25).selectExpr("id", "cast(id % 3 as string) as month", "'0-of-1' as part")
-    sinks.switch_mart(spark, "swap.t", sinks.write_version(new, scratch_dir, sinks.FACT_FOLDERS), {"id": "The row's 'number'"})
+    sinks.switch_table(spark, "swap.t", sinks.write_version(new, scratch_dir, sinks.FACT_FOLDERS), {"id": "The row's 'number'"})
     assert spark.table("swap.t").count() == 25 and spark.table("swap.t").where("month = '2'").count() == 8
     assert reading.count() == 10
 
