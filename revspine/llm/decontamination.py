@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from revspine.llm.texts import struct, text_udf
 
-# Test sets hold megabytes of text. The windows travel to every executor, so
-# their size is checked, and a larger set is refused instead of shipped.
-MAX_BENCHMARK_CHARS = 64_000_000
+# The windows travel to every Python worker, whose automaton takes some 400 MB for
+# a million characters of test items. A larger set is refused instead of shipped.
+MAX_BENCHMARK_CHARS = 4_000_000
 
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))

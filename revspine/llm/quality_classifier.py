@@ -108,7 +108,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = MAX_FITTE
         passages, first = encode_passages(texts)
         return pa.array([passages[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
 
-    rows = documents.join(F.broadcast(chosen), "doc_id").select(
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "label", text_udf(encode, "binary")("text").alias("passages")).toPandas().sort_values("doc_id")
     bags = [np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in rows["passages"]]
     return fit(bags, rows["label"].to_numpy(np.float64))

@@ -2,8 +2,8 @@
 
 Every document is measured once. Mergeable KLL quantile sketches per language
 and source summarise each measure; the sketches of a language's sources merge
-into one for the language, and all into one for the corpus, so that small
-groups borrow the next wider threshold. Documents far above the usual range of
+into one for the language, and all into one for the corpus, and every threshold
+leans on the next wider one, the more so the fewer documents it rests on. Documents far above the usual range of
 their own group are dropped by a join with the thresholds. Everything is
 Spark SQL.
 """
@@ -31,7 +31,8 @@ MEASURES = {
 }
 USUAL = 0.75
 SPREADS = 4.0
-MIN_GROUP = 200
+# The next wider group counts like so many documents of the group's own.
+BORROWED = 200
 
 
 def repeated_words(words: Column) -> Column:
@@ -79,29 +80,32 @@ def thresholds(stats: DataFrame) -> DataFrame:
     """Per language and source, the highest usual value of each measure.
 
     That is the median plus four times the distance to the upper quartile, or
-    plus the measure's least excess if that is more. Groups of fewer than 200
-    documents take the threshold of their language, small languages that of
-    the corpus. Null languages and sources are groups of their own.
+    plus the measure's least excess if that is more. A group of ``n`` documents
+    gives its own value the weight ``n / (n + 200)`` and its language's the rest; the
+    language leans on the corpus likewise, so no verdict jumps at a fixed size. Null
+    languages and sources are groups of their own.
     """
     groups = stats.where("n_words > 0").groupBy("lang", "source").agg(*[
         F.kll_sketch_agg_double(F.expr(value).cast("double")).alias(name) for name, (value, _) in MEASURES.items()])
     merge = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
     languages = groups.groupBy("lang").agg(*merge)
-    corpus = languages.agg(*merge)
 
     def limits(sketches: DataFrame, prefix: str, *keys: str) -> DataFrame:
         def limit(name: str, excess: float) -> Column:
             middle, usual = [F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, USUAL)]
             return middle + F.greatest(SPREADS * (usual - middle), F.lit(excess))
-        enough = F.kll_sketch_get_n_double(next(iter(MEASURES))) >= (MIN_GROUP if keys else 1)
-        return sketches.select(*[F.col(k).alias(f"{prefix}{k}") for k in keys], *[
-            F.when(enough, limit(name, excess)).alias(f"{prefix}{name}") for name, (_, excess) in MEASURES.items()])
+        size = F.kll_sketch_get_n_double(next(iter(MEASURES)))
+        return sketches.select(*[F.col(k).alias(f"{prefix}{k}") for k in keys], (size / (size + BORROWED)).alias(f"{prefix}weight"), *[
+            F.when(size > 0, limit(name, excess)).alias(f"{prefix}{name}") for name, (_, excess) in MEASURES.items()])
 
-    whole = limits(corpus, "all_").first()
+    def leaning(prefix: str, name: str, wider: Column) -> Column:
+        return F.col(f"{prefix}weight") * F.col(f"{prefix}{name}") + (1 - F.col(f"{prefix}weight")) * wider
+
+    whole = limits(languages.agg(*merge), "all_").first()
     own, wide = limits(groups, "own_", "lang", "source"), limits(languages, "lang_", "lang")
-    return own.join(wide, F.col("own_lang").eqNullSafe(F.col("lang_lang")), "left").select(
+    return own.join(wide, F.col("own_lang").eqNullSafe(F.col("lang_lang"))).select(
         F.col("own_lang").alias("for_lang"), F.col("own_source").alias("for_source"),
-        *[F.coalesce(f"own_{name}", f"lang_{name}", F.lit(whole[f"all_{name}"])).alias(f"max_{name}")
+        *[leaning("own_", name, leaning("lang_", name, F.lit(whole[f"all_{name}"]).cast("double"))).alias(f"max_{name}")
           for name in MEASURES])
 
 

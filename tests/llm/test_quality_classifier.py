@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 from corpora import ODD, corpus, prose
+from pyspark.sql import functions as F
 
 from revspine.llm import quality_classifier as qc
 
@@ -29,7 +30,7 @@ def test_gradients_equal_finite_differences():
 
 def test_one_bad_passage_spoils_a_document(spark):
     texts = [prose(i, 200) + (" #%$| **&& #%$| **&&" * 12 if i % 3 == 0 else "") + prose(i + 1, 100) for i in range(300)]
-    documents = corpus(spark, texts)
+    documents = corpus(spark, texts).withColumn("label", F.lit("a column of the caller's"))
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)] + [(None, 1), (5, None)], "doc_id long, quality int")
     model = qc.learn_quality(documents, labels)
     rows = documents.where("doc_id >= 200").select("doc_id", qc.quality("text", model).alias("score")).collect()

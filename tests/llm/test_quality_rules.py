@@ -4,7 +4,7 @@ import re
 
 from corpora import ODD, corpus, prose
 
-from revspine.llm.quality_rules import apply_rules
+from revspine.llm.quality_rules import apply_rules, thresholds
 
 
 def counted(text: str | None) -> tuple:
@@ -42,5 +42,18 @@ def test_thresholds_follow_the_group(spark):
     assert sum(rows[i] for i in range(n + 1, 2 * n + 1)) >= 0.98 * n
 
 
+def test_thresholds_move_gradually_with_a_group_size(spark):
+    """One document more changes a threshold a little at every size."""
+    def limit(n: int) -> float:
+        rows = [("en", "wide", 100, 400, 0, 0, 0)] * 2000 + [("en", "own", 100, 900, 0, 0, 0)] * n
+        found = thresholds(spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, "
+                                                       "n_dup_lines long, n_repeat_words long"))
+        return found.where("for_source = 'own'").first()["max_word_length"]
+
+    few, less, more, many = [limit(n) for n in (1, 199, 200, 500)]
+    assert 7 < few < less < more < many < 12
+    assert more - less < 0.02
+
+
 def test_no_documents(spark):
     assert apply_rules(corpus(spark, ["x"]).limit(0)).count() == 0
