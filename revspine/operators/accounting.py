@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revspine.functions.columns import money, month_start
 from revspine.functions.intervals import lookup_containing
+from revspine.operators.temporal import _date
 from revspine.schemas import MONEY
 
 SUB = "subscription_id"
@@ -81,3 +82,39 @@ def revenue_by_month(paid: DataFrame, schedule: DataFrame) -> DataFrame:
     return calendar.join(sums, "month", "left").select(
         "month", billed.alias("billed_amount"), earned.alias("recognized_amount")).withColumn(
         "deferred_balance", F.sum(F.col("billed_amount") - F.col("recognized_amount")).over(so_far).cast(MONEY))
+
+
+# Days from issue at which an unpaid invoice moves on to the next column.
+AGE_COLUMNS = {"due_0_30": 0, "due_31_60": 31, "due_61_90": 61, "due_over_90": 91}
+
+
+def receivables_aging(invoices: DataFrame, as_of) -> DataFrame:
+    """What each customer owes at every month's end (``as_of`` in its own month), by days since issue.
+
+    Paid invoices without a payment time count as paid at issue; uncollectible ones
+    are written off. An invoice changes its customer's balances only when it is issued,
+    grows into the next age or is paid. These changes are summed per customer and month
+    before they move, and running totals give the balances, so an invoice that stays
+    unpaid for years costs no row per month until the result itself.
+    """
+    as_of, status = F.lit(_date(as_of)), F.col("invoice_status")
+    written_off = (status == "uncollectible") | ((status == "paid") & F.col("paid_at").isNull())
+    issued, paid = F.to_date("issued_at"), F.to_date("paid_at")
+    reached = [F.least(F.date_add(issued, days), paid) for days in AGE_COLUMNS.values()] + [paid]
+
+    def change(day, column, sign):
+        amounts = [(F.col("total_amount") * (sign if c == column else 0)).cast(MONEY).alias(c) for c in AGE_COLUMNS]
+        return F.struct(day.alias("day"), F.lit(sign).cast("long").alias("unpaid_invoices"), *amounts)
+
+    changes = [change(day, column, sign) for column, since, until in zip(AGE_COLUMNS, reached, reached[1:])
+               for day, sign in ((since, 1), (until, -1))]
+    totals = ["unpaid_invoices", *AGE_COLUMNS]
+    monthly = invoices.where(~F.coalesce(written_off, F.lit(False))).select("customer_id", F.inline(F.array(*changes))).where(
+        F.col("day") <= as_of).groupBy("customer_id", month_start("day").alias("month")).agg(*[F.sum(c).alias(c) for c in totals])
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), month_start(as_of))
+    balances = monthly.select("customer_id", "month", last.alias("last"), *[F.sum(c).over(so_far).alias(c) for c in totals])
+    return balances.where("unpaid_invoices > 0").select(
+        F.explode(F.sequence("month", "last", F.expr("interval 1 month"))).alias("month"), "customer_id", "unpaid_invoices",
+        *[F.col(c).cast(MONEY).alias(c) for c in AGE_COLUMNS], sum(F.col(c) for c in AGE_COLUMNS).cast(MONEY).alias("total_due"))

@@ -720,6 +720,91 @@ FROM FACT f JOIN W w ON w.subscription_id = f.subscription_id AND f.date_day >=
   AND (w.close_day IS NULL OR f.date_day < w.close_day)
 WHERE f.mrr > 0"""
 
+RECEIVABLES_AGING = """
+WITH I AS (
+  SELECT customer_id, total_amount, CAST(issued_at AT TIME ZONE 'UTC' AS DATE) AS issued,
+         CAST(paid_at AT TIME ZONE 'UTC' AS DATE) AS paid
+  FROM raw_invoices WHERE status <> 'uncollectible' AND NOT (status = 'paid' AND paid_at IS NULL)),
+M AS (
+  SELECT CAST(g.generate_series AS DATE) AS month, least(last_day(g.generate_series), DATE '2025-12-31') AS closing
+  FROM (SELECT date_trunc('month', min(issued)) AS lo FROM I), generate_series(CAST(lo AS TIMESTAMP), TIMESTAMP '2025-12-31', INTERVAL 1 MONTH) AS g),
+D AS (
+  SELECT month, customer_id, total_amount AS a, closing - issued AS age
+  FROM M JOIN I ON issued <= closing AND (paid IS NULL OR paid > closing))
+SELECT month, customer_id, count(*) AS unpaid_invoices,
+       coalesce(sum(a) FILTER (age <= 30), 0) AS due_0_30, coalesce(sum(a) FILTER (age BETWEEN 31 AND 60), 0) AS due_31_60,
+       coalesce(sum(a) FILTER (age BETWEEN 61 AND 90), 0) AS due_61_90, coalesce(sum(a) FILTER (age > 90), 0) AS due_over_90,
+       sum(a) AS total_due
+FROM D GROUP BY 1, 2"""
+
+SUBSCRIPTION_SURVIVAL = _CTES + """,
+L AS (
+  SELECT g.plan_id, c.start_date,
+         (SELECT min(x.d) FROM (SELECT subscription_id, d FROM EV WHERE event_type IN ('canceled', 'churned')
+                                UNION ALL SELECT subscription_id, cancel_date FROM COV) x
+          WHERE x.subscription_id = c.subscription_id AND x.d BETWEEN c.start_date AND DATE '2025-12-31') AS ended_on
+  FROM COV c LEFT JOIN PSEG g ON g.subscription_id = c.subscription_id AND g.plan_start_date <= c.start_date
+    AND (g.plan_end_date IS NULL OR c.start_date < g.plan_end_date)
+  WHERE c.start_date <= DATE '2025-12-31'),
+A AS (SELECT plan_id, coalesce(ended_on, DATE '2025-12-31') - start_date AS age_days, ended_on IS NOT NULL AS has_ended FROM L),
+K AS (
+  SELECT plan_id, age_days, count(*) AS ended,
+         (SELECT count(*) FROM A b WHERE b.plan_id IS NOT DISTINCT FROM a.plan_id AND b.age_days >= a.age_days) AS at_risk
+  FROM A a WHERE has_ended GROUP BY 1, 2)
+SELECT plan_id, age_days, at_risk, ended,
+       (SELECT product(1 - j.ended / j.at_risk) FROM K j
+        WHERE j.plan_id IS NOT DISTINCT FROM k.plan_id AND j.age_days <= k.age_days) AS survival
+FROM K k"""
+
+COMMITTED_MRR_OUTLOOK = _CTES + """,
+H AS (
+  SELECT f.subscription_id, f.mrr, greatest(DATE '2026-01-01', least(
+           coalesce(c.cancel_date, DATE '9999-01-01'), CASE WHEN c.auto_renew THEN DATE '9999-01-01'
+           ELSE coalesce(c.current_period_end, DATE '9999-01-01') END)) AS end_day
+  FROM FACT f JOIN COV c ON c.subscription_id = f.subscription_id WHERE f.date_day = DATE '2025-12-31' AND f.mrr > 0),
+MS AS (
+  SELECT CAST(g.generate_series AS DATE) AS month, last_day(g.generate_series) AS closing
+  FROM generate_series(TIMESTAMP '2025-12-01', TIMESTAMP '2026-12-01', INTERVAL 1 MONTH) AS g),
+V AS (
+  SELECT m.month, h.subscription_id, h.end_day <= m.closing AS is_over,
+         CASE WHEN h.end_day <= m.closing THEN 0 WHEN count(g.plan_start_date) = 0 THEN h.mrr
+              ELSE greatest(coalesce(arg_max(coalesce(p.mrr_equivalent, 0), g.plan_start_date), 0), 0) END AS mrr
+  FROM MS m CROSS JOIN H h
+  LEFT JOIN PSEG g ON g.subscription_id = h.subscription_id AND g.plan_start_date > DATE '2025-12-31' AND g.plan_start_date <= m.closing
+  LEFT JOIN PL p ON p.plan_id = g.plan_id
+  GROUP BY m.month, h.subscription_id, h.end_day, m.closing, h.mrr),
+C AS (
+  SELECT month, is_over, mrr, lag(mrr) OVER (PARTITION BY subscription_id ORDER BY month) AS opening FROM V)
+SELECT m.month, coalesce(sum(opening), 0) AS opening_mrr, coalesce(-sum(opening) FILTER (is_over), 0) AS ended_mrr,
+       coalesce(sum(mrr - opening) FILTER (NOT is_over), 0) AS plan_change_mrr, coalesce(sum(mrr), 0) AS committed_mrr
+FROM MS m LEFT JOIN C c ON c.month = m.month WHERE m.month > DATE '2025-12-31' GROUP BY 1"""
+
+CLOSE_MONTHS = _CTES + """,
+X AS (SELECT *, coalesce(CAST(occurred_at AS DATE), effective_date) AS recorded FROM EV WHERE d IS NOT NULL),
+MS AS (
+  SELECT CAST(g.generate_series AS DATE) AS month, last_day(g.generate_series) AS closing
+  FROM (SELECT date_trunc('month', min(d)) AS lo FROM X), generate_series(CAST(lo AS TIMESTAMP), TIMESTAMP '2025-12-31', INTERVAL 1 MONTH) AS g),
+BOOKS AS (SELECT unnest(['closed', 'restated']) AS book),
+SEEN AS (
+  SELECT m.month, b.book, x.* FROM MS m CROSS JOIN BOOKS b JOIN X x ON x.d <= m.closing AND (b.book = 'restated' OR x.recorded <= m.closing)),
+LS AS (
+  SELECT month, book, subscription_id, event_type FROM SEEN
+  QUALIFY row_number() OVER (PARTITION BY month, book, subscription_id ORDER BY d DESC, event_id DESC) = 1),
+LP AS (
+  SELECT month, book, subscription_id, new_plan_id FROM SEEN WHERE event_type IN ('created', 'plan_changed') AND new_plan_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY month, book, subscription_id ORDER BY d DESC, occurred_at DESC NULLS LAST, event_id DESC) = 1),
+W AS (
+  SELECT s.month, s.subscription_id, s.book,
+         CASE WHEN s.event_type IN ('canceled', 'churned', 'paused', 'payment_failed') THEN 0
+              ELSE greatest(coalesce(pl.mrr_equivalent, 0), 0) END AS mrr
+  FROM LS s LEFT JOIN LP p USING (month, book, subscription_id) LEFT JOIN PL pl ON pl.plan_id = p.new_plan_id),
+Y AS (
+  SELECT month, subscription_id, coalesce(sum(mrr) FILTER (book = 'closed'), 0) AS c, coalesce(sum(mrr) FILTER (book = 'restated'), 0) AS r
+  FROM W GROUP BY 1, 2)
+SELECT m.month, coalesce(sum(c), 0) AS closed_mrr, coalesce(sum(r), 0) AS restated_mrr, coalesce(sum(r - c), 0) AS restatement,
+       count(*) FILTER (c <> r) AS restated_subscriptions
+FROM MS m LEFT JOIN Y y ON y.month = m.month GROUP BY 1"""
+
 ORACLE_SQL: dict[str, str] = {
     "stage_customers": STAGE_CUSTOMERS,
     "stage_plans": STAGE_PLANS,
@@ -799,4 +884,8 @@ ORACLE_SQL: dict[str, str] = {
     "merge_late_events": FCT_MRR_DAILY,
     "stream_event_ingest": STAGE_EVENTS,
     "stream_current_state": CURRENT_STATE,
+    "receivables_aging": RECEIVABLES_AGING,
+    "subscription_survival": SUBSCRIPTION_SURVIVAL,
+    "committed_mrr_outlook": COMMITTED_MRR_OUTLOOK,
+    "close_months": CLOSE_MONTHS,
 }

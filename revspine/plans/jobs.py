@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspine.operators import accounting, billing, metrics, quality, revenue
-from revspine.plans import build, release
+from revspine.operators import accounting, billing, metrics, outlook, quality, revenue
+from revspine.plans import build, catalog, closing, release
 from revspine.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from revspine.schemas import RAW_TABLES
 from revspine.session import new_output_dir, prepare_session
@@ -597,3 +597,34 @@ def audit_snapshot_state(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Subscriptions whose snapshot disagrees with their own events."""
     wh = _wh(spark, data_dir)
     return quality.audit_snapshot_state(wh.stg_subscriptions, billing.current_state(wh.delivered_events, as_of))
+
+
+def receivables_aging(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """What each customer owed at every month's end, by age of the unpaid invoices."""
+    return accounting.receivables_aging(_wh(spark, data_dir).stg_invoices, as_of)
+
+
+def subscription_survival(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Survival curves of subscriptions by first plan."""
+    wh = _wh(spark, data_dir, as_of=as_of)
+    return outlook.subscription_survival(wh.coverage_periods, wh.plan_segments, wh.delivered_events, as_of)
+
+
+def committed_mrr_outlook(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """MRR of the next twelve months from scheduled plan changes, cancellations and ending terms."""
+    wh = _wh(spark, data_dir, as_of=as_of)
+    return outlook.committed_mrr_outlook(wh.fct_mrr_runs, wh.coverage_periods, wh.plan_segments, wh.stg_plans, as_of)
+
+
+def close_months(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Close the MRR books of all months that are over and report how later entries restate them."""
+    wh = _wh(spark, data_dir)
+    events, plans = wh.delivered_events, wh.stg_plans
+    closed = closing.close_books(spark, new_output_dir(spark, "closed-books"), events, plans, as_of)
+    return closing.restatements(closed, events, plans, as_of)
+
+
+def publish_catalog(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Publish all models in the catalogue and list their columns as a later session finds them."""
+    catalog.publish_catalog(_wh(spark, data_dir, as_of=as_of, checkpoint_runs=True), new_output_dir(spark, "catalog"))
+    return catalog.describe_catalog(spark.newSession())

@@ -15,7 +15,8 @@ JOBS = sorted(name for name, fn in vars(jobs).items()
 
 # Jobs that report on the calendar or on tables and rules, so they have rows even without data.
 ALWAYS_ROWS = {"date_spine", "dim_date", "mrr_trend", "quality_report", "ingest_raw_tables", "export_raw_csv",
-               "build_star_schema", "build_warehouse", "release_marts", "run_warehouse_tests"}
+               "build_star_schema", "build_warehouse", "release_marts", "run_warehouse_tests", "committed_mrr_outlook",
+               "publish_catalog"}
 
 
 @pytest.fixture(scope="module")
