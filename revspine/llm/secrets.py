@@ -12,6 +12,8 @@ all distinct tokens of the corpus (Benjamini-Hochberg). Everything is Spark SQL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -42,6 +44,27 @@ FALSE_DISCOVERY_RATE = 0.05
 BINS_PER_E = 8
 
 
+def fold(items: Column, begin: Column, empty: Column, run_block: Callable[[Column, Column, Column], Column]) -> Column:
+    """Run through ``items`` with a position ``at`` and a growing result ``out``; returns ``out``.
+
+    Each step copies the result so far. So the items are taken in blocks of about the root of
+    their number, whose results are joined: a text with very many matches takes little
+    more time for each. ``run_block(state, block, origin)`` takes one block
+    further from the position ``origin``.
+    """
+    state = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
+
+    def run(all_items: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(all_items))), F.lit(1)).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(all_items) / width).cast("int")),
+                             lambda i: F.slice(all_items, i * width + 1, width))
+        return F.aggregate(blocks, state(begin, empty), lambda acc, block: let(
+            run_block(state(acc["at"], empty), block, acc["at"]),
+            lambda own: state(own["at"], F.concat(acc["out"], own["out"]))), lambda acc: acc["out"])
+
+    return let(items, run)
+
+
 def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Leftmost non-overlapping matches as an array of ``(start, end, kind, token)`` in code points.
 
@@ -51,18 +74,16 @@ def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0)
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,kind:string,"
-                                                  "token:string>>)").alias("found"))
+    none = F.expr("cast(array() as array<struct<start:int,end:int,kind:string,token:string>>)")
 
     def step(acc: Column, x: Column) -> Column:
         begin = acc["at"] + F.length(x["gap"])
         end = begin + F.coalesce(F.length(x["hit"]), F.lit(0))
         one = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["hit"].alias("token"))
-        return F.struct(end.alias("at"), F.when(F.length(x["part"]) >= least, F.concat(acc["found"], F.array(one)))
-                        .otherwise(acc["found"]).alias("found"))
+        return F.struct(end.alias("at"), F.when(F.length(x["part"]) >= least, F.concat(acc["out"], F.array(one)))
+                        .otherwise(acc["out"]).alias("out"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda acc: acc["found"])).otherwise(
-        start["found"])
+    return F.when(text.rlike(pattern), fold(parts, F.lit(0), none, lambda start, block, _: F.aggregate(block, start, step))).otherwise(none)
 
 
 def upper_tail(z: Column) -> Column:
@@ -155,16 +176,21 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]", rate: float = FAL
     Overlapping secrets give one mask. Texts without secrets, null included, stay as they are.
     """
     text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(acc: Column, x: Column) -> Column:
-        begin = F.greatest(x["start"], acc["at"])
-        gap = F.when(x["start"] >= acc["at"], F.concat(text.substr(acc["at"] + 1, begin - acc["at"]), F.lit(mask)))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"),
-                        F.concat(acc["out"], F.coalesce(gap, F.lit(""))).alias("out"))
+    def block_masked(start: Column, block: Column, origin: Column) -> Column:
+        """One block's secrets, cut from the block's own part of the text."""
+        end = F.greatest(F.array_max(F.transform(block, lambda x: x["end"])), origin)
+
+        def step(own: Column, acc: Column, x: Column) -> Column:
+            gap = F.when(x["start"] >= acc["at"], F.concat(
+                own.substr(acc["at"] - origin + 1, x["start"] - acc["at"]), F.lit(mask)))
+            return F.struct(F.greatest(acc["at"], x["end"]).alias("at"),
+                            F.concat(acc["out"], F.coalesce(gap, F.lit(""))).alias("out"))
+
+        return let(text.substr(origin + 1, end - origin), lambda own: F.aggregate(block, start, lambda acc, x: step(own, acc, x)))
 
     def masked(found: Column) -> Column:
-        return F.when(F.size(found) == 0, text).otherwise(F.aggregate(found, start, step, lambda acc: F.concat(
-            acc["out"], text.substr(acc["at"] + 1, F.length(text)))))
+        rest = text.substr(F.array_max(F.transform(found, lambda x: x["end"])) + 1, F.length(text))
+        return F.when(F.size(found) == 0, text).otherwise(F.concat(fold(found, F.lit(0), F.lit(""), block_masked), rest))
 
     return documents.withColumn("text", let(secret_spans("text", discovery_cutoff(documents, rate)), masked))

@@ -49,3 +49,13 @@ def test_masking_keeps_every_row_and_column(spark):
     assert [r["text"] for r in masked.orderBy("doc_id").collect()] == [
         None, "", 'x [secret]" y [secret]', prose(1, 30), "[secret]"]
     assert find_secrets(documents.limit(0)).count() == 0
+
+
+def test_very_many_secrets_in_one_text(spark):
+    """20,000 secrets, some of them overlapping another kind."""
+    parts = [f"secret=abcdefg{i:06d} and 😀 " if i % 3 else f"token={i:032x} or " for i in range(20_000)]
+    documents = corpus(spark, ["".join(parts), "".join(parts[:10])])
+    found = {r["doc_id"]: [tuple(s) for s in r["secrets"]] for r in find_secrets(documents).collect()}
+    assert [f for f in found[0] if f[2] != "random"] == [(a, b, k) for a, b, k in fixed("".join(parts))]
+    want = ["[secret] and 😀 " if i % 3 else "[secret] or " for i in range(len(parts))]
+    assert [r["text"] for r in mask_secrets(documents).orderBy("doc_id").collect()] == ["".join(want), "".join(want[:10])]
