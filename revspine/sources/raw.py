@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revspine.schemas import RAW_SCHEMAS, RAW_TABLES
 
+# Stands for null when CSV is read. Exported texts that begin with it get a second one,
+# which reading takes off again, so that no text is mistaken for null.
+NULL_MARK = "\u0001"
+
 # CSV options that make a write/read round trip lossless: nulls are written as
 # unquoted empty fields and read back through a sentinel, empty text stays a
 # quoted "" and comes back as "", blanks are kept, quotes are doubled (RFC 4180),
@@ -26,7 +32,7 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "\u0001",
+    "nullValue": NULL_MARK,
     "emptyValue": "",
     "mode": "FAILFAST",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -76,13 +82,22 @@ def read_raw(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -
     return df.select(*[f.name for f in RAW_SCHEMAS[table].fields])
 
 
+def change_marked(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to every text that begins with the null mark."""
+    return df.select(*[
+        F.when(F.startswith(F.col(f.name), F.lit(NULL_MARK)), change(F.col(f.name))).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType == T.StringType() else F.col(f.name) for f in df.schema.fields])
+
+
 def read_raw_csv(spark: SparkSession, base: str, table: str, infer: bool = False) -> DataFrame:
     """Read one headed CSV table; values that do not parse as declared fail the scan."""
     path = _resolve(base, table, ("", ".csv"))
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if infer:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(RAW_SCHEMAS[table]).csv(path)
+        reader = reader.option("inferSchema", "true")
+    else:
+        reader = reader.schema(RAW_SCHEMAS[table])
+    return change_marked(reader.csv(path), lambda text: F.substr(text, F.lit(2)))
 
 
 def read_raw_tables(spark: SparkSession, base: str, tables=RAW_TABLES, fmt: str = "parquet") -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revspine.sources.raw import CSV_WRITE_OPTIONS
+from revspine.sources.raw import CSV_WRITE_OPTIONS, NULL_MARK, change_marked
 
 
 class Version(NamedTuple):
@@ -80,7 +80,8 @@ def export_csv(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     paths = {}
     for table, df in tables.items():
         path = os.path.join(out_dir, table)
-        df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+        marked = change_marked(df, lambda text: F.concat(F.lit(NULL_MARK), text))
+        marked.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
         paths[table] = path
     return paths
 

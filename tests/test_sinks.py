@@ -26,6 +26,7 @@ def test_csv_round_trip_is_lossless(spark, data_root, scratch_dir):
     tricky = spark.createDataFrame([
         ("X1", "", None, " DE ", None, None),
         ("X2", 'a "quoted", name\nwith break', "Mid-Market", "", None, True),
+        ("X4", "\u0001", "\u0001\u0001 twice", "in \u0001 side", None, None),
         ("X3", "Ünïcødé 名字 \\ back", "smb ", "nl", None, False)], schema)
     raw["raw_customers"] = raw["raw_customers"].unionByName(tricky)
     out = build.export_raw_csv(spark, raw, scratch_dir)
