@@ -166,6 +166,26 @@ def closing_mrr(customer_daily: DataFrame, last_day) -> DataFrame:
         "customer_id", month_start(d).alias("month"), F.col("customer_mrr").alias("closing"))
 
 
+def movements_from_closings(months: DataFrame, last_day) -> DataFrame:
+    """Movements on a gap-free monthly grid from ``customer_id, month, closing`` of the months with a row.
+
+    Each month is followed by the months up to the next one with a row, the last by one
+    month at most, and these close at 0. So no grid has to be built and joined, and
+    all that is moved is one row per customer and month.
+    """
+    w = Window.partitionBy("customer_id").orderBy("month")
+    last_month = F.trunc(F.lit(last_day), "month")
+    until = F.coalesce(F.add_months(F.lead("month").over(w), -1), F.least(F.add_months("month", 1), last_month))
+    before = F.when(F.lag("month").over(w) == F.add_months("month", -1), F.lag("closing").over(w))
+    steps = months.where(F.col("month") <= last_month).select(
+        "customer_id", "closing", F.coalesce(before, _zero()).alias("before"), F.col("month").alias("first"), until.alias("until"))
+    filled = steps.select("*", F.posexplode(F.sequence("first", "until", F.expr("interval 1 month"))).alias("gap", "month"))
+    at = lambda gap, value: F.when(F.col("gap") == gap, F.col(value))
+    return mrr_movements(filled.select(
+        "customer_id", "month", F.coalesce(at(0, "before"), at(1, "closing"), _zero()).alias("mrr_start"),
+        F.coalesce(at(0, "closing"), _zero()).alias("mrr_end")))
+
+
 def mrr_movements_prior_close(customer_daily: DataFrame, last_day=None) -> DataFrame:
     """Movements on a gap-free monthly grid opening at the previous month's close.
 
@@ -179,17 +199,11 @@ def mrr_movements_prior_close(customer_daily: DataFrame, last_day=None) -> DataF
         return customer_daily.sparkSession.createDataFrame(
             [], "customer_id string, month date, mrr_start decimal(18,2), mrr_end decimal(18,2), "
                 "mrr_delta decimal(18,2), movement_type string")
-    last_month = F.trunc(F.lit(last_day), "month")
-    span = customer_daily.groupBy("customer_id").agg(
-        F.min(month_start("date_day")).alias("m0"), F.max(month_start("date_day")).alias("m1"))
-    grid = span.select("customer_id", F.explode(F.sequence(
-        F.col("m0"), F.least(F.add_months("m1", 1), last_month), F.expr("interval 1 month"))).alias("month"))
-    close = closing_mrr(customer_daily, last_day)
-    w = Window.partitionBy("customer_id").orderBy("month")
-    g = grid.join(close, ["customer_id", "month"], "left").select(
-        "customer_id", "month", F.coalesce("closing", _zero()).alias("mrr_end"))
-    g = g.withColumn("mrr_start", F.coalesce(F.lag("mrr_end").over(w), _zero()))
-    return mrr_movements(g.select("customer_id", "month", "mrr_start", "mrr_end"))
+    d = F.col("date_day")
+    closes = d == F.least(F.last_day(d), F.lit(last_day))
+    months = customer_daily.groupBy("customer_id", month_start(d).alias("month")).agg(
+        F.coalesce(F.max(F.when(closes, F.col("customer_mrr"))), _zero()).alias("closing"))
+    return movements_from_closings(months, last_day)
 
 
 def first_paid(invoices: DataFrame) -> DataFrame:
@@ -283,17 +297,10 @@ def mrr_movements_prior_close_from_runs(runs: DataFrame, last_day) -> DataFrame:
     if last_day is None:
         return mrr_movements_prior_close(runs.sparkSession.createDataFrame(
             [], "date_day date, customer_id string, customer_mrr decimal(18,2)"), None)
-    last_month = F.trunc(F.lit(last_day), "month")
-    span = runs.groupBy("customer_id").agg(
-        F.min(F.trunc("run_from", "month")).alias("m0"), F.max(F.trunc("run_to", "month")).alias("m1"))
-    grid = span.select("customer_id", F.explode(F.sequence(
-        F.col("m0"), F.least(F.add_months("m1", 1), last_month), F.expr("interval 1 month"))).alias("month"))
-    close = closing_rows_from_runs(runs, last_day)
-    w = Window.partitionBy("customer_id").orderBy("month")
-    g = grid.join(close, ["customer_id", "month"], "left").select(
-        "customer_id", "month", F.coalesce("closing", _zero()).alias("mrr_end"))
-    g = g.withColumn("mrr_start", F.coalesce(F.lag("mrr_end").over(w), _zero()))
-    return mrr_movements(g.select("customer_id", "month", "mrr_start", "mrr_end"))
+    covers = F.col("hi") == F.least(F.last_day("month"), F.lit(last_day))
+    months = run_months(runs).groupBy("customer_id", "month").agg(
+        F.coalesce(F.sum(F.when(covers, F.col("mrr"))), _zero()).cast(MONEY).alias("closing"))
+    return movements_from_closings(months, last_day)
 
 
 def customer_mrr_on(runs: DataFrame, day) -> DataFrame:

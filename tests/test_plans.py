@@ -41,3 +41,8 @@ def test_stored_fact_prunes_months(spark, data_root, scratch_dir):
     text = plan_text(june)
     assert "PartitionFilters: [isnotnull(month" in text and "2025-06" in text
     assert june.count() == wh.fct_mrr_daily.where("date_day BETWEEN '2025-06-01' AND '2025-06-30'").count()
+
+
+@pytest.mark.parametrize("name", ["mrr_movements_prior_close"])
+def test_prior_close_movements_join_nothing(spark, data_root, name):
+    assert "Join" not in plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
