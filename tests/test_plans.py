@@ -43,6 +43,6 @@ def test_stored_fact_prunes_months(spark, data_root, scratch_dir):
     assert june.count() == wh.fct_mrr_daily.where("date_day BETWEEN '2025-06-01' AND '2025-06-30'").count()
 
 
-@pytest.mark.parametrize("name", ["mrr_movements_prior_close", "mrr_bridge_prior_close"])
+@pytest.mark.parametrize("name", ["mrr_movements_prior_close", "mrr_bridge_prior_close", "quick_ratio_monthly"])
 def test_prior_close_movements_join_nothing(spark, data_root, name):
     assert "Join" not in plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
