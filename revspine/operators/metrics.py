@@ -27,6 +27,15 @@ def _sum_money(c):
     return F.coalesce(F.sum(c), _zero()).cast(MONEY)
 
 
+def _per_customer(df: DataFrame) -> DataFrame:
+    """A side of a join that grows with the customers: both sides are shuffled.
+
+    Files of runs are so small for their rows that Spark would take such a side
+    for a small one and gather it on the driver.
+    """
+    return df.hint("merge")
+
+
 # ------------------------------------------------------------------ daily
 
 def daily_totals(customers: DataFrame, dates: DataFrame) -> DataFrame:
@@ -180,7 +189,7 @@ def mrr_by_segment_monthly(closing: DataFrame, customers: DataFrame) -> DataFram
     row: ``customer_id, month, closing`` (see ``revenue.closing_mrr`` or
     ``revenue.closing_rows_from_runs``).
     """
-    j = closing.join(customers.select("customer_id", "customer_segment"), "customer_id", "left")
+    j = closing.join(_per_customer(customers.select("customer_id", "customer_segment")), "customer_id", "left")
     return j.groupBy("month", "customer_segment").agg(
         F.sum("closing").cast(MONEY).alias("closing_mrr"),
         F.count_if(F.col("closing") > 0).alias("paying_customers"))
@@ -220,7 +229,7 @@ def _cohort_grid(members: DataFrame, closing: DataFrame, last_day) -> DataFrame:
     sizes = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
     grid = sizes.select("cohort_month", "cohort_customers", F.explode(F.sequence(
         F.lit(0), F.months_between(last_month, F.col("cohort_month")).cast("int"))).alias("months_since"))
-    j = closing.join(members, "customer_id").select(
+    j = closing.join(_per_customer(members), "customer_id").select(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "closing")
     ages = j.where(F.col("months_since") >= 0).groupBy("cohort_month", "months_since").agg(
         F.count_if(F.col("closing") > 0).alias("retained_customers"),
@@ -268,7 +277,7 @@ def net_dollar_retention_by_cohort(closing: DataFrame, first_paid: DataFrame, as
     members = first_paid.select("customer_id", F.col("first_paid_month").alias("cohort_month")).where(
         F.last_day(F.add_months(cohort, 12)) <= F.lit(_date(as_of)))
     at = lambda months: F.coalesce(F.sum(F.when(F.col("month") == F.add_months(cohort, months), F.col("closing"))), _zero())
-    pairs = closing.join(members, "customer_id").groupBy("customer_id", "cohort_month").agg(
+    pairs = closing.join(_per_customer(members), "customer_id").groupBy("customer_id", "cohort_month").agg(
         at(0).alias("s"), at(12).alias("e")).where("s > 0")
     s, e = F.col("s"), F.col("e")
     return pairs.groupBy("cohort_month").agg(

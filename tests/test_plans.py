@@ -46,3 +46,11 @@ def test_stored_fact_prunes_months(spark, data_root, scratch_dir):
 @pytest.mark.parametrize("name", ["mrr_movements_prior_close", "mrr_bridge_prior_close", "quick_ratio_monthly"])
 def test_prior_close_movements_join_nothing(spark, data_root, name):
     assert "Join" not in plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+
+
+@pytest.mark.parametrize("name", ["cohort_logo_retention", "mrr_by_segment_monthly", "net_dollar_retention_by_cohort"])
+def test_reports_do_not_gather_customers_on_the_driver(spark, data_root, name):
+    """However small its files are, the join of monthly figures and customers is a shuffle join."""
+    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    joins = [line for line in text.splitlines() if "Join [" in line]
+    assert "SortMergeJoin [customer_id" in joins[0] or "SortMergeJoin [customer_id" in joins[1], joins
