@@ -494,7 +494,7 @@ def mrr_bridge_by_segment(movements: DataFrame, customers: DataFrame,
     Movements have one row per customer and month, so the attribute join is
     keyed on customers with a bounded number of months each.
     """
-    j = movements.join(customers.select("customer_id", *by), "customer_id", "left")
+    j = movements.join(_per_customer(customers.select("customer_id", *by)), "customer_id", "left")
     return j.groupBy("month", *by).agg(*_bridge_aggs()).select("month", *by, *BRIDGE_COLS[1:])
 
 
