@@ -48,8 +48,8 @@ def test_prior_close_movements_join_nothing(spark, data_root, name):
     assert "Join" not in plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["cohort_logo_retention", "mrr_bridge_by_segment", "mrr_by_segment_monthly",
-                                  "net_dollar_retention_by_cohort"])
+@pytest.mark.parametrize("name", ["cohort_logo_retention", "cohort_revenue_retention", "mrr_bridge_by_segment",
+                                  "mrr_by_segment_monthly", "net_dollar_retention_by_cohort"])
 def test_reports_do_not_gather_customers_on_the_driver(spark, data_root, name):
     """However small its files are, the join of monthly figures and customers is a shuffle join."""
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
