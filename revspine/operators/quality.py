@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revspine.functions.columns import event_day, money
+from revspine.functions.copies import mark_repeats
 from revspine.functions.intervals import explode_runs, merge_adjacent, overlaps
 from revspine.schemas import MONEY
 
@@ -42,8 +43,11 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
 
 
 def check_unique_combination(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Column combinations held by more than one row; null is a value like any other."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    """Column combinations held by more than one row; null is a value like any other.
+
+    Only rows that may repeat are shuffled and counted.
+    """
+    return mark_repeats(df.select(*cols), cols).where("_again").groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
 def check_accepted_values(df: DataFrame, col: str, values: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revspine.plans.build import WAREHOUSE_MODELS
+from revspine.plans.build import DAY_VIEWS, WAREHOUSE_MODELS
 from revspine.plans.warehouse import Warehouse
 from revspine.sources.sinks import store, switch_table, write_version
 
@@ -66,18 +66,6 @@ DESCRIPTIONS = {
     "year_month_int": "Year and month as a number, such as 202506.",
 }
 
-# Daily models are stored as runs of equal days; their views make the days when read.
-DAY_VIEWS = {
-    "status_daily": ("status_runs", "subscription_id, customer_id, plan_id, daily_status, "
-                                    "daily_status = 'active' AS is_active_day, daily_status = 'active' AS is_billable_day"),
-    "plan_daily": ("plan_runs", "subscription_id, customer_id, plan_id"),
-    "contract_mrr_daily": ("mrr_runs", "subscription_id, customer_id, plan_id, plan_name, billing_frequency, daily_status, "
-                                       "is_active_day, mrr"),
-    "customer_mrr_daily": ("customer_runs", "customer_id, mrr AS customer_mrr, subscriptions AS subscription_count, "
-                                            "mrr > 0 AS has_positive_mrr"),
-}
-
-
 def publish_catalog(wh: Warehouse, out_dir: str) -> None:
     """Publish every model in the catalogue database named for its layer.
 
@@ -93,7 +81,7 @@ def publish_catalog(wh: Warehouse, out_dir: str) -> None:
             path = os.path.join(out_dir, layer, name)
             if layer == "marts":
                 # The fact's rows come dealt out by month, so its files can be skipped by their range of days.
-                rows = wh.fact_by_month.drop("part") if name == "fct_mrr_daily" else wh.model(name)
+                rows = wh.fact_by_month.drop("month", "part") if name == "fct_mrr_daily" else wh.model(name)
                 version = write_version(rows, path)
                 switch_table(spark, f"{layer}.{name}", version, {c: DESCRIPTIONS[c] for c in rows.columns})
                 continue

@@ -35,3 +35,11 @@ def test_whole_rows_move_only_after_the_slots_were_looked_up(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     passing, compared = plan.split("Aggregate [id")[0], plan.split("Aggregate [id")[1]
     assert "Union" in passing and "getbit" in compared
+
+
+def test_days_are_marked_only_in_months_with_a_repeated_day(spark):
+    """Sixty days of a made-up subscription, of which 3 February is there twice."""
+    from revspine.functions.copies import mark_repeats
+    days = spark.range(60).union(spark.range(33, 34)).selectExpr("'S1' AS subscription_id", "date_add(date'2025-01-01', int(id)) AS date_day")
+    marked = mark_repeats(days, ["subscription_id", "date_day"]).where("_again")
+    assert marked.count() == 29 and marked.where("month(date_day) <> 2").count() == 0
