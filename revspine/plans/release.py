@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revspine.functions.copies import in_slots, mark_repeats, slots_of
 from revspine.plans.build import STAR_TABLES
 from revspine.plans.declared_tests import DAY_STATUS, EVENT_TYPE, LINE_TYPE
 from revspine.plans.warehouse import Warehouse
@@ -43,25 +44,30 @@ RULES = {
 def count_failing(tables: dict[str, DataFrame], name: str) -> DataFrame:
     """``model, row_count, failing_rows`` of one mart; a row that breaks several rules counts once.
 
-    Values without a parent are found among the distinct values and joined back, so
-    a value held by many rows is one row when it is looked up.
+    Rows whose key may repeat or whose parent may be missing are marked where they lie.
+    Only these are shuffled, to be grouped by key and looked up; the others are counted at once.
     """
     rules, df, failing = RULES[name], tables[name], F.lit(False)
-    for i, (column, (parent, key)) in enumerate(rules.parents.items()):
-        keys = tables[parent].select(F.col(key).alias(column))
-        orphans = df.select(column).distinct().join(keys, column, "left_anti").where(F.col(column).isNotNull())
-        df = df.join(orphans.withColumn(f"orphan{i}", F.lit(True)), column, "left")
-        failing = failing | F.col(f"orphan{i}").isNotNull()
     for column in rules.never_null:
         failing = failing | F.col(column).isNull()
     for column, values in rules.accepted.items():
         failing = failing | F.coalesce(~F.col(column).isin(values), F.lit(False))
     for column in rules.never_negative:
         failing = failing | F.coalesce(F.col(column) < 0, F.lit(False))
-    rows = df.groupBy(*rules.key).agg(F.count("*").alias("n"), F.count_if(failing).alias("failing"))
-    return rows.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(F.col("failing"))), F.lit(0)).alias("failing_rows")).select(
+    marked, doubtful, orphans = mark_repeats(df, rules.key), F.col("_again"), {}
+    for column, (parent, key) in rules.parents.items():
+        keys = tables[parent].select(F.col(key).alias(column))
+        orphans[column] = df.select(column).distinct().join(keys, column, "left_anti").where(F.col(column).isNotNull())
+        marked = in_slots(marked, F.xxhash64(column), slots_of(orphans[column].select(F.xxhash64(column).alias("hash"))), f"_{column}")
+        doubtful = doubtful | F.col(f"_{column}")
+    plain = marked.where(~doubtful).agg(F.count("*").alias("n"), F.count_if(failing).alias("failing"))
+    looked_up = marked.where(doubtful)
+    for column, missing in orphans.items():
+        looked_up = looked_up.join(missing.withColumn(f"orphan_{column}", F.lit(True)), column, "left")
+        failing = failing | F.col(f"orphan_{column}").isNotNull()
+    keyed = looked_up.groupBy(*rules.key).agg(F.count("*").alias("n"), F.count_if(failing).alias("failing")).select(
+        "n", F.when(F.col("n") > 1, F.col("n")).otherwise(F.col("failing")).alias("failing"))
+    return plain.unionByName(keyed).agg(F.sum("n").alias("row_count"), F.sum("failing").alias("failing_rows")).select(
         F.lit(name).alias("model"), "row_count", "failing_rows")
 
 
