@@ -71,16 +71,16 @@ def part_of(parts: int) -> Column:
 
 
 def fact_by_month(runs: DataFrame, partitions: int, parts: int = 1) -> DataFrame:
-    """The daily MRR fact's rows with their ``part``, dealt out so that each task writes few folders.
+    """The daily MRR fact's rows with their ``month`` and ``part``, dealt out so that each task writes few folders.
 
     Months are divided into ``parts`` by subscription. Runs are cut at month
-    ends and dealt by month and part while they are still few; each task then makes the
+    ends, named and dealt by month and part while they are still few; each task then makes the
     days of its own range. A small month shares its task with others, and a large
     part is shared by many.
     """
-    return run_months(runs).withColumn("part", part_of(parts)).repartitionByRange(partitions, "month", "part", SUB).withColumn(
-        "date_day", F.explode(F.sequence("lo", "hi"))).select(
-        "date_day", SUB, "customer_id", "plan_id", "daily_status", "mrr", "part")
+    named = run_months(runs).withColumn("part", part_of(parts)).withColumn("month", F.date_format("month", "yyyy-MM"))
+    return named.repartitionByRange(partitions, "month", "part", SUB).withColumn("date_day", F.explode(F.sequence("lo", "hi"))).select(
+        "date_day", SUB, "customer_id", "plan_id", "daily_status", "mrr", "month", "part")
 
 
 def last_fact_day(runs: DataFrame) -> dt.date | None:

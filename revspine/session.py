@@ -8,13 +8,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job needs: UTC wall-clock semantics for timestamps and
-# adaptive execution so shuffles are re-planned from runtime sizes.
+# Settings every job needs: UTC wall-clock semantics for timestamps,
+# adaptive execution so shuffles are re-planned from runtime sizes, and writers without a sort.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tasks that write a few folders keep them open instead of sorting their rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

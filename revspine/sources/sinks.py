@@ -107,8 +107,8 @@ FACT_FOLDERS = ("month", "part")
 
 
 def by_month(df: DataFrame, date_col: str = "date_day") -> DataFrame:
-    """``df`` with the month of ``date_col``, which names the folders of a store divided by months."""
-    return df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
+    """``df`` with the month of ``date_col``, which names the folders of a store divided by months, unless it has it."""
+    return df if "month" in df.columns else df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
 
 
 def store_fact(df: DataFrame, path: str) -> None:

@@ -105,3 +105,11 @@ print("months", metrics.mrr_bridge(wh.mrr_movements_prior_close).count())
     env = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK")} | {"SPARK_CONF_DIR": scratch_dir, "PYTHONPATH": ROOT}
     done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0 and "months" in done.stdout, done.stderr[-2000:]
+
+
+def test_months_are_named_before_days_are_made(spark):
+    """Naming the folder of every day row and sorting by it took longer than writing the rows."""
+    raw = frames(spark, raw_subscriptions=[sub("S1", "2025-01-01", cpe="2025-04-30")])
+    text = Warehouse(spark, raw).fact_by_month._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("sequence(lo") < text.index("RepartitionByExpression") < text.index("date_format")
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
