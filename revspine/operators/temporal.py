@@ -186,11 +186,16 @@ def status_segments(events: DataFrame, subs: DataFrame, points: DataFrame | None
 
 
 def _coverage_in_spine(coverage: DataFrame, spine_start, spine_end) -> DataFrame:
+    """Coverage windows clipped to the spine, as a side of a join that grows with the subscriptions.
+
+    Both sides are shuffled: the snapshot's files are so small for their rows that Spark
+    would take the windows for a small table and gather them on the driver.
+    """
     return coverage.select(
         SUB, "customer_id", "plan_id",
         F.greatest(F.col("active_from_date"), F.lit(_date(spine_start))).alias("lo"),
         F.least(F.col("active_to_date"), F.lit(_date(spine_end))).alias("hi"),
-    ).where(F.col("lo") <= F.col("hi"))
+    ).where(F.col("lo") <= F.col("hi")).hint("merge")
 
 
 def status_runs(coverage: DataFrame, segments: DataFrame, spine_start, spine_end) -> DataFrame:

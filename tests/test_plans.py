@@ -7,8 +7,9 @@ import os
 
 import pytest
 
-from revspine.plans import build, jobs
+from revspine.plans import build, jobs, warehouse
 from revspine.plans.warehouse import Warehouse
+from revspine.sources.sinks import store
 
 STORING = {"ingest_raw_tables", "export_raw_csv", "build_mrr_daily_fact", "build_star_schema", "build_warehouse",
            "merge_late_events", "quarantine_raw_events", "stream_event_ingest", "stream_current_state"}
@@ -55,3 +56,12 @@ def test_reports_do_not_gather_customers_on_the_driver(spark, data_root, name):
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     joins = [line for line in text.splitlines() if "Join [" in line]
     assert "SortMergeJoin [customer_id" in joins[0] or "SortMergeJoin [customer_id" in joins[1], joins
+
+
+@pytest.mark.parametrize("name", ["mrr_bridge_prior_close"])
+def test_histories_do_not_gather_subscriptions_on_the_driver(spark, data_root, monkeypatch, name):
+    """Coverage windows meet their histories in a shuffle join, however small the snapshot's files are."""
+    plans = []
+    monkeypatch.setattr(warehouse, "store", lambda df, path: plans.append(plan_text(df)) or store(df, path))
+    getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert "SortMergeJoin [subscription_id" in plans[0] and "BroadcastHashJoin [subscription_id" not in plans[0]
