@@ -78,7 +78,16 @@ def fact_by_month(runs: DataFrame, partitions: int, parts: int = 1) -> DataFrame
     days of its own range. A small month shares its task with others, and a large
     part is shared by many.
     """
-    named = run_months(runs).withColumn("part", part_of(parts)).withColumn("month", F.date_format("month", "yyyy-MM"))
+    return days_by_month(runs_by_month(runs, parts), partitions)
+
+
+def runs_by_month(runs: DataFrame, parts: int) -> DataFrame:
+    """Runs cut at month ends, with the ``month`` and ``part`` that their days are stored under."""
+    return run_months(runs).withColumn("part", part_of(parts)).withColumn("month", F.date_format("month", "yyyy-MM"))
+
+
+def days_by_month(named: DataFrame, partitions: int) -> DataFrame:
+    """The fact's rows from ``runs_by_month``, dealt out by month and part."""
     return named.repartitionByRange(partitions, "month", "part", SUB).withColumn("date_day", F.explode(F.sequence("lo", "hi"))).select(
         "date_day", SUB, "customer_id", "plan_id", "daily_status", "mrr", "month", "part")
 

@@ -77,6 +77,17 @@ def test_a_late_event_rewrites_only_its_part_of_a_month(spark, scratch_dir):
     assert changed == {f"2025-03/{part}", f"2025-04/{part}"} and before.keys() == after.keys()
 
 
+def test_merging_late_events_shuffles_no_day_rows(spark, scratch_dir):
+    """All that is compared between tasks is one row per subscription, month and state."""
+    raw = frames(spark, raw_subscriptions=[sub("S1", "2025-01-01", cpe="2025-03-31")],
+                 raw_subscription_events=[event("E1", "S1", "created", "2025-01-01", new="BM")])
+    stored = Warehouse(spark, raw).fact_by_month
+    held = build.days_held(stored, "date_day", "date_day")
+    assert sorted((r.month, r.n, bin(r.days).count("1")) for r in held.collect()) == [("2025-01", 31, 31), ("2025-02", 28, 28), ("2025-03", 31, 31)]
+    runs = revenue.runs_by_month(Warehouse(spark, raw).mrr_runs, 1)
+    assert sorted(map(tuple, build.days_held(runs, "lo", "hi").collect())) == sorted(map(tuple, held.collect()))
+
+
 def test_a_table_keeps_its_rows_until_the_new_version_is_written(spark, scratch_dir):
     """The second replacement fails while it writes; readers never notice."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS swap LOCATION '{scratch_dir}'")
