@@ -58,7 +58,7 @@ def test_reports_do_not_gather_customers_on_the_driver(spark, data_root, name):
     assert "SortMergeJoin [customer_id" in joins[0] or "SortMergeJoin [customer_id" in joins[1], joins
 
 
-@pytest.mark.parametrize("name", ["mrr_bridge_prior_close", "quick_ratio_monthly"])
+@pytest.mark.parametrize("name", ["mrr_bridge_prior_close", "quick_ratio_monthly", "cohort_revenue_retention"])
 def test_histories_do_not_gather_subscriptions_on_the_driver(spark, data_root, monkeypatch, name):
     """Coverage windows meet their histories in a shuffle join, however small the snapshot's files are."""
     plans = []
