@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspine.plans.build import DAY_VIEWS, WAREHOUSE_MODELS
 from revspine.plans.warehouse import Warehouse
-from revspine.sources.sinks import store, switch_table, write_version
+from revspine.sources.sinks import switch_table, write_version
 
 # What the columns of the marts mean; a name means the same in every mart.
 DESCRIPTIONS = {
@@ -70,7 +70,8 @@ def publish_catalog(wh: Warehouse, out_dir: str) -> None:
     """Publish every model in the catalogue database named for its layer.
 
     Staging and intermediate models become views over rows stored under ``out_dir``,
-    marts become tables with a description of every column. Publishing again replaces
+    marts become tables with a description of every column. Each model is built from the
+    stored rows of those before it, so no table is cleaned or joined twice. Publishing again replaces
     each model once its new rows are stored. How long the entries last is up to the
     session's catalogue: the built-in one ends with the application, a metastore keeps them.
     """
@@ -86,7 +87,7 @@ def publish_catalog(wh: Warehouse, out_dir: str) -> None:
                 switch_table(spark, f"{layer}.{name}", version, {c: DESCRIPTIONS[c] for c in rows.columns})
                 continue
             source, columns = DAY_VIEWS.get(name, (name, "*"))
-            store(wh.model(source), path)
+            wh.keep(source, path)
             days = "explode(sequence(run_from, run_to)) AS date_day, " if name in DAY_VIEWS else ""
             scope = " WHERE run_from <= run_to" if name in DAY_VIEWS else ""
             spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT {days}{columns} FROM parquet.`{path}`{scope}")

@@ -24,6 +24,11 @@ from revspine.sources.sinks import store
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 # Day rows per part of a month in the stored fact: what one late event rewrites.
 PART_ROWS = 5_000_000
+STAGING_NAMES = {
+    "stage_customers": "stg_customers", "stage_plans": "stg_plans",
+    "stage_subscriptions": "stg_subscriptions", "stage_events": "stg_events",
+    "stage_invoices": "stg_invoices", "stage_invoice_lines": "stg_invoice_lines",
+}
 
 
 class Warehouse:
@@ -263,12 +268,13 @@ class Warehouse:
 
     def model(self, name: str) -> DataFrame:
         """A model by its published name (``stage_*`` names map to staging)."""
-        aliases = {
-            "stage_customers": "stg_customers", "stage_plans": "stg_plans",
-            "stage_subscriptions": "stg_subscriptions", "stage_events": "stg_events",
-            "stage_invoices": "stg_invoices", "stage_invoice_lines": "stg_invoice_lines",
-        }
-        return getattr(self, aliases.get(name, name))
+        return getattr(self, STAGING_NAMES.get(name, name))
+
+    def keep(self, name: str, path: str) -> DataFrame:
+        """Store a model in the new folder ``path``. Models first asked for after it read the stored rows."""
+        stored = store(self.model(name), path)
+        vars(self)[STAGING_NAMES.get(name, name)] = stored
+        return stored
 
 
 def _staged_events_no_dedup(raw: DataFrame) -> DataFrame:
