@@ -26,7 +26,7 @@ def explode_partitions(df: DataFrame, factor: int = 1) -> int:
 ROWS_PER_PARTITION = 20_000_000
 
 
-def partitions_for_rows(df: DataFrame, rows: int) -> int:
+def partitions_for_rows(df: DataFrame, rows: int, each: int = ROWS_PER_PARTITION) -> int:
     """Partitions for ``rows`` output rows: the configured parallelism at least,
-    more when the output would exceed ``ROWS_PER_PARTITION`` per partition."""
-    return max(explode_partitions(df), -(-rows // ROWS_PER_PARTITION))
+    more when the output would exceed ``each`` rows per partition."""
+    return max(explode_partitions(df), -(-rows // each))

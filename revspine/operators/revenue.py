@@ -87,8 +87,13 @@ def runs_by_month(runs: DataFrame, parts: int) -> DataFrame:
 
 
 def days_by_month(named: DataFrame, partitions: int) -> DataFrame:
-    """The fact's rows from ``runs_by_month``, dealt out by month and part."""
-    return named.repartitionByRange(partitions, "month", "part", SUB).withColumn("date_day", F.explode(F.sequence("lo", "hi"))).select(
+    """The fact's rows from ``runs_by_month``, dealt out by month and part.
+
+    Runs are sorted while they are few, so a task fills one folder after another, and rows of a
+    subscription lie together in it.
+    """
+    dealt = named.repartitionByRange(partitions, "month", "part", SUB).sortWithinPartitions("month", "part", SUB)
+    return dealt.withColumn("date_day", F.explode(F.sequence("lo", "hi"))).select(
         "date_day", SUB, "customer_id", "plan_id", "daily_status", "mrr", "month", "part")
 
 

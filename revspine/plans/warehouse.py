@@ -235,7 +235,8 @@ class Warehouse:
         """``fct_mrr_daily`` as it is stored, with the part of the month that each row belongs to."""
         (lo, hi), days = self.spine_bounds, self._profile[2]
         months = (hi.year - lo.year) * 12 + hi.month - lo.month + 1
-        return revenue.fact_by_month(self.mrr_runs, self.day_partitions, max(1, -(-days // months // PART_ROWS)))
+        tasks = partitions_for_rows(self.stg_subscriptions, days, PART_ROWS)
+        return revenue.fact_by_month(self.mrr_runs, tasks, max(1, -(-days // months // PART_ROWS)))
 
     @cached_property
     def fct_mrr_runs(self) -> DataFrame:

@@ -25,10 +25,10 @@ class Version(NamedTuple):
         return spark.read.schema(self.schema).parquet(self.path)
 
 
-def write_version(df: DataFrame, location: str, folders: tuple[str, ...] = ()) -> Version:
+def write_version(df: DataFrame, location: str, folders: tuple[str, ...] = (), options: dict[str, str] | None = None) -> Version:
     """Write a new version of a table to a folder of its own under ``location``."""
     path = os.path.join(location, f"version-{uuid.uuid4().hex[:12]}")
-    df.write.partitionBy(*folders).parquet(path)
+    df.write.options(**options or {}).partitionBy(*folders).parquet(path)
     fields = sorted(df.schema.fields, key=lambda f: f.name in folders)
     return Version(path, T.StructType([T.StructField(f.name, f.dataType) for f in fields]), folders)
 
@@ -104,6 +104,10 @@ def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # The daily fact's folders: months, each divided by subscription.
 FACT_FOLDERS = ("month", "part")
+# Every file holds customers, plans and statuses of all kinds. Their least and greatest values let no reader
+# skip a file, and comparing them took a tenth of the time of writing.
+FACT_OPTIONS = {"parquet.size.statistics.enabled": "false"} | {
+    f"parquet.column.statistics.enabled#{c}": "false" for c in ("customer_id", "plan_id", "daily_status")}
 
 
 def by_month(df: DataFrame, date_col: str = "date_day") -> DataFrame:
@@ -118,7 +122,7 @@ def store_fact(df: DataFrame, path: str) -> None:
     them read only the folders they need. Every task writes a file per folder it
     holds, so deal the rows out that way first (see ``revenue.fact_by_month``).
     """
-    by_month(df).write.mode("overwrite").partitionBy(*FACT_FOLDERS).parquet(path)
+    by_month(df).write.mode("overwrite").options(**FACT_OPTIONS).partitionBy(*FACT_FOLDERS).parquet(path)
 
 
 def publish_layers(spark: SparkSession, models: dict[str, tuple[str, DataFrame]], out_dir: str,
@@ -142,4 +146,5 @@ def publish_layers(spark: SparkSession, models: dict[str, tuple[str, DataFrame]]
 def write_mart(df: DataFrame, name: str, out_dir: str) -> Version:
     """Write a new version of a mart under ``out_dir``; the daily fact is divided by months and parts."""
     daily = "part" in df.columns
-    return write_version(by_month(df) if daily else df, os.path.join(out_dir, name), FACT_FOLDERS if daily else ())
+    path = os.path.join(out_dir, name)
+    return write_version(by_month(df), path, FACT_FOLDERS, FACT_OPTIONS) if daily else write_version(df, path)

@@ -6,12 +6,14 @@ import os
 import subprocess
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from rawdata import event, frames, sub
 
+from revspine.functions.sizing import partitions_for_rows
 from revspine.operators import revenue
 from revspine.plans import build
-from revspine.plans.warehouse import Warehouse
+from revspine.plans.warehouse import PART_ROWS, Warehouse
 from revspine.sources import sinks
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -124,3 +126,25 @@ def test_months_are_named_before_days_are_made(spark):
     text = Warehouse(spark, raw).fact_by_month._jdf.queryExecution().optimizedPlan().toString()
     assert text.index("sequence(lo") < text.index("RepartitionByExpression") < text.index("date_format")
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+
+
+def test_days_of_a_subscription_lie_together(spark, scratch_dir):
+    """Rows written folder by folder, without bounds that skip nothing, take less time to write."""
+    subs = [sub(f"S{i:02}", "2025-01-01", cpe="2025-03-31", cust=f"C{i}") for i in range(40)]
+    fact = Warehouse(spark, frames(spark, raw_subscriptions=subs[::2] + subs[1::2])).fact_by_month
+    sinks.store_fact(fact, os.path.join(scratch_dir, "fact"))
+    version = sinks.write_mart(fact, "fct_mrr_daily", scratch_dir)
+    stored = [os.path.join(folder, n) for top in (os.path.join(scratch_dir, "fact"), version.path)
+              for folder, _, names in os.walk(top) for n in names if n.endswith(".parquet")]
+    assert stored
+    for file in stored:
+        data = pq.ParquetFile(file)
+        ids = data.read(["subscription_id"])["subscription_id"].to_pylist()
+        assert ids == sorted(ids)
+        bounds = {c.path_in_schema: c.is_stats_set and c.statistics.has_min_max for c in map(data.metadata.row_group(0).column, range(6))}
+        assert {c for c, known in bounds.items() if known} == {"date_day", "subscription_id", "mrr"}
+
+
+def test_large_facts_are_written_by_many_tasks(spark):
+    few = spark.range(1)
+    assert partitions_for_rows(few, 4_000_000_000, PART_ROWS) == 4_000_000_000 // PART_ROWS
